@@ -1,0 +1,40 @@
+"""Fitting a linear model on named facts, such as `carrier=...` or `weekday=5`."""
+
+from __future__ import annotations
+
+from pyspark.ml import Estimator
+from pyspark.ml.feature import CountVectorizerModel
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tradehall.operators.joins import aggregate
+
+# The model keeps a weight for this many of the most frequent facts, so its size is fixed.
+MAX_FACTS = 1024
+# A rarer fact would be fitted to noise. It falls back on the intercept, like an unseen one.
+MIN_EXAMPLES = 5
+
+
+def facts(**values: str) -> str:
+    """SQL for the array of `name=value` strings of the given expressions."""
+    named = (f"concat('{name}=', coalesce(string({sql}), '?'))" for name, sql in values.items())
+    return f"array({', '.join(named)})"
+
+
+def fit_and_score(estimator: Estimator, examples: DataFrame, cases: DataFrame) -> DataFrame | None:
+    """Fit on the `facts` and `label` of `examples`, and apply the model to `cases`.
+
+    Returns None if no fact is frequent enough to learn from.
+    """
+    frequent = (
+        aggregate(examples.selectExpr("explode(facts) as fact"), "fact", examples="count(*)")
+        .where(f"examples >= {MIN_EXAMPLES}")
+        .orderBy(F.desc("examples"), "fact")
+        .take(MAX_FACTS)
+    )
+    if not frequent:
+        return None
+    encoder = CountVectorizerModel.from_vocabulary(
+        [row.fact for row in frequent], inputCol="facts", outputCol="features", binary=True
+    )
+    return estimator.fit(encoder.transform(examples)).transform(encoder.transform(cases))
