@@ -52,7 +52,7 @@ def nullify_references(
         requests = select_requests(requests, "delete", tables)
         verdicts = scratch_table(judge_deletes(market, requests, tables).selectExpr("*", _REFUSAL))
         deletion = delete(market, verdicts, tables)
-        detached = union(deletion.detached.values())
+        detached = union(deletion.detached.values()).drop("row_key2")
         return Result(detached, deletion.changes, quarantine(requests, verdicts))
 
     return run_feed_job(spark, "nullify_references", source, output, feed, work)
