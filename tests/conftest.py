@@ -17,6 +17,7 @@ pytest.register_assert_rewrite("tests.support.compare")
 def spark():
     settings = {
         "spark.driver.memory": "4g",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
         # A zone with daylight saving shows any result that depends on the session's clock.

@@ -68,7 +68,8 @@ def test_nullify_references(spark, export, output):
 def count_children(model: Model, table: str, row: dict) -> int:
     count = sum(len(model.children(fk, row)) for fk in foreign_keys_to(TABLES[table]))
     for shopper in model.find("shoppers", country_name=row["name"]) if table == "countries" else ():
-        count += len(model.find("shop_orders", user_email=shopper["email"], shipping_country_name=row["name"]))
+        orders = model.find("shop_orders", user_email=shopper["email"], shipping_country_name=row["name"])
+        count += len(orders)
     return count
 
 

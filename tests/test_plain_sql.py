@@ -8,8 +8,10 @@ import pytest
 from tests.support.compare import assert_same_rows
 from tests.support.exports import FILE_TYPES
 from tests.support.row_by_row import key
+from tradehall import open_snapshot
 from tradehall.jobs import JOBS
 from tradehall.plain_sql import all_plain_sql
+from tradehall.plans.publish import STANDARD_REPORTS, report_suite_export
 
 SPARK_TYPES = {"varchar": "string", "integer": "int", "timestamp": "timestamp_ntz"}
 
@@ -67,3 +69,16 @@ def test_query_equals_its_plain_sql(spark, export, database, name):
         values = [row[order.lstrip("-")] for row in rows]
         ranks = [(v is not None, key(v) if isinstance(v, str) else v) for v in values]
         assert ranks == sorted(ranks, reverse=order.startswith("-"))
+
+
+def test_the_suite_exports_every_standard_report_in_full(spark, export, database, output):
+    expected = {name: database.sql(all_plain_sql()[name]).fetchall() for name in STANDARD_REPORTS}
+    expected["search_products"] = database.sql("select title, vendor_name from products").fetchall()
+
+    counts = report_suite_export(spark, export, output, {"search_products": {"term": ""}})
+
+    assert len(expected) == 38
+    assert_same_rows(counts, ((name, len(rows)) for name, rows in expected.items()))
+    snapshot = open_snapshot(spark, output)
+    for name, rows in expected.items():
+        assert_same_rows(snapshot.read(name), rows, name)

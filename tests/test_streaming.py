@@ -3,12 +3,23 @@
 from __future__ import annotations
 
 from collections import Counter, defaultdict
+from datetime import datetime
+from pathlib import Path
 
+import pyarrow as pa
+import pyarrow.parquet as pq
+import pytest
+from pyspark.errors import StreamingQueryException
+
+from tests.support import made_up
 from tests.support.compare import assert_quarantined, assert_same_rows, assert_same_tables
+from tests.support.exports import write_export
 from tests.support.row_by_row import Model, key, new_row
+from tradehall import SnapshotStore, open_snapshot
 from tradehall.streaming.backlog import stream_carrier_backlog
-from tradehall.streaming.demand import stream_hourly_demand
+from tradehall.streaming.demand import start_hourly_demand, stream_hourly_demand
 from tradehall.streaming.inserts import stream_marketplace_inserts, stream_order_intake
+from tradehall.streaming.ratings import start_product_ratings
 
 
 def test_inserts_of_all_tables(spark, export, output):
@@ -71,3 +82,55 @@ def hourly_demand(model: Model) -> list[tuple]:
 
 def test_hourly_demand(spark, export):
     assert_same_rows(stream_hourly_demand(spark, export), hourly_demand(Model(export)))
+
+
+@pytest.mark.parametrize("published", [False, True], ids=["before publishing", "after publishing"])
+def test_a_stop_in_the_second_batch_loses_and_repeats_nothing(spark, unruly, output, monkeypatch, published):
+    commit = SnapshotStore.commit
+
+    def stop_in_second_batch(store, *arguments):
+        first_batch = not store.versions()
+        if first_batch or published:
+            commit(store, *arguments)
+        if not first_batch:
+            raise InterruptedError
+
+    with monkeypatch.context() as patched, pytest.raises(StreamingQueryException):
+        patched.setattr(SnapshotStore, "commit", stop_in_second_batch)
+        stream_hourly_demand(spark, unruly, output)
+
+    assert_same_rows(stream_hourly_demand(spark, unruly, output), hourly_demand(Model(unruly)))
+    assert SnapshotStore(spark, output).versions() == [1, 2, 3]
+
+
+def deliver(rows: pa.Table, inbox: Path, name: str) -> str:
+    inbox.mkdir(exist_ok=True)
+    pq.write_table(rows, inbox / f"{name}.parquet")
+    return str(inbox)
+
+
+def test_requests_may_arrive_late_and_again(spark, unruly, output, tmp_path):
+    requests = pq.read_table(f"{unruly}/change_feed.parquet").sort_by([("seq", "descending")])
+    for name, rows in {"newest": requests[:1200], "older": requests[900:], "again": requests}.items():
+        inbox = deliver(rows, tmp_path / "inbox", name)
+        start_hourly_demand(spark, unruly, inbox, output).awaitTermination()
+
+    assert_same_rows(open_snapshot(spark, output).read("hourly_demand"), hourly_demand(Model(unruly)))
+    assert SnapshotStore(spark, output).versions() == [1, 2]
+
+
+def test_an_earlier_review_displaces_a_counted_one(spark, output, tmp_path):
+    def review(number: int, email: str, rating: int) -> dict:
+        values = {"user_email": email, "rating": rating, "created_at": datetime(2025, 1, number)}
+        return made_up.row("reviews", number, product_sku="p", **values)
+
+    reviews = [review(9, "A", 1), review(5, "b", 4), review(2, "a ", 5), review(1, "b", 6), review(7, "B", 1)]
+    export = write_export(tmp_path, products=[made_up.row("products", product_sku="P")], reviews=reviews)
+    stored = pq.read_table(f"{export}/reviews.parquet")
+    seen = []
+    for name, rows in {"first": stored[:2], "late": stored[2:], "again": stored}.items():
+        inbox = deliver(rows, tmp_path / "inbox", name)
+        start_product_ratings(spark, export, inbox, output).awaitTermination()
+        seen += map(tuple, open_snapshot(spark, output).read("product_ratings").collect())
+
+    assert seen == [("P", 2, 5, 1, datetime(2025, 1, 9)), *[("P", 2, 9, 0, datetime(2025, 1, 5))] * 2]

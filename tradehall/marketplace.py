@@ -91,6 +91,12 @@ class Marketplace:
             self._keyed[name] = with_match_keys(self.rows(name), TABLES[name])
         return self._keyed[name]
 
+    def showing(self, keyed: Mapping[str, DataFrame]) -> Marketplace:
+        """This marketplace, with `market[name]` standing for the given rows and match keys."""
+        view = Marketplace(self.spark, self.rows)
+        view._keyed = self._keyed | dict(keyed)
+        return view
+
     def apply(self, changes: Changes) -> Marketplace:
         """The marketplace after `changes`. Nothing is computed or written."""
 

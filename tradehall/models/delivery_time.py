@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tradehall.functions.times import TRANSIT_SECONDS, time_literal
 from tradehall.models import DEFAULT_CUTOFF
 from tradehall.models.features import facts, fit_and_score
-from tradehall.operators.joins import lookup
+from tradehall.operators.joins import aggregate, lookup
 from tradehall.sources.scratch import checkpoint
 from tradehall.sources.tables import Source, open_marketplace
 
@@ -27,17 +27,22 @@ def delivery_time_model(
     `lost_after_days`, so that mistyped dates and lost parcels do not drag the estimates along.
     """
     market = open_marketplace(spark, source)
-    known = facts(carrier="carrier_key", to="country_key", weekday="weekday(date(shipped_at))")
     shipments = lookup(
-        market["shipments"], market["shop_orders"], "order_key", country_key="country_key"
-    ).selectExpr("*", f"{known} as facts")
+        market["shipments"], market["shop_orders"], "order_key", destination="country_key"
+    ).selectExpr("*", "carrier_key as carrier", "weekday(date(shipped_at)) as weekday")
+    known = ["carrier", "destination", "weekday"]
 
+    # Shipments with the same facts enter the regression as one example of greater weight.
     days = f"least(greatest({TRANSIT_SECONDS} / {SECONDS_PER_DAY}, 0), {lost_after_days:d})"
     past = shipments.where(f"shipped_at < {time_literal(cutoff)} and delivered_at is not null")
-    examples = checkpoint(past.selectExpr("facts", f"{days} as label"))
-    cases = shipments.where(f"shipped_at >= {time_literal(cutoff)}").select("shipment_id", "facts")
-
-    scored = fit_and_score(LinearRegression(solver="normal", regParam=0.01), examples, cases)
+    cells = aggregate(past, known, label=f"avg({days})", weight="count(*)")
+    examples = checkpoint(cells.selectExpr(f"{facts(*known)} as facts", "label", "weight"))
+    cases = shipments.where(f"shipped_at >= {time_literal(cutoff)}").selectExpr(
+        "shipment_id", f"{facts(*known)} as facts"
+    )
+
+    model = LinearRegression(solver="normal", regParam=0.01, weightCol="weight")
+    scored = fit_and_score(model, examples, cases)
     if scored is None:
         scored = cases.withColumn("prediction", examples.selectExpr("avg(label)").scalar())
     return scored.selectExpr("shipment_id", "round(greatest(prediction, 0), 4) as predicted_days")

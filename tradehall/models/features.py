@@ -15,19 +15,19 @@ MAX_FACTS = 1024
 MIN_EXAMPLES = 5
 
 
-def facts(**values: str) -> str:
-    """SQL for the array of `name=value` strings of the given expressions."""
-    named = (f"concat('{name}=', coalesce(string({sql}), '?'))" for name, sql in values.items())
+def facts(*columns: str) -> str:
+    """SQL for the array of `column=value` strings."""
+    named = (f"concat('{column}=', coalesce(string({column}), '?'))" for column in columns)
     return f"array({', '.join(named)})"
 
 
 def fit_and_score(estimator: Estimator, examples: DataFrame, cases: DataFrame) -> DataFrame | None:
-    """Fit on the `facts` and `label` of `examples`, and apply the model to `cases`.
+    """Fit on the `facts`, `label` and `weight` of `examples`, and apply the model to `cases`.
 
     Returns None if no fact is frequent enough to learn from.
     """
     frequent = (
-        aggregate(examples.selectExpr("explode(facts) as fact"), "fact", examples="count(*)")
+        aggregate(examples.selectExpr("explode(facts) as fact", "weight"), "fact", examples="sum(weight)")
         .where(f"examples >= {MIN_EXAMPLES}")
         .orderBy(F.desc("examples"), "fact")
         .take(MAX_FACTS)

@@ -21,12 +21,11 @@ from tradehall.models import DEFAULT_CUTOFF
 from tradehall.operators.blocks import running_before
 from tradehall.operators.joins import aggregate, lookup, repeat_rows
 from tradehall.reports import views
-from tradehall.sources.scratch import checkpoint
+from tradehall.sources.scratch import checkpoint, scratch_table
 from tradehall.sources.tables import Source, open_marketplace
 
-# Every product is in its category's chart and in the overall one. No match key is a lone space.
-_OVERALL = "' '"
-_CHARTS = f"explode(array(category_key, {_OVERALL})) as chart"
+# Every product is in its category's chart and in the overall one. No match key ends in a space.
+_OVERALL = "'overall '"
 
 
 def product_recommendations(
@@ -34,7 +33,7 @@ def product_recommendations(
     source: Source,
     cutoff: datetime = DEFAULT_CUTOFF,
     top: int = 5,
-    smoothing: float = 100.0,
+    smoothing: int = 50,
 ) -> DataFrame:
     """The `top` products to offer each shopper who bought before `cutoff`, none bought already.
 
@@ -42,40 +41,56 @@ def product_recommendations(
     """
     market = open_marketplace(spark, source)
     purchases = checkpoint(_purchases(market, cutoff))
-    demand = aggregate(purchases, ["product_id", "category_key"], buyers="count(*)")
-    tastes = aggregate(purchases.selectExpr("user_id", _CHARTS), ["user_id", "chart"], bought="count(*)")
-
-    charts = running_before(
-        demand.selectExpr("*", _CHARTS, "-buyers as descending"),
-        ["chart"],
-        ["descending", "product_id"],
-        ahead=("sum", "1"),
-    ).selectExpr("*", "coalesce(ahead, 0) + 1 as place")
+    charts = _charts(purchases)
+    interests = _interests(purchases, charts, top, smoothing)
+
     # The shopper owns at most `bought` of a chart's leaders, so that many more are enough.
-    places = repeat_rows(tastes, f"bought + {top:d}", "place")
-    leaders = {name: name for name in ("product_id", "category_key", "buyers")}
+    places = repeat_rows(interests, f"bought + {top:d}", "place")
     candidates = (
-        lookup(places, charts, ["chart", "place"], "inner", **leaders)
-        .selectExpr("user_id", *leaders, f"if(chart = {_OVERALL}, 0, bought) as bought")
+        lookup(places, charts, ["chart", "place"], "inner", product_id="product_id", buyers="buyers")
+        .where("buyers * affinity >= bar")
         .join(purchases, ["user_id", "product_id"], "left_anti")
     )
-    candidates = aggregate(candidates, ["user_id", *leaders], bought="max(bought)")
+    scores = aggregate(
+        candidates, ["user_id", "product_id"], score=f"max(buyers * affinity / (history + {smoothing:d}))"
+    )
+    rank = "row_number() over (partition by user_id order by score desc, product_id) as rank"
+    best = scores.selectExpr("*", rank).where(f"rank <= {top}")
+    named = lookup(best, market.rows("products"), "product_id", "inner", product_sku="product_sku")
+    return named.select("user_id", "rank", "product_sku", "score")
 
-    by_category = aggregate(purchases, "category_key", purchases="count(*)")
-    weighted = (
-        lookup(candidates, by_category, "category_key", "inner", in_category="purchases")
-        .withColumn("in_all", purchases.selectExpr("count(*)").scalar())
-        .selectExpr("*", f"buyers * (bought / in_category + {smoothing:f}d / in_all) as weight")
+
+def _charts(purchases: DataFrame) -> DataFrame:
+    """Each product's number of `buyers` and its `place` in both of its charts."""
+    demand = aggregate(purchases, ["product_id", "category_key"], buyers="count(*)")
+    entries = demand.selectExpr("*", f"explode(array(category_key, {_OVERALL})) as chart", "-buyers as lack")
+    ranked = running_before(entries, ["chart"], ["lack", "product_id"], ahead=("sum", "1"))
+    charts = ranked.selectExpr("chart", "coalesce(ahead, 0) + 1 as place", "product_id", "buyers")
+    return scratch_table(charts)
+
+
+def _interests(purchases: DataFrame, charts: DataFrame, top: int, smoothing: int) -> DataFrame:
+    """The charts worth reading for each shopper. A product weighs its buyers times `affinity`.
+
+    The overall chart alone supplies `top` products that weigh at least `bar`, so a category whose
+    leader stays below it is left out.
+    """
+    overall = charts.where(f"chart = {_OVERALL}")
+    everyone = f"{smoothing / max(purchases.count(), 1)!r}d"
+    tastes = aggregate(purchases, ["user_id", "category_key as chart"], bought="count(*)")
+    histories = aggregate(tastes, "user_id", history="sum(bought)", place=f"sum(bought) + {top}")
+    shoppers = lookup(histories, overall, "place", buyers="buyers").selectExpr(
+        "user_id", "history", f"coalesce(buyers, 0) * {everyone} as bar"
     )
-    best = weighted.selectExpr(
-        "*", "row_number() over (partition by user_id order by weight desc, product_id) as rank"
-    ).where(f"rank <= {top}")
-
-    histories = aggregate(purchases, "user_id", purchases="count(*)")
-    best = lookup(best, market.rows("products"), "product_id", "inner", product_sku="product_sku")
-    return best.join(histories, "user_id").selectExpr(
-        "user_id", "rank", "product_sku", f"weight / (purchases + {smoothing:f}d) as score"
+    categories = aggregate(charts, "chart", sales="sum(buyers)", leader="max(buyers)")
+    personal = (
+        lookup(tastes, categories, "chart", "inner", sales="sales", leader="leader")
+        .selectExpr("*", f"bought / sales + {everyone} as affinity")
+        .join(shoppers, "user_id")
+        .where("leader * affinity >= bar")
     )
+    popular = shoppers.selectExpr("*", f"{_OVERALL} as chart", "history as bought", f"{everyone} as affinity")
+    return popular.unionByName(personal.drop("sales", "leader"))
 
 
 def _purchases(market: Marketplace, cutoff: datetime) -> DataFrame:

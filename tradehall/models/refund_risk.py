@@ -31,12 +31,14 @@ def refund_risk_model(
     what is known at payment: the method, the destination and the categories ordered.
     """
     payments = checkpoint(_described_payments(open_marketplace(spark, source)))
+    named = f"concat({facts('method', 'destination')}, transform(categories, c -> concat('category=', c)))"
+    payments = payments.selectExpr("*", f"{named} as facts", "1 as weight")
     examples = payments.where(f"created_at < {time_literal(cutoff)} and label is not null")
     cases = payments.where(f"created_at >= {time_literal(cutoff)}").select("payment_id", "facts")
 
     # Without standardisation, this penalty is a fixed prior that more examples outweigh.
     penalty = 10 / max(examples.count(), 1)
-    model = LogisticRegression(regParam=penalty, standardization=False, maxIter=30, tol=1e-4)
+    model = LogisticRegression(regParam=penalty, standardization=False, maxIter=15, tol=1e-4)
     scored = fit_and_score(model, examples, cases)
     if scored is None:
         scored = cases.withColumn("kept", examples.selectExpr("1 - avg(label)").scalar())
@@ -46,13 +48,12 @@ def refund_risk_model(
 
 
 def _described_payments(market: Marketplace) -> DataFrame:
-    bucket = f"concat('category=', pmod(hash(category_key), {CATEGORY_BUCKETS}))"
+    buckets = views.catalog(market).selectExpr(
+        "variant_key", f"pmod(hash(category_key), {CATEGORY_BUCKETS}) as category"
+    )
     ordered = aggregate(
-        views.lines(market).join(views.catalog(market), "variant_key"),
-        "order_key",
-        categories=f"collect_set({bucket})",
+        views.lines(market).join(buckets, "variant_key"), "order_key", categories="collect_set(category)"
     )
-    known = facts(method=match_key("method_type"), to="country_key")
     return (
         market["payments"]
         .join(market["shop_orders"].select("order_key", "country_key"), "order_key", "left")
@@ -61,6 +62,8 @@ def _described_payments(market: Marketplace) -> DataFrame:
             "payment_id",
             "created_at",
             "double(refund_amount > 0) as label",
-            f"concat({known}, coalesce(categories, array())) as facts",
+            f"{match_key('method_type')} as method",
+            "country_key as destination",
+            "coalesce(categories, array()) as categories",
         )
     )

@@ -26,7 +26,7 @@ def allocate_baskets(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     lines = pending = checkpoint(extend(lines, stock="bigint(stock)"))
     while (count := pending.count()) > block_rows(lines.sparkSession):
         blocks = _with_bounds(in_blocks(pending, ["basket", "variant_key"], count))
-        decided = scratch_table(_judge(blocks).where("accepted is not null"))
+        decided = checkpoint(_judge(blocks).where("accepted is not null"))
         verdicts.append(decided)
         pending = scratch_table(_after(pending, decided))
     last_block = pending.selectExpr("*", "0 as block", "stock as assured", "true as whole")

@@ -43,15 +43,20 @@ def in_blocks(rows: DataFrame, order: Sequence[str], count: int) -> DataFrame:
     if blocks <= 1:
         return rows.selectExpr("*", "0 as block")
     ranges = rows.repartitionByRange(blocks, *order)
-    return scratch_table(ranges.selectExpr("*", "spark_partition_id() as block"))
+    return checkpoint(ranges.selectExpr("*", "spark_partition_id() as block"))
 
 
 def split_hot_keys(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str]
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], at_most: float = math.inf
 ) -> tuple[DataFrame, DataFrame | None]:
-    """The rows of keys that fit one block, and those of hot keys, if any, cut into blocks."""
-    rows, keys = checkpoint(rows), list(keys)
+    """The rows of keys that fit one block, and those of hot keys, if any, cut into blocks.
+
+    `at_most` is a known bound on the rows of one key, which can save looking for hot ones.
+    """
     limit = block_rows(rows.sparkSession)
+    if at_most <= limit:
+        return rows.selectExpr("*", "0 as block"), None
+    rows, keys = checkpoint(rows), list(keys)
     hot_keys = aggregate(rows, keys, size="count(*)").where(f"size > {limit}")
     count = hot_keys.selectExpr("sum(size)").first()[0]
     if count is None:
@@ -100,6 +105,7 @@ def settle(
     keys: Sequence[str],
     judge: Callable[[DataFrame], DataFrame],
     revise: Callable[[DataFrame], DataFrame],
+    at_most: float = math.inf,
 ) -> DataFrame:
     """Judge each key's rows in `seq` order, where every verdict changes the state for the next.
 
@@ -108,10 +114,10 @@ def settle(
     the changed ones as `revised`. Each pass gets at least one more block right, and blocks soon
     forget their opening state, so a few passes usually settle a hot key of any size.
     """
-    cold, hot = split_hot_keys(rows, keys, ["seq"])
+    cold, hot = split_hot_keys(rows, keys, ["seq"], at_most)
     settled = judge(cold)
     while hot is not None:
-        judged = scratch_table(judge(hot))
+        judged = checkpoint(judge(hot))
         guesses = revise(judged)
         if guesses.where("revised").isEmpty():
             settled = settled.unionByName(judged)

@@ -41,10 +41,9 @@ def grant_claims(requests: DataFrame) -> DataFrame:
     Each pass walks all blocks of open requests at once. A request stays open only if it hangs on
     an earlier block, so the first block is always settled, and usually most of the others.
     """
-    granted = []
-    pending = checkpoint(requests)
+    granted, pending = [], requests
     while (count := pending.count()) > block_rows(requests.sparkSession):
-        judged = scratch_table(_try_in_order(_with_doubts(in_blocks(pending, ["seq"], count))))
+        judged = checkpoint(_try_in_order(_with_doubts(in_blocks(pending, ["seq"], count))))
         granted.append(judged.where("granted"))
         pending = scratch_table(_still_open(judged).select(requests.columns))
     last_block = pending.selectExpr("*", "0 as block", "cast(array() as array<string>) as doubts")

@@ -9,15 +9,14 @@ from pyspark.sql import DataFrame
 
 from tradehall.functions.money import LINE_SPEND, total
 from tradehall.marketplace import Marketplace
-from tradehall.operators.joins import aggregate
-from tradehall.operators.related import mentioned_in
+from tradehall.operators.batch import Batch
+from tradehall.operators.joins import aggregate, lookup, union
+from tradehall.operators.related import ARRIVED
 
-_LINE_COLUMNS = ["order_key", "variant_key", "quantity", "unit_price_customer"]
 
-
-def order_totals(lines: DataFrame) -> DataFrame:
+def order_totals(lines: DataFrame, **extra: str) -> DataFrame:
     """`total_amount` per `order_key` that has lines. Tax and refunds play no part."""
-    return aggregate(lines, "order_key", total_amount=total(LINE_SPEND))
+    return aggregate(lines, "order_key", total_amount=total(LINE_SPEND), **extra)
 
 
 def units_sold(lines: DataFrame, variants: DataFrame) -> DataFrame:
@@ -26,17 +25,22 @@ def units_sold(lines: DataFrame, variants: DataFrame) -> DataFrame:
     return aggregate(sold, "product_key", total_sold="sum(units)")
 
 
-def counters_after(market: Marketplace, accepted: DataFrame) -> dict[str, DataFrame]:
-    """Patches, by table, for the rows that newly `accepted` lines touch.
+def counters_after(market: Marketplace, batch: Batch, accepted: DataFrame) -> dict[str, DataFrame]:
+    """Patches, by table, for the rows that the `accepted` lines of a batch touch.
 
     Totals are recomputed from stored and new lines together, which also repairs a stale one.
     """
-    lines = market["order_items"].select(_LINE_COLUMNS).unionByName(accepted.select(_LINE_COLUMNS))
-    with_product = accepted.where("listed_at is not null")
+    columns = ("order_key", "variant_key", "quantity", "unit_price_customer")
+    stored = market["order_items"].selectExpr(*columns, "false as is_new")
+    new = accepted.selectExpr(*columns, "true as is_new")
+    totals = order_totals(union([batch.narrow(stored, "order_key"), new]), touched="max(is_new)")
+
+    products = aggregate(accepted.where("listed_at is not null"), "product_key", last_line="max(seq)")
+    variants = lookup(market["product_variants"], products, "product_key", "inner", last_line="last_line")
+    if ARRIVED in variants.columns:
+        variants = variants.where(f"({ARRIVED} > last_line) is not true")
     return {
         "product_variants": aggregate(accepted, "variant_key", stock_number="max_by(stock_left, seq)"),
-        "shop_orders": order_totals(mentioned_in(accepted, lines, "order_key")),
-        "products": units_sold(
-            lines, mentioned_in(with_product, market["product_variants"], "product_key")
-        ),
+        "shop_orders": totals.where("touched").drop("touched"),
+        "products": units_sold(union([stored, new]), variants),
     }

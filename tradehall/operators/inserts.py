@@ -7,25 +7,26 @@ stock, and name the first rule that each request breaks.
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from tradehall.concurrency import for_each
 from tradehall.functions.times import time_literal
 from tradehall.marketplace import Changes, Marketplace
 from tradehall.operators import pricing, related
+from tradehall.operators.batch import Batch
 from tradehall.operators.claims import flag_taken, grant_claims
 from tradehall.operators.counters import counters_after
-from tradehall.operators.joins import extend, lookup, union
+from tradehall.operators.joins import aggregate, extend, lookup, union
 from tradehall.operators.requests import typed_rows
 from tradehall.operators.stock import allocate_stock
 from tradehall.rules import INSERT_RULES, first_broken
-from tradehall.schema import LOOKUP_KINDS, TABLES, Table, foreign_keys_of
+from tradehall.schema import TABLES, Table, foreign_keys_of
 from tradehall.settings import DEFAULT_AS_OF
 from tradehall.sources.feed import select_requests
 from tradehall.sources.scratch import checkpoint
@@ -40,6 +41,15 @@ STAGES = (
     ("payments", "reviews"),
 )
 
+# The key by which a table's rules reach into the largest tables, and those tables.
+_FACTS_READ = {
+    "shop_orders": ("order_key", "shop_orders"),
+    "order_items": ("order_key", "shop_orders", "order_items"),
+    "payments": ("order_key", "shop_orders", "order_items", "payments"),
+    "shipments": ("order_key", "shop_orders"),
+    "reviews": ("shopper_key", "shop_orders", "reviews"),
+}
+
 
 @dataclass(frozen=True)
 class Insertion:
@@ -78,51 +88,63 @@ def insert(
     A request sees the rows accepted in earlier `stages`, so a child may arrive before its parent.
     If `interleaved`, it sees only those accepted at a lower `seq`, as in a live database.
     """
-    judged, changes, current = {}, Changes(), market
+    judged, counters, current = {}, {}, market
     for stage in stages:
         judge = partial(_judge, current, requests, as_of)
-        judged_now = for_each(market.spark, judge, [name for name in stage if name in tables])
-        for name, rows in judged_now.items():
-            accepted = rows.where("reason is null")
-            columns = _stored_columns(TABLES[name])
-            step = Changes(
-                appended={name: accepted.selectExpr(*columns)},
-                patched=counters_after(current, accepted) if name == "order_items" else {},
-            )
-            changes |= step
+        for name, (rows, patches) in for_each(market.spark, judge, set(stage) & set(tables)).items():
+            judged[name] = rows
+            counters |= patches
+            columns = [field.name for field in TABLES[name].fields]
             if interleaved:
-                step = Changes(appended={name: accepted.selectExpr(*columns, f"seq as {related.ARRIVED}")})
-            current = current.apply(step)
-        judged |= judged_now
-    return Insertion(judged, changes)
-
-
-def _stored_columns(table: Table) -> list[str]:
-    return [f"new_id as {column}" if column == table.id else column for column in table.columns]
+                columns, patches = [*columns, f"seq as {related.ARRIVED}"], {}
+            accepted = rows.where("reason is null").selectExpr(*columns)
+            current = current.apply(Changes(appended={name: accepted}, patched=patches))
+
+    offsets = _id_offsets(market, requests, judged)
+    appended = {}
+    for name, rows in judged.items():
+        table, new_id = TABLES[name], f"if(reason is null, seq + {offsets.get(name, 'null')}, null)"
+        judged[name] = extend(rows, target_table=f"'{name}'", new_id=new_id)
+        columns = (f"new_id as {c}" if c == table.id else c for c in table.columns)
+        appended[name] = judged[name].where("reason is null").selectExpr(*columns)
+    return Insertion(judged, Changes(appended=appended, patched=counters))
+
+
+def _id_offsets(market: Marketplace, requests: DataFrame, tables: Collection[str]) -> dict[str, int]:
+    """Per table, what lifts every `seq` above its stored ids, so ids need no global ranking."""
+    id_columns = {TABLES[name].id for name in tables} - {None}
+    if not id_columns:
+        return {}
+    ids = (
+        market.rows(name).selectExpr(f"'{table.id}' as counter", f"{table.id} as number")
+        for name, table in TABLES.items()
+        if table.id in id_columns
+    )
+    numbers = union([requests.selectExpr("'seq' as counter", "-seq as number"), *ids])
+    highest = defaultdict(int, aggregate(numbers, "counter", number="max(number)").collect())
+    return {
+        name: max(highest[TABLES[name].id] + highest["seq"] + 1, 0) for name in tables if TABLES[name].id
+    }
 
 
-def _judge(market: Marketplace, requests: DataFrame, as_of: datetime, name: str) -> DataFrame:
+def _judge(
+    market: Marketplace, requests: DataFrame, as_of: datetime, name: str
+) -> tuple[DataFrame, dict[str, DataFrame]]:
+    """One table's requests with their `reason`, and the patches that they make to counters."""
     table, rules = TABLES[name], INSERT_RULES[name]
     rows = typed_rows(select_requests(requests, "insert", [name]), table)
-    rows = _with_related_facts(market, table, rows, as_of)
-    own_fault = first_broken(rule for rule in rules if not rule.contested)
-    rows = _with_contests(market, table, checkpoint(rows.withColumn("eligible", own_fault.isNull())))
-    rows = rows.withColumns(
-        {"reason": first_broken(rules), "id_offset": _id_offset(market, table, requests)}
-    )
-    return checkpoint(
-        extend(rows, target_table=f"'{name}'", new_id="if(reason is null, seq + id_offset, null)")
-    )
-
+    batch, reach = None, market
+    if name in _FACTS_READ:
+        batch = Batch(rows)
+        rows, reach = batch.rows, batch.narrow_tables(market, *_FACTS_READ[name])
 
-def _id_offset(market: Marketplace, table: Table, requests: DataFrame) -> Column:
-    """What lifts every `seq` of the batch above the stored ids, so ids need no global ranking."""
-    if table.id is None:
-        return F.expr("bigint(null)")
-    sharing_ids = LOOKUP_KINDS if table.name in LOOKUP_KINDS else [table.name]
-    ids = (market.rows(name).selectExpr(f"{table.id} as id", "null as seq") for name in sharing_ids)
-    numbers = union([requests.selectExpr("0L as id", "seq"), *ids])
-    return numbers.selectExpr("greatest(max(id) + 1 - min(seq), 0)").scalar()
+    rows = _with_related_facts(reach, table, rows, as_of)
+    own_fault = first_broken(rule for rule in rules if not rule.contested)
+    rows = _with_contests(reach[name], table, rows.withColumn("eligible", own_fault.isNull()), batch)
+    rows = checkpoint(rows.withColumn("reason", first_broken(rules)))
+    if name != "order_items":
+        return rows, {}
+    return rows, counters_after(market, batch, rows.where("reason is null"))
 
 
 def _with_related_facts(
@@ -132,13 +154,13 @@ def _with_related_facts(
         case "shoppers":
             rows = related.with_phones(rows)
         case "reviews":
-            rows = related.with_purchases(market, checkpoint(rows))
+            rows = related.with_purchases(market, rows)
         case "product_variants":
             return pricing.label_variants(market, rows)
         case "order_items":
             return related.with_product_and_seller(market, pricing.price_lines(market, rows))
         case "payments":
-            return pricing.charge_payments(market, checkpoint(rows))
+            return pricing.charge_payments(market, rows)
         case "shop_orders":
             return extend(
                 related.with_buyer(market, rows),
@@ -152,34 +174,31 @@ def _with_related_facts(
     return related.with_parents(market, rows, foreign_keys_of(table))
 
 
-def _with_contests(market: Marketplace, table: Table, rows: DataFrame) -> DataFrame:
+def _with_contests(stored: DataFrame, table: Table, rows: DataFrame, batch: Batch | None) -> DataFrame:
     """Add the flags of the contested rules: `taken`, and `short` or `orphan` where they apply."""
-    stored = market[table.name]
     match table.name:
         case "order_items":
-            return _contest_stock(stored, rows)
+            return _contest_stock(stored, rows, batch)
         case "shipments":
-            return _contest_two_keys(stored, rows, ("order_key", "tracking_key"))
+            return _contest_two_keys(stored, rows, batch, ("order_key", "tracking_key"))
         case "categories":
             return _contest_names_and_parents(stored, rows)
-        case "reviews":
-            return flag_taken(rows, stored, ["shopper_key", "product_key"])
-    return flag_taken(rows, stored, table.match_keys)
+    return flag_taken(checkpoint(rows), stored, table.match_keys or ["shopper_key", "product_key"])
 
 
-def _contest_stock(stored: DataFrame, lines: DataFrame) -> DataFrame:
-    keys = ["order_key", "variant_key"]
-    lines = lookup(lines, related.mentioned_in(lines, stored, *keys), keys, stored="true")
-    lines = allocate_stock(extend(lines, eligible="eligible and stored is null"))
+def _contest_stock(stored: DataFrame, lines: DataFrame, batch: Batch) -> DataFrame:
+    lines = lookup(lines, stored, ["order_key", "variant_key"], stored="true")
+    lines = allocate_stock(extend(lines, eligible="eligible and stored is null"), batch.size)
     return extend(lines, taken="stored or repeated")
 
 
-def _contest_two_keys(stored: DataFrame, rows: DataFrame, keys: tuple[str, str]) -> DataFrame:
-    flagged = rows
+def _contest_two_keys(
+    stored: DataFrame, rows: DataFrame, batch: Batch, keys: tuple[str, str]
+) -> DataFrame:
     for key in keys:
-        clashes = related.mentioned_in(rows, stored, key).select(key).distinct()
-        flagged = lookup(flagged, clashes, key, **{f"stored_{key}": "true"})
-    rows = checkpoint(extend(flagged, stored=" or ".join(f"stored_{key}" for key in keys)))
+        clashes = batch.narrow(stored, key).select(key).distinct()
+        rows = lookup(rows, clashes, key, **{f"stored_{key}": "true"})
+    rows = checkpoint(extend(rows, stored=" or ".join(f"stored_{key}" for key in keys)))
 
     claims = ", ".join(f"concat('{key}:', {key})" for key in keys)
     granted = grant_claims(
@@ -194,7 +213,7 @@ def _contest_two_keys(stored: DataFrame, rows: DataFrame, keys: tuple[str, str])
 
 def _contest_names_and_parents(stored: DataFrame, rows: DataFrame) -> DataFrame:
     """A parent that is not stored may still be an earlier accepted request of the batch."""
-    rows = lookup(rows, stored, "category_key", stored="true")
+    rows = checkpoint(lookup(rows, stored, "category_key", stored="true"))
     granted = grant_claims(
         rows.where("eligible and stored is null").selectExpr(
             "seq",

@@ -66,7 +66,8 @@ def lookup(rows: DataFrame, table: DataFrame, on: Keys, how: str = "left", /, **
 def overwrite(rows: DataFrame, patch: DataFrame, on: Sequence[str]) -> DataFrame:
     """Where `patch` has a row's key, take its other columns, nulls included."""
     changed = [name for name in patch.columns if name not in on]
-    joined = lookup(rows, patch, on, patch=f"struct({', '.join(changed)})")
+    values = patch.selectExpr(*on, f"struct({', '.join(changed)}) as patch")
+    joined = rows.join(values, list(on), "left")
     return joined.selectExpr(
         *(
             f"if(patch is null, {name}, patch.{name}) as {name}" if name in changed else name
@@ -80,6 +81,11 @@ def upsert(rows: DataFrame, newer: DataFrame, on: Sequence[str]) -> DataFrame:
     return newer.unionByName(rows.join(newer.select(*on), list(on), "left_anti"))
 
 
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Partition ahead of a step that multiplies rows, which adaptive execution cannot foresee."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def repeat_rows(rows: DataFrame, times: str, position: str, chunk: int = 1000) -> DataFrame:
     """Each row `times` times (at least once), numbered from 1 in the column `position`.
 
@@ -87,6 +93,5 @@ def repeat_rows(rows: DataFrame, times: str, position: str, chunk: int = 1000) -
     one task has to hold all copies of a row.
     """
     chunks = rows.selectExpr("*", f"explode(sequence(1L, {times}, {chunk})) as chunk_start")
-    spread = chunks.repartition(rows.sparkSession.sparkContext.defaultParallelism, *chunks.columns)
     numbers = f"sequence(chunk_start, least(chunk_start + {chunk - 1}, {times}))"
-    return spread.selectExpr(*rows.columns, f"explode({numbers}) as {position}")
+    return spread(chunks, *chunks.columns).selectExpr(*rows.columns, f"explode({numbers}) as {position}")

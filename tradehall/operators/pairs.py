@@ -1,73 +1,102 @@
-"""Counting the items that often share a basket, exactly, without pairing up whole baskets.
+"""Counting the items that often share a basket, exactly, whatever the size of a basket.
 
-This is prefix filtering (Chaudhuri, Ganti and Kaushik, 2006). Put the baskets in order of size.
-Two items that share n baskets share one that is among neither item's n - 1 largest, so those are
-left out when candidates are formed and are only probed afterwards. A huge basket is the largest
-of nearly all its items and therefore forms next to no candidates.
+A small basket is bounded, and so is its share of the work. A large one is never paired up whole.
+It goes through prefix filtering (Chaudhuri, Ganti and Kaushik, 2006): two items that share n
+baskets share one that is among neither item's n - 1 largest. So an item's largest baskets form no
+candidates and are only probed for the candidates found elsewhere. A huge basket is the largest of
+nearly all its items, and therefore forms next to none.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from tradehall.operators.joins import aggregate, lookup
-from tradehall.sources.scratch import checkpoint
+from tradehall.operators.joins import aggregate, lookup, spread
+from tradehall.sources.scratch import checkpoint, scratch_table
 
-# Candidates are formed in tiles of about this many items by this many items of one basket.
-TILE_ITEMS = 512
+SMALL_BASKET = 256
 
 
-def frequent_pairs(contents: DataFrame, min_baskets: int, tile_items: int = TILE_ITEMS) -> DataFrame:
-    """The pairs (`one`, `other`) of items with their number of shared `baskets`, if high enough.
+class Baskets:
+    """Rows of `basket` and `item`, possibly repeated, prepared for counting.
 
-    `contents` holds distinct rows of `basket` and `item`. Each pair is returned once.
+    `lines` has at least one row with the `basket` of each row of `contents`. It tells large
+    baskets from small ones before anything is joined or collected.
     """
-    sizes = aggregate(contents, "basket", items="count(*)").where("items > 1")
-    members = lookup(contents, sizes, "basket", "inner", items="items")
-    largest = members.selectExpr(
-        "*", "row_number() over (partition by item order by items desc, basket desc) as place"
-    ).where(f"place <= {min_baskets:d}")
-    # `cut` is an item's largest basket that forms candidates; rare items have none and drop out.
-    cuts = checkpoint(
-        aggregate(
-            largest,
+
+    def __init__(self, contents: DataFrame, lines: DataFrame, small_basket: int = SMALL_BASKET):
+        self._tile = small_basket
+        sizes = aggregate(lines, "basket", size="count(*)")
+        large = scratch_table(sizes.where(f"size > {small_basket}"))
+        small = spread(contents.join(large, "basket", "left_anti"), "basket")
+        self._small = checkpoint(
+            aggregate(small, "basket", items="sort_array(collect_set(item))").select("items")
+        )
+        self._large = None if large.isEmpty() else checkpoint(contents.join(large, "basket").distinct())
+
+    def count(self) -> int:
+        large = 0 if self._large is None else self._large.select("basket").distinct().count()
+        return self._small.count() + large
+
+    def popularity(self) -> DataFrame:
+        """Per `item`, the number of `baskets` that hold it."""
+        items = self._small.selectExpr("explode(items) as item")
+        if self._large is not None:
+            items = items.unionByName(self._large.select("item"))
+        return aggregate(items, "item", baskets="count(*)")
+
+    def frequent_pairs(self, min_baskets: int) -> DataFrame:
+        """The items `one` < `other` that share at least `min_baskets`, with how many `baskets`."""
+        met = self._small.selectExpr("items", "posexplode(items) as (at, one)").selectExpr(
+            "one", "explode(slice(items, at + 2, size(items))) as other"
+        )
+        if self._large is None:
+            pairs = aggregate(met, ["one", "other"], baskets="count(*)")
+        else:
+            pairs = self._with_large_baskets(met, min_baskets)
+        return pairs.where(f"baskets >= {min_baskets:d}")
+
+    def _with_large_baskets(self, met: DataFrame, min_baskets: int) -> DataFrame:
+        place = "row_number() over (partition by item order by size desc, basket) as place"
+        largest = self._large.selectExpr("*", place).where(f"place < {min_baskets}")
+        prefix = self._large.join(largest, ["basket", "item"], "left_anti")
+        met = met.unionByName(self._meet_in_tiles(checkpoint(prefix)))
+        pairs = aggregate(met, ["one", "other"], baskets="count(*)")
+
+        skipped = scratch_table(aggregate(largest, "item", baskets="collect_list(basket)"))
+        pairs = lookup(pairs, skipped, {"one": "item"}, of_one="baskets")
+        pairs = lookup(pairs, skipped, {"other": "item"}, of_other="baskets")
+        # A basket skipped by both items is shared; one skipped by either is probed for the other.
+        ones, others = "coalesce(of_one, array())", "coalesce(of_other, array())"
+        probes = pairs.selectExpr(
+            "one",
+            "other",
+            f"baskets + size(array_intersect({ones}, {others})) as baskets",
+            f"""concat(
+                transform(array_except({ones}, {others}), b -> struct(b as basket, other as item)),
+                transform(array_except({others}, {ones}), b -> struct(b as basket, one as item))
+            ) as probes""",
+        ).where(f"baskets + size(probes) >= {min_baskets}")
+        probes = checkpoint(probes)
+        hits = probes.selectExpr("one", "other", "1L as baskets", "inline(probes)").join(
+            self._large, ["basket", "item"], "left_semi"
+        )
+        counts = probes.drop("probes").unionByName(hits.drop("basket", "item"))
+        return aggregate(counts, ["one", "other"], baskets="sum(baskets)")
+
+    def _meet_in_tiles(self, prefix: DataFrame) -> DataFrame:
+        """Pair what remains of the large baskets, spreading each over many tasks.
+
+        A basket's items are dealt into stripes, and each pair of stripes is its own join key.
+        """
+        stripes = aggregate(prefix, "basket", stripes=f"ceil(count(*) / {self._tile})")
+        dealt = lookup(prefix, stripes, "basket", "inner", stripes="stripes").selectExpr(
+            "basket",
             "item",
-            cut=f"max(struct(items, basket)) filter (where place = {min_baskets})",
-            probes=f"collect_list(basket) filter (where place < {min_baskets})",
-        ).where("cut is not null")
-    )
-    prefix = checkpoint(
-        lookup(members, cuts, "item", "inner", cut="cut")
-        .where("struct(items, basket) <= cut")
-        .selectExpr("basket", "item", "struct(cut, item) as standing")
-    )
-    candidates = _count_in_tiles(prefix, tile_items)
-
-    # `one` has the lower cut, so the shared baskets not yet counted are all among its probes.
-    probes = lookup(candidates, cuts, {"one": "item"}, "inner", probes="probes").selectExpr(
-        "one", "other", "baskets", "explode_outer(probes) as basket"
-    )
-    probed = lookup(probes, contents, {"other": "item", "basket": "basket"}, shared="true")
-    return aggregate(probed, ["one", "other"], baskets="max(baskets) + count(shared)").where(
-        f"baskets >= {min_baskets}"
-    )
-
-
-def _count_in_tiles(prefix: DataFrame, tile_items: int) -> DataFrame:
-    """Count the baskets in which two items meet, the one of lower `standing` first.
-
-    A basket's items are dealt into stripes, and each pair of stripes is a join key of its own, so
-    even a basket that stays large is spread over many tasks.
-    """
-    stripes = aggregate(prefix, "basket", stripes=f"ceil(count(*) / {tile_items})")
-    dealt = lookup(prefix, stripes, "basket", "inner", stripes="stripes").selectExpr(
-        "*",
-        "pmod(xxhash64(item), stripes) as own",
-        "explode(sequence(0L, stripes - 1)) as facing",
-    )
-    ones = dealt.selectExpr("basket", "own as x", "facing as y", "item as one", "standing")
-    others = dealt.selectExpr(
-        "basket", "facing as x", "own as y", "item as other", "standing as other_standing"
-    )
-    met = ones.join(others, ["basket", "x", "y"]).where("standing < other_standing")
-    return aggregate(met, ["one", "other"], baskets="count(*)")
+            "pmod(xxhash64(item), stripes) as own",
+            "explode(sequence(0L, stripes - 1)) as facing",
+        )
+        tile = ["basket", "x", "y"]
+        ones = dealt.selectExpr("basket", "own as x", "facing as y", "item as one")
+        others = dealt.selectExpr("basket", "facing as x", "own as y", "item as other")
+        return spread(ones, *tile).join(others, tile).where("one < other").select("one", "other")

@@ -46,7 +46,7 @@ def price_lines(market: Marketplace, lines: DataFrame) -> DataFrame:
 
 def charge_payments(market: Marketplace, payments: DataFrame) -> DataFrame:
     """Set `amount` to the order's total and `currency` to the smallest one among its lines."""
-    lines = related.mentioned_in(payments, market["order_items"], "order_key")
+    lines = market["order_items"]
     payments = related.fetch(
         payments.drop("amount", "currency"), market["shop_orders"], "order_key", amount="total_amount"
     )

@@ -34,9 +34,13 @@ def fetch_totals(
     rows: DataFrame, facts: DataFrame, keys: Sequence[str], /, **totals: tuple[str, str]
 ) -> DataFrame:
     """Add totals, each a pair of `sum`, `min` or `max` and SQL, over the facts with a row's key."""
-    sums = {name: f"{function}({sql})" for name, (function, sql) in totals.items()}
     if ARRIVED not in facts.columns:
-        return lookup(rows, aggregate(facts, keys, **sums), keys, **{name: name for name in sums})
+        values = facts.selectExpr(*keys, *(f"{sql} as {name}" for name, (_, sql) in totals.items()))
+        asked = values.unionByName(rows.selectExpr(*keys, "true as asks"), allowMissingColumns=True)
+        merged = {name: f"{function}({name})" for name, (function, _) in totals.items()}
+        answers = aggregate(asked, keys, asks="max(asks)", **merged).where("asks")
+        return lookup(rows, answers, keys, **{name: name for name in totals})
+    sums = {name: f"{function}({sql})" for name, (function, sql) in totals.items()}
     events = aggregate(facts, [*keys, f"coalesce({ARRIVED}, {BEFORE_ALL}) as seq"], **sums)
     questions = rows.selectExpr(*keys, "seq", "true as asks").dropna(subset=keys)
     answers = running_before(
@@ -48,11 +52,6 @@ def fetch_totals(
     return rows.join(answers.where("asks").select("seq", *totals), "seq", "left")
 
 
-def mentioned_in(rows: DataFrame, table: DataFrame, *keys: str) -> DataFrame:
-    """The part of a large table that `rows` can match, which spares it a shuffle if they are few."""
-    return table.join(rows.selectExpr(*keys).distinct(), list(keys), "left_semi")
-
-
 def with_parents(market: Marketplace, rows: DataFrame, foreign_keys: Iterable[ForeignKey]) -> DataFrame:
     """Add `orphan_<column>` for each foreign key whose value leads nowhere, and `orphan` for any."""
     flags = {}
@@ -115,12 +114,8 @@ def with_purchases(market: Marketplace, reviews: DataFrame) -> DataFrame:
         market[name].selectExpr(*columns, f"{ARRIVED if name in growing else 'null'} as {name}")
         for name, columns in tables.items()
     )
-    purchases = (
-        mentioned_in(reviews, orders, "shopper_key")
-        .join(shipments, "order_key", "left")
-        .join(lines, "order_key")
-        .join(variants, "variant_key")
-    )
+    orders = orders.join(shipments, "order_key", "left")
+    purchases = lines.join(orders, "order_key").join(variants, "variant_key")
     if growing:
         # A purchase becomes known with its last row, and its delivery with the shipment.
         bought = "greatest(shop_orders, order_items, product_variants, bigint(null))"

@@ -117,4 +117,4 @@ def _declaration(field: Field) -> str:
 def quarantine(requests: DataFrame, verdicts: DataFrame) -> DataFrame:
     """The refused requests as they were sent, each once, with their `reason`."""
     refused = verdicts.where("reason is not null").select("seq", "reason")
-    return once(requests.join(refused, "seq"))
+    return requests.repartition("seq").distinct().join(refused, "seq")

@@ -6,6 +6,8 @@ This is not a running sum, because a refused line takes nothing: with 10 in stoc
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 
 from tradehall.operators.blocks import settle, walk
@@ -16,25 +18,26 @@ _SERVED = "eligible and not short and not repeated"
 _UNSERVED = "eligible and short and not repeated"
 
 
-def allocate_stock(lines: DataFrame) -> DataFrame:
-    """Serve each variant's lines in `seq` order from its `stock_number`.
+def allocate_stock(lines: DataFrame, at_most: float = math.inf) -> DataFrame:
+    """Serve each variant's lines, `at_most` so many, in `seq` order from its `stock_number`.
 
     A line is served if it is `eligible`, the remaining stock covers its `quantity`, and its order
     has not been served this variant yet. A negative quantity adds stock. Three columns are added:
-    `short`, `repeated` and `stock_left`. Lines without a `stock_number` pass through.
+    `short`, `repeated` and `stock_left`. They are null for a line without a `stock_number`.
     """
-    stocked = lines.where("stock_number is not null").selectExpr(
-        "*", "bigint(stock_number) as opening", "false as served_earlier"
-    )
-    settled = settle(stocked, ["variant_key"], _serve_blocks, _revise_openings)
-    return settled.drop("opening", "served_earlier").unionByName(
-        lines.where("stock_number is null"), allowMissingColumns=True
+    lines = extend(
+        lines,
+        queue="if(stock_number is null, concat(seq, ' '), variant_key)",
+        opening="bigint(stock_number)",
+        served_earlier="false",
     )
+    settled = settle(lines, ["queue"], _serve_blocks, _revise_openings, at_most)
+    return settled.drop("queue", "opening", "served_earlier")
 
 
 def _serve_blocks(lines: DataFrame) -> DataFrame:
     outputs = "short boolean, repeated boolean, stock_left bigint"
-    return walk(lines, ["variant_key", "block"], ["seq"], _server, outputs)
+    return walk(lines, ["queue", "block"], ["seq"], _server, outputs)
 
 
 def _server():
@@ -42,6 +45,8 @@ def _server():
 
     def step(opening, served_earlier, order_key, quantity, eligible):
         nonlocal stock
+        if opening is None:
+            return None, None, None
         if stock is None:
             stock = opening
         short = quantity is not None and stock < quantity
@@ -58,21 +63,21 @@ def _revise_openings(lines: DataFrame) -> DataFrame:
     """Guess anew each block's opening stock, and which orders earlier blocks have served."""
     blocks = aggregate(
         lines,
-        ["variant_key", "block", "stock_number", "opening"],
+        ["queue", "block", "stock_number", "opening"],
         closing="max_by(stock_left, seq)",
         spare=f"min(stock_left) filter (where {_SERVED})",
         least_missing=f"min(quantity - stock_left) filter (where {_UNSERVED})",
         unserved=f"sum(quantity) filter (where {_UNSERVED})",
     )
-    openings = scratch_table(walk(blocks, ["variant_key"], ["block"], _forecaster, "forecast bigint"))
+    openings = scratch_table(walk(blocks, ["queue"], ["block"], _forecaster, "forecast bigint"))
     repeats = aggregate(
         lines,
-        ["variant_key", "order_key"],
+        ["queue", "order_key"],
         served_in=f"min(block) filter (where {_SERVED})",
         last_block="max(block)",
     ).where("served_in < last_block")
-    lines = lookup(lines, openings, ["variant_key", "block"], forecast="forecast")
-    lines = lookup(lines, scratch_table(repeats), ["variant_key", "order_key"], served_in="served_in")
+    lines = lookup(lines, openings, ["queue", "block"], forecast="forecast")
+    lines = lookup(lines, scratch_table(repeats), ["queue", "order_key"], served_in="served_in")
     served_earlier = "coalesce(served_in < block, false)"
     return extend(
         lines,

@@ -126,7 +126,6 @@ def _ingest(
         outcome = insertion.judged[table].selectExpr(
             "seq", "reason", *(f"if(reason is null, {column}, null) as {column}" for column in shown)
         )
-        changes = insertion.changes.in_full(market, insertion.changes.patched)
-        return Result(outcome, changes, quarantine(requests, outcome))
+        return Result(outcome, insertion.changes, quarantine(requests, outcome))
 
     return run_feed_job(spark, f"ingest_{table}", source, output, feed, work, as_of=as_of)

@@ -9,6 +9,7 @@ from tradehall.functions.json_text import json_elements
 from tradehall.functions.text import full_match, match_key
 from tradehall.marketplace import Marketplace
 from tradehall.operators import related
+from tradehall.operators.batch import Batch
 from tradehall.operators.components import connected_components
 from tradehall.operators.deletes import judge_deletes
 from tradehall.operators.joins import aggregate, extend, lookup, union
@@ -141,7 +142,7 @@ def feed_key_conflicts(spark: SparkSession, source: str, feed: str | None = None
         .selectExpr("seq", "target_table", "inline(unique_values)")
         .dropna()
     )
-    asked = checkpoint(extend(asked, key=match_key("key"), key2=match_key("key2")))
+    asked = Batch(extend(asked, key=match_key("key"), key2=match_key("key2")))
 
     stored = union(
         market[name].selectExpr(
@@ -154,14 +155,14 @@ def feed_key_conflicts(spark: SparkSession, source: str, feed: str | None = None
     )
     value = [*ADDRESS, "key_name"]
     disputed = aggregate(
-        asked.unionByName(stored),
+        asked.rows.unionByName(asked.narrow(stored, "key")),
         value,
         stored="bool_or(seq is null)",
         first_seq="min(seq)",
         holders="count(*)",
     ).where("holders > 1 and first_seq is not null")
     return (
-        lookup(asked, disputed, value, "inner", stored="stored", first_seq="first_seq")
+        lookup(asked.rows, disputed, value, "inner", stored="stored", first_seq="first_seq")
         .where("stored or first_seq < seq")
         .select("seq", "key_name", "target_table", "stored", "first_seq")
     )

@@ -9,9 +9,8 @@ from tradehall.functions.money import LINE_REVENUE, LINE_SPEND, percent, total
 from tradehall.functions.text import match_key
 from tradehall.functions.times import weekday_name
 from tradehall.operators.joins import aggregate, lookup
-from tradehall.operators.pairs import frequent_pairs
+from tradehall.operators.pairs import Baskets
 from tradehall.reports import views
-from tradehall.sources.scratch import checkpoint
 from tradehall.sources.tables import Source, open_marketplace
 
 
@@ -142,28 +141,19 @@ def bought_together(spark: SparkSession, source: Source, min_baskets: int = 3) -
     would. Orders of every size count.
     """
     market = open_marketplace(spark, source)
-    contents = checkpoint(
-        views.lines(market)
-        .join(views.catalog(market), "variant_key")
-        .selectExpr("order_key as basket", "product_id as item")
-        .distinct()
-    )
-    popularity = aggregate(contents, "item as product_id", holding="count(*)").join(
-        market.rows("products"), "product_id"
-    )
-    pairs = frequent_pairs(contents, min_baskets)
-    for side in ("one", "other"):
-        pairs = lookup(
-            pairs,
-            popularity,
-            {side: "product_id"},
-            "inner",
-            **{f"{side}_sku": "product_sku", f"{side}_baskets": "double(holding)"},
-        )
-    all_baskets = contents.selectExpr("count(distinct basket)").scalar()
-    return pairs.withColumn("all_baskets", all_baskets).selectExpr(
-        "least(one_sku, other_sku) as product_a",
-        "greatest(one_sku, other_sku) as product_b",
+    lines = market["order_items"].selectExpr("order_key as basket", "variant_key")
+    contents = lines.join(views.catalog(market), "variant_key")
+    baskets = Baskets(contents.selectExpr("basket", "product_id as item"), lines)
+    products = market.rows("products").withColumnRenamed("product_id", "item")
+    popularity = baskets.popularity().join(products, "item")
+
+    pairs = baskets.frequent_pairs(min_baskets)
+    described = "struct(product_sku, baskets)"
+    pairs = lookup(pairs, popularity, {"one": "item"}, "inner", a=described)
+    pairs = lookup(pairs, popularity, {"other": "item"}, "inner", b=described)
+    return pairs.selectExpr(
+        "least(a.product_sku, b.product_sku) as product_a",
+        "greatest(a.product_sku, b.product_sku) as product_b",
         "baskets",
-        "double(baskets) * all_baskets / (one_baskets * other_baskets) as lift",
+        f"double(baskets) * {baskets.count()} / (double(a.baskets) * b.baskets) as lift",
     )

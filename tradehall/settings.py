@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from datetime import datetime
 
 from pyspark.sql import SparkSession
@@ -19,6 +20,8 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Hash joins skip two sorts; Spark picks them only where every partition proves small enough.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "128m",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # A load runs several hundred distinct stages; the default cache holds the code of 100.
     "spark.sql.codegen.cache.maxEntries": "4000",
@@ -32,6 +35,13 @@ def block_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(BLOCK_ROWS_SETTING, str(DEFAULT_BLOCK_ROWS)))
 
 
+def broadcast_bytes(spark: SparkSession) -> int:
+    """The session's size limit for a broadcast; negative if broadcasts are turned off."""
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
+    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", limit).groups()
+    return int(number) * 1024 ** ["", *"kmgtp"].index(unit)
+
+
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """A session with `SESSION_SETTINGS`. Every job also runs on a session built elsewhere."""
     builder = SparkSession.builder.appName("tradehall")

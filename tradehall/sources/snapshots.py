@@ -53,9 +53,11 @@ class Snapshot:
 
     def read(self, name: str) -> DataFrame:
         rows = self.tables[name].read(self.spark)
-        if name in self.patches:
-            return patch_rows(rows, TABLES[name], self.patches[name].read(self.spark))
-        return rows
+        if name not in self.patches:
+            return rows
+        # Knowing that the keys are distinct, Spark skips the patch if no patched column is used.
+        patch = self.patches[name].read(self.spark).dropDuplicates(TABLES[name].match_keys)
+        return patch_rows(rows, TABLES[name], patch)
 
     def read_or(self, name: str, default: DataFrame) -> DataFrame:
         return self.read(name) if name in self.tables else default

@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tradehall.marketplace import Changes, with_match_keys
+from tradehall.operators.batch import Batch
 from tradehall.operators.joins import aggregate, empty, lookup, union
-from tradehall.operators.related import mentioned_in
 from tradehall.rules import RATING_OUT_OF_RANGE
 from tradehall.schema import REVIEWS, TIME
 from tradehall.sources.scratch import new_folder, scratch_table
@@ -57,14 +57,15 @@ def start_product_ratings(
     """
     products = open_marketplace(spark, source)["products"]
 
-    def step(state: Snapshot, batch: DataFrame) -> tuple[Changes, dict]:
-        reviews = with_match_keys(batch.where(f"not ({RATING_OUT_OF_RANGE.sql})"), REVIEWS)
+    def step(state: Snapshot, arrivals: DataFrame) -> tuple[Changes, dict]:
+        reviews = with_match_keys(arrivals.where(f"not ({RATING_OUT_OF_RANGE.sql})"), REVIEWS)
         reviews = lookup(
             reviews.drop("product_sku"), products, "product_key", "inner", product_sku="product_sku"
         )
+        batch = Batch(_first_per_pair(reviews))
         counted = state.read_or(_COUNTED, empty(spark, _REVIEW))
-        rivals = aggregate(mentioned_in(reviews, counted, *_PAIR), _PAIR, rival="min(review_id)")
-        winners = _first_per_pair(reviews).join(rivals, _PAIR, "left")
+        rivals = aggregate(batch.narrow(counted, "shopper_key"), _PAIR, rival="min(review_id)")
+        winners = batch.rows.join(rivals, _PAIR, "left")
         winners = scratch_table(winners.where("rival is null or review_id < rival"), reader=spark)
 
         upset = winners.where("rival is not null").select("product_sku").distinct()
