@@ -161,8 +161,9 @@ class Model:
         for bucket in self._buckets(table, row):
             bucket.pop(id(row), None)
 
-    def change(self, table: str, row: dict, values: dict) -> None:
-        """Set columns of a row, and of the rows that copy them through a foreign key."""
+    def change(self, table: str, row: dict, values: dict, even_unchanged: bool = False) -> None:
+        """Set columns of a row, and pass the changed ones on to the rows that copy them."""
+        values = {column: value for column, value in values.items() if even_unchanged or row[column] != value}
         followers = [(fk, self.children(fk, row)) for fk in foreign_keys_to(TABLES[table])]
         self.remove(table, row)
         row.update(values)
@@ -170,7 +171,7 @@ class Model:
         for fk, children in followers:
             copied = {own: values[theirs] for own, theirs in fk.columns.items() if theirs in values}
             for child in children if copied else ():
-                self.change(fk.child.name, child, copied)
+                self.change(fk.child.name, child, copied, even_unchanged)
 
     def rows(self, table: str) -> list[dict]:
         return list(self._rows[table].values())
@@ -350,8 +351,6 @@ class Model:
             refused.append(key((row | sent).get("order_code")) != key(row.get("order_code")))
         if any(refused):
             return False
-        if key(after.get("country_name")) == key(row.get("country_name")) and "country_name" in values:
-            row["country_name"] = values.pop("country_name")
         self.change(table, row, values)
         return True
 

@@ -95,7 +95,7 @@ def test_rename_keys(spark, export, output):
         if not reason:
             accepted.append((table, row, {TABLES[table].key[0]: name}))
     for change in accepted:
-        model.change(*change)
+        model.change(*change, even_unchanged=True)
 
     assert_same_rows(maintenance.rename_keys(spark, export, output), expected)
     assert_same_tables(spark, output, model)

@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Hashable, Iterable
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable, Hashable, Iterable, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextvars import copy_context
 from typing import TypeVar
 
@@ -19,13 +19,27 @@ Result = TypeVar("Result")
 def for_each(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
 ) -> dict[Item, Result]:
-    """Run `action` on every item concurrently, so that small jobs fill the gaps of large ones.
+    """Run `action` on every item concurrently, so that small jobs fill the gaps of large ones."""
+    return for_each_after(spark, lambda item, _: action(item), dict.fromkeys(items, ()))
+
+
+def for_each_after(
+    spark: SparkSession,
+    action: Callable[[Item, dict[Item, Result]], Result],
+    needs: Mapping[Item, Iterable[Item]],
+) -> dict[Item, Result]:
+    """Run `action` on every item, with the results of those earlier items that it `needs`.
 
     The jobs stay in the caller's job group. All of them end before the first failure is raised.
     """
+
+    def run(item: Item, awaited: dict[Item, Future]) -> Result:
+        return action(item, {other: future.result() for other, future in awaited.items()})
+
+    futures: dict[Item, Future] = {}
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
-        futures = {
-            item: pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item)
-            for item in items
-        }
+        for item, others in needs.items():
+            awaited = {other: futures[other] for other in others if other in futures}
+            in_job_group = inheritable_thread_target(spark)(run)
+            futures[item] = pool.submit(copy_context().run, in_job_group, item, awaited)
     return {item: future.result() for item, future in futures.items()}

@@ -24,6 +24,10 @@ from tradehall.sources.scratch import checkpoint, scratch_table
 # Range partitioning samples at most a million rows, too few to balance more blocks than this.
 MAX_BLOCKS = 20_000
 
+# Positions in the arrival order: that of a stored row, and the end of time.
+BEFORE_ALL = f"{-(2**63)}L"
+AFTER_ALL = f"{2**63 - 1}L"
+
 _BEFORE = "rows between unbounded preceding and 1 preceding"
 _COMBINE = {
     "sum": "coalesce({0} + {1}, {0}, {1})",
@@ -127,14 +131,19 @@ def settle(
 
 
 def running_before(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], /, **totals: tuple[str, str]
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    at_most: float = math.inf,
+    /,
+    **totals: tuple[str, str],
 ) -> DataFrame:
     """Add totals over the earlier rows of each row's key, without one window holding a hot key.
 
     A total is a pair of `sum`, `min` or `max` and the SQL to aggregate; over no rows it is null.
     Keys must not be null, and `order` must be unique within a key.
     """
-    cold, hot = split_hot_keys(rows, keys, order)
+    cold, hot = split_hot_keys(rows, keys, order, at_most)
     by_block = [*keys, "block"]
     within = {name: f"{fn}({sql}) {earlier(by_block, order)}" for name, (fn, sql) in totals.items()}
     result = extend(cold, **within)

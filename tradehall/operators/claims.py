@@ -6,14 +6,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from tradehall.operators.blocks import in_blocks, walk
+from tradehall.operators.blocks import BEFORE_ALL, in_blocks, walk
 from tradehall.operators.joins import aggregate, extend, lookup, union
 from tradehall.settings import block_rows
 from tradehall.sources.scratch import checkpoint, scratch_table
 
-# Stands for the arrival of a stored row, which comes before every request.
-BEFORE_ALL = f"{-(2**63)}L"
-
 
 def flag_taken(requests: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add `taken`: a stored row or an earlier `eligible` request has the same key.

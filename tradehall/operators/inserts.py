@@ -7,15 +7,16 @@ stock, and name the first rule that each request breaks.
 
 from __future__ import annotations
 
+import math
 from collections import defaultdict
-from collections.abc import Collection, Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Collection, Mapping
+from dataclasses import dataclass, replace
 from datetime import datetime
-from functools import partial
+from enum import Enum
 
 from pyspark.sql import DataFrame
 
-from tradehall.concurrency import for_each
+from tradehall.concurrency import for_each_after
 from tradehall.functions.times import time_literal
 from tradehall.marketplace import Changes, Marketplace
 from tradehall.operators import pricing, related
@@ -23,26 +24,17 @@ from tradehall.operators.batch import Batch
 from tradehall.operators.claims import flag_taken, grant_claims
 from tradehall.operators.counters import counters_after
 from tradehall.operators.joins import aggregate, extend, lookup, union
+from tradehall.operators.related import ARRIVED, Facts
 from tradehall.operators.requests import typed_rows
 from tradehall.operators.stock import allocate_stock
-from tradehall.rules import INSERT_RULES, first_broken
-from tradehall.schema import TABLES, Table, foreign_keys_of
+from tradehall.rules import INSERT_RULES, TABLES_READ, first_broken
+from tradehall.schema import ORDER_ITEMS, TABLES, Table, foreign_keys_of
 from tradehall.settings import DEFAULT_AS_OF
 from tradehall.sources.feed import select_requests
 from tradehall.sources.scratch import checkpoint
 
-# A table's rules read only the table itself and those of earlier stages.
-STAGES = (
-    ("countries", "fx_rates", "brands", "categories", "carriers"),
-    ("shoppers", "sellers"),
-    ("products", "shop_orders"),
-    ("product_variants", "shipments"),
-    ("order_items",),
-    ("payments", "reviews"),
-)
-
 # The key by which a table's rules reach into the largest tables, and those tables.
-_FACTS_READ = {
+_LARGE_TABLES_READ = {
     "shop_orders": ("order_key", "shop_orders"),
     "order_items": ("order_key", "shop_orders", "order_items"),
     "payments": ("order_key", "shop_orders", "order_items", "payments"),
@@ -51,6 +43,14 @@ _FACTS_READ = {
 }
 
 
+class Order(Enum):
+    """Which of the rows accepted for other tables a request gets to see."""
+
+    PARENTS_FIRST = "all of them, so a child may arrive before its parent"
+    ARRIVAL = "those with a lower seq, as in a live database"
+    APART = "none"
+
+
 @dataclass(frozen=True)
 class Insertion:
     """The judged requests of each table, and the changes that the accepted ones make.
@@ -69,48 +69,62 @@ class Insertion:
     def accepted(self, table: str) -> DataFrame:
         return self.judged[table].where("reason is null")
 
-    def all_or_nothing(self) -> Insertion:
-        """The same verdicts, but without any change if a single request was refused."""
-        clean = self.verdicts().where("reason is not null").isEmpty()
-        return self if clean else Insertion(self.judged, Changes())
-
 
 def insert(
     market: Marketplace,
     requests: DataFrame,
     tables: Collection[str] = tuple(TABLES),
     as_of: datetime = DEFAULT_AS_OF,
-    interleaved: bool = False,
-    stages: Sequence[Sequence[str]] = STAGES,
+    order: Order = Order.PARENTS_FIRST,
+    strict: bool = False,
 ) -> Insertion:
-    """Judge the inserts for `tables` among `requests`.
+    """Judge the inserts for `tables` among `requests`, keeping the good ones.
 
-    A request sees the rows accepted in earlier `stages`, so a child may arrive before its parent.
-    If `interleaved`, it sees only those accepted at a lower `seq`, as in a live database.
+    If `strict`, a table's inserts are one statement, and a single refusal undoes all of them.
     """
-    judged, counters, current = {}, {}, market
-    for stage in stages:
-        judge = partial(_judge, current, requests, as_of)
-        for name, (rows, patches) in for_each(market.spark, judge, set(stage) & set(tables)).items():
-            judged[name] = rows
-            counters |= patches
-            columns = [field.name for field in TABLES[name].fields]
-            if interleaved:
-                columns, patches = [*columns, f"seq as {related.ARRIVED}"], {}
-            accepted = rows.where("reason is null").selectExpr(*columns)
-            current = current.apply(Changes(appended={name: accepted}, patched=patches))
-
-    offsets = _id_offsets(market, requests, judged)
-    appended = {}
-    for name, rows in judged.items():
-        table, new_id = TABLES[name], f"if(reason is null, seq + {offsets.get(name, 'null')}, null)"
-        judged[name] = extend(rows, target_table=f"'{name}'", new_id=new_id)
-        columns = (f"new_id as {c}" if c == table.id else c for c in table.columns)
-        appended[name] = judged[name].where("reason is null").selectExpr(*columns)
-    return Insertion(judged, Changes(appended=appended, patched=counters))
-
-
-def _id_offsets(market: Marketplace, requests: DataFrame, tables: Collection[str]) -> dict[str, int]:
+    at_most = requests.count() if order is Order.ARRIVAL else math.inf
+
+    def judge(name: str, parents: Mapping[str, _Judged]) -> _Judged:
+        visible = Changes()
+        for parent in parents.values():
+            visible |= parent.as_seen(order)
+        judged = _judge(market.apply(visible), requests, TABLES[name], as_of, at_most)
+        undone = strict and not judged.rows.where("reason is not null").isEmpty()
+        return replace(judged, committed=not undone)
+
+    needs = {name: () if order is Order.APART else TABLES_READ[name] for name in TABLES_READ if name in tables}
+    offsets = id_offsets(market, requests, tables)
+    judged, changes = {}, Changes()
+    for name, result in for_each_after(market.spark, judge, needs).items():
+        new_id = f"if(reason is null and {result.committed}, seq + {offsets.get(name, 'null')}, null)"
+        judged[name] = extend(result.rows, target_table=f"'{name}'", new_id=new_id)
+        if result.committed:
+            columns = (f"new_id as {c}" if c == result.table.id else c for c in result.table.columns)
+            accepted = judged[name].where("reason is null").selectExpr(*columns)
+            changes |= Changes(appended={name: accepted}, patched=result.counters)
+    return Insertion(judged, changes)
+
+
+@dataclass(frozen=True)
+class _Judged:
+    """One table's requests with their `reason`, and the patches that they make to counters."""
+
+    table: Table
+    rows: DataFrame
+    counters: Mapping[str, DataFrame]
+    committed: bool = True
+
+    def as_seen(self, order: Order) -> Changes:
+        """What the rules of other tables see of these requests."""
+        if not self.committed:
+            return Changes()
+        accepted, columns = self.rows.where("reason is null"), [field.name for field in self.table.fields]
+        if order is Order.ARRIVAL:
+            return Changes(appended={self.table.name: accepted.selectExpr(*columns, f"seq as {ARRIVED}")})
+        return Changes(appended={self.table.name: accepted.selectExpr(*columns)}, patched=self.counters)
+
+
+def id_offsets(market: Marketplace, requests: DataFrame, tables: Collection[str]) -> dict[str, int]:
     """Per table, what lifts every `seq` above its stored ids, so ids need no global ranking."""
     id_columns = {TABLES[name].id for name in tables} - {None}
     if not id_columns:
@@ -128,50 +142,50 @@ def _id_offsets(market: Marketplace, requests: DataFrame, tables: Collection[str
 
 
 def _judge(
-    market: Marketplace, requests: DataFrame, as_of: datetime, name: str
-) -> tuple[DataFrame, dict[str, DataFrame]]:
-    """One table's requests with their `reason`, and the patches that they make to counters."""
-    table, rules = TABLES[name], INSERT_RULES[name]
-    rows = typed_rows(select_requests(requests, "insert", [name]), table)
+    market: Marketplace, requests: DataFrame, table: Table, as_of: datetime, at_most: float
+) -> _Judged:
+    rows = typed_rows(select_requests(requests, "insert", [table.name]), table)
     batch, reach = None, market
-    if name in _FACTS_READ:
+    if table.name in _LARGE_TABLES_READ:
         batch = Batch(rows)
-        rows, reach = batch.rows, batch.narrow_tables(market, *_FACTS_READ[name])
+        rows, reach = batch.rows, batch.narrow_tables(market, *_LARGE_TABLES_READ[table.name])
 
-    rows = _with_related_facts(reach, table, rows, as_of)
-    own_fault = first_broken(rule for rule in rules if not rule.contested)
-    rows = _with_contests(reach[name], table, rows.withColumn("eligible", own_fault.isNull()), batch)
-    rows = checkpoint(rows.withColumn("reason", first_broken(rules)))
-    if name != "order_items":
-        return rows, {}
-    return rows, counters_after(market, batch, rows.where("reason is null"))
+    rows = with_eligibility(Facts(reach, at_most), table, rows, as_of)
+    rows = _with_contests(reach[table.name], table, rows, batch)
+    rows = checkpoint(rows.withColumn("reason", first_broken(INSERT_RULES[table.name])))
+    counters = counters_after(market, batch, rows.where("reason is null")) if table is ORDER_ITEMS else {}
+    return _Judged(table, rows, counters)
 
 
-def _with_related_facts(
-    market: Marketplace, table: Table, rows: DataFrame, as_of: datetime
-) -> DataFrame:
+def with_eligibility(facts: Facts, table: Table, rows: DataFrame, as_of: datetime) -> DataFrame:
+    """Add derived values, related facts and `eligible`: no rule on the request alone is broken."""
+    own_fault = first_broken(rule for rule in INSERT_RULES[table.name] if not rule.contested)
+    return _with_related_facts(facts, table, rows, as_of).withColumn("eligible", own_fault.isNull())
+
+
+def _with_related_facts(facts: Facts, table: Table, rows: DataFrame, as_of: datetime) -> DataFrame:
     match table.name:
         case "shoppers":
             rows = related.with_phones(rows)
         case "reviews":
-            rows = related.with_purchases(market, rows)
+            rows = related.with_purchases(facts, rows)
         case "product_variants":
-            return pricing.label_variants(market, rows)
+            return pricing.label_variants(facts, rows)
         case "order_items":
-            return related.with_product_and_seller(market, pricing.price_lines(market, rows))
+            return related.with_product_and_seller(facts, pricing.price_lines(facts, rows))
         case "payments":
-            return pricing.charge_payments(market, rows)
+            return pricing.charge_payments(facts, rows)
         case "shop_orders":
             return extend(
-                related.with_buyer(market, rows),
+                related.with_buyer(facts, rows),
                 as_of=time_literal(as_of),
                 orphan="buyer_country_key is distinct from country_key",
             )
         case "shipments":
-            rows = related.with_order(market, rows)
-            rows = related.fetch(rows, market["carriers"], "carrier_key", carrier="name")
+            rows = related.with_order(facts, rows)
+            rows = facts.fetch(rows, "carriers", "carrier_key", carrier="name")
             return extend(rows, orphan="ordered_at is null or carrier is null")
-    return related.with_parents(market, rows, foreign_keys_of(table))
+    return related.with_parents(facts, rows, foreign_keys_of(table))
 
 
 def _with_contests(stored: DataFrame, table: Table, rows: DataFrame, batch: Batch | None) -> DataFrame:

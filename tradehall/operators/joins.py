@@ -26,12 +26,12 @@ def aggregate(rows: DataFrame, by: str | Sequence[str], /, **columns: str) -> Da
 
 def extend(rows: DataFrame, /, **columns: str) -> DataFrame:
     """Add or replace columns, given as SQL over the existing ones."""
-    merged = {name: name for name in rows.columns} | columns
-    return rows.selectExpr(*(sql if sql == name else f"{sql} as {name}" for name, sql in merged.items()))
+    return rows.withColumns({name: F.expr(sql) for name, sql in columns.items()}) if columns else rows
 
 
 def union(parts: Iterable[DataFrame]) -> DataFrame:
-    return reduce(DataFrame.unionByName, parts)
+    """All rows of all parts, matched by column name. A column that a part lacks is null there."""
+    return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), parts)
 
 
 def empty(spark: SparkSession, types: Mapping[str, str]) -> DataFrame:

@@ -6,61 +6,47 @@ from pyspark.sql import DataFrame
 
 from tradehall.functions.money import LINE_SPEND, convert, widen
 from tradehall.functions.text import match_key
-from tradehall.marketplace import Marketplace
 from tradehall.operators import related
 from tradehall.operators.joins import extend
+from tradehall.operators.related import ARRIVED, UNTIL, Facts
 from tradehall.schema import MONEY
 
 
-def label_variants(market: Marketplace, variants: DataFrame) -> DataFrame:
+def label_variants(facts: Facts, variants: DataFrame) -> DataFrame:
     """Set `base_currency` to that of the seller's country. The price is not converted."""
-    variants = related.with_product_and_seller(market, variants.drop("base_currency"))
-    return related.fetch(
-        variants,
-        market["countries"],
-        {"seller_country_key": "country_key"},
-        base_currency="currency_code",
-    )
+    variants = related.with_product_and_seller(facts, variants.drop("base_currency"))
+    home = {"seller_country_key": "country_key"}
+    return facts.fetch(variants, "countries", home, base_currency="currency_code")
 
 
-def price_lines(market: Marketplace, lines: DataFrame) -> DataFrame:
+def price_lines(facts: Facts, lines: DataFrame) -> DataFrame:
     """Set `unit_price` from the variant, and convert it to the currency of the buyer's country.
 
     Only the rate of that exact directed pair is used. `unit_price_customer` is null if there is
     none, or if the converted price is too large to store.
     """
-    lines = related.with_buyer(market, related.with_order(market, lines.drop("customer_currency")))
-    lines = related.fetch(
-        related.with_variant(market, lines),
-        market["countries"],
-        {"buyer_country_key": "country_key"},
-        customer_currency="currency_code",
-    )
+    lines = related.with_buyer(facts, related.with_order(facts, lines.drop("customer_currency")))
+    home = {"buyer_country_key": "country_key"}
+    lines = facts.fetch(lines, "countries", home, customer_currency="currency_code")
+    lines = related.with_variant(facts, lines)
     lines = extend(lines, from_key=match_key("base_currency"), to_key=match_key("customer_currency"))
     return extend(
-        related.fetch(lines, market["fx_rates"], ["from_key", "to_key"], rate="rate"),
+        facts.fetch(lines, "fx_rates", ["from_key", "to_key"], rate="rate"),
         unit_price="price",
         unit_price_customer=f"try_cast({convert('price', 'rate')} as {MONEY})",
     ).drop("shopper_key", "buyer_age", "buyer_country_key", "from_key", "to_key", "price")
 
 
-def charge_payments(market: Marketplace, payments: DataFrame) -> DataFrame:
+def charge_payments(facts: Facts, payments: DataFrame) -> DataFrame:
     """Set `amount` to the order's total and `currency` to the smallest one among its lines."""
-    lines = market["order_items"]
-    payments = related.fetch(
-        payments.drop("amount", "currency"), market["shop_orders"], "order_key", amount="total_amount"
-    )
-    currency = ("min", "customer_currency")
-    if related.ARRIVED not in lines.columns:
-        return related.fetch_totals(payments, lines, ["order_key"], currency=currency)
-
-    # Every line that arrived before the payment has reset the total to the sum of the lines so far.
-    payments = related.fetch_totals(
-        payments,
-        lines,
-        ["order_key"],
-        currency=currency,
-        billed=("sum", LINE_SPEND),
-        last_new_line=("max", related.ARRIVED),
+    lines, currency = facts["order_items"], ("min", "customer_currency")
+    payments = payments.drop("amount", "currency")
+    charged = facts.fetch(payments, "shop_orders", "order_key", amount="total_amount")
+    if ARRIVED not in lines.columns or UNTIL in facts["shop_orders"].columns:
+        return facts.totals(charged, lines, ["order_key"], currency=currency)
+
+    # Lines arrive, but the orders keep no history of the totals that each of them has set.
+    charged = facts.totals(
+        charged, lines, ["order_key"], currency=currency, billed=("sum", LINE_SPEND), newest=("max", ARRIVED)
     )
-    return extend(payments, amount=f"if(last_new_line is null, amount, {widen('billed')})")
+    return extend(charged, amount=f"if(newest is null, amount, {widen('billed')})")

@@ -1,63 +1,88 @@
-"""Facts from other tables that rules and derived columns need, put beside each row.
-
-When the inserts of several tables are judged in one arrival order, a table also holds the rows
-accepted from the batch, with their `seq` in the column `arrived`. A request then sees only stored
-rows and those that arrived before it.
-"""
+"""Facts from other tables that rules and derived columns need, put beside each row."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+import math
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
 from tradehall.functions.json_text import is_json, json_elements
 from tradehall.marketplace import Marketplace
-from tradehall.operators.blocks import running_before
-from tradehall.operators.claims import BEFORE_ALL
+from tradehall.operators.blocks import AFTER_ALL, BEFORE_ALL, running_before
 from tradehall.operators.joins import Keys, aggregate, extend, lookup
 from tradehall.schema import ForeignKey
 
 ARRIVED = "arrived"
+UNTIL = "until"
+
+# One of `sum`, `min` and `max`, and the SQL to aggregate.
+Total = tuple[str, str]
+
+
+class Facts:
+    """The tables, with their match keys, as a request sees them.
+
+    When the inserts of several tables are judged in one arrival order, a table also holds the rows
+    accepted from the batch, with their `seq` in the column `arrived`. A request then sees only
+    stored rows and those that arrived before it. `at_most` bounds the requests involved, if known.
+    """
 
+    def __init__(self, tables: Marketplace | Mapping[str, DataFrame], at_most: float = math.inf):
+        self._tables = tables
+        self.at_most = at_most
 
-def fetch(rows: DataFrame, table: DataFrame, on: Keys, /, **columns: str) -> DataFrame:
-    """Add `columns` of the matching row of `table`; null if there is none, or none yet."""
-    if ARRIVED not in table.columns:
-        return lookup(rows, table, on, **columns)
-    found = lookup(rows, table, on, arrived=ARRIVED, **columns)
-    visible = {name: f"if({ARRIVED} > seq, null, {name})" for name in columns}
-    return extend(found, **visible).drop(ARRIVED)
+    def __getitem__(self, table: str) -> DataFrame:
+        return self._tables[table]
 
+    def fetch(self, rows: DataFrame, table: str, on: Keys, /, **columns: str) -> DataFrame:
+        """Add `columns` of the matching row of `table`; null if there is none, or none yet."""
+        if ARRIVED not in self[table].columns:
+            return lookup(rows, self[table], on, **columns)
+        found = lookup(rows, self[table], on, arrived=ARRIVED, **columns)
+        visible = {name: f"if({ARRIVED} > seq, null, {name})" for name in columns}
+        return extend(found, **visible).drop(ARRIVED)
 
-def fetch_totals(
-    rows: DataFrame, facts: DataFrame, keys: Sequence[str], /, **totals: tuple[str, str]
-) -> DataFrame:
-    """Add totals, each a pair of `sum`, `min` or `max` and SQL, over the facts with a row's key."""
-    if ARRIVED not in facts.columns:
-        values = facts.selectExpr(*keys, *(f"{sql} as {name}" for name, (_, sql) in totals.items()))
+    def totals(self, rows: DataFrame, parts: DataFrame, keys: Sequence[str], /, **totals: Total) -> DataFrame:
+        """Add totals over the `parts` that have a row's key; null if there are none, or none yet."""
+        if ARRIVED in parts.columns:
+            return rows.join(self._totals_so_far(rows, parts, keys, totals), "seq", "left")
+        values = parts.selectExpr(*keys, *(f"{sql} as {name}" for name, (_, sql) in totals.items()))
         asked = values.unionByName(rows.selectExpr(*keys, "true as asks"), allowMissingColumns=True)
-        merged = {name: f"{function}({name})" for name, (function, _) in totals.items()}
-        answers = aggregate(asked, keys, asks="max(asks)", **merged).where("asks")
+        answers = aggregate(asked, keys, asks="max(asks)", **merged(totals)).where("asks")
         return lookup(rows, answers, keys, **{name: name for name in totals})
-    sums = {name: f"{function}({sql})" for name, (function, sql) in totals.items()}
-    events = aggregate(facts, [*keys, f"coalesce({ARRIVED}, {BEFORE_ALL}) as seq"], **sums)
-    questions = rows.selectExpr(*keys, "seq", "true as asks").dropna(subset=keys)
-    answers = running_before(
-        events.unionByName(questions, allowMissingColumns=True),
-        keys,
-        ["seq"],
-        **{name: (function, name) for name, (function, _) in totals.items()},
-    )
-    return rows.join(answers.where("asks").select("seq", *totals), "seq", "left")
 
+    def _totals_so_far(
+        self, rows: DataFrame, parts: DataFrame, keys: Sequence[str], totals: Mapping[str, Total]
+    ) -> DataFrame:
+        """Per `seq` of `rows`, the totals over the parts that arrived before it."""
+        events = aggregate(
+            parts,
+            [*keys, f"coalesce({ARRIVED}, {BEFORE_ALL}) as seq", "true as is_part"],
+            **{name: f"{function}({sql})" for name, (function, sql) in totals.items()},
+        )
+        questions = rows.selectExpr(*keys, "seq", "false as is_part").dropna(subset=keys)
+        answers = running_before(
+            events.unionByName(questions, allowMissingColumns=True),
+            keys,
+            ["seq", "is_part"],
+            self.at_most,
+            **{name: (function, name) for name, (function, _) in totals.items()},
+        )
+        return answers.where("not is_part").select("seq", *totals)
+
+
+def merged(totals: Mapping[str, Total]) -> dict[str, str]:
+    """The aggregates that combine partial values of `totals`."""
+    return {name: f"{function}({name})" for name, (function, _) in totals.items()}
 
-def with_parents(market: Marketplace, rows: DataFrame, foreign_keys: Iterable[ForeignKey]) -> DataFrame:
+
+def with_parents(facts: Facts, rows: DataFrame, foreign_keys: Iterable[ForeignKey]) -> DataFrame:
     """Add `orphan_<column>` for each foreign key whose value leads nowhere, and `orphan` for any."""
     flags = {}
     for fk in foreign_keys:
         flag = f"orphan_{fk.column}"
-        rows = fetch(rows, market[fk.parent.name], fk.keys, **{flag: "false"})
+        rows = facts.fetch(rows, fk.parent.name, fk.keys, **{flag: "false"})
         flags[flag] = f"coalesce({flag}, {fk.column} is not null)"
     return extend(rows, **flags, orphan=" or ".join(flags.values()) or "false")
 
@@ -67,68 +92,58 @@ def with_phones(shoppers: DataFrame) -> DataFrame:
     return extend(shoppers, phones_are_json=is_json("tel_no"), phones=json_elements("tel_no"))
 
 
-def with_buyer(market: Marketplace, rows: DataFrame) -> DataFrame:
+def with_buyer(facts: Facts, rows: DataFrame) -> DataFrame:
     """By `shopper_key`: `buyer_age` and `buyer_country_key`."""
-    return fetch(
-        rows, market["shoppers"], "shopper_key", buyer_age="age", buyer_country_key="country_key"
-    )
+    return facts.fetch(rows, "shoppers", "shopper_key", buyer_age="age", buyer_country_key="country_key")
 
 
-def with_order(market: Marketplace, rows: DataFrame) -> DataFrame:
+def with_order(facts: Facts, rows: DataFrame) -> DataFrame:
     """By `order_key`: `ordered_at` and the buyer's `shopper_key`."""
-    return fetch(
-        rows, market["shop_orders"], "order_key", ordered_at="created_at", shopper_key="shopper_key"
-    )
+    return facts.fetch(rows, "shop_orders", "order_key", ordered_at="created_at", shopper_key="shopper_key")
 
 
-def with_variant(market: Marketplace, rows: DataFrame) -> DataFrame:
+def with_variant(facts: Facts, rows: DataFrame) -> DataFrame:
     """By `variant_key`: `product_key`, `stock_number`, `price` and `base_currency`."""
     columns = ("product_key", "stock_number", "price", "base_currency")
-    return fetch(rows, market["product_variants"], "variant_key", **{name: name for name in columns})
+    return facts.fetch(rows, "product_variants", "variant_key", **{name: name for name in columns})
 
 
-def with_product_and_seller(market: Marketplace, rows: DataFrame) -> DataFrame:
+def with_product_and_seller(facts: Facts, rows: DataFrame) -> DataFrame:
     """By `product_key`: `listed_at`, the seller's `registration_date` and `seller_country_key`."""
-    rows = fetch(
-        rows, market["products"], "product_key", listed_at="created_at", seller_key="seller_key"
-    )
-    return fetch(
-        rows,
-        market["sellers"],
-        "seller_key",
-        registration_date="registration_date",
-        seller_country_key="country_key",
+    rows = facts.fetch(rows, "products", "product_key", listed_at="created_at", seller_key="seller_key")
+    return facts.fetch(
+        rows, "sellers", "seller_key", registration_date="registration_date", seller_country_key="country_key"
     )
 
 
-def with_purchases(market: Marketplace, reviews: DataFrame) -> DataFrame:
+def with_purchases(facts: Facts, reviews: DataFrame) -> DataFrame:
     """By `shopper_key` and `product_key`: `purchased` (true or null) and the `last_delivery`."""
     tables = {
-        "shop_orders": ["order_key", "shopper_key"],
         "order_items": ["order_key", "variant_key"],
+        "shop_orders": ["order_key", "shopper_key"],
         "product_variants": ["variant_key", "product_key"],
         "shipments": ["order_key", "delivered_at"],
     }
-    growing = [name for name in tables if ARRIVED in market[name].columns]
-    orders, lines, variants, shipments = (
-        market[name].selectExpr(*columns, f"{ARRIVED if name in growing else 'null'} as {name}")
+    bounds = {name: [end for end in (ARRIVED, UNTIL) if end in facts[name].columns] for name in tables}
+    lines, orders, variants, shipments = (
+        facts[name].selectExpr(*columns, *(f"{end} as {name}_{end}" for end in bounds[name]))
         for name, columns in tables.items()
     )
     orders = orders.join(shipments, "order_key", "left")
     purchases = lines.join(orders, "order_key").join(variants, "variant_key")
-    if growing:
-        # A purchase becomes known with its last row, and its delivery with the shipment.
-        bought = "greatest(shop_orders, order_items, product_variants, bigint(null))"
+
+    def while_all_exist(*names: str) -> str:
+        starts, ends = (
+            "".join(f", {name}_{end}" for name in names if end in bounds[name]) for end in (ARRIVED, UNTIL)
+        )
+        return f"greatest(null, {BEFORE_ALL}{starts}), least(null, {AFTER_ALL}{ends})"
+
+    pair = ["shopper_key", "product_key"]
+    if any(bounds.values()):
+        bought, delivered = while_all_exist(*list(tables)[:3]), while_all_exist(*tables)
         purchases = purchases.selectExpr(
-            "shopper_key",
-            "product_key",
-            f"stack(2, {bought}, null, greatest({bought}, shipments), delivered_at)"
-            f" as ({ARRIVED}, delivered_at)",
+            *pair, f"stack(2, {bought}, null, {delivered}, delivered_at) as ({ARRIVED}, {UNTIL}, delivered_at)"
         )
-    return fetch_totals(
-        reviews,
-        purchases,
-        ["shopper_key", "product_key"],
-        purchased=("max", "true"),
-        last_delivery=("max", "delivered_at"),
+    return facts.totals(
+        reviews, purchases, pair, purchased=("max", "true"), last_delivery=("max", "delivered_at")
     )

@@ -24,15 +24,18 @@ def allocate_stock(lines: DataFrame, at_most: float = math.inf) -> DataFrame:
     A line is served if it is `eligible`, the remaining stock covers its `quantity`, and its order
     has not been served this variant yet. A negative quantity adds stock. Three columns are added:
     `short`, `repeated` and `stock_left`. They are null for a line without a `stock_number`.
+
+    A row for which the optional column `restocks` is true sets the stock to its `stock_number`.
     """
     lines = extend(
         lines,
         queue="if(stock_number is null, concat(seq, ' '), variant_key)",
         opening="bigint(stock_number)",
         served_earlier="false",
+        restock="if(restocks, stock_number, null)" if "restocks" in lines.columns else "int(null)",
     )
     settled = settle(lines, ["queue"], _serve_blocks, _revise_openings, at_most)
-    return settled.drop("queue", "opening", "served_earlier")
+    return settled.drop("queue", "opening", "served_earlier", "restock")
 
 
 def _serve_blocks(lines: DataFrame) -> DataFrame:
@@ -43,11 +46,13 @@ def _serve_blocks(lines: DataFrame) -> DataFrame:
 def _server():
     stock, served = None, set()
 
-    def step(opening, served_earlier, order_key, quantity, eligible):
+    def step(opening, restock, served_earlier, order_key, quantity, eligible):
         nonlocal stock
         if opening is None:
             return None, None, None
-        if stock is None:
+        if restock is not None:
+            stock = restock
+        elif stock is None:
             stock = opening
         short = quantity is not None and stock < quantity
         repeated = served_earlier or order_key in served
@@ -63,7 +68,10 @@ def _revise_openings(lines: DataFrame) -> DataFrame:
     """Guess anew each block's opening stock, and which orders earlier blocks have served."""
     blocks = aggregate(
         lines,
-        ["queue", "block", "stock_number", "opening"],
+        ["queue", "block"],
+        stock_number="min_by(stock_number, seq)",
+        opening="min_by(opening, seq)",
+        restocked="count(restock) > 0",
         closing="max_by(stock_left, seq)",
         spare=f"min(stock_left) filter (where {_SERVED})",
         least_missing=f"min(quantity - stock_left) filter (where {_UNSERVED})",
@@ -96,11 +104,13 @@ def _forecaster():
     """
     stock = None
 
-    def step(stock_number, opening, closing, spare, least_missing, unserved):
+    def step(stock_number, opening, closing, restocked, spare, least_missing, unserved):
         nonlocal stock
         forecast = stock_number if stock is None else stock
         change = forecast - opening
-        if spare is not None and change < -spare:
+        if restocked:
+            change = 0
+        elif spare is not None and change < -spare:
             change = -spare
         elif least_missing is not None and change >= least_missing:
             change = max(0, change - unserved)

@@ -11,7 +11,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from tradehall.marketplace import Marketplace
-from tradehall.operators.inserts import insert
+from tradehall.operators.inserts import Order, insert
 from tradehall.operators.requests import quarantine
 from tradehall.plans.job import Result, run_feed_job
 from tradehall.settings import DEFAULT_AS_OF
@@ -30,7 +30,7 @@ def ingest_master_data(
 
     def work(market: Marketplace, requests: DataFrame) -> Result:
         requests = select_requests(requests, "insert", MASTER_DATA)
-        insertion = insert(market, requests, MASTER_DATA, stages=[MASTER_DATA])
+        insertion = insert(market, requests, MASTER_DATA, order=Order.APART)
         verdicts = insertion.verdicts().drop("new_id")
         return Result(verdicts, insertion.changes, quarantine(requests, verdicts))
 

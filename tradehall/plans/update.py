@@ -16,18 +16,9 @@ from tradehall.operators.rates import judge_quotes, merge_quotes
 from tradehall.operators.requests import quarantine
 from tradehall.operators.updates import moved_orders, update
 from tradehall.plans.job import Result, run_feed_job
+from tradehall.rules import EDITABLE_COLUMNS
 from tradehall.sources.feed import select_requests
 
-# The columns that the feed's updates may set. Other fields of an update are ignored.
-EDITABLE_COLUMNS = {
-    "shoppers": ("full_name", "age", "country_name"),
-    "categories": ("parent_name",),
-    "product_variants": ("price", "stock_number"),
-    "order_items": ("quantity", "unit_price", "unit_price_customer", "tax_rate"),
-    "payments": ("amount", "refund_amount"),
-    "shipments": ("carrier_name", "shipped_at", "delivered_at"),
-}
-
 _TALLIES = ("applied", "refused")
 
 

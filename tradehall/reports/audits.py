@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from tradehall.functions.json_text import json_elements
 from tradehall.functions.text import full_match, match_key
-from tradehall.marketplace import Marketplace
 from tradehall.operators import related
 from tradehall.operators.batch import Batch
 from tradehall.operators.components import connected_components
@@ -31,7 +30,7 @@ def audit_references(spark: SparkSession, source: Source) -> DataFrame:
         values = ", ".join(
             f"'{fk.column}', if(orphan_{fk.column}, {fk.column}, null)" for fk in foreign_keys
         )
-        rows = related.with_parents(market, market[table.name], foreign_keys).where("orphan")
+        rows = related.with_parents(related.Facts(market), market[table.name], foreign_keys).where("orphan")
         return rows.selectExpr(
             *row_label(table), f"stack({len(foreign_keys)}, {values}) as (column_name, missing_value)"
         )
@@ -50,7 +49,7 @@ def audit_stored_rules(spark: SparkSession, source: Source) -> DataFrame:
     """
     market = open_marketplace(spark, source)
     checked = union(
-        _with_audit_facts(market, name)
+        _with_audit_facts(related.Facts(market), name)
         .withColumn("reasons", all_broken(rules))
         .selectExpr(*row_label(TABLES[name]), "reasons")
         for name, rules in AUDIT_RULES.items()
@@ -58,25 +57,25 @@ def audit_stored_rules(spark: SparkSession, source: Source) -> DataFrame:
     return checked.withColumn("reason", F.explode("reasons")).drop("reasons").dropna(subset="reason")
 
 
-def _with_audit_facts(market: Marketplace, table: str) -> DataFrame:
-    rows = market[table]
+def _with_audit_facts(facts: related.Facts, table: str) -> DataFrame:
+    rows = facts[table]
     match table:
         case "shoppers":
             return related.with_phones(rows)
         case "shop_orders":
-            return related.with_buyer(market, rows)
+            return related.with_buyer(facts, rows)
         case "shipments":
-            return related.with_order(market, rows)
+            return related.with_order(facts, rows)
         case "order_items":
-            variants = related.with_product_and_seller(market, market["product_variants"])
+            variants = related.with_product_and_seller(facts, facts["product_variants"])
             dates = {name: name for name in ("listed_at", "registration_date")}
-            return lookup(related.with_order(market, rows), variants, "variant_key", **dates)
+            return lookup(related.with_order(facts, rows), variants, "variant_key", **dates)
         case "reviews":
             pair = ["shopper_key", "product_key"]
             repeated = aggregate(rows, pair, first="min(review_id)", reviews="count(*)").where(
                 "reviews > 1"
             )
-            rows = lookup(related.with_purchases(market, rows), repeated, pair, first_id="first")
+            rows = lookup(related.with_purchases(facts, rows), repeated, pair, first_id="first")
             return extend(rows, taken="first_id < review_id")
     return rows
 

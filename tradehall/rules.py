@@ -220,6 +220,37 @@ INSERT_RULES: dict[str, tuple[Rule | RowRule, ...]] = {
     ),
 }
 
+# The other tables that a table's rules read. Each is listed before its readers.
+TABLES_READ: dict[str, tuple[str, ...]] = {
+    "countries": (),
+    "fx_rates": (),
+    "brands": (),
+    "categories": (),
+    "carriers": (),
+    "shoppers": ("countries",),
+    "sellers": ("countries",),
+    "products": ("sellers", "categories", "brands"),
+    "shop_orders": ("shoppers",),
+    "product_variants": ("products", "sellers", "countries"),
+    "shipments": ("shop_orders", "carriers"),
+    "order_items": (
+        *("product_variants", "products", "sellers"),
+        *("shop_orders", "shoppers", "countries", "fx_rates"),
+    ),
+    "payments": ("shop_orders", "order_items"),
+    "reviews": ("shoppers", "products", "product_variants", "shop_orders", "order_items", "shipments"),
+}
+
+# The columns that the feed's updates may set. Other fields of an update are ignored.
+EDITABLE_COLUMNS = {
+    "shoppers": ("full_name", "age", "country_name"),
+    "categories": ("parent_name",),
+    "product_variants": ("price", "stock_number"),
+    "order_items": ("quantity", "unit_price", "unit_price_customer", "tax_rate"),
+    "payments": ("amount", "refund_amount"),
+    "shipments": ("carrier_name", "shipped_at", "delivered_at"),
+}
+
 # Updates meet only these rules, besides types, nulls and foreign keys.
 UPDATE_RULES: dict[str, tuple[RowRule, ...]] = {
     "shoppers": (UNDERAGE,),

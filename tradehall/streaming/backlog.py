@@ -10,8 +10,8 @@ from tradehall.marketplace import Changes, Marketplace
 from tradehall.operators.joins import aggregate, lookup
 from tradehall.operators.requests import quarantine
 from tradehall.operators.updates import update
-from tradehall.plans.update import EDITABLE_COLUMNS
 from tradehall.reports import views
+from tradehall.rules import EDITABLE_COLUMNS
 from tradehall.sources.feed import feed_path, read_feed, select_requests
 from tradehall.sources.scratch import new_folder
 from tradehall.sources.snapshots import Snapshot

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tradehall.marketplace import Changes
-from tradehall.operators.inserts import insert
+from tradehall.operators.inserts import Order, insert
 from tradehall.operators.joins import aggregate, empty, union
 from tradehall.operators.requests import quarantine
 from tradehall.schema import MONEY_TOTAL, TABLES
@@ -53,7 +53,7 @@ def start_inserts(
 
     def step(state: Snapshot, requests: DataFrame, present: list[str]) -> Changes:
         now = as_of or datetime.now(UTC).replace(tzinfo=None)
-        insertion = insert(state.marketplace(), requests, present, now, interleaved=True)
+        insertion = insert(state.marketplace(), requests, present, now, Order.ARRIVAL)
         journal = union(_journal_entries(name, rows) for name, rows in insertion.judged.items())
         logs = {JOURNAL: journal, "quarantine": quarantine(requests, journal)}
         return insertion.changes | Changes(appended=logs)
