@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import random
+
 from tests.support.compare import assert_quarantined, assert_same_rows, assert_same_tables
 from tests.support.row_by_row import EDITABLE, Model, key, sent_values
 from tradehall.plans.load import change_feed_replay
+from tradehall.replay.registry import register
 from tradehall.schema import FOREIGN_KEYS, TABLES, foreign_keys_to
 
 
@@ -55,3 +58,42 @@ def assert_replayed(spark, export: str, output: str) -> None:
 
 def test_replay(spark, export, output):
     assert_replayed(spark, export, output)
+
+
+def test_registry_equals_a_dictionary(spark, any_block_size):
+    draw, never = random.Random(11), 2**63 - 1
+    names = ["hot"] * 12 + [f"n{number}" for number in range(60)]
+    stored = {name: (name, draw.choice([never, never, 90])) for name in names[::2]}
+    tenants, requests, expected = dict(stored), [], []
+    for seq in range(260):
+        action = draw.choice(["claim", "attach", "attach", "move", "free"])
+        first, allowed = draw.choice(names), draw.random() < 0.8
+        second = draw.choice(names) if action == "move" or (action != "free" and seq % 2) else None
+        tenant = (f"row {seq}", draw.choice([never, never, seq + 30]))
+        requests.append((seq, action, first, second, allowed, tenant))
+
+        tenants = {name: held for name, held in tenants.items() if held[1] >= seq}
+        one, other = tenants.get(first), tenants.get(second)
+        possible = {
+            "claim": not one and not other,
+            "attach": not one and (other or not second),
+            "move": one and other in (None, one),
+            "free": one,
+        }
+        applied = bool(allowed and possible[action])
+        expected.append((seq, applied, one and one[0], other and other[0]))
+        if applied and action in ("claim", "attach"):
+            tenants |= dict.fromkeys({first, second if action == "claim" else first} - {None}, tenant)
+        elif applied and other is None:
+            del tenants[first]
+            tenants |= {second: one} if action == "move" else {}
+
+    tenant_type = "tenant struct<entity: string, expires: bigint>"
+    schema = f"seq long, action string, first string, second string, allowed boolean, {tenant_type}"
+    results = register(
+        spark.createDataFrame(requests, schema),
+        spark.createDataFrame(list(stored.items()), f"name string, {tenant_type}"),
+        len(requests),
+    )
+
+    assert_same_rows(results, expected)

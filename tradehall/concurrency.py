@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Hashable, Iterable, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextvars import copy_context
-from typing import TypeVar
+from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -23,6 +23,11 @@ def for_each(
     return for_each_after(spark, lambda item, _: action(item), dict.fromkeys(items, ()))
 
 
+def together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
+    """Run the actions concurrently and return their results in order."""
+    return list(for_each(spark, lambda number: actions[number](), range(len(actions))).values())
+
+
 def for_each_after(
     spark: SparkSession,
     action: Callable[[Item, dict[Item, Result]], Result],

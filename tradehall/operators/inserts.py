@@ -16,7 +16,7 @@ from enum import Enum
 
 from pyspark.sql import DataFrame
 
-from tradehall.concurrency import for_each_after
+from tradehall.concurrency import for_each_after, together
 from tradehall.functions.times import time_literal
 from tradehall.marketplace import Changes, Marketplace
 from tradehall.operators import pricing, related
@@ -92,10 +92,16 @@ def insert(
         undone = strict and not judged.rows.where("reason is not null").isEmpty()
         return replace(judged, committed=not undone)
 
-    needs = {name: () if order is Order.APART else TABLES_READ[name] for name in TABLES_READ if name in tables}
-    offsets = id_offsets(market, requests, tables)
+    needs = {name: read for name, read in TABLES_READ.items() if name in tables}
+    if order is Order.APART:
+        needs = dict.fromkeys(needs, ())
+    results, offsets = together(
+        market.spark,
+        lambda: for_each_after(market.spark, judge, needs),
+        lambda: id_offsets(market, requests, tables),
+    )
     judged, changes = {}, Changes()
-    for name, result in for_each_after(market.spark, judge, needs).items():
+    for name, result in results.items():
         new_id = f"if(reason is null and {result.committed}, seq + {offsets.get(name, 'null')}, null)"
         judged[name] = extend(result.rows, target_table=f"'{name}'", new_id=new_id)
         if result.committed:

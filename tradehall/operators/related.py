@@ -141,9 +141,8 @@ def with_purchases(facts: Facts, reviews: DataFrame) -> DataFrame:
     pair = ["shopper_key", "product_key"]
     if any(bounds.values()):
         bought, delivered = while_all_exist(*list(tables)[:3]), while_all_exist(*tables)
-        purchases = purchases.selectExpr(
-            *pair, f"stack(2, {bought}, null, {delivered}, delivered_at) as ({ARRIVED}, {UNTIL}, delivered_at)"
-        )
+        both = f"stack(2, {bought}, null, {delivered}, delivered_at) as ({ARRIVED}, {UNTIL}, delivered_at)"
+        purchases = purchases.selectExpr(*pair, both)
     return facts.totals(
         reviews, purchases, pair, purchased=("max", "true"), last_delivery=("max", "delivered_at")
     )

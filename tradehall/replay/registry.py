@@ -1,7 +1,7 @@
 """Who holds a key at each moment, while inserts take keys, deletes free them and renames move them.
 
-Consecutive blocks of requests are walked side by side. A request waits for the next pass only if an
-earlier block, or a request that waits, may change one of its keys.
+Consecutive blocks of requests are walked side by side. A request waits for the next pass only if it
+shares a key that may change hands with an earlier block, or with a request that waits.
 """
 
 from __future__ import annotations
@@ -60,18 +60,24 @@ def _with_tenants(requests: DataFrame, tenants: DataFrame) -> DataFrame:
 
 
 def _with_doubts(requests: DataFrame) -> DataFrame:
-    """Mark the names for which an earlier block has a request that could change their holder."""
+    """Mark the names that an earlier block also asks for, unless their holder cannot change yet."""
     is_held = "coalesce(seq <= {0}_before.expires, false)"
-    threats = requests.where("allowed").selectExpr(
+    mentions = requests.selectExpr(
         "block",
-        f"""stack(2, first, {is_held.format("first")} = (action in ('move', 'free')),
-                     second, not {is_held.format("second")} and action != 'attach')
-            as (name, is_threat)""",
+        f"""stack(2, first, allowed and {is_held.format("first")} = (action in ('move', 'free')),
+                     second, allowed and not {is_held.format("second")} and action != 'attach')
+            as (name, may_change)""",
     )
-    earliest = aggregate(threats.where("is_threat"), "name", block="min(block)")
+    names = aggregate(
+        mentions.where("name is not null"),
+        "name",
+        first_asked="min(block)",
+        first_changed="min(block) filter (where may_change)",
+    ).where("first_changed is not null")
     for name in _NAMES:
-        requests = lookup(requests, earliest, {name: "name"}, **{f"{name}_doubt": "block"})
-    return extend(requests, **{f"{name}_doubt": f"{name}_doubt < block" for name in _NAMES})
+        doubtful_from = {f"{name}_doubt": "greatest(first_asked + 1, first_changed)"}
+        requests = lookup(requests, names, {name: "name"}, **doubtful_from)
+    return extend(requests, **{f"{name}_doubt": f"{name}_doubt <= block" for name in _NAMES})
 
 
 def _try_in_order(requests: DataFrame) -> DataFrame:
