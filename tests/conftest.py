@@ -13,6 +13,17 @@ from tradehall.settings import BLOCK_ROWS_SETTING
 pytest.register_assert_rewrite("tests.support.compare")
 
 
+def pytest_addoption(parser):
+    parser.addoption("--thorough", action="store_true", help="also run every write job on the sample export")
+    parser.addoption("--seed", type=int, default=1, help="draw other made-up data")
+
+
+def pytest_generate_tests(metafunc):
+    if "export" in metafunc.fixturenames:
+        both = metafunc.config.getoption("thorough") or metafunc.definition.get_closest_marker("on_sample")
+        metafunc.parametrize("export", ["sample", "unruly"] if both else ["unruly"], indirect=True)
+
+
 @pytest.fixture(scope="session")
 def spark():
     settings = {
@@ -41,13 +52,15 @@ def sample(data_dir) -> str:
 
 
 @pytest.fixture(scope="session")
-def unruly(tmp_path_factory) -> str:
+def unruly(tmp_path_factory, pytestconfig) -> str:
     """A made-up export in which keys collide, rules are broken and parents are missing."""
-    return write_export(tmp_path_factory.mktemp("unruly"), **made_up.unruly_marketplace(seed=1))
+    tables = made_up.unruly_marketplace(pytestconfig.getoption("seed"))
+    return write_export(tmp_path_factory.mktemp("unruly"), **tables)
 
 
-@pytest.fixture(scope="session", params=["sample", "unruly"])
+@pytest.fixture(scope="session")
 def export(request) -> str:
+    """The made-up export, and with `--thorough` also the realistic one."""
     return request.getfixturevalue(request.param)
 
 

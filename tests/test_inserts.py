@@ -6,7 +6,9 @@ from collections import Counter
 
 import pytest
 
+from tests.support import made_up
 from tests.support.compare import assert_quarantined, assert_same_rows, assert_same_tables
+from tests.support.exports import write_export
 from tests.support.row_by_row import Model, key
 from tradehall.plans import ingest, load
 from tradehall.rules import INSERT_RULES
@@ -40,8 +42,9 @@ def assert_published(spark, output, model, verdicts) -> None:
     assert_quarantined(spark, output, model, (v["seq"] for v in verdicts if v["reason"]))
 
 
-def test_made_up_feed_breaks_every_rule(unruly):
-    verdicts = insert_table_by_table(Model(unruly), TABLES)
+def test_made_up_feed_breaks_every_rule(tmp_path):
+    export = write_export(tmp_path, **made_up.unruly_marketplace(seed=1))
+    verdicts = insert_table_by_table(Model(export), TABLES)
     every_reason = {rule.reason for rules in INSERT_RULES.values() for rule in rules}
     assert {v["reason"] for v in verdicts} == every_reason | {None}
     assert {v["target_table"] for v in verdicts if not v["reason"]} == set(TABLES)
@@ -68,6 +71,7 @@ def test_master_data_is_judged_without_the_new_countries(spark, export, output):
     assert_published(spark, output, model, verdicts)
 
 
+@pytest.mark.on_sample
 def test_marketplace_load(spark, export, output):
     model = Model(export)
     verdicts = insert_table_by_table(model, TABLES)

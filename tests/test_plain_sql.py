@@ -13,6 +13,8 @@ from tradehall.jobs import JOBS
 from tradehall.plain_sql import all_plain_sql
 from tradehall.plans.publish import STANDARD_REPORTS, report_suite_export
 
+pytestmark = pytest.mark.on_sample
+
 SPARK_TYPES = {"varchar": "string", "integer": "int", "timestamp": "timestamp_ntz"}
 
 # The column that a report is sorted by; a minus means descending. Nulls count as lowest.
@@ -41,6 +43,7 @@ SORTED_BY = {
     "slow_carrier_ratings": "-avg_rating",
     "sold_variants": "product_sku",
     "stock_alerts": "-price",
+    "stock_cover": "days_left",
     "top_export_vendors": "-export_lines",
     "trade_lanes": "-sold_weight",
     "vendor_customer_reach": "-customers",

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from tradehall.functions.json_text import json_object
 from tradehall.functions.text import match_key
 from tradehall.functions.values import parse
+from tradehall.rules import IMMUTABLE_COLUMNS
 from tradehall.schema import TABLES, Field, Table
 
 
@@ -59,21 +60,24 @@ def typed_rows(requests: DataFrame, table: Table) -> DataFrame:
     return once(rows).selectExpr("*", *keys)
 
 
+def named_keys(table: Table) -> list[str]:
+    """The match keys of the stored row that a request names."""
+    return [f"{match_key(sent)} as {key}" for sent, key in zip(("row_key", "row_key2"), table.match_keys)]
+
+
 def typed_updates(requests: DataFrame, table: Table, columns: Iterable[str]) -> DataFrame:
     """One row per update: `seq`, `readable`, the named row's match keys, and the values sent.
 
-    For each of `columns` and its match key, `new_<column>` is null if the field was omitted and
-    otherwise an array of one value, which may itself be null.
+    For `columns`, the immutable columns and their match keys, `new_<column>` is null if the field
+    was omitted and otherwise an array of one value, which may itself be null.
     """
     values = []
-    for field in map(table.__getitem__, columns):
+    for column in dict.fromkeys([*columns, *IMMUTABLE_COLUMNS.get(table.name, ())]):
+        field = table[column]
         values.append(f"if({_sent(field)}, array({field.name}), null) as new_{field.name}")
         if field.key:
             values.append(f"if({_sent(field)}, array({match_key(field.name)}), null) as new_{field.key}")
-    keys = (
-        f"{match_key(named)} as {key}" for named, key in zip(("row_key", "row_key2"), table.match_keys)
-    )
-    return once(_parsed(requests, table).selectExpr("seq", "readable", *keys, *values))
+    return once(_parsed(requests, table).selectExpr("seq", "readable", *named_keys(table), *values))
 
 
 def field_problems(tables: Sequence[str]) -> str:
@@ -117,4 +121,4 @@ def _declaration(field: Field) -> str:
 def quarantine(requests: DataFrame, verdicts: DataFrame) -> DataFrame:
     """The refused requests as they were sent, each once, with their `reason`."""
     refused = verdicts.where("reason is not null").select("seq", "reason")
-    return requests.repartition("seq").distinct().join(refused, "seq")
+    return once(requests).join(refused, "seq")

@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+from datetime import datetime, timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradehall.functions.money import total
 from tradehall.functions.text import fold, literal
+from tradehall.functions.times import time_literal
 from tradehall.operators.joins import aggregate, lookup, union
 from tradehall.reports import views
+from tradehall.settings import DEFAULT_AS_OF
 from tradehall.sources.tables import Source, open_marketplace
 
 
@@ -27,6 +31,37 @@ def stock_alerts(spark: SparkSession, source: Source, max_stock: int = 10) -> Da
     )
 
 
+def stock_cover(
+    spark: SparkSession,
+    source: Source,
+    as_of: datetime = DEFAULT_AS_OF,
+    lookback_days: int = 90,
+    horizon_days: int = 30,
+) -> DataFrame:
+    """Variants that will sell out within `horizon_days` at their recent pace, soonest first.
+
+    Unlike a fixed stock threshold, this warns early about best sellers and ignores slow ones.
+    """
+    market = open_marketplace(spark, source)
+    since = as_of - timedelta(days=lookback_days)
+    recent = views.orders(market).where(
+        f"created_at >= {time_literal(since)} and created_at < {time_literal(as_of)}"
+    )
+    return (
+        aggregate(views.lines(market).join(recent, "order_key"), "variant_key", recent_units="sum(quantity)")
+        .where("recent_units > 0")
+        .join(market["product_variants"], "variant_key")
+        .selectExpr(
+            "stock_control_unit",
+            "stock_number",
+            "recent_units",
+            f"try_divide(greatest(stock_number, 0L) * {lookback_days:d}, recent_units) as days_left",
+        )
+        .where(F.col("days_left") < horizon_days)
+        .orderBy("days_left", "stock_control_unit")
+    )
+
+
 def dead_stock_brands(spark: SparkSession, source: Source, more_than: int = 100) -> DataFrame:
     """Brands that hold more than `more_than` units of products whose `total_sold` is 0."""
     market = open_marketplace(spark, source)

@@ -7,6 +7,7 @@ Unit prices are rounded to cents before they are multiplied by a quantity, as at
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tradehall.functions.money import LINE_SPEND, convert, or_zero, total, widen
 from tradehall.functions.text import matches, required_match_key
@@ -15,6 +16,8 @@ from tradehall.operators.joins import aggregate
 from tradehall.reports import views
 from tradehall.sources.tables import Source, open_marketplace
 
+_BASE_KEY = f"{required_match_key('base_currency')} as from_key"
+
 
 def category_revenue_usd(spark: SparkSession, source: Source) -> DataFrame:
     """Monthly revenue per category in US dollars at current rates.
@@ -46,9 +49,7 @@ def category_revenue_usd(spark: SparkSession, source: Source) -> DataFrame:
 def fx_repricing_exposure(spark: SparkSession, source: Source) -> DataFrame:
     """Per currency pair, what customers were charged and what current rates would charge."""
     market = open_marketplace(spark, source)
-    variants = market["product_variants"].selectExpr(
-        "variant_key", f"{required_match_key('base_currency')} as from_key"
-    )
+    variants = market["product_variants"].selectExpr("variant_key", _BASE_KEY)
     lines = (
         views.lines(market)
         .selectExpr("*", f"{required_match_key('customer_currency')} as to_key")
@@ -67,20 +68,48 @@ def fx_repricing_exposure(spark: SparkSession, source: Source) -> DataFrame:
 def local_prices(spark: SparkSession, source: Source) -> DataFrame:
     """Every variant's price in every currency that a country uses; null where no rate exists."""
     market = open_marketplace(spark, source)
-    currencies = aggregate(
-        market.rows("countries").where("currency_code is not null"),
-        f"{required_match_key('currency_code')} as to_key",
-        currency="min(currency_code)",
-    )
-    # The list is no longer than the table of countries, whatever the size of the catalog.
-    currency_list = currencies.selectExpr("collect_list(struct(to_key, currency))").scalar()
+    currencies = aggregate(_currencies_in_use(market), "to_key", currency="min(currency_code)")
+    variants = market.rows("product_variants").selectExpr("stock_control_unit", "price", _BASE_KEY)
     return (
-        market.rows("product_variants")
-        .withColumn("currencies", currency_list)
-        .selectExpr("*", f"{required_match_key('base_currency')} as from_key")
-        .selectExpr("stock_control_unit", "price", "from_key", "inline(currencies)")
+        _in_each(variants, currencies)
         .join(market["fx_rates"], ["from_key", "to_key"], "left")
-        .selectExpr(
-            "stock_control_unit", "currency", f"{widen(convert('price', 'rate'))} as local_price"
-        )
+        .selectExpr("stock_control_unit", "currency", f"{widen(convert('price', 'rate'))} as local_price")
+    )
+
+
+def missing_fx_rates(spark: SparkSession, source: Source) -> DataFrame:
+    """The currency pairs that checkout needs but has no rate for, most harmful first.
+
+    None of the pair's `shoppers` can order any of its `variants` until the rate is added.
+    """
+    market = open_marketplace(spark, source)
+    residents = aggregate(market["shoppers"], "country_key", shoppers="count(*)")
+    buying = aggregate(
+        residents.join(_currencies_in_use(market), "country_key"),
+        "to_key",
+        to_currency="min(currency_code)",
+        shoppers="sum(shoppers)",
+    )
+    selling = aggregate(
+        aggregate(market.rows("product_variants"), "base_currency", variants="count(*)"),
+        _BASE_KEY,
+        from_currency="min(base_currency)",
+        variants="sum(variants)",
+    )
+    return (
+        _in_each(selling, buying)
+        .join(market["fx_rates"], ["from_key", "to_key"], "left_anti")
+        .select("from_currency", "to_currency", "variants", "shoppers")
+        .orderBy(F.expr("double(variants) * shoppers").desc(), "from_currency", "to_currency")
     )
+
+
+def _currencies_in_use(market: Marketplace) -> DataFrame:
+    countries = market["countries"].where("currency_code is not null")
+    return countries.selectExpr("*", f"{required_match_key('currency_code')} as to_key")
+
+
+def _in_each(rows: DataFrame, currencies: DataFrame) -> DataFrame:
+    """Each row once per currency. There are no more of those than countries, whatever the data."""
+    listed = currencies.selectExpr("collect_list(struct(*))").scalar()
+    return rows.withColumn("currencies", listed).selectExpr(*rows.columns, "inline(currencies)")

@@ -7,9 +7,9 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradehall.functions.money import LINE_SPEND, total
+from tradehall.functions.money import LINE_SPEND, percent, total
 from tradehall.functions.text import match_key, matches
-from tradehall.functions.times import time_literal
+from tradehall.functions.times import month_start, time_literal
 from tradehall.marketplace import Marketplace
 from tradehall.operators.joins import aggregate, union
 from tradehall.reports import views
@@ -38,7 +38,7 @@ def customer_category_diversity(spark: SparkSession, source: Source) -> DataFram
     """How many categories each customer has bought from, with their spend; most lines first."""
     market = open_marketplace(spark, source)
     by_category = aggregate(
-        views.sales(market).join(views.categories(market), "category_key"),
+        views.sales(market, views.categorised_catalog(market)),
         ["shopper_key", "category_key"],
         spend=f"sum({LINE_SPEND})",
         order_lines="count(*)",
@@ -72,6 +72,23 @@ def inactive_customers(
     )
 
 
+def cohort_retention(spark: SparkSession, source: Source) -> DataFrame:
+    """Of the customers who first ordered in one month, how many ordered again each month after."""
+    market = open_marketplace(spark, source)
+    # A customer's set holds each month once, so it stays small however often they order.
+    calendars = aggregate(
+        views.orders(market), "shopper_key", months=f"collect_set({month_start('created_at')})"
+    ).join(views.shoppers(market), "shopper_key", "left_semi")
+    activity = calendars.selectExpr("array_min(months) as cohort", "explode(months) as month")
+    cohort_size = "max(customers) over (partition by cohort)"
+    return aggregate(activity, ["cohort", "month"], customers="count(*)").selectExpr(
+        "cohort",
+        "int(months_between(month, cohort)) as months_later",
+        "customers",
+        f"{percent('customers', cohort_size)} as retained_pct",
+    )
+
+
 def average_basket_size(spark: SparkSession, source: Source) -> DataFrame:
     """Mean units per order for each customer name, largest first. Namesakes share a row."""
     market = open_marketplace(spark, source)
@@ -93,8 +110,7 @@ def average_basket_size(spark: SparkSession, source: Source) -> DataFrame:
 def domestic_spend(spark: SparkSession, source: Source) -> DataFrame:
     """What customers spend with sellers of their own country. Namesakes there share a row."""
     market = open_marketplace(spark, source)
-    offers = views.catalog(market).join(views.sellers(market), "seller_key")
-    sales = views.lines(market).join(views.orders(market), "order_key").join(offers, "variant_key")
+    sales = views.sales(market, views.offers(market))
     at_home = aggregate(sales, ["shopper_key", "country_key"], spend=f"sum({LINE_SPEND})").join(
         views.shoppers(market), ["shopper_key", "country_key"]
     )

@@ -85,7 +85,8 @@ def approx_best_selling_variants(
         sketch=f"approx_top_k_accumulate(variant_key, {tracked})",
         lines="count(*)",
     )
-    merged = aggregate(sketches, [], sketch="approx_top_k_combine(sketch)", lines="sum(lines)")
+    # Without a grouping key Spark would also merge empty partitions, which this sketch cannot do.
+    merged = aggregate(sketches, "true as whole", sketch="approx_top_k_combine(sketch)", lines="sum(lines)")
     return (
         merged.selectExpr(
             "lines",

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tradehall.functions.text import match_key, matches
 from tradehall.functions.times import TRANSIT_DAYS, month_start
-from tradehall.operators.joins import aggregate
+from tradehall.operators.joins import aggregate, lookup
 from tradehall.reports import views
 from tradehall.sources.tables import Source, open_marketplace
 
@@ -43,10 +43,13 @@ def slow_carrier_ratings(spark: SparkSession, source: Source, more_than_days: in
         days="sum(days)",
     )
     # Doubles, because a best seller's lines times its reviews can exceed 64 bits.
-    weights = (
-        market["product_variants"]
-        .join(views.rated_products(market), "product_key")
-        .selectExpr("variant_key", "double(reviews) as reviews", "double(stars) as stars")
+    weights = lookup(
+        market["product_variants"],
+        views.rated_products(market),
+        "product_key",
+        "inner",
+        reviews="double(reviews)",
+        stars="double(stars)",
     )
     return (
         aggregate(

@@ -74,10 +74,9 @@ def refunded_low_rated_orders(spark: SparkSession, source: Source, below: int =
     )
     refunds = market["payments"].where("refund_amount > 0").select("order_key", "refund_amount")
     orders = views.orders(market).join(low_ratings, "shopper_key").join(refunds, "order_key")
-    offers = views.catalog(market).join(views.sellers(market), "seller_key")
     columns = ["order_code", "vendor_name", "refund_amount", "rating"]
     counted = aggregate(
-        views.lines(market).join(orders, "order_key").join(offers, "variant_key"),
+        views.lines(market).join(orders, "order_key").join(views.offers(market), "variant_key"),
         columns,
         copies="sum(reviews)",
     )

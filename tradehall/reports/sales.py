@@ -63,10 +63,9 @@ def line_price_gap(spark: SparkSession, source: Source) -> DataFrame:
     The prices are compared as plain numbers, so the gap mostly reflects the exchange rate.
     """
     market = open_marketplace(spark, source)
-    offers = views.catalog(market).join(views.sellers(market), "seller_key")
     return (
         market["order_items"]
-        .join(offers, "variant_key")
+        .join(views.offers(market), "variant_key")
         .selectExpr(
             "title",
             "vendor_name",

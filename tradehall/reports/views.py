@@ -49,9 +49,23 @@ def catalog(market: Marketplace) -> DataFrame:
     return market["product_variants"].drop("product_sku").join(products(market), "product_key")
 
 
-def sales(market: Marketplace) -> DataFrame:
-    """Lines with their order, variant and product."""
-    return lines(market).join(orders(market), "order_key").join(catalog(market), "variant_key")
+def offers(market: Marketplace) -> DataFrame:
+    """Variants with their product and seller."""
+    return catalog(market).join(sellers(market), "seller_key")
+
+
+def categorised_catalog(market: Marketplace) -> DataFrame:
+    """Variants with their product and category."""
+    return catalog(market).join(categories(market), "category_key")
+
+
+def sales(market: Marketplace, variants: DataFrame | None = None) -> DataFrame:
+    """Lines with their order and their row of `variants`, by default of the catalog.
+
+    The catalog's tables are joined to each other first, so the lines are shuffled at most twice.
+    """
+    variants = catalog(market) if variants is None else variants
+    return lines(market).join(orders(market), "order_key").join(variants, "variant_key")
 
 
 def variant_sales(market: Marketplace, **totals: str) -> DataFrame:

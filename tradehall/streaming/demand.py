@@ -37,8 +37,7 @@ def start_hourly_demand(
     This is demand, not sales: stock and business rules play no part. A request counts once, in
     the hour it was sent, however late or often it arrives.
     """
-    market = open_marketplace(spark, source)
-    categories = views.catalog(market).join(views.categories(market), "category_key")
+    categories = views.categorised_catalog(open_marketplace(spark, source))
 
     def step(state: Snapshot, requests: DataFrame, tables: list[str]) -> Changes:
         by_variant = aggregate(
