@@ -28,7 +28,7 @@ from tradehall.operators.related import ARRIVED, Facts
 from tradehall.operators.requests import typed_rows
 from tradehall.operators.stock import allocate_stock
 from tradehall.rules import INSERT_RULES, TABLES_READ, first_broken
-from tradehall.schema import ORDER_ITEMS, TABLES, Table, foreign_keys_of
+from tradehall.schema import ORDER_ITEMS, REVIEW_PAIR, TABLES, Table, foreign_keys_of
 from tradehall.settings import DEFAULT_AS_OF
 from tradehall.sources.feed import select_requests
 from tradehall.sources.scratch import checkpoint
@@ -203,7 +203,7 @@ def _with_contests(stored: DataFrame, table: Table, rows: DataFrame, batch: Batc
             return _contest_two_keys(stored, rows, batch, ("order_key", "tracking_key"))
         case "categories":
             return _contest_names_and_parents(stored, rows)
-    return flag_taken(checkpoint(rows), stored, table.match_keys or ["shopper_key", "product_key"])
+    return flag_taken(checkpoint(rows), stored, table.match_keys or REVIEW_PAIR)
 
 
 def _contest_stock(stored: DataFrame, lines: DataFrame, batch: Batch) -> DataFrame:

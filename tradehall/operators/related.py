@@ -11,7 +11,7 @@ from tradehall.functions.json_text import is_json, json_elements
 from tradehall.marketplace import Marketplace
 from tradehall.operators.blocks import AFTER_ALL, BEFORE_ALL, running_before
 from tradehall.operators.joins import Keys, aggregate, extend, lookup
-from tradehall.schema import ForeignKey
+from tradehall.schema import REVIEW_PAIR, ForeignKey
 
 ARRIVED = "arrived"
 UNTIL = "until"
@@ -138,11 +138,10 @@ def with_purchases(facts: Facts, reviews: DataFrame) -> DataFrame:
         )
         return f"greatest(null, {BEFORE_ALL}{starts}), least(null, {AFTER_ALL}{ends})"
 
-    pair = ["shopper_key", "product_key"]
     if any(bounds.values()):
         bought, delivered = while_all_exist(*list(tables)[:3]), while_all_exist(*tables)
         both = f"stack(2, {bought}, null, {delivered}, delivered_at) as ({ARRIVED}, {UNTIL}, delivered_at)"
-        purchases = purchases.selectExpr(*pair, both)
+        purchases = purchases.selectExpr(*REVIEW_PAIR, both)
     return facts.totals(
-        reviews, purchases, pair, purchased=("max", "true"), last_delivery=("max", "delivered_at")
+        reviews, purchases, REVIEW_PAIR, purchased=("max", "true"), last_delivery=("max", "delivered_at")
     )

@@ -15,7 +15,7 @@ from tradehall.operators.joins import aggregate, extend, lookup, union
 from tradehall.operators.keys import ADDRESS, KEYED_TABLES, address, row_label
 from tradehall.operators.requests import field_problems, is_readable, once, with_fields
 from tradehall.rules import AUDIT_RULES, MAX_PHONE_DIGITS, all_broken
-from tradehall.schema import TABLES, Table, foreign_keys_of
+from tradehall.schema import REVIEW_PAIR, TABLES, Table, foreign_keys_of
 from tradehall.sources.feed import feed_path, read_feed, select_requests
 from tradehall.sources.scratch import checkpoint
 from tradehall.sources.tables import Source, open_marketplace
@@ -71,11 +71,9 @@ def _with_audit_facts(facts: related.Facts, table: str) -> DataFrame:
             dates = {name: name for name in ("listed_at", "registration_date")}
             return lookup(related.with_order(facts, rows), variants, "variant_key", **dates)
         case "reviews":
-            pair = ["shopper_key", "product_key"]
-            repeated = aggregate(rows, pair, first="min(review_id)", reviews="count(*)").where(
-                "reviews > 1"
-            )
-            rows = lookup(related.with_purchases(facts, rows), repeated, pair, first_id="first")
+            pairs = aggregate(rows, REVIEW_PAIR, first="min(review_id)", reviews="count(*)")
+            rows = related.with_purchases(facts, rows)
+            rows = lookup(rows, pairs.where("reviews > 1"), REVIEW_PAIR, first_id="first")
             return extend(rows, taken="first_id < review_id")
     return rows
 

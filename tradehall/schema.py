@@ -250,6 +250,9 @@ REVIEWS = Table(
     ),
 )
 
+# Reviews have no key, but the insert rules allow one per value of these match keys.
+REVIEW_PAIR = ["shopper_key", "product_key"]
+
 # Parents come before their children.
 TABLES: dict[str, Table] = {
     table.name: table
