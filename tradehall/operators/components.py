@@ -30,6 +30,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         merges.append(merge)
         edges = scratch_table(_contract(edges, merge))
 
+    # The loop has ended, so at most one block of edges is left for this task.
     labels = checkpoint(edges.repartition(1).mapInArrow(_union_find, "node bigint, component bigint"))
     for merge in reversed(merges):
         labels = lookup(merge, labels, {"component": "node"}, final="component").selectExpr(

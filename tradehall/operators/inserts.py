@@ -28,7 +28,7 @@ from tradehall.operators.related import ARRIVED, Facts
 from tradehall.operators.requests import typed_rows
 from tradehall.operators.stock import allocate_stock
 from tradehall.rules import INSERT_RULES, TABLES_READ, first_broken
-from tradehall.schema import ORDER_ITEMS, REVIEW_PAIR, TABLES, Table, foreign_keys_of
+from tradehall.schema import ORDER_ITEMS, REVIEW_PAIR, REVIEWS, TABLES, Table, foreign_keys_of
 from tradehall.settings import DEFAULT_AS_OF
 from tradehall.sources.feed import select_requests
 from tradehall.sources.scratch import checkpoint
@@ -155,6 +155,9 @@ def _judge(
     if table.name in _LARGE_TABLES_READ:
         batch = Batch(rows)
         rows, reach = batch.rows, batch.narrow_tables(market, *_LARGE_TABLES_READ[table.name])
+    if table is REVIEWS:
+        orders = Batch(reach["shop_orders"].select("order_key"))
+        reach = orders.narrow_tables(reach, "order_key", "order_items", "shipments")
 
     rows = with_eligibility(Facts(reach, at_most), table, rows, as_of)
     rows = _with_contests(reach[table.name], table, rows, batch)

@@ -27,6 +27,7 @@ def allocate_stock(lines: DataFrame, at_most: float = math.inf) -> DataFrame:
 
     A row for which the optional column `restocks` is true sets the stock to its `stock_number`.
     """
+    # Lines for no variant wait for nothing, so each gets a queue of its own.
     lines = extend(
         lines,
         queue="if(stock_number is null, concat(seq, ' '), variant_key)",

@@ -8,8 +8,7 @@ from tradehall.functions.money import or_zero
 from tradehall.marketplace import Changes, Marketplace
 from tradehall.operators.counters import order_totals, units_sold
 from tradehall.operators.deletes import delete, judge_deletes
-from tradehall.operators.joins import extend, union
-from tradehall.operators.keys import KEYED_TABLES
+from tradehall.operators.joins import empty, extend, union
 from tradehall.operators.renames import RENAMEABLE_TABLES, judge_renames, rename, with_children
 from tradehall.operators.requests import quarantine
 from tradehall.plans.job import Result, run_feed_job, run_job
@@ -18,6 +17,7 @@ from tradehall.sources.feed import select_requests
 from tradehall.sources.scratch import checkpoint, scratch_table
 
 _REFUSAL = "nullif(status, 'FREE') as reason"
+_REMOVED_ROW = {"table_name": "string", "row_key": "string", "row_key2": "string", "direct": "boolean"}
 
 
 def delete_with_cascade(
@@ -32,8 +32,8 @@ def delete_with_cascade(
     def work(market: Marketplace, requests: DataFrame) -> Result:
         requests = select_requests(requests, "delete")
         verdicts = scratch_table(judge_deletes(market, requests).selectExpr("*", _REFUSAL))
-        deletion = delete(market, verdicts, _tables_accepted(verdicts) or KEYED_TABLES[:1])
-        removed = union(deletion.removed.values())
+        deletion = delete(market, verdicts, _tables_accepted(verdicts))
+        removed = union([empty(spark, _REMOVED_ROW), *deletion.removed.values()])
         return Result(removed, deletion.changes, quarantine(requests, verdicts))
 
     return run_feed_job(spark, "delete_with_cascade", source, output, feed, work)

@@ -1,4 +1,4 @@
-"""Read-only reports. Each takes a session and a source, and returns a lazy DataFrame.
+"""Read-only reports. Each takes a session and a source, and returns a DataFrame.
 
 The source is a folder or an open `Marketplace`. Reports assume nothing about the stored rows but
 unique keys: joins go by match key, and rows whose parent is missing drop out unless a report says

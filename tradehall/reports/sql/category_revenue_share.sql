@@ -1,6 +1,6 @@
 SELECT category_name, revenue,
-       100 * revenue::DOUBLE / nullif((SELECT sum(l.quantity::DECIMAL(20, 0) * l.unit_price_customer)
-                                       FROM order_items l), 0)::DOUBLE AS share_pct
+       revenue::DOUBLE / nullif((SELECT sum(l.quantity::DECIMAL(20, 0) * l.unit_price_customer)
+                                 FROM order_items l), 0)::DOUBLE * 100 AS share_pct
 FROM (
     SELECT c.name AS category_name, sum(l.quantity::DECIMAL(20, 0) * l.unit_price_customer) AS revenue
     FROM order_items l
