@@ -94,7 +94,8 @@ def test_rename_keys(spark, export, output):
         expected.append((request["seq"], table, reason, 0 if reason else count_children(model, table, row)))
         if not reason:
             accepted.append((table, row, {TABLES[table].key[0]: name}))
-    for change in accepted:
+    # Parents first, so that an orphan which one rename adopts is not carried along by another.
+    for change in sorted(accepted, key=lambda change: list(TABLES).index(change[0])):
         model.change(*change, even_unchanged=True)
 
     assert_same_rows(maintenance.rename_keys(spark, export, output), expected)
