@@ -111,7 +111,7 @@ def draw_mix(
         target=np.array(list(targets.values()), float),
         goal=goals,
         # A source is lined up in many stretches if it is large, so that no task sorts much of it.
-        stretches=1 + (8 * shuffle_partitions(docs) * (sizes / max(all_words, 1))).astype(np.int64),
+        stretches=1 + (_stretches(all_words) * (sizes / max(all_words, 1))).astype(np.int64),
     )
     documents = sized.join(F.broadcast(sources), "source_no", "left")
 
@@ -146,6 +146,11 @@ def _numbered_sources(docs: DataFrame, **columns: Sequence) -> DataFrame:
     return docs.sparkSession.createDataFrame(table.append_column("source_no", [np.arange(len(table))]))
 
 
+def _stretches(all_words: int) -> int:
+    """Stretches, and the documents in each, both grow as the square root of the corpus."""
+    return math.isqrt(all_words) // 2
+
+
 def _lined_up(documents: DataFrame, seed: int) -> DataFrame:
     """Add `before`, the words that precede a document in the random order of its source."""
     luck = f"xxhash64({seed}, doc_id)"
@@ -154,8 +159,7 @@ def _lined_up(documents: DataFrame, seed: int) -> DataFrame:
     stretches = aggregate(documents, keys, words="sum(size)").selectExpr(
         *keys, f"coalesce(sum(words) {earlier(['source_no'], ['stretch'])}, 0) as carried"
     )
-    # There are at most eight stretches per shuffle partition, and one more per source.
-    placed = documents.join(F.broadcast(stretches), keys)
+    placed = documents.join(stretches, keys)
     return extend(placed, before=f"carried + coalesce(sum(size) {earlier(keys, [luck, 'doc_id'])}, 0)")
 
 
