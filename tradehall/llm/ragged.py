@@ -70,7 +70,7 @@ class Ragged:
 
     def to_lists(self) -> pa.ListArray:
         """An Arrow list per row. Spark has no unsigned integers, so their bits are read as signed."""
-        values = self.values.view(f"i{self.values.itemsize}")
+        values = self.values.view(self.values.dtype.str.replace("u", "i"))
         return pa.ListArray.from_arrays(pa.array(self.offsets, pa.int32()), values)
 
     def to_binary(self) -> pa.BinaryArray:
