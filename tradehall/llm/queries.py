@@ -8,17 +8,28 @@ from pyspark.sql import functions as F
 from tradehall.llm.bpe import round_trip
 from tradehall.llm.corpus import identified_texts, read_table
 from tradehall.llm.exact_dedup import exact_duplicates, normalized
+from tradehall.llm.lsh_forest import jaccard_join
+from tradehall.llm.minhash import near_duplicates
 from tradehall.llm.mixing import draw_mix, repeating_weights
+from tradehall.llm.passages import repeated_passages
 from tradehall.llm.pieces import tokenizer_path
+from tradehall.llm.quality import score_quality
+from tradehall.llm.surrogates import replace_entities
 from tradehall.llm.token_files import read_token_files, write_token_files
 from tradehall.operators.joins import aggregate
 from tradehall.sources.scratch import new_folder
 
+# Documents have no URL. Their source is their host, and their language the section of that site.
+SITE_LEVELS = ("source", "lang")
 SOURCE_WEIGHTS = (5, 2, 1)
 WORD_VOCABULARY = "word_bpe_49k.json"
 BYTE_VOCABULARY = "byte_bpe_50k.json"
 END_OF_DOCUMENT_ID = 0
 
+# Spark hides settings with "secret" in their name from its logs.
+SURROGATE_KEY_SETTING = "spark.tradehall.surrogateSecret"
+_TRIAL_KEY = "a public key for trial runs"
+
 EXACT_DUPLICATE_GROUPS_SQL = r"""
 WITH texts AS (
     SELECT doc_id, regexp_replace(coalesce(text, ''), '[\x20\x09-\x0D]+', ' ', 'g') AS text FROM documents
@@ -30,6 +41,32 @@ WINDOW same AS (PARTITION BY text)
 """
 
 
+def document_quality(spark: SparkSession, corpus: str) -> DataFrame:
+    """Score every document by its text and its site, learning from the corpus's `labels`."""
+    return score_quality(read_table(spark, corpus), read_table(spark, corpus, "labels"), SITE_LEVELS)
+
+
+def similar_document_classes(spark: SparkSession, corpus: str) -> DataFrame:
+    """Give every document its class and number of links in the Jaccard join of the LSH forest."""
+    return jaccard_join(read_table(spark, corpus))
+
+
+def minhash_near_duplicates(spark: SparkSession, corpus: str) -> DataFrame:
+    """Give every document its class and number of near duplicates, found by bands of fingerprints."""
+    return near_duplicates(read_table(spark, corpus))
+
+
+def copied_passages(spark: SparkSession, corpus: str) -> DataFrame:
+    """List the passages of 50 words or more that repeat an earlier document, with or without edits."""
+    return repeated_passages(read_table(spark, corpus))
+
+
+def pseudonymized_documents(spark: SparkSession, corpus: str) -> DataFrame:
+    """Replace the personal data in every text. Set `SURROGATE_KEY_SETTING` for any real use."""
+    key = spark.conf.get(SURROGATE_KEY_SETTING, _TRIAL_KEY)
+    return replace_entities(read_table(spark, corpus).select("doc_id", "text"), key)
+
+
 def bpe_round_trip(spark: SparkSession, corpus: str, tokenizer_file: str | None = None) -> DataFrame:
     """Encode and decode every text, and give the number of ids and digests of both results."""
     texts = read_table(spark, corpus).select("doc_id", "text")
