@@ -14,7 +14,7 @@ pytest.register_assert_rewrite("tests.support.compare")
 
 
 def pytest_addoption(parser):
-    parser.addoption("--thorough", action="store_true", help="also run every write job on the sample export")
+    parser.addoption("--thorough", action="store_true", help="also run the slowest variants of the tests")
     parser.addoption("--seed", type=int, default=1, help="draw other made-up data")
 
 
@@ -24,6 +24,11 @@ def pytest_generate_tests(metafunc):
         metafunc.parametrize("export", ["sample", "unruly"] if both else ["unruly"], indirect=True)
 
 
+def pytest_collection_modifyitems(config, items):
+    if not config.getoption("thorough"):
+        items[:] = [item for item in items if not item.get_closest_marker("thorough")]
+
+
 @pytest.fixture(scope="session")
 def spark():
     settings = {

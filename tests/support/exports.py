@@ -8,7 +8,7 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from tradehall.schema import LOOKUP_KINDS, TABLES
+from tradehall.schema import LOOKUP_KINDS, LOOKUPS, TABLES
 from tradehall.sources.feed import FEED_SCHEMA
 
 _ARROW_TYPES = {
@@ -20,10 +20,11 @@ _ARROW_TYPES = {
     "timestamp_ntz": pa.timestamp("us"),
 }
 
+FEEDS = ("change_feed", "backoffice_feed")
 FILE_TYPES = {
-    "lookups": {"kind": "string"}
-    | {column: type_ for kind in LOOKUP_KINDS for column, type_ in TABLES[kind].types.items()},
-    "change_feed": dict(column.split() for column in FEED_SCHEMA.split(", ")),
+    "lookups": LOOKUPS.types,
+    **dict.fromkeys(FEEDS, dict(column.split() for column in FEED_SCHEMA.split(", "))),
+    "fx_rate_history": {"quote_id": "bigint", **TABLES["fx_rates"].types, "valid_from": "timestamp_ntz"},
     **{name: table.types for name, table in TABLES.items() if name not in LOOKUP_KINDS},
 }
 
@@ -32,18 +33,22 @@ def _arrow_type(type_: str) -> pa.DataType:
     return _ARROW_TYPES.get(type_) or pa.decimal128(*map(int, re.findall(r"\d+", type_)))
 
 
+def write_table(path: str, types: dict[str, str], rows: list[dict]) -> None:
+    schema = pa.schema({column: _arrow_type(type_) for column, type_ in types.items()})
+    pq.write_table(pa.Table.from_pylist(rows, schema), path)
+
+
 def write_export(folder: Path, **tables: list[dict]) -> str:
-    """Write the given tables and `change_feed`; those left out are empty."""
+    """Write the given tables and feeds; those left out are empty."""
     Path(folder).mkdir(exist_ok=True)
     tables["lookups"] = [row | {"kind": kind} for kind in LOOKUP_KINDS for row in tables.get(kind, [])]
     for name, types in FILE_TYPES.items():
-        schema = pa.schema({column: _arrow_type(type_) for column, type_ in types.items()})
-        pq.write_table(pa.Table.from_pylist(tables.get(name, []), schema), f"{folder}/{name}.parquet")
+        write_table(f"{folder}/{name}.parquet", types, tables.get(name, []))
     return str(folder)
 
 
 def read_export(folder: str) -> dict[str, list[dict]]:
-    """The 14 tables and `change_feed` as lists of rows."""
+    """The 14 tables, the feeds and the rate history as lists of rows."""
     tables = {name: pq.read_table(f"{folder}/{name}.parquet").to_pylist() for name in FILE_TYPES}
     lookups = tables.pop("lookups")
     for kind in LOOKUP_KINDS:

@@ -199,6 +199,9 @@ class _Inventor:
             values = rows[0] if self.chance(0.3) else self.random.choice(rows)
         else:
             values = self.row(table, 0.2)
+        if not declared.key:
+            number = values.get("review_id", 0)
+            return [f"{number}{' ' * (number % 2)}", None]
         named = [None if self.chance(0.02) else values[column].upper() for column in declared.key]
         return [*named, "ignored"][:2]
 
@@ -223,7 +226,24 @@ class _Inventor:
                 requests.append(self.request("update", name, sent))
         quote = ["from_currency", "to_currency", "rate", "updated_at"]
         requests += [self.request("upsert", "fx_rates", quote) for _ in range(120)]
+        feeds = {"change_feed": self.numbered(requests), "backoffice_feed": self.numbered(self.corrections())}
+        return self.tables | feeds | {"fx_rate_history": self.rate_history()}
 
+    def corrections(self) -> list[dict]:
+        """Updates of any columns of every table, and deletes of reviews."""
+        requests = [self.request("delete", "reviews", []) for _ in range(25)]
+        for name, table in TABLES.items():
+            for _ in range(250 if name in ("shop_orders", "shipments", "reviews") else 50):
+                sent = [field.name for field in table.fields if self.chance(0.1 if field.name in table.key else 0.35)]
+                requests.append(self.request("update", name, sent))
+        return requests
+
+    def rate_history(self) -> list[dict]:
+        quotes = [self.row("fx_rates", 0) for _ in range(120)]
+        return [quote | {"quote_id": n, "valid_from": quote["updated_at"]} for n, quote in enumerate(quotes)]
+
+    def numbered(self, requests: list[dict]) -> list[dict]:
+        """The requests in a random arrival order, some of them redelivered."""
         self.random.shuffle(requests)
         numbered = [
             sent | {"seq": 3 * seq - 40, "sent_at": START + timedelta(minutes=self.random.randrange(400))}
@@ -231,7 +251,7 @@ class _Inventor:
         ]
         numbered += self.random.choices(numbered, k=120)
         self.random.shuffle(numbered)
-        return self.tables | {"change_feed": numbered}
+        return numbered
 
 
 def unruly_marketplace(seed: int) -> dict[str, list[dict]]:

@@ -127,9 +127,11 @@ def label(table: str, row: dict) -> tuple[str, str, str]:
 class Model:
     """Tables as Python rows, indexed by every column that has a match key."""
 
-    def __init__(self, folder: str):
-        tables = read_export(folder)
-        by_seq = {request["seq"]: request for request in tables.pop("change_feed")}
+    def __init__(self, folder: str, feed: str = "change_feed"):
+        files = read_export(folder)
+        tables = {name: files[name] for name in TABLES}
+        by_seq = {request["seq"]: request for request in files[feed]}
+        self.names_reviews = feed == "backoffice_feed"
         self.feed = [by_seq[seq] for seq in sorted(by_seq)]
         self._rows = defaultdict(dict)
         self._index = defaultdict(dict)
@@ -199,6 +201,9 @@ class Model:
         return [r for r in self.feed if r["op"] == op and (not tables or r["target_table"] in tables)]
 
     def named(self, request: dict) -> dict:
+        if request["target_table"] == "reviews" and self.names_reviews:
+            by_id = {str(review.get("review_id")): review for review in self.rows("reviews")}
+            return by_id.get(key(request["row_key"]), {})
         return self.get(request["target_table"], request["row_key"], request["row_key2"])
 
     # Inserts
@@ -332,27 +337,50 @@ class Model:
     # Other writes
 
     def update(self, request: dict) -> bool:
-        """Try one update, and tell whether it was applied."""
-        table, row = request["target_table"], self.named(request)
-        if table not in EDITABLE or not row or (sent := sent_values(request)) is None:
-            return False
-        values = {column: value for column, value in sent.items() if column in EDITABLE[table]}
-        after = row | values
-        refused = [value is None and not TABLES[table][c].nullable for c, value in values.items()]
-        refused += [self.is_orphan(fk, after) for fk in foreign_keys_of(TABLES[table]) if fk.column in values]
+        """Try one of the storefront's updates, and tell whether it was applied."""
+        return self.edit(request, EDITABLE[request["target_table"]]) is None
+
+    def edit(self, request: dict, columns: tuple[str, ...] | None = None, veto: str | None = None) -> str | None:
+        """Try one update of `columns`, or of any. Returns the reason for refusal, which is `veto` at the least."""
+        table, row, sent = request["target_table"], self.named(request), sent_values(request)
+        if sent is None or not row:
+            return "UNREADABLE" if sent is None else "NOT_FOUND"
+        declared = TABLES[table]
+        frozen = {"order_items": "unit_price", "shipments": "order_code"}.get(table)
+        sent = {c: value for c, value in sent.items() if columns is None or c in (*columns, frozen)}
+        values = {column: value for column, value in sent.items() if column not in declared.key}
+        after, broken = row | values, {}
         if table == "shoppers":
-            refused.append(below(after["age"], 18))
+            broken["UNDERAGE"] = below(after["age"], 18)
         elif table == "order_items":
-            refused.append(after["unit_price"] != row["unit_price"])
+            broken["UNIT_PRICE_CHANGED"] = after["unit_price"] not in (None, row["unit_price"])
         elif table == "payments":
-            refused.append(self._partly_refunded(after))
+            broken["REFUND_NOT_FULL"] = self._partly_refunded(after)
         elif table in ("categories", "shipments"):
-            refused += self.rules(table, after).values()
-            refused.append(key((row | sent).get("order_code")) != key(row.get("order_code")))
-        if any(refused):
-            return False
+            broken["ORDER_CODE_CHANGED"] = key(sent.get("order_code")) not in (None, key(row.get("order_code")))
+            broken |= self.rules(table, after)
+        broken["REQUIRED_NULL"] = any(value is None and not declared[c].nullable for c, value in sent.items())
+        broken["RATING_OUT_OF_RANGE"] = table == "reviews" and after["rating"] not in range(1, 6)
+        moved = [fk for fk in foreign_keys_of(declared) if fk.columns.keys() & values.keys()]
+        broken["ORPHAN"] = any(self.is_orphan(fk, after) for fk in moved)
+        broken["DUPLICATE_KEY"] = any(
+            key(after[column]) != key(row[column]) and self.find(table, **{column: after[column]})
+            for column in declared.also_unique
+        )
+        if reason := next((reason for reason, applies in broken.items() if applies), veto):
+            return reason
+        if table == "fx_rates" and after["rate"] != row["rate"]:
+            values.setdefault("updated_at", request["sent_at"])
         self.change(table, row, values)
-        return True
+        return None
+
+    def try_delete(self, request: dict) -> str | None:
+        """Try one delete. Returns the reason for refusal."""
+        table, row = request["target_table"], self.named(request)
+        if not row or self.blockers(table, row):
+            return "BLOCKED" if row else "NOT_FOUND"
+        self.delete(table, row)
+        return None
 
     def upsert(self, request: dict) -> bool | None:
         """Try one quote. Tells whether it changed a rate, or returns None if it is unusable."""

@@ -11,11 +11,12 @@ import pytest
 
 from tests.support import made_up
 from tests.support.compare import assert_same_rows, assert_same_tables
-from tests.support.exports import write_export
+from tests.support.exports import FILE_TYPES, write_export, write_table
 from tests.support.row_by_row import Model
 from tradehall import Changes, Marketplace, SnapshotStore, open_snapshot
 from tradehall.plans.ingest import ingest_products
-from tradehall.plans.publish import snapshot_publish
+from tradehall.plans.publish import local_price_list, snapshot_publish
+from tradehall.plans.update import update_variants, upsert_fx_rates
 from tradehall.reports.logistics import delivered_orders
 from tradehall.schema import TABLES
 from tradehall.sources import scratch, snapshots
@@ -62,28 +63,73 @@ def test_a_failed_write_leaves_the_previous_snapshot_in_place(spark, output):
     assert store.versions() == [1] and store.latest().read("a").count() == 1
 
 
-def test_appends_widen_types_and_are_merged_now_and_then(spark, output, monkeypatch):
-    monkeypatch.setattr(snapshots, "MAX_FOLDERS", 3)
-    store, state = SnapshotStore(spark, output), Snapshot(spark)
-    for value in ("1", "2", "3000000000L", "4", "5"):
+def test_appends_widen_types_and_only_folders_of_like_size_are_merged(spark, output, monkeypatch):
+    monkeypatch.setattr(snapshots, "FAN_IN", 3)
+    store, state, written = SnapshotStore(spark, output), Snapshot(spark), []
+    values = [1, 2, 3_000_000_000, *range(4, 13)]
+    for value in values:
         state = store.commit(state, Changes(appended={"log": spark.sql(f"select {value} as n")}))
-        assert len(state.tables["log"].folders) <= 3
+        written.append(pq.read_table(state.tables["log"].folders[-1].removeprefix("file:")).num_rows)
 
-    assert_same_rows(store.latest().read("log"), [(1,), (2,), (3_000_000_000,), (4,), (5,)])
+    assert written == [1, 1, 3, 1, 1, 3, 1, 1, 9, 1, 1, 3]
+    assert_same_rows(store.latest().read("log"), zip(values))
     assert_same_rows(store.open(2).read("log"), [(1,), (2,)])
 
 
-def test_patches_accumulate_and_cost_nothing_where_unused(spark, tmp_path, output):
-    variants = [made_up.row("product_variants", n, stock_control_unit=name) for n, name in enumerate("ABC")]
-    store = SnapshotStore(spark, output)
+def test_patches_of_any_columns_accumulate_across_stores_and_cost_nothing_where_unused(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(snapshots, "FAN_IN", 3)
+    variants = [made_up.row("product_variants", n, stock_control_unit=c, color=c) for n, c in enumerate("ABC")]
     state = open_snapshot(spark, write_export(tmp_path, product_variants=variants))
-    for values in ("('a', 1), ('b', 2)", "('b', 3)"):
-        patch = spark.sql(f"select * from values {values} as t(variant_key, stock_number)")
-        state = store.commit(state, Changes(patched={"product_variants": patch}))
+    for folder, column, values in (
+        ("first", "stock_number", "('a', 1), ('b', 2)"),
+        ("first", "color", "('b', 'red'), ('c', null)"),
+        ("first", "stock_number", "('b', 3000000000)"),
+        ("second", "color", "('b', 'blue')"),
+    ):
+        patch = spark.sql(f"select * from values {values} as t(variant_key, {column})")
+        state = SnapshotStore(spark, tmp_path / folder).commit(state, Changes(patched={"product_variants": patch}))
+
+    rows = open_snapshot(spark, tmp_path / "second").read("product_variants")
+    assert_same_rows(rows.select("color", "stock_number"), [("A", 1), ("blue", 3_000_000_000), (None, 20)])
+    assert not any(".patch" in file for file in rows.select("price").inputFiles())
+
+
+def test_a_feed_file_is_applied_to_a_store_once_and_a_new_one_is_noticed(spark, tmp_path, output):
+    def deliver(name: str, price: str, *variants: str) -> None:
+        requests = (made_up.request("update", "product_variants", variant, price=price) for variant in variants)
+        write_table(f"{inbox}/{name}.parquet", FILE_TYPES["change_feed"], made_up.feed(*requests))
+
+    (inbox := tmp_path / "the inbox").mkdir()
+    variants = [made_up.row("product_variants", n, stock_control_unit=name) for n, name in enumerate("AB")]
+    deliver("monday", "5", "A", "B")
+    first = update_variants(spark, write_export(tmp_path, product_variants=variants), output, inbox).collect()
+    assert_same_rows(update_variants(spark, output, output, inbox), first)
+    assert SnapshotStore(spark, output).versions() == [1]
 
-    rows = store.latest().read("product_variants")
-    assert_same_rows(rows.select("stock_control_unit", "stock_number"), [("A", 1), ("B", 3), ("C", 20)])
-    assert not any(output in file for file in rows.select("price").inputFiles())
+    deliver("tuesday", "7", "B")
+    for _ in range(2):
+        assert_same_rows(update_variants(spark, output, output, inbox), [(1, 7, 20, 1, 0)])
+    assert SnapshotStore(spark, output).versions() == [1, 2]
+    assert update_variants(spark, output, feed=inbox).isEmpty()
+
+
+def test_publishing_again_follows_a_changed_source_and_only_that(spark, tmp_path, output):
+    tables = {
+        "countries": [made_up.row("countries")],
+        "fx_rates": [made_up.row("fx_rates", rate="2")],
+        "product_variants": [made_up.row("product_variants", price="10")],
+        "change_feed": made_up.feed(made_up.request("upsert", "fx_rates", from_currency="x", to_currency="x", rate="3")),
+    }
+    source = write_export(tmp_path / "source", **tables)
+
+    def prices() -> list:
+        return [row.local_price for row in local_price_list(spark, source, output).collect()]
+
+    assert prices() == prices() == [20]
+    write_export(source, **tables | {"product_variants": [made_up.row("product_variants", price="100")]})
+    assert prices() == [200]
+    upsert_fx_rates(spark, source, source)
+    assert prices() == [300] and SnapshotStore(spark, output).versions() == [1, 2, 3]
 
 
 def test_a_stopped_job_is_finished_by_a_rerun_and_never_applied_twice(spark, unruly, output, monkeypatch):

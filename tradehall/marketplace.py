@@ -11,6 +11,13 @@ from tradehall.functions.text import match_key, required_match_key
 from tradehall.operators.joins import empty, overwrite
 from tradehall.schema import TABLES, Table
 
+# Drops rows that a reader has no use for, if they have the match key by which it can tell.
+Narrowing = Callable[[DataFrame], DataFrame]
+
+
+def everything(rows: DataFrame) -> DataFrame:
+    return rows
+
 
 def with_match_keys(rows: DataFrame, table: Table) -> DataFrame:
     """Add the table's match-key columns. Spark computes only those that a query uses."""
@@ -19,12 +26,14 @@ def with_match_keys(rows: DataFrame, table: Table) -> DataFrame:
         for column in table.fields
         if column.key
     ]
+    if not table.key:
+        keys.append(f"string({table.id}) as {table.row_keys[0]}")
     return rows.selectExpr("*", *keys)
 
 
 def patch_rows(rows: DataFrame, table: Table, patch: DataFrame) -> DataFrame:
     """Give the rows that `patch` names by their match keys the values of its other columns."""
-    return overwrite(with_match_keys(rows, table), patch, table.match_keys).selectExpr(*rows.columns)
+    return overwrite(with_match_keys(rows, table), patch, table.row_keys).selectExpr(*rows.columns)
 
 
 @dataclass(frozen=True)
@@ -32,11 +41,13 @@ class Changes:
     """What a write does, by table name; applied in the order replaced, appended, patched.
 
     A patch holds a table's match keys and new values for some of its columns, one row per key.
+    `upserted` is for a job's own tables: rows replace those with the same value in the first column.
     """
 
     replaced: Mapping[str, DataFrame] = field(default_factory=dict)
     appended: Mapping[str, DataFrame] = field(default_factory=dict)
     patched: Mapping[str, DataFrame] = field(default_factory=dict)
+    upserted: Mapping[str, DataFrame] = field(default_factory=dict)
 
     def __or__(self, other: Changes) -> Changes:
         """Both sets of changes, which must not change one table in the same way."""
@@ -44,6 +55,7 @@ class Changes:
             dict(**self.replaced, **other.replaced),
             dict(**self.appended, **other.appended),
             dict(**self.patched, **other.patched),
+            dict(**self.upserted, **other.upserted),
         )
 
     def in_full(self, market: Marketplace, names: Iterable[str]) -> Changes:
@@ -54,6 +66,7 @@ class Changes:
             {**self.replaced, **whole},
             {name: rows for name, rows in self.appended.items() if name not in whole},
             {name: rows for name, rows in self.patched.items() if name not in whole},
+            self.upserted,
         )
 
 
@@ -64,7 +77,7 @@ class Marketplace:
     tables are joined on: `market["order_items"].join(market["shop_orders"], "order_key")`.
     """
 
-    def __init__(self, spark: SparkSession, read: Callable[[str], DataFrame]):
+    def __init__(self, spark: SparkSession, read: Callable[[str, Narrowing], DataFrame]):
         self.spark = spark
         self._read = read
         self._rows: dict[str, DataFrame] = {}
@@ -74,7 +87,7 @@ class Marketplace:
     def of(cls, spark: SparkSession, **tables: DataFrame) -> Marketplace:
         """A marketplace of the given DataFrames; the tables left out are empty."""
 
-        def read(name: str) -> DataFrame:
+        def read(name: str, narrow: Narrowing) -> DataFrame:
             if name in tables:
                 return tables[name].select(TABLES[name].columns)
             return empty(spark, TABLES[name].types)
@@ -83,7 +96,7 @@ class Marketplace:
 
     def rows(self, name: str) -> DataFrame:
         if name not in self._rows:
-            self._rows[name] = self._read(name)
+            self._rows[name] = self._read(name, everything)
         return self._rows[name]
 
     def __getitem__(self, name: str) -> DataFrame:
@@ -91,17 +104,23 @@ class Marketplace:
             self._keyed[name] = with_match_keys(self.rows(name), TABLES[name])
         return self._keyed[name]
 
-    def showing(self, keyed: Mapping[str, DataFrame]) -> Marketplace:
-        """This marketplace, with `market[name]` standing for the given rows and match keys."""
-        view = Marketplace(self.spark, self.rows)
-        view._keyed = self._keyed | dict(keyed)
+    def narrowed(self, narrow: Narrowing, *names: str) -> Marketplace:
+        """This marketplace, with `market[name]` narrowed for the named tables, and their patches too."""
+        view = Marketplace(self.spark, self._read)
+        view._rows = self._rows
+        view._keyed = self._keyed | {
+            name: narrow(with_match_keys(self._read(name, narrow), TABLES[name])) for name in names
+        }
         return view
 
     def apply(self, changes: Changes) -> Marketplace:
         """The marketplace after `changes`. Nothing is computed or written."""
 
-        def read(name: str) -> DataFrame:
-            rows = changes.replaced[name] if name in changes.replaced else self.rows(name)
+        def read(name: str, narrow: Narrowing) -> DataFrame:
+            if name in changes.replaced:
+                rows = changes.replaced[name]
+            else:
+                rows = self.rows(name) if narrow is everything else self._read(name, narrow)
             if name in changes.appended:
                 rows = rows.unionByName(changes.appended[name], allowMissingColumns=True)
             if name in changes.patched:

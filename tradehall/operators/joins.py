@@ -63,27 +63,33 @@ def lookup(rows: DataFrame, table: DataFrame, on: Keys, how: str = "left", /, **
     return extend(rows, **{key: _reshuffled(key) for key in keys}).join(right, list(keys), how)
 
 
+def join_all(rows: DataFrame, table: DataFrame, on: str) -> DataFrame:
+    """An inner join with all columns of `table`, in which hot keys are split as in `lookup`."""
+    return lookup(rows, table, on, "inner", **{name: name for name in table.columns if name != on})
+
+
 def overwrite(rows: DataFrame, patch: DataFrame, on: Sequence[str]) -> DataFrame:
-    """Where `patch` has a row's key, take its other columns, nulls included."""
+    """Where `patch` has a row's key, take its other columns, nulls included.
+
+    If `patch` has a column `<name>_written`, then `<name>` is taken only where that is not null.
+    """
     changed = [name for name in patch.columns if name not in on]
     values = patch.selectExpr(*on, f"struct({', '.join(changed)}) as patch")
-    joined = rows.join(values, list(on), "left")
-    return joined.selectExpr(
-        *(
-            f"if(patch is null, {name}, patch.{name}) as {name}" if name in changed else name
-            for name in rows.columns
-        )
-    )
+
+    def newest(name: str) -> str:
+        mark = f"patch.{name}_written" if f"{name}_written" in changed else "patch"
+        return f"if({mark} is null, {name}, patch.{name}) as {name}" if name in changed else name
+
+    return rows.join(values, list(on), "left").selectExpr(*map(newest, rows.columns))
 
 
-def upsert(rows: DataFrame, newer: DataFrame, on: Sequence[str]) -> DataFrame:
-    """All of `newer`, and the rows whose key it lacks."""
-    return newer.unionByName(rows.join(newer.select(*on), list(on), "left_anti"))
+def shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Partition ahead of a step that multiplies rows, which adaptive execution cannot foresee."""
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+    return rows.repartition(shuffle_partitions(rows), *keys)
 
 
 def repeat_rows(rows: DataFrame, times: str, position: str, chunk: int = 1000) -> DataFrame:

@@ -59,4 +59,4 @@ def atomic_order_allocation(
         )
         return Result(outcome, Changes(replaced={"remaining_stock": remaining}))
 
-    return run_feed_job(spark, "atomic_order_allocation", source, output, feed, work)
+    return run_feed_job(spark, "atomic_order_allocation", source, output, feed, work, dry_run=True)

@@ -1,14 +1,20 @@
-"""The frame that all batch jobs run in: compute, publish at once, and never publish twice."""
+"""The frame that all batch jobs run in: compute, publish at once, and never publish twice.
+
+A run is identified by its job, its parameters and the files that it reads. Repeating it returns
+the snapshot that it published, while a changed source or feed makes a new one. A feed file that a
+job has applied is never applied again to the resulting state, or to any that follows from it.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from dataclasses import dataclass
+from collections.abc import Callable, Iterable
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tradehall.marketplace import Changes, Marketplace
 from tradehall.sources.feed import feed_path, read_feed
+from tradehall.sources.files import file_marks
 from tradehall.sources.scratch import new_folder, scratch_scope
 from tradehall.sources.snapshots import Snapshot, SnapshotStore
 from tradehall.sources.tables import open_snapshot
@@ -31,18 +37,25 @@ def publish_once(
     source: str,
     output: str | None,
     work: Callable[[Snapshot], Changes],
+    also_read: Iterable[str] = (),
+    applies: Iterable[str] = (),
     **parameters: object,
 ) -> Snapshot:
     """Publish what `work` makes of `source`, unless `output` already holds this very run.
 
-    A run that stopped has published nothing, so running it again starts from the same state.
+    `also_read` are the paths of further inputs, and `applies` marks the feed files that the run uses
+    up. A run that stopped has published nothing, so running it again starts from the same state.
     """
     store = SnapshotStore(spark, output or new_folder(spark, job))
-    run = {name: str(value) for name, value in dict(job=job, source=source, **parameters).items()}
-    for snapshot in map(store.open, store.versions()):
-        if snapshot.notes == run:
-            return snapshot
     base = open_snapshot(spark, source).marketplace_only()
+    run = {name: str(value) for name, value in dict(job=job, source=source, **parameters).items()}
+    if output:
+        inputs = file_marks(spark, {*base.folders, *also_read})
+        run["inputs"] = inputs.selectExpr("string(sum(cast(mark as decimal(38))))").first()[0]
+        if earlier := store.latest(**run):
+            return earlier
+    if applied := sorted({*base.applied.get(job, ()), *applies}):
+        base = replace(base, applied=base.applied | {job: applied})
     with scratch_scope(spark):
         return store.commit(base, work(base), run)
 
@@ -70,12 +83,25 @@ def run_feed_job(
     output: str | None,
     feed: str | None,
     work: Callable[[Marketplace, DataFrame], Result],
+    dry_run: bool = False,
     **parameters: object,
 ) -> DataFrame:
-    """`run_job` for work that also takes the change feed."""
-    path = feed_path(source, feed)
+    """`run_job` for work that also takes a feed, less the files that this job has applied to `source`.
+
+    A `dry_run` leaves the marketplace as it is, and so uses up no files.
+    """
+    path, files, marks = feed_path(source, feed), None, {}
+    applied = set(open_snapshot(spark, source).applied.get(job, ()))
+    if not dry_run and (output or applied):
+        marks = {file: str(mark) for file, mark in file_marks(spark, [path]).collect()}
+    if not applied.isdisjoint(marks.values()):
+        files = [file for file, mark in marks.items() if mark not in applied]
+        in_place = output and SnapshotStore(spark, output).root.uri == SnapshotStore(spark, source).root.uri
+        if in_place and not files and (earlier := SnapshotStore(spark, output).latest(job=job, feed=path)):
+            return earlier.read("outcome")
 
     def with_feed(market: Marketplace) -> Result:
-        return work(market, read_feed(spark, path))
+        return work(market, read_feed(spark, path, files))
 
-    return run_job(spark, job, source, output, with_feed, feed=path, **parameters)
+    inputs = {"feed": path, "also_read": [path], "applies": marks.values()}
+    return run_job(spark, job, source, output, with_feed, **inputs, **parameters)

@@ -69,6 +69,11 @@ class Table:
         """The match-key columns of the natural key."""
         return [self[column].key for column in self.key]
 
+    @property
+    def row_keys(self) -> list[str]:
+        """The columns by which a request names a row: the match keys, or else the id as text."""
+        return self.match_keys or ["id_key"]
+
 
 COUNTRIES = Table(
     "countries",
@@ -253,6 +258,9 @@ REVIEWS = Table(
 # Reviews have no key, but the insert rules allow one per value of these match keys.
 REVIEW_PAIR = ["shopper_key", "product_key"]
 
+# Together these point from an order at its buyer.
+BUYER_COLUMNS = ("user_email", "shipping_country_name")
+
 # Parents come before their children.
 TABLES: dict[str, Table] = {
     table.name: table
@@ -276,6 +284,15 @@ TABLES: dict[str, Table] = {
 
 # An export keeps these four small tables in one file, told apart by a `kind` column.
 LOOKUP_KINDS = ("countries", "brands", "categories", "carriers")
+LOOKUPS = Table(
+    "lookups",
+    id="entry_id",
+    key=(),
+    fields=(text("kind"), *{f.name: f for kind in LOOKUP_KINDS for f in TABLES[kind].fields}.values()),
+)
+
+# The eleven tables of an export.
+EXPORTED_TABLES = (LOOKUPS, *(table for name, table in TABLES.items() if name not in LOOKUP_KINDS))
 
 
 class OnDelete(Enum):

@@ -13,6 +13,8 @@ DEFAULT_AS_OF = datetime(2025, 7, 1)
 
 BLOCK_ROWS_SETTING = "spark.tradehall.blockRows"
 DEFAULT_BLOCK_ROWS = 100_000
+BATCH_ROWS_SETTING = "spark.tradehall.batchRows"
+DEFAULT_BATCH_ROWS = 1_000_000
 
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -33,10 +35,15 @@ SESSION_SETTINGS = {
 
 
 def block_rows(spark: SparkSession) -> int:
-    """About how many rows one task may have to handle in order (see `operators.blocks`)."""
+    """How many rows one task may have to handle in order (see `operators.blocks`)."""
     return int(spark.conf.get(BLOCK_ROWS_SETTING, str(DEFAULT_BLOCK_ROWS)))
 
 
+def batch_rows(spark: SparkSession) -> int:
+    """About how many requests a stream takes in with one snapshot, however many are waiting."""
+    return int(spark.conf.get(BATCH_ROWS_SETTING, str(DEFAULT_BATCH_ROWS)))
+
+
 def broadcast_bytes(spark: SparkSession) -> int:
     """The session's size limit for a broadcast; negative if broadcasts are turned off."""
     limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()

@@ -7,7 +7,7 @@ rename or delete is about. `payload` is a JSON object from column names to strin
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,12 +25,21 @@ FEED_SCHEMA = (
 
 
 def feed_path(source: str, feed: str | None = None) -> str:
-    """`feed`, or else the feed that was exported beside the tables in `source`."""
+    """`feed`, or else the storefront's feed that was exported beside the tables in `source`."""
     return str(feed or f"{source}/change_feed.parquet")
 
 
-def read_feed(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(FEED_SCHEMA).parquet(path)
+def backoffice_path(source: str, feed: str | None = None) -> str:
+    """`feed`, or else the back office's feed of bulk loads and corrections in `source`."""
+    return str(feed or f"{source}/backoffice_feed.parquet")
+
+
+def read_feed(spark: SparkSession, path: str, files: Sequence[str] | None = None) -> DataFrame:
+    """The feed at `path`, or only the given `files` of it."""
+    reader = spark.read.schema(FEED_SCHEMA)
+    if files is None:
+        return reader.parquet(path)
+    return reader.option("basePath", path).parquet(*files) if files else reader.parquet(path).limit(0)
 
 
 def select_requests(feed: DataFrame, op: str, tables: Iterable[str] | None = None) -> DataFrame:

@@ -2,7 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from collections.abc import Iterable
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def file_marks(spark: SparkSession, paths: Iterable[str]) -> DataFrame:
+    """The `path` of every data file at or under `paths`, and a `mark` of its name, size and time."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(sorted(paths))
+    return files.selectExpr("path", "xxhash64(path, length, modificationTime) as mark")
 
 
 class Location:

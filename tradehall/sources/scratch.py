@@ -1,6 +1,7 @@
 """Intermediate results that survive the loss of an executor.
 
-They live under `spark.checkpoint.dir`, which on a cluster must name shared storage.
+They live under `spark.checkpoint.dir`, which on a cluster must name shared storage. Scratch tables
+that no scope has removed go when the process ends.
 """
 
 from __future__ import annotations
@@ -11,9 +12,10 @@ import tempfile
 import threading
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from contextvars import ContextVar
 
+from py4j.protocol import Py4JError
 from pyspark.sql import DataFrame, SparkSession
 
 from tradehall.sources.files import Location
@@ -21,6 +23,7 @@ from tradehall.sources.files import Location
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _setup_lock = threading.Lock()
+_scratch_folders: dict[str, str] = {}
 _scratch_tables: ContextVar[list[str] | None] = ContextVar("scratch_tables", default=None)
 
 
@@ -44,6 +47,19 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/tradehall/{purpose}-{uuid.uuid4().hex}"
 
 
+def _scratch_folder(spark: SparkSession) -> str:
+    """This process's own folder for scratch tables within the shared one."""
+    shared, unused = shared_folder(spark), new_folder(spark, "scratch")
+    if _scratch_folders.setdefault(shared, unused) == unused:
+        atexit.register(_remove_if_reachable, Location(spark, unused))
+    return _scratch_folders[shared]
+
+
+def _remove_if_reachable(folder: Location) -> None:
+    with suppress(Py4JError, ConnectionError):
+        folder.remove()
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute `rows` once, for several readers."""
     shared_folder(rows.sparkSession)
@@ -57,7 +73,7 @@ def scratch_table(rows: DataFrame, *partition_by: str, reader: SparkSession | No
     columns and partitions. Loops need that, as a checkpoint's size estimate compounds each pass.
     """
     spark = reader or rows.sparkSession
-    folder = new_folder(spark, "scratch")
+    folder = f"{_scratch_folder(spark)}/{uuid.uuid4().hex}"
     if (made := _scratch_tables.get()) is not None:
         made.append(folder)
     rows.write.parquet(folder, partitionBy=list(partition_by) or None)

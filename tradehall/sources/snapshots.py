@@ -3,61 +3,91 @@
 A write puts its files into a new folder and then renames a small JSON manifest into place.
 Readers go through the newest manifest, so they never see half of a write, and a write that was
 interrupted is simply done again. A manifest may list files of the state it was built on, which
-makes an append cost its own rows rather than the table's. A store has one writer at a time.
+makes an append or a patch cost its own rows rather than the table's. A store has one writer at a
+time.
 """
 
 from __future__ import annotations
 
 import json
 import uuid
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tradehall.concurrency import for_each
-from tradehall.marketplace import Changes, Marketplace, patch_rows
-from tradehall.operators.joins import upsert
+from tradehall.marketplace import Changes, Marketplace, Narrowing, everything, patch_rows
+from tradehall.operators.joins import aggregate, extend, union
 from tradehall.schema import TABLES
 from tradehall.sources.files import Location
 
-# Once a table has this many folders, those after its first are rewritten as one.
-MAX_FOLDERS = 32
+# This many folders of like size are merged into one, so a row is rewritten only logarithmically often.
+FAN_IN = 8
 
 
 @dataclass(frozen=True)
 class Files:
-    """The Parquet folders of one table. `kind` picks its rows from a file shared with others."""
+    """The Parquet folders of one table. `kind` picks its rows from a file shared with others.
+
+    With a `key`, the folders are a log in which each column has a companion `<column>_written`, and
+    the value written last counts. `levels` tells for the last folders how often each was merged.
+    """
 
     schema: str
     folders: list[str]
     kind: str | None = None
+    key: list[str] = field(default_factory=list)
+    levels: list[int] = field(default_factory=list)
 
-    def read(self, spark: SparkSession) -> DataFrame:
+    def scan(self, spark: SparkSession) -> DataFrame:
         if self.kind is None:
             return spark.read.schema(self.schema).parquet(*self.folders)
         rows = spark.read.schema(f"{self.schema}, kind string").parquet(*self.folders)
         return rows.where(f"kind = '{self.kind}' or kind is null").drop("kind")
 
+    def current(self, rows: DataFrame) -> DataFrame:
+        """Of scanned rows, what has not been written over."""
+        if not self.key:
+            return rows
+        latest = {
+            name: f"max({name})" if name.endswith("_written") else f"max_by({name}, {name}_written)"
+            for name in rows.columns
+            if name not in self.key
+        }
+        return aggregate(rows, self.key, **latest)
+
 
 @dataclass(frozen=True)
 class Snapshot:
     """Named tables in files: the marketplace's, and any that a job keeps beside them.
 
-    `patches` holds new values for a few rows of a table, laid over it on reading.
+    `patches` holds new values for some rows of a table, laid over it on reading. `applied` lists by
+    job the feed files that have gone into this state, and `commits` counts the writes that led to
+    it, in whichever stores.
     """
 
     spark: SparkSession
     tables: dict[str, Files] = field(default_factory=dict)
     patches: dict[str, Files] = field(default_factory=dict)
     notes: dict = field(default_factory=dict)
-
-    def read(self, name: str) -> DataFrame:
-        rows = self.tables[name].read(self.spark)
-        if name not in self.patches:
-            return rows
-        # Knowing that the keys are distinct, Spark skips the patch if no patched column is used.
-        patch = self.patches[name].read(self.spark).dropDuplicates(TABLES[name].match_keys)
-        return patch_rows(rows, TABLES[name], patch)
+    applied: dict[str, list[str]] = field(default_factory=dict)
+    commits: int = 0
+
+    @property
+    def folders(self) -> set[str]:
+        everywhere = (*self.tables.values(), *self.patches.values())
+        return {folder for files in everywhere for folder in files.folders}
+
+    def read(self, name: str, narrow: Narrowing = everything) -> DataFrame:
+        """A table's rows. They are complete and up to date only for the keys that `narrow` keeps."""
+        files = self.tables[name]
+        rows = files.scan(self.spark)
+        if files.key:
+            return files.current(narrow(rows)).drop(*(c for c in rows.columns if c.endswith("_written")))
+        if patch := self.patches.get(name):
+            # Knowing that the keys are distinct, Spark skips the patch if no patched column is used.
+            return patch_rows(rows, TABLES[name], patch.current(narrow(patch.scan(self.spark))))
+        return rows
 
     def read_or(self, name: str, default: DataFrame) -> DataFrame:
         return self.read(name) if name in self.tables else default
@@ -68,7 +98,7 @@ class Snapshot:
     def marketplace_only(self) -> Snapshot:
         """This snapshot without the notes and side tables of the job that wrote it."""
         tables = {name: files for name, files in self.tables.items() if name in TABLES}
-        return Snapshot(self.spark, tables, self.patches)
+        return replace(self, tables=tables, notes={})
 
 
 class SnapshotStore:
@@ -89,58 +119,70 @@ class SnapshotStore:
             {name: Files(**files) for name, files in manifest[section].items()}
             for section in ("tables", "patches")
         )
-        return Snapshot(self.spark, tables, patches, manifest["notes"])
+        return Snapshot(self.spark, **manifest | {"tables": tables, "patches": patches})
 
-    def latest(self) -> Snapshot | None:
-        versions = self.versions()
-        return self.open(max(versions)) if versions else None
+    def latest(self, **notes: str) -> Snapshot | None:
+        """The newest snapshot that has these notes, if any."""
+        snapshots = map(self.open, sorted(self.versions(), reverse=True))
+        return next((snapshot for snapshot in snapshots if notes.items() <= snapshot.notes.items()), None)
 
     def commit(self, base: Snapshot, changes: Changes, notes: dict | None = None) -> Snapshot:
         """Write `changes` on top of `base` and publish the result as the next snapshot."""
+        if both := changes.replaced.keys() & changes.appended.keys():
+            raise ValueError(f"one commit cannot both replace and append to {sorted(both)}")
         version = max(self.versions(), default=0) + 1
         attempt = f"{version:08d}-{uuid.uuid4().hex[:12]}"
         writes: dict[str, DataFrame] = {}
 
-        def stage(name: str, rows: DataFrame) -> Files:
+        def stage(name: str, rows: DataFrame) -> str:
             folder = f"{self.root.uri}/{attempt}/{name}"
             writes[folder] = rows
-            return Files(_ddl(rows), [folder])
+            return folder
+
+        def grow(name: str, stored: Files | None, rows: DataFrame, key: list[str]) -> Files:
+            if key:
+                values = (column for column in rows.columns if column not in key)
+                rows = extend(rows, **{f"{column}_written": f"{base.commits}L" for column in values})
+            kept, rows, level = self._make_room(stored or Files(_ddl(rows), [], key=key), rows)
+            folders = [*kept.folders, stage(name, rows)]
+            return replace(kept, schema=_ddl(rows), folders=folders, levels=[*kept.levels, level])
 
         tables, patches = dict(base.tables), dict(base.patches)
         for name, rows in changes.replaced.items():
-            tables[name] = stage(name, rows)
+            tables[name] = Files(_ddl(rows), [stage(name, rows)])
             patches.pop(name, None)
         for name, rows in changes.appended.items():
-            if name in changes.replaced:
-                raise ValueError(f"one commit cannot both replace and append to {name}")
-            if name not in tables:
-                tables[name] = stage(name, rows)
-                continue
-            kept, rows = self._prepare_append(tables[name], rows)
-            added = stage(name, rows)
-            tables[name] = Files(added.schema, kept + added.folders, tables[name].kind)
+            tables[name] = grow(name, tables.get(name), rows, [])
+        for name, rows in changes.upserted.items():
+            tables[name] = grow(name, tables.get(name), rows, rows.columns[:1])
         for name, rows in changes.patched.items():
-            if name in patches:
-                rows = upsert(patches[name].read(self.spark), rows, TABLES[name].match_keys)
-            patches[name] = stage(f"{name}.patch", rows)
+            patches[name] = grow(f"{name}.patch", patches.get(name), rows, TABLES[name].row_keys)
 
         for_each(self.spark, lambda folder: writes[folder].write.parquet(folder), writes)
-        snapshot = Snapshot(self.spark, tables, patches, notes or {})
+        snapshot = Snapshot(self.spark, tables, patches, notes or {}, base.applied, base.commits + 1)
         self._publish(snapshot, version, attempt)
         return snapshot
 
-    def _prepare_append(self, stored: Files, rows: DataFrame) -> tuple[list[str], DataFrame]:
-        """The folders that stay, and the rows to write, in types wide enough for all folders."""
-        if len(stored.folders) < MAX_FOLDERS:
-            return stored.folders, stored.read(self.spark).limit(0).unionByName(rows)
-        earlier_appends = Files(stored.schema, stored.folders[1:]).read(self.spark)
-        return stored.folders[:1], earlier_appends.unionByName(rows)
+    def _make_room(self, stored: Files, rows: DataFrame) -> tuple[Files, DataFrame, int]:
+        """The folders that stay, the rows of the next one in types wide enough for all, and its level."""
+        levels, level = stored.levels, 0
+        while levels[1 - FAN_IN :] == [level] * (FAN_IN - 1):
+            levels, level = levels[: 1 - FAN_IN], level + 1
+        staying = len(stored.folders) - len(stored.levels) + len(levels)
+        if level:
+            merged = replace(stored, folders=stored.folders[staying:]).scan(self.spark)
+            rows = stored.current(union([merged, rows]))
+        elif stored.folders:
+            rows = union([stored.scan(self.spark).limit(0), rows])
+        return replace(stored, folders=stored.folders[:staying], levels=levels), rows, level
 
     def _publish(self, snapshot: Snapshot, version: int, attempt: str) -> None:
         manifest = {
             "tables": {name: asdict(files) for name, files in snapshot.tables.items()},
             "patches": {name: asdict(files) for name, files in snapshot.patches.items()},
             "notes": snapshot.notes,
+            "applied": snapshot.applied,
+            "commits": snapshot.commits,
         }
         draft = self._manifests / f"{attempt}.draft"
         draft.write_text(json.dumps(manifest, indent=2))

@@ -1,16 +1,18 @@
 """Opening a marketplace from a database export or from a snapshot store.
 
 An export is a folder with one `NAME.parquet` per table, except that countries, brands, categories
-and carriers share `lookups.parquet`.
+and carriers share `lookups.parquet`. A *combined* export is a single Parquet table with the columns
+of all eleven, a `table_name` and a unique `export_id`.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tradehall.concurrency import for_each
 from tradehall.marketplace import Marketplace
-from tradehall.schema import LOOKUP_KINDS, MONEY_TOTAL, TABLES
+from tradehall.operators.joins import extend, union
+from tradehall.schema import EXPORTED_TABLES, LOOKUP_KINDS, LOOKUPS, MONEY_TOTAL, TABLES, TIME
 from tradehall.sources.snapshots import Files, Snapshot, SnapshotStore
 
 # The folder of an export or of a snapshot store, or a marketplace that is already open.
@@ -51,6 +53,29 @@ def _export(spark: SparkSession, folder: str) -> Snapshot:
     return Snapshot(spark, {name: files(name) for name in TABLES})
 
 
+def as_exported(spark: SparkSession, path: str) -> tuple[dict[str, DataFrame], set[str]]:
+    """The eleven tables of a store, an export or a combined `NAME.parquet`, and the paths they are in."""
+    if str(path).rstrip("/").endswith(".parquet"):
+        readers = {
+            table.name: spark.read.schema(f"export_id bigint, table_name string, {table.ddl}")
+            for table in EXPORTED_TABLES
+        }
+        return {name: each.parquet(path).where(f"table_name = '{name}'") for name, each in readers.items()}, {path}
+
+    snapshot = open_snapshot(spark, path)
+    tables = {name: snapshot.read(name) for name in TABLES}
+    lookups = union(extend(tables.pop(kind), kind=f"'{kind}'") for kind in LOOKUP_KINDS)
+    if not snapshot.commits:
+        lookups = spark.read.schema(LOOKUPS.ddl).parquet(f"{path}/lookups.parquet")
+    return tables | {LOOKUPS.name: lookups}, snapshot.folders
+
+
+def read_rate_history(spark: SparkSession, path: str) -> DataFrame:
+    """Exchange rates as quoted over time. A correction repeats pair and time under a higher id."""
+    pair = "from_currency string, to_currency string"
+    return spark.read.schema(f"quote_id bigint, {pair}, rate decimal(18,6), valid_from {TIME}").parquet(path)
+
+
 def verify_schemas(snapshot: Snapshot) -> None:
     """Compare the files' own schemas with the declared ones, listing every difference.
 
