@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import random
 from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
+from datetime import timedelta
 from decimal import Decimal
 from statistics import mean, median
 
@@ -55,6 +57,23 @@ def test_delivery_time(spark, sample, other_future, model):
     assert dict(delivery_time_model(spark, other_future).collect()) == predicted
 
 
+@pytest.mark.parametrize(("carriers", "fastest", "slowest"), [(12, 20, 55), (4000, 1, 12)])
+def test_slow_lanes_and_thousands_of_carriers_are_learned(spark, tmp_path, carriers, fastest, slowest):
+    draw, shipments, days = random.Random(1), [], {}
+    usual = [draw.uniform(fastest, slowest) for _ in range(carriers)]
+    for number in range(16_000):
+        carrier, shipped_at = draw.randrange(carriers), CUTOFF + timedelta(hours=number % 4000 - 3000)
+        days[number] = usual[carrier] + draw.gauss(0, 0.5) + 300 * (shipped_at < CUTOFF and number % 200 == 0)
+        times = {"shipped_at": shipped_at, "delivered_at": shipped_at + timedelta(days=days[number])}
+        shipments.append(made_up.row("shipments", number, order_code=str(number), carrier_name=str(carrier), **times))
+
+    predicted = dict(delivery_time_model(spark, write_export(tmp_path, shipments=shipments)).collect())
+
+    guess = median(days[number] for number in days.keys() - predicted.keys())
+    error = mean(abs(days[number] - predicted[number]) for number in predicted)
+    assert error <= 0.5 * mean(abs(days[number] - guess) for number in predicted)
+
+
 def test_refund_risk(spark, sample, other_future, model):
     newer = [payment for payment in model.rows("payments") if payment["created_at"] >= CUTOFF]
 

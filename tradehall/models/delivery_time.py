@@ -4,45 +4,43 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 
 from tradehall.functions.times import TRANSIT_SECONDS, time_literal
 from tradehall.models import DEFAULT_CUTOFF
-from tradehall.models.features import facts, fit_and_score
-from tradehall.operators.joins import aggregate, lookup
+from tradehall.models.effects import with_baseline, with_effect
+from tradehall.operators.joins import lookup
 from tradehall.sources.scratch import checkpoint
 from tradehall.sources.tables import Source, open_marketplace
 
 SECONDS_PER_DAY = 86_400
 
+# Taken over whole quarter hours, an exact median needs a counter for each, not for each shipment.
+_MEDIAN = "percentile(round(({}) * 96), 0.5) / 96"
+_SWEEP = ("carrier", "destination", "weekday", "carrier", "destination")
 
-def delivery_time_model(
-    spark: SparkSession, source: Source, cutoff: datetime = DEFAULT_CUTOFF, lost_after_days: int = 30
-) -> DataFrame:
+
+def delivery_time_model(spark: SparkSession, source: Source, cutoff: datetime = DEFAULT_CUTOFF) -> DataFrame:
     """The `predicted_days` of every shipment shipped from `cutoff` on, delivered or not.
 
-    A ridge regression learns additive effects of carrier, destination and weekday from the
-    shipments before the cutoff, in one pass. Their times are held between 0 and
-    `lost_after_days`, so that mistyped dates and lost parcels do not drag the estimates along.
+    A median polish learns additive effects of carrier, destination and weekday from the shipments
+    before the cutoff. Medians let a lane be as slow as it is, while mistyped dates and lost parcels
+    do not drag the estimates along.
     """
     market = open_marketplace(spark, source)
-    shipments = lookup(
-        market["shipments"], market["shop_orders"], "order_key", destination="country_key"
-    ).selectExpr("*", "carrier_key as carrier", "weekday(date(shipped_at)) as weekday")
-    known = ["carrier", "destination", "weekday"]
-
-    # Shipments with the same facts enter the regression as one example of greater weight.
-    days = f"least(greatest({TRANSIT_SECONDS} / {SECONDS_PER_DAY}, 0), {lost_after_days:d})"
-    past = shipments.where(f"shipped_at < {time_literal(cutoff)} and delivered_at is not null")
-    cells = aggregate(past, known, label=f"avg({days})", weight="count(*)")
-    examples = checkpoint(cells.selectExpr(f"{facts(*known)} as facts", "label", "weight"))
-    cases = shipments.where(f"shipped_at >= {time_literal(cutoff)}").selectExpr(
-        "shipment_id", f"{facts(*known)} as facts"
+    is_past = f"shipped_at < {time_literal(cutoff)}"
+    shipments = lookup(market["shipments"], market["shop_orders"], "order_key", destination="country_key")
+    shipments = shipments.where("shipped_at is not null").selectExpr(
+        "shipment_id",
+        f"{is_past} as is_past",
+        f"if({is_past}, {TRANSIT_SECONDS} / {SECONDS_PER_DAY}, null) as label",
+        "carrier_key as carrier",
+        "coalesce(destination, ' ') as destination",
+        "weekday(date(shipped_at)) as weekday",
     )
 
-    model = LinearRegression(solver="normal", regParam=0.01, weightCol="weight")
-    scored = fit_and_score(model, examples, cases)
-    if scored is None:
-        scored = cases.withColumn("prediction", examples.selectExpr("avg(label)").scalar())
-    return scored.selectExpr("shipment_id", "round(greatest(prediction, 0), 4) as predicted_days")
+    shipments = with_baseline(checkpoint(shipments), _MEDIAN.format("label"))
+    for fact in _SWEEP:
+        shipments = with_effect(shipments, fact, f"{_MEDIAN.format('label - score')} / (1 + 1 / count(*))")
+    predicted = "round(greatest(score, 0), 4) as predicted_days"
+    return shipments.where("not is_past").selectExpr("shipment_id", predicted)

@@ -4,66 +4,48 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 
+from tradehall.concurrency import together
 from tradehall.functions.text import match_key
 from tradehall.functions.times import time_literal
-from tradehall.marketplace import Marketplace
 from tradehall.models import DEFAULT_CUTOFF
-from tradehall.models.features import facts, fit_and_score
-from tradehall.operators.joins import aggregate
+from tradehall.models.effects import with_baseline, with_effect, with_mean_effect
+from tradehall.operators.joins import lookup
 from tradehall.reports import views
 from tradehall.sources.scratch import checkpoint
 from tradehall.sources.tables import Source, open_marketplace
 
-# Categories are hashed into this many buckets, which bounds the list that one order can have.
-CATEGORY_BUCKETS = 16_384
+_RISK = "1 / (1 + exp(-score))"
+_BASE_LOG_ODDS = "ln(greatest(avg(label), 1e-9) / greatest(1 - coalesce(avg(label), 0), 1e-9))"
+# One Newton step on the log loss. The constant is a prior of no effect, which examples outweigh.
+_EFFECT = f"sum(label - {_RISK}) / (sum({_RISK} * (1 - {_RISK})) + 10)"
 
 
-def refund_risk_model(
-    spark: SparkSession, source: Source, cutoff: datetime = DEFAULT_CUTOFF
-) -> DataFrame:
+def refund_risk_model(spark: SparkSession, source: Source, cutoff: datetime = DEFAULT_CUTOFF) -> DataFrame:
     """The `refund_risk`, from 0 to 1, of every payment made from `cutoff` on.
 
-    A logistic regression learns from the earlier payments whose refund is known. It sees only
+    An additive logistic model learns from the earlier payments whose refund is known. It sees only
     what is known at payment: the method, the destination and the categories ordered.
     """
-    payments = checkpoint(_described_payments(open_marketplace(spark, source)))
-    named = f"concat({facts('method', 'destination')}, transform(categories, c -> concat('category=', c)))"
-    payments = payments.selectExpr("*", f"{named} as facts", "1 as weight")
-    examples = payments.where(f"created_at < {time_literal(cutoff)} and label is not null")
-    cases = payments.where(f"created_at >= {time_literal(cutoff)}").select("payment_id", "facts")
-
-    # Without standardisation, this penalty is a fixed prior that more examples outweigh.
-    penalty = 10 / max(examples.count(), 1)
-    model = LogisticRegression(regParam=penalty, standardization=False, maxIter=15, tol=1e-4)
-    scored = fit_and_score(model, examples, cases)
-    if scored is None:
-        scored = cases.withColumn("kept", examples.selectExpr("1 - avg(label)").scalar())
-    else:
-        scored = scored.withColumn("kept", vector_to_array("probability")[0])
-    return scored.selectExpr("payment_id", "round(coalesce(1 - kept, 0), 6) as refund_risk")
-
-
-def _described_payments(market: Marketplace) -> DataFrame:
-    buckets = views.catalog(market).selectExpr(
-        "variant_key", f"pmod(hash(category_key), {CATEGORY_BUCKETS}) as category"
+    market = open_marketplace(spark, source)
+    is_past = f"created_at < {time_literal(cutoff)}"
+    described = lookup(market["payments"], market["shop_orders"], "order_key", destination="country_key")
+    described = described.selectExpr(
+        "payment_id",
+        "order_key",
+        f"{is_past} as is_past",
+        f"if({is_past}, double(refund_amount > 0), null) as label",
+        f"{match_key('method_type')} as method",
+        "coalesce(destination, ' ') as destination",
     )
-    ordered = aggregate(
-        views.lines(market).join(buckets, "variant_key"), "order_key", categories="collect_set(category)"
-    )
-    return (
-        market["payments"]
-        .join(market["shop_orders"].select("order_key", "country_key"), "order_key", "left")
-        .join(ordered, "order_key", "left")
-        .selectExpr(
-            "payment_id",
-            "created_at",
-            "double(refund_amount > 0) as label",
-            f"{match_key('method_type')} as method",
-            "country_key as destination",
-            "coalesce(categories, array()) as categories",
-        )
+    ordered = lookup(views.lines(market), views.catalog(market), "variant_key", "inner", value="category_key")
+    payments, categories = together(
+        spark,
+        lambda: with_baseline(checkpoint(described), _BASE_LOG_ODDS),
+        lambda: checkpoint(ordered.select("order_key", "value").distinct()),
     )
+
+    payments = with_effect(with_effect(payments, "method", _EFFECT), "destination", _EFFECT)
+    payments = with_mean_effect(payments, categories, "order_key", _EFFECT)
+    return payments.where("not is_past").selectExpr("payment_id", f"round({_RISK}, 6) as refund_risk")
