@@ -10,6 +10,7 @@ from tests.support.compare import assert_same_rows
 from tradehall import cli
 from tradehall.jobs import JOBS
 from tradehall.reports.customers import inactive_customers
+from tradehall.rules import Limits
 
 
 @pytest.fixture(autouse=True)
@@ -35,3 +36,10 @@ def test_options_are_typed_and_the_result_is_saved(spark, sample, output):
 def test_ad_hoc_sql(sample, capsys):
     cli.main(["sql", sample, "--query", "select name from countries where name like 'T%e'"])
     assert "Türkiye" in capsys.readouterr().out
+
+
+def test_a_job_that_publishes_needs_an_output_and_takes_limits(unruly):
+    with pytest.raises(SystemExit):
+        cli.main(["ingest_shoppers", unruly])
+    options = cli.build_parser().parse_args(["ingest_shoppers", unruly, "--limits", '{"min_age": 21}'])
+    assert options.limits == Limits(min_age=21)

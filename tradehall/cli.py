@@ -12,10 +12,16 @@ from collections.abc import Sequence
 from datetime import datetime
 
 from tradehall.jobs import JOBS
+from tradehall.rules import Limits
 from tradehall.settings import build_session
 from tradehall.sources.tables import open_marketplace
 
-_PARSERS = {"int": int, "float": float, "datetime": datetime.fromisoformat}
+_PARSERS = {
+    "int": int,
+    "float": float,
+    "datetime": datetime.fromisoformat,
+    "Limits": lambda text: Limits(**json.loads(text)),
+}
 
 
 def sql(spark, source: str, query: str = "show views"):
@@ -45,7 +51,10 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    options = vars(build_parser().parse_args(argv))
+    parser = build_parser()
+    options = vars(parser.parse_args(argv))
+    if "output" in options and not options["output"]:
+        parser.error("this job publishes a snapshot; name its folder with --output")
     job, save = options.pop("job"), options.pop("save")
     result = job(build_session(), **options)
     if save:

@@ -10,9 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from tradehall.operators.blocks import earlier, in_blocks, walk
+from tradehall.operators.blocks import decide_in_order, earlier, walk
 from tradehall.operators.joins import aggregate, extend, lookup, union
-from tradehall.settings import block_rows
 from tradehall.sources.scratch import checkpoint, scratch_table
 
 
@@ -20,18 +19,22 @@ def allocate_baskets(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Per `basket` whether it is `accepted`, and per `variant_key` the units `taken`.
 
     `lines` has one row per `basket` and `variant_key`, with a positive `quantity` and the
-    variant's opening `stock`. Baskets are served in ascending order.
+    variant's opening `stock`. Baskets are served in ascending order. A variant with enough stock
+    for everybody refuses nobody, so only the lines of the others are looked at in order.
     """
-    verdicts = []
-    lines = pending = checkpoint(extend(lines, stock="bigint(stock)"))
-    while (count := pending.count()) > block_rows(lines.sparkSession):
-        blocks = _with_bounds(in_blocks(pending, ["basket", "variant_key"], count))
-        decided = checkpoint(_judge(blocks).where("accepted is not null"))
-        verdicts.append(decided)
-        pending = scratch_table(_after(pending, decided))
-    last_block = pending.selectExpr("*", "0 as block", "stock as assured", "true as whole")
-    verdicts = union([*verdicts, checkpoint(_judge(last_block))])
-    return verdicts, _taken(lines.join(verdicts, "basket"))
+    lines = checkpoint(extend(lines, stock="bigint(stock)"))
+    scarce = aggregate(lines, "variant_key", missing="sum(quantity) - min(stock)").where("missing > 0")
+    contested = scratch_table(lookup(lines, scarce, "variant_key", "inner"))
+    decided = decide_in_order(contested, ["basket", "variant_key"], _decided_lines, _after)
+    everything = union([extend(lines, accepted="true"), *decided])
+    verdicts = checkpoint(aggregate(everything, "basket", accepted="bool_and(accepted)"))
+    return verdicts, _taken(lookup(lines, verdicts, "basket", accepted="accepted"))
+
+
+def _decided_lines(lines: DataFrame, alone: bool) -> DataFrame:
+    """The lines of the baskets that can be decided, each with `accepted`."""
+    bounded = extend(lines, assured="stock", whole="true") if alone else _with_bounds(lines)
+    return lookup(lines, _judge(bounded).where("accepted is not null"), "basket", "inner", accepted="accepted")
 
 
 def _taken(lines: DataFrame) -> DataFrame:
@@ -90,6 +93,6 @@ def _after(lines: DataFrame, decided: DataFrame) -> DataFrame:
     A basket was accepted only if it fits behind all earlier open ones, so taking its stock ahead
     of them cannot make one of them short.
     """
-    marked = lines.join(decided, "basket", "left")
-    still_open = lookup(marked.where("accepted is null"), _taken(marked), "variant_key", taken="taken")
+    still_open = lines.join(decided, ["basket", "variant_key"], "left_anti")
+    still_open = lookup(still_open, _taken(decided), "variant_key", taken="taken")
     return extend(still_open, stock="stock - coalesce(taken, 0)").select(lines.columns)

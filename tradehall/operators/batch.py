@@ -6,12 +6,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradehall.marketplace import Marketplace
+from tradehall.rules import TABLES_READ
+from tradehall.schema import LOOKUP_KINDS, Table, foreign_keys_of
 from tradehall.settings import broadcast_bytes
 from tradehall.sources.scratch import checkpoint
 
 _HASH_BYTES = 8
 
 
+def is_large(market: Marketplace, name: str) -> bool:
+    """Whether a table grows, and its files are beyond the session's broadcast limit."""
+    if name in (*LOOKUP_KINDS, "fx_rates"):
+        return False
+    files = market.rows(name)._jdf.queryExecution().analyzed().collectLeaves().head()
+    return int(str(files.stats().sizeInBytes())) > broadcast_bytes(market.spark)
+
+
 class Batch:
     """Rows that have been computed once, and their number."""
 
@@ -19,17 +29,32 @@ class Batch:
         self.rows = checkpoint(rows)
         self.size = self.rows.count()
 
-    def narrow(self, table: DataFrame, key: str) -> DataFrame:
-        """At least the rows of `table` whose `key` occurs in the batch.
+    def narrow(self, table: DataFrame, key: str, via: DataFrame | None = None) -> DataFrame:
+        """At least the rows of `table` whose `key` occurs in the batch, or in `via`, which is no larger.
 
         If the hashes of the batch's keys fit the session's broadcast limit, the other rows are
         dropped as they are read. Otherwise the table stays whole, for the next join to sort out.
         """
-        if self.size * _HASH_BYTES > broadcast_bytes(self.rows.sparkSession):
+        if key not in table.columns or self.size * _HASH_BYTES > broadcast_bytes(self.rows.sparkSession):
             return table
-        wanted = F.broadcast(self.rows.selectExpr(f"xxhash64({key}) as wanted"))
-        return table.join(wanted, F.expr(f"xxhash64({key}) = wanted"), "left_semi")
+        wanted = (self.rows if via is None else via).selectExpr(f"xxhash64({key}) as wanted_hash")
+        return table.join(F.broadcast(wanted), F.expr(f"xxhash64({key}) = wanted_hash"), "left_semi")
 
-    def narrow_tables(self, market: Marketplace, key: str, *names: str) -> Marketplace:
+    def narrow_tables(
+        self, market: Marketplace, key: str, *names: str, via: DataFrame | None = None
+    ) -> Marketplace:
         """`market` with the named tables narrowed by `key`."""
-        return market.showing({name: self.narrow(market[name], key) for name in names})
+        return market.narrowed(lambda rows: self.narrow(rows, key, via), *names)
+
+    def narrow_ancestors(self, market: Marketplace, table: Table) -> Marketplace:
+        """Narrow the large tables that new rows of `table` point at, directly or through others.
+
+        A row has one parent per foreign key, so no step reaches more rows than the batch has.
+        """
+        steps = [(table, self.rows)]
+        for child, rows in steps:
+            for parent in (fk.parent for fk in foreign_keys_of(child)):
+                if parent.name in TABLES_READ[table.name] and is_large(market, parent.name):
+                    market = self.narrow_tables(market, parent.match_keys[0], parent.name, via=rows)
+                    steps.append((parent, market[parent.name]))
+        return market

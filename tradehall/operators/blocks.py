@@ -10,24 +10,26 @@ from __future__ import annotations
 
 import inspect
 import math
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Sequence
+from typing import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tradehall.operators.joins import aggregate, extend, lookup
+from tradehall.operators.joins import aggregate, extend, lookup, shuffle_partitions, union
 from tradehall.settings import block_rows
 from tradehall.sources.scratch import checkpoint, scratch_table
 
-# Range partitioning samples at most a million rows, too few to balance more blocks than this.
-MAX_BLOCKS = 20_000
-
 # Positions in the arrival order: that of a stored row, and the end of time.
 BEFORE_ALL = f"{-(2**63)}L"
 AFTER_ALL = f"{2**63 - 1}L"
 
+# A chain that has to be decided from front to back is cut into this many parts at a time.
+_PARTS = 8
+
 _BEFORE = "rows between unbounded preceding and 1 preceding"
 _COMBINE = {
     "sum": "coalesce({0} + {1}, {0}, {1})",
@@ -42,12 +44,14 @@ def earlier(by: Sequence[str], order: Sequence[str]) -> str:
 
 
 def in_blocks(rows: DataFrame, order: Sequence[str], count: int) -> DataFrame:
-    """Number consecutive runs of the `count` rows in the column `block`."""
-    blocks = min(math.ceil(count / block_rows(rows.sparkSession)), MAX_BLOCKS)
-    if blocks <= 1:
+    """Give consecutive runs of the `count` rows, none longer than the block size, a rising `block`."""
+    limit = block_rows(rows.sparkSession)
+    if count <= limit:
         return rows.selectExpr("*", "0 as block")
-    ranges = rows.repartitionByRange(blocks, *order)
-    return checkpoint(ranges.selectExpr("*", "spark_partition_id() as block"))
+    ranges = rows.repartitionByRange(min(count // limit, shuffle_partitions(rows)), *order)
+    # The low 33 bits of this id count the rows of a partition.
+    numbered = extend(ranges.sortWithinPartitions(*order), block="monotonically_increasing_id()")
+    return checkpoint(extend(numbered, block=f"block - block % {2**33} % {limit}"))
 
 
 def split_hot_keys(
@@ -80,28 +84,29 @@ def walk(
     """Pass each group's rows, in order, through a stateful step and append what it returns.
 
     `start()` makes a fresh step for every group. The step's parameters are column names, and it
-    returns one value for each column of the DDL `outputs`. Groups stream through in Arrow
-    batches; none is held in memory.
+    returns one value for each column of the DDL `outputs`. Only those columns leave the JVM.
+    Groups stream through in Arrow batches; none is held in memory.
     """
     inputs = list(inspect.signature(start()).parameters)
     added = StructType.fromDDL(outputs)
-    arrow_fields = list(to_arrow_schema(added))
+    result_type = pa.struct(to_arrow_schema(added))
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         current = step = None
         for batch in batches:
-            groups = zip(*(batch[name].to_pylist() for name in by))
+            groups, arguments = (zip(*(batch.field(c).to_pylist() for c in names)) for names in (by, inputs))
             results = []
-            for group, values in zip(groups, zip(*(batch[name].to_pylist() for name in inputs))):
+            for group, values in zip(groups, arguments):
                 if group != current:
                     current, step = group, start()
                 results.append(step(*values))
-            for field, column in zip(arrow_fields, zip(*results)):
-                batch = batch.append_column(field, pa.array(column, field.type))
-            yield batch
+            yield pa.array(results, result_type)
 
+    # Marked like this, the function keeps its sorted input: no filter or join moves below it.
+    stepper = F.arrow_udf(run, added).asNondeterministic()
     ordered = rows.repartition(*by).sortWithinPartitions(*by, *order)
-    return ordered.mapInArrow(run, StructType(rows.schema.fields + added.fields))
+    stepped = ordered.withColumn("stepped", stepper(F.struct(*dict.fromkeys([*by, *inputs]))))
+    return stepped.selectExpr(*rows.columns, "stepped.*")
 
 
 def settle(
@@ -116,18 +121,72 @@ def settle(
     `judge` walks each block from a guess of its opening state, which `rows` carries and which is
     right for a key's first block. `revise` derives better guesses from the judged rows and marks
     the changed ones as `revised`. Each pass gets at least one more block right, and blocks soon
-    forget their opening state, so a few passes usually settle a hot key of any size.
+    forget their opening state, so a few passes usually settle a hot key of any size. Only blocks
+    with a changed guess are walked again, and a key without any leaves the loop.
     """
     cold, hot = split_hot_keys(rows, keys, ["seq"], at_most)
-    settled = judge(cold)
-    while hot is not None:
-        judged = checkpoint(judge(hot))
+    settled, walked = [judge(cold)], [] if hot is None else [judge(hot)]
+    while walked:
+        judged = checkpoint(union(walked))
         guesses = revise(judged)
-        if guesses.where("revised").isEmpty():
-            settled = settled.unionByName(judged)
+        stale = scratch_table(guesses.where("revised").select(*keys, "block").distinct())
+        if stale.isEmpty():
+            settled.append(judged)
             break
-        hot = guesses.select(hot.columns)
-    return settled.drop("block")
+        unsettled = stale.select(*keys).distinct()
+        settled.append(judged.join(unsettled, list(keys), "left_anti"))
+        guesses = lookup(lookup(guesses, unsettled, keys, "inner"), stale, [*keys, "block"], stale="true")
+        unchanged = guesses.where("stale is null").select(judged.columns)
+        walked = [judge(guesses.where("stale").select(hot.columns)), unchanged]
+    return union(settled).drop("block")
+
+
+def decide_in_order(
+    pending: DataFrame,
+    order: Sequence[str],
+    judge: Callable[[DataFrame, bool], DataFrame],
+    after: Callable[[DataFrame, DataFrame], DataFrame],
+) -> list[DataFrame]:
+    """Decide requests whose verdicts may depend on any earlier one, and return the verdicts in parts.
+
+    Rows that are equal in the number `order[0]` are one request. `judge(blocks, alone)` decides what
+    it can in all blocks at once, which includes the first request, and everything if the block is
+    `alone`. `after(rows, decided)` is the undecided rows as those verdicts leave them.
+
+    Passes over all blocks go on while each halves the open rows. What is left then is a long chain.
+    It is decided from front to back, so no row is handled more than a logarithmic number of times.
+    """
+    decided, before, count = [], math.inf, pending.count()
+    while block_rows(pending.sparkSession) < count <= before / 2:
+        decided.append(checkpoint(judge(in_blocks(pending, order, count), False)))
+        pending = scratch_table(after(pending, decided[-1]))
+        before, count = count, pending.count()
+
+    def front_to_back(rows: DataFrame, count: int) -> list[DataFrame]:
+        parts, turn = min(math.ceil(count / block_rows(rows.sparkSession)), _PARTS), order[0]
+        if parts <= 1:
+            return [checkpoint(judge(in_blocks(rows, order, count), True))] if count else []
+        shares = ", ".join(f"{number / parts}D" for number in range(1, parts))
+        summary = rows.selectExpr(f"min({turn})", f"max({turn})", f"percentile_approx({turn}, array({shares}))")
+        first, last, cuts = summary.first()
+        if first == last:
+            return [checkpoint(judge(in_blocks(rows, order, count), False))]
+        verdicts = []
+        for end in sorted({last, *(min(cut, last - 1) for cut in cuts)}):
+            part, first = rows.where(f"{turn} between {first} and {end}"), end + 1
+            part = scratch_table(after(part, union(verdicts))) if verdicts else part
+            verdicts += front_to_back(part, part.count())
+        return verdicts if len(verdicts) <= _PARTS else [scratch_table(union(verdicts))]
+
+    return decided + front_to_back(pending, count)
+
+
+def with_totals(rows: DataFrame, keys: Sequence[str], at_most: float, /, **totals: str) -> DataFrame:
+    """Add SQL aggregates over all rows of each row's key, which has `at_most` so many and is not null."""
+    if at_most <= block_rows(rows.sparkSession):
+        window = f"over (partition by {', '.join(keys)})"
+        return extend(rows, **{name: f"{sql} {window}" for name, sql in totals.items()})
+    return lookup(rows, aggregate(rows, keys, **totals), keys, **{name: name for name in totals})
 
 
 def running_before(

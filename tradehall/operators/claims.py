@@ -6,9 +6,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from tradehall.operators.blocks import BEFORE_ALL, in_blocks, walk
+from tradehall.operators.blocks import BEFORE_ALL, decide_in_order, walk
 from tradehall.operators.joins import aggregate, extend, lookup, union
-from tradehall.settings import block_rows
 from tradehall.sources.scratch import checkpoint, scratch_table
 
 
@@ -35,17 +34,15 @@ def grant_claims(requests: DataFrame) -> DataFrame:
     not null, it also fails unless an earlier request has taken that name. Verdicts can depend on
     each other in chains of any length.
 
-    Each pass walks all blocks of open requests at once. A request stays open only if it hangs on
-    an earlier block, so the first block is always settled, and usually most of the others.
+    A request that needs nothing and is the first to ask for each of its names gets them, and all
+    others that ask for one of those fail. Only the rest is tried one by one.
     """
-    granted, pending = [], requests
-    while (count := pending.count()) > block_rows(requests.sparkSession):
-        judged = checkpoint(_try_in_order(_with_doubts(in_blocks(pending, ["seq"], count))))
-        granted.append(judged.where("granted"))
-        pending = scratch_table(_still_open(judged).select(requests.columns))
-    last_block = pending.selectExpr("*", "0 as block", "cast(array() as array<string>) as doubts")
-    granted.append(checkpoint(_try_in_order(last_block).where("granted")))
-    return union(part.select(requests.columns) for part in granted)
+    firsts = aggregate(requests.selectExpr("seq", "explode(claims) as name"), "name", seq="min(seq)")
+    counted = requests.join(aggregate(firsts, "seq", firsts="count(*)"), "seq")
+    unopposed = counted.where("needs is null and firsts = size(claims)")
+    unopposed = checkpoint(unopposed.selectExpr(*requests.columns, "true as granted"))
+    decided = decide_in_order(scratch_table(_after(requests, unopposed)), ["seq"], _judge, _after)
+    return union([unopposed, *decided]).where("granted").select(requests.columns)
 
 
 def _with_doubts(requests: DataFrame) -> DataFrame:
@@ -61,8 +58,9 @@ def _with_doubts(requests: DataFrame) -> DataFrame:
     return extend(requests.join(doubts, "seq", "left"), doubts="coalesce(doubts, array())")
 
 
-def _try_in_order(requests: DataFrame) -> DataFrame:
-    return walk(requests, ["block"], ["seq"], _registrar, "granted boolean")
+def _judge(requests: DataFrame, alone: bool) -> DataFrame:
+    requests = extend(requests, doubts="cast(array() as array<string>)") if alone else _with_doubts(requests)
+    return walk(requests, ["block"], ["seq"], _registrar, "granted boolean").where("granted is not null")
 
 
 def _registrar():
@@ -82,12 +80,12 @@ def _registrar():
     return step
 
 
-def _still_open(judged: DataFrame) -> DataFrame:
-    """The undecided requests that lost no name in this pass, with needs that it met removed."""
-    holders = judged.where("granted").selectExpr("seq as holder", "explode(claims) as name")
-    undecided = judged.where("granted is null")
+def _after(requests: DataFrame, decided: DataFrame) -> DataFrame:
+    """The undecided requests that lost no name to a decided one, with the needs that those met removed."""
+    holders = decided.where("granted").selectExpr("seq as holder", "explode(claims) as name")
+    undecided = requests.join(decided, "seq", "left_anti")
     beaten = undecided.selectExpr("seq", "explode(claims) as name").join(holders, "name", "left_semi")
     remaining = lookup(
         undecided.join(beaten, "seq", "left_anti"), holders, {"needs": "name"}, holder="holder"
     )
-    return extend(remaining, needs="if(holder < seq, null, needs)")
+    return extend(remaining, needs="if(holder < seq, null, needs)").select(requests.columns)

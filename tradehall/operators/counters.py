@@ -31,16 +31,22 @@ def counters_after(market: Marketplace, batch: Batch, accepted: DataFrame) -> di
     Totals are recomputed from stored and new lines together, which also repairs a stale one.
     """
     columns = ("order_key", "variant_key", "quantity", "unit_price_customer")
-    stored = market["order_items"].selectExpr(*columns, "false as is_new")
     new = accepted.selectExpr(*columns, "true as is_new")
-    totals = order_totals(union([batch.narrow(stored, "order_key"), new]), touched="max(is_new)")
+
+    def lines_of(wanted: Batch, key: str) -> DataFrame:
+        stored = wanted.narrow_tables(market, key, "order_items")["order_items"]
+        return union([stored.selectExpr(*columns, "false as is_new"), new])
+
+    totals = order_totals(lines_of(batch, "order_key"), touched="max(is_new)")
 
     products = aggregate(accepted.where("listed_at is not null"), "product_key", last_line="max(seq)")
-    variants = lookup(market["product_variants"], products, "product_key", "inner", last_line="last_line")
+    catalog = batch.narrow_tables(market, "product_key", "product_variants", via=accepted)
+    variants = lookup(catalog["product_variants"], products, "product_key", "inner", last_line="last_line")
     if ARRIVED in variants.columns:
         variants = variants.where(f"({ARRIVED} > last_line) is not true")
+    recounted = Batch(variants.select("variant_key", "product_key"))
     return {
         "product_variants": aggregate(accepted, "variant_key", stock_number="max_by(stock_left, seq)"),
         "shop_orders": totals.where("touched").drop("touched"),
-        "products": units_sold(union([stored, new]), variants),
+        "products": units_sold(lines_of(recounted, "variant_key"), recounted.rows),
     }

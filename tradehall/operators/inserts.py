@@ -20,14 +20,14 @@ from tradehall.concurrency import for_each_after, together
 from tradehall.functions.times import time_literal
 from tradehall.marketplace import Changes, Marketplace
 from tradehall.operators import pricing, related
-from tradehall.operators.batch import Batch
+from tradehall.operators.batch import Batch, is_large
 from tradehall.operators.claims import flag_taken, grant_claims
 from tradehall.operators.counters import counters_after
 from tradehall.operators.joins import aggregate, extend, lookup, union
 from tradehall.operators.related import ARRIVED, Facts
 from tradehall.operators.requests import typed_rows
 from tradehall.operators.stock import allocate_stock
-from tradehall.rules import INSERT_RULES, TABLES_READ, first_broken
+from tradehall.rules import INSERT_RULES, TABLES_READ, Limits, first_broken
 from tradehall.schema import ORDER_ITEMS, REVIEW_PAIR, REVIEWS, TABLES, Table, foreign_keys_of
 from tradehall.settings import DEFAULT_AS_OF
 from tradehall.sources.feed import select_requests
@@ -77,6 +77,7 @@ def insert(
     as_of: datetime = DEFAULT_AS_OF,
     order: Order = Order.PARENTS_FIRST,
     strict: bool = False,
+    limits: Limits = Limits(),
 ) -> Insertion:
     """Judge the inserts for `tables` among `requests`, keeping the good ones.
 
@@ -88,7 +89,7 @@ def insert(
         visible = Changes()
         for parent in parents.values():
             visible |= parent.as_seen(order)
-        judged = _judge(market.apply(visible), requests, TABLES[name], as_of, at_most)
+        judged = _judge(market.apply(visible), requests, TABLES[name], as_of, at_most, limits)
         undone = strict and not judged.rows.where("reason is not null").isEmpty()
         return replace(judged, committed=not undone)
 
@@ -148,28 +149,38 @@ def id_offsets(market: Marketplace, requests: DataFrame, tables: Collection[str]
 
 
 def _judge(
-    market: Marketplace, requests: DataFrame, table: Table, as_of: datetime, at_most: float
+    market: Marketplace, requests: DataFrame, table: Table, as_of: datetime, at_most: float, limits: Limits
 ) -> _Judged:
     rows = typed_rows(select_requests(requests, "insert", [table.name]), table)
     batch, reach = None, market
-    if table.name in _LARGE_TABLES_READ:
+    read = (table.name, *TABLES_READ[table.name])
+    if table.name in _LARGE_TABLES_READ or any(is_large(market, name) for name in read):
         batch = Batch(rows)
-        rows, reach = batch.rows, batch.narrow_tables(market, *_LARGE_TABLES_READ[table.name])
-    if table is REVIEWS:
-        orders = Batch(reach["shop_orders"].select("order_key"))
-        reach = orders.narrow_tables(reach, "order_key", "order_items", "shipments")
+        rows, reach = batch.rows, _within_reach(market, table, batch)
 
-    rows = with_eligibility(Facts(reach, at_most), table, rows, as_of)
+    rows = with_eligibility(Facts(reach, at_most, limits), table, rows, as_of)
     rows = _with_contests(reach[table.name], table, rows, batch)
     rows = checkpoint(rows.withColumn("reason", first_broken(INSERT_RULES[table.name])))
     counters = counters_after(market, batch, rows.where("reason is null")) if table is ORDER_ITEMS else {}
     return _Judged(table, rows, counters)
 
 
+def _within_reach(market: Marketplace, table: Table, batch: Batch) -> Marketplace:
+    """`market`, narrowed to the rows that the rules can need for a batch of inserts."""
+    market = batch.narrow_ancestors(market, table)
+    market = batch.narrow_tables(market, *_LARGE_TABLES_READ.get(table.name, (table.row_keys[0], table.name)))
+    if table is REVIEWS:
+        market = batch.narrow_tables(market, "product_key", "product_variants")
+        orders = Batch(market["shop_orders"].select("order_key"))
+        market = orders.narrow_tables(market, "order_key", "order_items", "shipments")
+    return market
+
+
 def with_eligibility(facts: Facts, table: Table, rows: DataFrame, as_of: datetime) -> DataFrame:
     """Add derived values, related facts and `eligible`: no rule on the request alone is broken."""
     own_fault = first_broken(rule for rule in INSERT_RULES[table.name] if not rule.contested)
-    return _with_related_facts(facts, table, rows, as_of).withColumn("eligible", own_fault.isNull())
+    rows = facts.with_limits(_with_related_facts(facts, table, rows, as_of))
+    return rows.withColumn("eligible", own_fault.isNull())
 
 
 def _with_related_facts(facts: Facts, table: Table, rows: DataFrame, as_of: datetime) -> DataFrame:

@@ -4,13 +4,15 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import asdict
 
 from pyspark.sql import DataFrame
 
 from tradehall.functions.json_text import is_json, json_elements
 from tradehall.marketplace import Marketplace
 from tradehall.operators.blocks import AFTER_ALL, BEFORE_ALL, running_before
-from tradehall.operators.joins import Keys, aggregate, extend, lookup
+from tradehall.operators.joins import Keys, aggregate, extend, join_all, lookup
+from tradehall.rules import Limits
 from tradehall.schema import REVIEW_PAIR, ForeignKey
 
 ARRIVED = "arrived"
@@ -28,13 +30,22 @@ class Facts:
     stored rows and those that arrived before it. `at_most` bounds the requests involved, if known.
     """
 
-    def __init__(self, tables: Marketplace | Mapping[str, DataFrame], at_most: float = math.inf):
+    def __init__(
+        self,
+        tables: Marketplace | Mapping[str, DataFrame],
+        at_most: float = math.inf,
+        limits: Limits = Limits(),
+    ):
         self._tables = tables
+        self._limits = limits
         self.at_most = at_most
 
     def __getitem__(self, table: str) -> DataFrame:
         return self._tables[table]
 
+    def with_limits(self, rows: DataFrame) -> DataFrame:
+        return extend(rows, **{name: str(limit) for name, limit in asdict(self._limits).items()})
+
     def fetch(self, rows: DataFrame, table: str, on: Keys, /, **columns: str) -> DataFrame:
         """Add `columns` of the matching row of `table`; null if there is none, or none yet."""
         if ARRIVED not in self[table].columns:
@@ -129,8 +140,8 @@ def with_purchases(facts: Facts, reviews: DataFrame) -> DataFrame:
         facts[name].selectExpr(*columns, *(f"{end} as {name}_{end}" for end in bounds[name]))
         for name, columns in tables.items()
     )
-    orders = orders.join(shipments, "order_key", "left")
-    purchases = lines.join(orders, "order_key").join(variants, "variant_key")
+    purchases = join_all(lines, orders.join(shipments, "order_key", "left"), "order_key")
+    purchases = join_all(purchases, variants, "variant_key")
 
     def while_all_exist(*names: str) -> str:
         starts, ends = (

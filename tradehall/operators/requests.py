@@ -62,11 +62,11 @@ def typed_rows(requests: DataFrame, table: Table) -> DataFrame:
 
 def named_keys(table: Table) -> list[str]:
     """The match keys of the stored row that a request names."""
-    return [f"{match_key(sent)} as {key}" for sent, key in zip(("row_key", "row_key2"), table.match_keys)]
+    return [f"{match_key(sent)} as {key}" for sent, key in zip(("row_key", "row_key2"), table.row_keys)]
 
 
 def typed_updates(requests: DataFrame, table: Table, columns: Iterable[str]) -> DataFrame:
-    """One row per update: `seq`, `readable`, the named row's match keys, and the values sent.
+    """One row per update: `seq`, `sent_at`, `readable`, the named row's keys, and the values sent.
 
     For `columns`, the immutable columns and their match keys, `new_<column>` is null if the field
     was omitted and otherwise an array of one value, which may itself be null.
@@ -77,7 +77,8 @@ def typed_updates(requests: DataFrame, table: Table, columns: Iterable[str]) ->
         values.append(f"if({_sent(field)}, array({field.name}), null) as new_{field.name}")
         if field.key:
             values.append(f"if({_sent(field)}, array({match_key(field.name)}), null) as new_{field.key}")
-    return once(_parsed(requests, table).selectExpr("seq", "readable", *named_keys(table), *values))
+    parsed = _parsed(requests, table)
+    return once(parsed.selectExpr("seq", "sent_at", "readable", *named_keys(table), *values))
 
 
 def field_problems(tables: Sequence[str]) -> str:

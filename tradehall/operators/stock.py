@@ -1,7 +1,8 @@
 """Allocating stock to order lines in arrival order.
 
 This is not a running sum, because a refused line takes nothing: with 10 in stock and requests for
-6, 5 and 4, the first and the third are served.
+6, 5 and 4, the first and the third are served. That can only happen to a variant that runs out,
+so only the lines of those are tried one by one.
 """
 
 from __future__ import annotations
@@ -10,9 +11,9 @@ import math
 
 from pyspark.sql import DataFrame
 
-from tradehall.operators.blocks import settle, walk
-from tradehall.operators.joins import aggregate, extend, lookup
-from tradehall.sources.scratch import scratch_table
+from tradehall.operators.blocks import running_before, settle, walk, with_totals
+from tradehall.operators.joins import aggregate, extend, lookup, union
+from tradehall.sources.scratch import checkpoint, scratch_table
 
 _SERVED = "eligible and not short and not repeated"
 _UNSERVED = "eligible and short and not repeated"
@@ -28,15 +29,33 @@ def allocate_stock(lines: DataFrame, at_most: float = math.inf) -> DataFrame:
     A row for which the optional column `restocks` is true sets the stock to its `stock_number`.
     """
     # Lines for no variant wait for nothing, so each gets a queue of its own.
-    lines = extend(
+    queued = extend(
         lines,
         queue="if(stock_number is null, concat(seq, ' '), variant_key)",
-        opening="bigint(stock_number)",
-        served_earlier="false",
         restock="if(restocks, stock_number, null)" if "restocks" in lines.columns else "int(null)",
     )
-    settled = settle(lines, ["queue"], _serve_blocks, _revise_openings, at_most)
-    return settled.drop("queue", "opening", "served_earlier", "restock")
+    totals = {"demand": "sum(if(eligible, greatest(quantity, 0), 0))", "restockings": "count(restock)"}
+    queued = with_totals(checkpoint(queued), ["queue"], at_most, **totals)
+    may_run_out = "(demand > stock_number or restockings > 0)"
+    scarce = extend(queued.where(may_run_out), opening="bigint(stock_number)", served_earlier="false")
+    parts = [
+        _serve_all(queued.where(f"{may_run_out} is not true"), at_most),
+        settle(scarce, ["queue"], _serve_blocks, _revise_openings, at_most),
+    ]
+    return union(part.selectExpr(*lines.columns, "short", "repeated", "stock_left") for part in parts)
+
+
+def _serve_all(lines: DataFrame, at_most: float) -> DataFrame:
+    """With enough stock, each order's first eligible line is served and the stock is a running sum."""
+    lines = with_totals(lines, ["queue", "order_key"], at_most, served_at="min(if(eligible, seq, null))")
+    units = "if(seq = served_at, quantity, 0)"
+    before = "stock_number - coalesce(sold_before, 0)"
+    return extend(
+        running_before(lines, ["queue"], ["seq"], at_most, sold_before=("sum", units)),
+        short=f"if(stock_number is null, null, ({before} < quantity) is true)",
+        repeated="if(stock_number is null, null, (served_at < seq) is true)",
+        stock_left=f"{before} - {units}",
+    )
 
 
 def _serve_blocks(lines: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ from tradehall.marketplace import Marketplace
 from tradehall.operators.inserts import Order, insert
 from tradehall.operators.requests import quarantine
 from tradehall.plans.job import Result, run_feed_job
+from tradehall.rules import Limits
 from tradehall.settings import DEFAULT_AS_OF
 from tradehall.sources.feed import select_requests
 
@@ -38,10 +39,14 @@ def ingest_master_data(
 
 
 def ingest_shoppers(
-    spark: SparkSession, source: str, output: str | None = None, feed: str | None = None
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    feed: str | None = None,
+    limits: Limits = Limits(),
 ) -> DataFrame:
     """Register customers who are of age, in a known country, with valid phones and a new email."""
-    return _ingest(spark, source, output, feed, "shoppers", ["email"])
+    return _ingest(spark, source, output, feed, "shoppers", ["email"], limits=limits)
 
 
 def ingest_categories(
@@ -73,21 +78,26 @@ def ingest_orders(
     output: str | None = None,
     feed: str | None = None,
     as_of: datetime = DEFAULT_AS_OF,
+    limits: Limits = Limits(),
 ) -> DataFrame:
     """Accept orders of adults to a full address in their own country, dated up to `as_of`."""
     shown = ["order_code", "total_amount", "created_at"]
-    return _ingest(spark, source, output, feed, "shop_orders", shown, as_of)
+    return _ingest(spark, source, output, feed, "shop_orders", shown, as_of, limits)
 
 
 def ingest_order_items(
-    spark: SparkSession, source: str, output: str | None = None, feed: str | None = None
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    feed: str | None = None,
+    limits: Limits = Limits(),
 ) -> DataFrame:
     """Insert order lines: allocate stock in arrival order and price them in the buyer's currency.
 
     Stock, order totals and units sold change in the same snapshot as the lines.
     """
     shown = ["unit_price", "customer_currency", "unit_price_customer", "stock_left"]
-    return _ingest(spark, source, output, feed, "order_items", shown)
+    return _ingest(spark, source, output, feed, "order_items", shown, limits=limits)
 
 
 def ingest_payments(
@@ -119,13 +129,14 @@ def _ingest(
     table: str,
     shown: list[str],
     as_of: datetime = DEFAULT_AS_OF,
+    limits: Limits = Limits(),
 ) -> DataFrame:
     def work(market: Marketplace, requests: DataFrame) -> Result:
         requests = select_requests(requests, "insert", [table])
-        insertion = insert(market, requests, [table], as_of)
+        insertion = insert(market, requests, [table], as_of, limits=limits)
         outcome = insertion.judged[table].selectExpr(
             "seq", "reason", *(f"if(reason is null, {column}, null) as {column}" for column in shown)
         )
         return Result(outcome, insertion.changes, quarantine(requests, outcome))
 
-    return run_feed_job(spark, f"ingest_{table}", source, output, feed, work, as_of=as_of)
+    return run_feed_job(spark, f"ingest_{table}", source, output, feed, work, as_of=as_of, limits=limits)

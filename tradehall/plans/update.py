@@ -16,14 +16,18 @@ from tradehall.operators.rates import judge_quotes, merge_quotes
 from tradehall.operators.requests import quarantine
 from tradehall.operators.updates import moved_orders, update
 from tradehall.plans.job import Result, run_feed_job
-from tradehall.rules import EDITABLE_COLUMNS
+from tradehall.rules import EDITABLE_COLUMNS, Limits
 from tradehall.sources.feed import select_requests
 
 _TALLIES = ("applied", "refused")
 
 
 def update_shoppers(
-    spark: SparkSession, source: str, output: str | None = None, feed: str | None = None
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    feed: str | None = None,
+    limits: Limits = Limits(),
 ) -> DataFrame:
     """Merge profile changes, refusing minors. Past orders follow a move to another country."""
 
@@ -33,7 +37,7 @@ def update_shoppers(
             "user_id", *EDITABLE_COLUMNS["shoppers"], *_TALLIES, "coalesce(orders, 0) as orders_moved"
         )
 
-    return _update(spark, source, output, feed, "shoppers", report)
+    return _update(spark, source, output, feed, "shoppers", report, limits)
 
 
 def update_order_items(
@@ -104,11 +108,12 @@ def _update(
     feed: str | None,
     table: str,
     report: Callable[[Marketplace, DataFrame], DataFrame],
+    limits: Limits = Limits(),
 ) -> DataFrame:
     def work(market: Marketplace, requests: DataFrame) -> Result:
         requests = select_requests(requests, "update", [table])
-        merge = update(market, requests, table, EDITABLE_COLUMNS[table])
+        merge = update(market, requests, table, EDITABLE_COLUMNS[table], limits)
         changes = merge.changes.in_full(market, merge.changes.patched)
         return Result(report(market, merge.rows), changes, quarantine(requests, merge.verdicts))
 
-    return run_feed_job(spark, f"update_{table}", source, output, feed, work)
+    return run_feed_job(spark, f"update_{table}", source, output, feed, work, limits=limits)

@@ -8,8 +8,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from tradehall.operators.blocks import in_blocks, walk
-from tradehall.operators.joins import aggregate, extend, lookup, union, upsert
+from tradehall.operators.blocks import decide_in_order, walk
+from tradehall.operators.joins import aggregate, extend, lookup, union
 from tradehall.settings import block_rows
 from tradehall.sources.scratch import checkpoint, scratch_table
 
@@ -35,28 +35,27 @@ def register(requests: DataFrame, tenants: DataFrame, at_most: int) -> DataFrame
 
     A null `second` sets no condition.
     """
-    asked = requests.selectExpr("explode(array(first, second)) as name")
-    tenants = tenants.join(asked, "name", "left_semi")
-    limit, settled, pending = block_rows(requests.sparkSession), [], requests
-    while at_most > limit and (count := pending.count()) > limit:
-        tenants = scratch_table(tenants)
-        blocks = checkpoint(_with_tenants(in_blocks(pending, ["seq"], count), tenants))
-        walked = checkpoint(_try_in_order(_with_doubts(blocks)))
-        settled.append(walked.where("applied is not null"))
-        writes = walked.where("applied").selectExpr(
-            "seq", "stack(2, first, first_after, second, second_after) as (name, tenant)"
-        )
-        tenants = upsert(tenants, aggregate(writes, "name", tenant="max_by(tenant, seq)"), ["name"])
-        pending = scratch_table(walked.where("applied is null").select(requests.columns))
-    last_block = extend(_with_tenants(pending, tenants), block="0", first_doubt="false", second_doubt="false")
-    settled.append(_try_in_order(last_block))
-    return checkpoint(union(settled).select("seq", "applied", "first_holder", "second_holder"))
-
-
-def _with_tenants(requests: DataFrame, tenants: DataFrame) -> DataFrame:
     for name in _NAMES:
         requests = lookup(requests, tenants, {name: "name"}, **{f"{name}_before": "tenant"})
-    return requests
+    columns = ("seq", "applied", "first_holder", "second_holder")
+    if at_most > block_rows(requests.sparkSession):
+        if decided := decide_in_order(scratch_table(requests), ["seq"], _judge, _after):
+            return union(decided).select(*columns)
+    return checkpoint(_judge(extend(requests, block="0"), alone=True).select(*columns))
+
+
+def _after(requests: DataFrame, decided: DataFrame) -> DataFrame:
+    """The undecided requests, with the tenants that the decided ones leave."""
+    writes = decided.where("applied").selectExpr(
+        "seq", "stack(2, first, first_after, second, second_after) as (name, tenant)"
+    )
+    latest = aggregate(writes, "name", written="array(max_by(tenant, seq))")
+    still_open = requests.join(decided, "seq", "left_anti")
+    for name in _NAMES:
+        still_open = lookup(still_open, latest, {name: "name"}, written="written")
+        tenant = {f"{name}_before": f"if(written is null, {name}_before, written[0])"}
+        still_open = extend(still_open, **tenant).drop("written")
+    return still_open
 
 
 def _with_doubts(requests: DataFrame) -> DataFrame:
@@ -80,8 +79,9 @@ def _with_doubts(requests: DataFrame) -> DataFrame:
     return extend(requests, **{f"{name}_doubt": f"{name}_doubt <= block" for name in _NAMES})
 
 
-def _try_in_order(requests: DataFrame) -> DataFrame:
-    return walk(requests, ["block"], ["seq"], _registrar, _OUTPUTS)
+def _judge(requests: DataFrame, alone: bool) -> DataFrame:
+    doubted = extend(requests, first_doubt="false", second_doubt="false") if alone else _with_doubts(requests)
+    return walk(doubted, ["block"], ["seq"], _registrar, _OUTPUTS).where("applied is not null")
 
 
 def _registrar():

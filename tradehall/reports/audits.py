@@ -14,7 +14,7 @@ from tradehall.operators.deletes import judge_deletes
 from tradehall.operators.joins import aggregate, extend, lookup, union
 from tradehall.operators.keys import ADDRESS, KEYED_TABLES, address, row_label
 from tradehall.operators.requests import field_problems, is_readable, once, with_fields
-from tradehall.rules import AUDIT_RULES, MAX_PHONE_DIGITS, all_broken
+from tradehall.rules import AUDIT_RULES, Limits, all_broken
 from tradehall.schema import REVIEW_PAIR, TABLES, Table, foreign_keys_of
 from tradehall.sources.feed import feed_path, read_feed, select_requests
 from tradehall.sources.scratch import checkpoint
@@ -42,14 +42,14 @@ def audit_references(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def audit_stored_rules(spark: SparkSession, source: Source) -> DataFrame:
+def audit_stored_rules(spark: SparkSession, source: Source, limits: Limits = Limits()) -> DataFrame:
     """One row per stored row and business rule that it breaks.
 
     Most rules run only on insert, so later edits and older rows can break them unnoticed.
     """
-    market = open_marketplace(spark, source)
+    facts = related.Facts(open_marketplace(spark, source), limits=limits)
     checked = union(
-        _with_audit_facts(related.Facts(market), name)
+        facts.with_limits(_with_audit_facts(facts, name))
         .withColumn("reasons", all_broken(rules))
         .selectExpr(*row_label(TABLES[name]), "reasons")
         for name, rules in AUDIT_RULES.items()
@@ -78,7 +78,7 @@ def _with_audit_facts(facts: related.Facts, table: str) -> DataFrame:
     return rows
 
 
-def linked_accounts(spark: SparkSession, source: Source) -> DataFrame:
+def linked_accounts(spark: SparkSession, source: Source, limits: Limits = Limits()) -> DataFrame:
     """Groups of accounts connected by shared phone numbers, through chains of any length.
 
     One person behind several accounts could review a product more than once. A group is named by
@@ -87,7 +87,7 @@ def linked_accounts(spark: SparkSession, source: Source) -> DataFrame:
     shoppers = open_marketplace(spark, source).rows("shoppers")
     numbers = checkpoint(
         shoppers.selectExpr("user_id", f"explode({json_elements('tel_no')}) as number").where(
-            full_match("number", f"[0-9]{{1,{MAX_PHONE_DIGITS}}}")
+            full_match("number", f"[0-9]{{1,{limits.max_phone_digits}}}")
         )
     )
     # Linking each holder of a number to its first holder takes one edge per holder, not per pair.

@@ -17,16 +17,18 @@ from tradehall.sources.tables import Source, open_marketplace
 
 
 def stock_alerts(spark: SparkSession, source: Source, max_stock: int = 10) -> DataFrame:
-    """Branded variants that are down to `max_stock` or whose product never sold, dearest first."""
+    """Branded variants that are down to `max_stock` or whose product never sold, dearest first.
+
+    A counter that has outgrown its declared type is shown as null.
+    """
     market = open_marketplace(spark, source)
+    counters = (f"try_cast({name} as int) as {name}" for name in ("total_sold", "stock_number"))
     return (
         views.catalog(market)
         .where((F.col("total_sold") == 0) | (F.col("stock_number") <= max_stock))
         .join(views.brands(market), "brand_key")
         .join(views.sellers(market), "seller_key")
-        .select(
-            "stock_control_unit", "brand_name", "price", "vendor_name", "total_sold", "stock_number"
-        )
+        .selectExpr("stock_control_unit", "brand_name", "price", "vendor_name", *counters)
         .orderBy(F.desc("price"), "stock_control_unit")
     )
 
@@ -70,7 +72,7 @@ def dead_stock_brands(spark: SparkSession, source: Source, more_than: int = 100)
         aggregate(unsold, ["brand_key", "total_sold"], idle_stock="sum(stock_number)")
         .where(F.col("idle_stock") > more_than)
         .join(views.brands(market), "brand_key")
-        .select("brand_name", "total_sold", "idle_stock")
+        .selectExpr("brand_name", "int(total_sold) as total_sold", "idle_stock")
         .orderBy(F.desc("idle_stock"), "brand_name")
     )
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tradehall.functions.money import LINE_SPEND, or_zero, total
 from tradehall.functions.text import match_key, matches
-from tradehall.operators.joins import aggregate, repeat_rows
+from tradehall.operators.joins import aggregate, join_all, repeat_rows
 from tradehall.reports import views
 from tradehall.sources.tables import Source, open_marketplace
 
@@ -73,10 +73,10 @@ def refunded_low_rated_orders(spark: SparkSession, source: Source, below: int =
         reviews="count(*)",
     )
     refunds = market["payments"].where("refund_amount > 0").select("order_key", "refund_amount")
-    orders = views.orders(market).join(low_ratings, "shopper_key").join(refunds, "order_key")
+    orders = join_all(views.orders(market).join(refunds, "order_key"), low_ratings, "shopper_key")
     columns = ["order_code", "vendor_name", "refund_amount", "rating"]
     counted = aggregate(
-        views.lines(market).join(orders, "order_key").join(views.offers(market), "variant_key"),
+        join_all(views.lines(market), orders, "order_key").join(views.offers(market), "variant_key"),
         columns,
         copies="sum(reviews)",
     )

@@ -11,17 +11,21 @@ from tradehall.functions.times import weekday_name
 from tradehall.operators.joins import aggregate, lookup
 from tradehall.operators.pairs import Baskets
 from tradehall.reports import views
+from tradehall.schema import MONEY
 from tradehall.sources.tables import Source, open_marketplace
 
 
 def order_total_reconciliation(spark: SparkSession, source: Source) -> DataFrame:
-    """Every order that has lines, with its total recomputed from them beside the stored one."""
+    """Every order that has lines, with its total recomputed from them beside the stored one.
+
+    A stored total that has outgrown its declared type is shown as null.
+    """
     market = open_marketplace(spark, source)
     return (
         aggregate(views.lines(market), "order_key", calc_total=total(LINE_SPEND))
         .join(views.orders(market), "order_key")
         .orderBy("order_key")
-        .select("order_code", "calc_total", "total_amount")
+        .selectExpr("order_code", "calc_total", f"try_cast(total_amount as {MONEY}) as total_amount")
     )
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradehall.functions.times import TRANSIT_DAYS
-from tradehall.operators.joins import aggregate
+from tradehall.operators.joins import aggregate, join_all
 from tradehall.reports import views
 from tradehall.sources.tables import Source, open_marketplace
 
@@ -73,7 +73,7 @@ def seller_scorecard(spark: SparkSession, source: Source) -> DataFrame:
         units="sum(quantity)",
     )
     trade = aggregate(
-        seller_orders.join(order_facts, "order_key"),
+        join_all(seller_orders, order_facts, "order_key"),
         "seller_key",
         units="sum(units)",
         orders="count(*)",

@@ -7,7 +7,7 @@ see the row's own columns and the related facts that `operators.related` puts be
 from __future__ import annotations
 
 import inspect
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column
@@ -16,13 +16,19 @@ from pyspark.sql import functions as F
 from tradehall.functions.text import full_match, is_blank
 from tradehall.schema import TABLES
 
-MIN_AGE = 18
-MAX_PHONE_DIGITS = 15
-MAX_TAX_PERCENT = 50
 MIN_RATING, MAX_RATING = 1, 5
 EMAIL_FORM = r"[A-Za-z0-9._%+-]+@[A-Za-z0-9.-]+\.[A-Za-z]{2,}"
 
 
+@dataclass(frozen=True)
+class Limits:
+    """The numbers in the rules that a marketplace may choose. Conditions see them as columns."""
+
+    min_age: int = 18
+    max_phone_digits: int = 15
+    max_tax_percent: float = 50
+
+
 @dataclass(frozen=True)
 class Rule:
     """A reason for refusal and its SQL condition.
@@ -43,24 +49,28 @@ class RowRule:
     """A rule that must also hold after every update.
 
     The parameters of `test` are column names. It is called with Spark columns, or with plain
-    values while a row's updates are tried one after the other.
+    values while a row's updates are tried one after the other. A rule that comes `after_nulls` is
+    not reported for an update that sends a forbidden null.
     """
 
     reason: str
     test: Callable
     contested: bool = False
+    after_nulls: bool = False
 
     @property
     def columns(self) -> list[str]:
         return list(inspect.signature(self.test).parameters)
 
-    def verdict(self) -> Column:
-        return F.when(self.test(*map(F.col, self.columns)), self.reason)
+    def verdict(self, values: Mapping[str, str] | None = None) -> Column:
+        """The reason if the row breaks the rule, or if the columns' `values`, given as SQL, do."""
+        arguments = (F.expr(values[column] if values else column) for column in self.columns)
+        return F.when(self.test(*arguments), self.reason)
 
 
 def first_broken(rules: Iterable[Rule | RowRule]) -> Column:
     """The reason of the first rule that the row breaks, or null."""
-    return F.coalesce(*(rule.verdict() for rule in rules))
+    return F.coalesce(*(rule.verdict() for rule in rules), F.expr("string(null)"))
 
 
 def all_broken(rules: Iterable[Rule | RowRule]) -> Column:
@@ -81,10 +91,10 @@ def required(table: str) -> Rule:
 
 
 # Shoppers
-UNDERAGE = RowRule("UNDERAGE", lambda age: age < MIN_AGE)
+UNDERAGE = RowRule("UNDERAGE", lambda age, min_age: age < min_age)
 PHONE_NOT_JSON = Rule("PHONE_NOT_JSON", "tel_no is not null and not phones_are_json")
 PHONE_NOT_DIGITS = Rule("PHONE_NOT_DIGITS", f"exists(phones, p -> not {full_match('p', '[0-9]+')})")
-PHONE_TOO_LONG = Rule("PHONE_TOO_LONG", f"exists(phones, p -> length(p) > {MAX_PHONE_DIGITS})")
+PHONE_TOO_LONG = Rule("PHONE_TOO_LONG", "exists(phones, p -> length(p) > max_phone_digits)")
 PHONE_INVALID = Rule(
     "PHONE_INVALID", f"{PHONE_NOT_JSON.sql} or {PHONE_NOT_DIGITS.sql} or {PHONE_TOO_LONG.sql}"
 )
@@ -102,12 +112,17 @@ ADDRESS_INCOMPLETE = Rule(
     "ADDRESS_INCOMPLETE", f"{is_blank('shipping_city')} or {is_blank('shipping_address_line')}"
 )
 ORDER_IN_FUTURE = Rule("ORDER_IN_FUTURE", "created_at > as_of")
-BUYER_UNDERAGE = Rule("BUYER_UNDERAGE", f"buyer_age < {MIN_AGE}")
+BUYER_UNDERAGE = Rule("BUYER_UNDERAGE", "buyer_age < min_age")
+BUYER_ELSEWHERE = RowRule(
+    "ORPHAN",
+    lambda readdressed, home_key, country_key: readdressed & (home_key != country_key),
+    after_nulls=True,
+)
 
 # Order lines
 VARIANT_NOT_FOUND = Rule("VARIANT_NOT_FOUND", "stock_number is null")
 INSUFFICIENT_STOCK = Rule("INSUFFICIENT_STOCK", "short", contested=True)
-TAX_OUT_OF_RANGE = Rule("TAX_OUT_OF_RANGE", f"tax_rate < 0 or tax_rate > {MAX_TAX_PERCENT}")
+TAX_OUT_OF_RANGE = Rule("TAX_OUT_OF_RANGE", "tax_rate < 0 or tax_rate > max_tax_percent")
 CUSTOMER_CURRENCY_MISSING = Rule("CUSTOMER_CURRENCY_MISSING", "customer_currency is null")
 FX_RATE_MISSING = Rule("FX_RATE_MISSING", "rate is null")
 PRICE_OUT_OF_RANGE = Rule("PRICE_OUT_OF_RANGE", "unit_price_customer is null")
@@ -131,9 +146,7 @@ SHIPPED_AFTER_DELIVERY = RowRule(
 SHIPPED_BEFORE_ORDER = RowRule(
     "SHIPPED_BEFORE_ORDER", lambda shipped_at, ordered_at: shipped_at < ordered_at
 )
-ORDER_CODE_CHANGED = Rule(
-    "ORDER_CODE_CHANGED", "new_order_key is not null and new_order_key[0] is distinct from order_key"
-)
+ORDER_CODE_CHANGED = Rule("ORDER_CODE_CHANGED", "new_order_key[0] != order_key")
 
 # Reviews
 NOT_PURCHASED = Rule("NOT_PURCHASED", "purchased is null")
@@ -141,6 +154,9 @@ DUPLICATE_REVIEW = Rule("DUPLICATE_REVIEW", "taken", contested=True)
 NOT_DELIVERED = Rule("NOT_DELIVERED", "last_delivery is null")
 REVIEW_BEFORE_DELIVERY = Rule("REVIEW_BEFORE_DELIVERY", "created_at < last_delivery")
 RATING_OUT_OF_RANGE = Rule("RATING_OUT_OF_RANGE", f"rating < {MIN_RATING} or rating > {MAX_RATING}")
+RATING_LEFT_OUT_OF_RANGE = RowRule(
+    RATING_OUT_OF_RANGE.reason, lambda rating: (rating < MIN_RATING) | (rating > MAX_RATING), after_nulls=True
+)
 
 INSERT_RULES: dict[str, tuple[Rule | RowRule, ...]] = {
     "countries": (UNREADABLE, required("countries"), DUPLICATE_KEY),
@@ -241,7 +257,7 @@ TABLES_READ: dict[str, tuple[str, ...]] = {
     "reviews": ("shoppers", "products", "product_variants", "shop_orders", "order_items", "shipments"),
 }
 
-# The columns that the feed's updates may set. Other fields of an update are ignored.
+# The columns that the storefront's update jobs set. They ignore the other fields of an update.
 EDITABLE_COLUMNS = {
     "shoppers": ("full_name", "age", "country_name"),
     "categories": ("parent_name",),
@@ -255,8 +271,10 @@ EDITABLE_COLUMNS = {
 UPDATE_RULES: dict[str, tuple[RowRule, ...]] = {
     "shoppers": (UNDERAGE,),
     "categories": (SELF_PARENT,),
+    "shop_orders": (BUYER_ELSEWHERE,),
     "payments": (REFUND_NOT_FULL,),
     "shipments": (SHIPPED_AFTER_DELIVERY, SHIPPED_BEFORE_ORDER),
+    "reviews": (RATING_LEFT_OUT_OF_RANGE,),
 }
 
 # Columns that an update may repeat but not change.

@@ -7,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tradehall.functions.text import match_key
 from tradehall.marketplace import Changes, Marketplace
+from tradehall.operators.batch import Batch
 from tradehall.operators.joins import aggregate, lookup
 from tradehall.operators.requests import quarantine
 from tradehall.operators.updates import update
@@ -76,6 +77,7 @@ def _opening_counts(origin: Marketplace) -> DataFrame:
 
 def _corrections(origin: Marketplace, updated: DataFrame) -> DataFrame:
     """Two rows per updated shipment: minus its state before the batch, plus its state after."""
+    origin = Batch(updated.select("order_key")).narrow_tables(origin, "order_key", "shipments")
     open_at_first = origin["shipments"].where("delivered_at is null")
     states = lookup(updated, open_at_first, "order_key", was_open="true").selectExpr(
         "was_open",

@@ -1,7 +1,8 @@
 """Inserts from a stream, each judged against the marketplace as it stands on its arrival.
 
 Every batch appends its accepted rows and patches only the stock, order totals and units sold
-that it touches, so its writes do not grow with the stored tables.
+that it touches, so what it shuffles and writes does not grow with the stored tables. It still
+scans their key columns.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from tradehall.marketplace import Changes
 from tradehall.operators.inserts import Order, insert
 from tradehall.operators.joins import aggregate, empty, union
 from tradehall.operators.requests import quarantine
+from tradehall.rules import Limits
 from tradehall.schema import MONEY_TOTAL, TABLES
 from tradehall.settings import DEFAULT_AS_OF
 from tradehall.sources.feed import feed_path, read_feed, select_requests
@@ -45,6 +47,7 @@ def start_inserts(
     tables: Sequence[str] = tuple(TABLES),
     as_of: datetime | None = None,
     trigger: Trigger = None,
+    limits: Limits = Limits(),
 ) -> StreamingQuery:
     """Apply the inserts for `tables` that appear in `inbox`, starting from `source`.
 
@@ -53,7 +56,7 @@ def start_inserts(
 
     def step(state: Snapshot, requests: DataFrame, present: list[str]) -> Changes:
         now = as_of or datetime.now(UTC).replace(tzinfo=None)
-        insertion = insert(state.marketplace(), requests, present, now, Order.ARRIVAL)
+        insertion = insert(state.marketplace(), requests, present, now, Order.ARRIVAL, limits=limits)
         journal = union(_journal_entries(name, rows) for name, rows in insertion.judged.items())
         logs = {JOURNAL: journal, "quarantine": quarantine(requests, journal)}
         return insertion.changes | Changes(appended=logs)

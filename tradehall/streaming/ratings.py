@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tradehall.marketplace import Changes, with_match_keys
+from tradehall.marketplace import Changes, Narrowing, everything, with_match_keys
 from tradehall.operators.batch import Batch
 from tradehall.operators.joins import aggregate, empty, lookup, union
 from tradehall.rules import RATING_OUT_OF_RANGE
@@ -53,25 +53,29 @@ def start_product_ratings(
     """Fold the reviews that appear in `inbox` into the table `product_ratings`.
 
     A customer's first review of a product is simply added. A review that displaces another has
-    its product recounted, since a latest time cannot be subtracted.
+    its product recounted, since a latest time cannot be subtracted. A batch writes only the rows
+    of the products that it touches.
     """
     products = open_marketplace(spark, source)["products"]
 
     def step(state: Snapshot, arrivals: DataFrame) -> tuple[Changes, dict]:
-        reviews = with_match_keys(arrivals.where(f"not ({RATING_OUT_OF_RANGE.sql})"), REVIEWS)
-        reviews = lookup(
-            reviews.drop("product_sku"), products, "product_key", "inner", product_sku="product_sku"
-        )
-        batch = Batch(_first_per_pair(reviews))
+        arrived = Batch(with_match_keys(arrivals.where(f"not ({RATING_OUT_OF_RANGE.sql})"), REVIEWS).drop("comment"))
+        reviewed = arrived.narrow(products, "product_key")
+        reviews = lookup(arrived.rows.drop("product_sku"), reviewed, "product_key", "inner", product_sku="product_sku")
         counted = state.read_or(_COUNTED, empty(spark, _REVIEW))
-        rivals = aggregate(batch.narrow(counted, "shopper_key"), _PAIR, rival="min(review_id)")
-        winners = batch.rows.join(rivals, _PAIR, "left")
-        winners = scratch_table(winners.where("rival is null or review_id < rival"), reader=spark)
+        rivals = aggregate(arrived.narrow(counted, "shopper_key"), _PAIR, rival="min(review_id)")
+        winners = _first_per_pair(reviews).join(rivals, _PAIR, "left")
+        winners = scratch_table(winners.where("rival is null or review_id < rival"))
+
+        def touched(rows: DataFrame) -> DataFrame:
+            narrowed = arrived.narrow(rows, "product_sku", winners)
+            return narrowed.join(winners.select("product_sku").distinct(), "product_sku", "left_semi")
 
         upset = winners.where("rival is not null").select("product_sku").distinct()
         winners = winners.drop("rival")
-        recounted = _first_per_pair(counted.unionByName(winners).join(upset, "product_sku"))
-        added = _ratings(state).unionByName(_as_ratings(winners))
+        contenders = arrived.narrow(counted, "product_sku", upset).unionByName(winners)
+        recounted = _first_per_pair(lookup(contenders, upset, "product_sku", "inner"))
+        added = _ratings(state, touched).unionByName(_as_ratings(winners))
         ratings = aggregate(
             union([added.join(upset, "product_sku", "left_anti"), _as_ratings(recounted)]),
             "product_sku",
@@ -80,9 +84,9 @@ def start_product_ratings(
             low_ratings="sum(low_ratings)",
             last_review_at="max(last_review_at)",
         )
-        return Changes(replaced={TABLE: ratings}, appended={_COUNTED: winners}), {}
+        return Changes(upserted={TABLE: ratings}, appended={_COUNTED: winners}), {}
 
-    return start_query(read_inbox(spark, inbox, REVIEWS.ddl), source, output, step, trigger)
+    return start_query(read_inbox(spark, inbox, REVIEWS.ddl), source, output, step, "review_id", trigger)
 
 
 def _first_per_pair(reviews: DataFrame) -> DataFrame:
@@ -105,8 +109,8 @@ def _as_ratings(reviews: DataFrame) -> DataFrame:
     )
 
 
-def _ratings(state: Snapshot) -> DataFrame:
-    return state.read_or(TABLE, empty(state.spark, _RATINGS))
+def _ratings(state: Snapshot, narrow: Narrowing = everything) -> DataFrame:
+    return state.read(TABLE, narrow) if TABLE in state.tables else empty(state.spark, _RATINGS)
 
 
 def stream_product_ratings(

@@ -7,13 +7,15 @@ new and changes nothing. No watermark is involved, so no row is ever too late.
 
 from __future__ import annotations
 
+import math
 import uuid
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tradehall.marketplace import Changes
+from tradehall.settings import batch_rows
 from tradehall.sources.feed import FEED_SCHEMA, select_requests
 from tradehall.sources.files import Location
 from tradehall.sources.scratch import scratch_scope, scratch_table
@@ -44,21 +46,39 @@ def start_query(
     source: str,
     output: str,
     step: Callable[[Snapshot, DataFrame], tuple[Changes, dict] | None],
+    order: str,
     trigger: Trigger = None,
+    folders: Iterable[str] = (),
 ) -> StreamingQuery:
-    """Publish the changes and notes that `step` makes of each micro-batch, if it makes any."""
+    """Publish the changes and notes that `step` makes of each micro-batch, if it makes any.
+
+    A backlog is taken in portions, by the ascending number `order`, whichever files its rows are in.
+    `step` can read those with one value in the columns `folders` without reading the others.
+    """
     spark = stream.sparkSession
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        state = current_state(spark, source, output)
         with scratch_scope(spark):
-            if made := step(state, batch):
-                SnapshotStore(spark, output).commit(state, *made)
+            for portion in _portions(scratch_table(batch, *folders, reader=spark), order):
+                state = current_state(spark, source, output)
+                with scratch_scope(spark):
+                    if made := step(state, portion):
+                        SnapshotStore(spark, output).commit(state, *made)
 
     writer = stream.writeStream.foreachBatch(on_batch).trigger(**(trigger or {"availableNow": True}))
     return writer.option("checkpointLocation", f"{output}/progress").start()
 
 
+def _portions(rows: DataFrame, order: str) -> Iterator[DataFrame]:
+    count = math.ceil(rows.count() / batch_rows(rows.sparkSession))
+    if count <= 1:
+        yield rows
+        return
+    sliced = scratch_table(_in_slices(rows, order, count), "slice")
+    for number in range(count):
+        yield sliced.where(f"int(slice) = {number}").drop("slice")
+
+
 def start_feed_query(
     spark: SparkSession,
     source: str,
@@ -74,12 +94,11 @@ def start_feed_query(
     `step` must append at least their `seq` to the journal.
     """
 
-    def on_new_requests(state: Snapshot, batch: DataFrame) -> tuple[Changes, dict] | None:
-        requests = scratch_table(batch, "target_table", reader=spark)
+    def on_new_requests(state: Snapshot, requests: DataFrame) -> tuple[Changes, dict] | None:
         extent = _extent(requests)
         last_seq = state.notes.get("last_seq")
         if extent.tables and last_seq is not None and extent.first <= last_seq:
-            seen = state.read(JOURNAL).where(f"seq >= {extent.first}")
+            seen = state.read(JOURNAL).where(f"seq between {extent.first} and {extent.last}")
             requests = scratch_table(requests.join(seen, "seq", "left_anti"), "target_table")
             extent = _extent(requests)
         if not extent.tables:
@@ -88,7 +107,7 @@ def start_feed_query(
         return step(state, requests, extent.tables), notes
 
     stream = select_requests(read_inbox(spark, inbox, FEED_SCHEMA), op, tables)
-    return start_query(stream, source, output, on_new_requests, trigger)
+    return start_query(stream, source, output, on_new_requests, "seq", trigger, ["target_table"])
 
 
 def _extent(requests: DataFrame):
