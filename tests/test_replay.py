@@ -3,16 +3,28 @@
 from __future__ import annotations
 
 import random
+import re
 
+import pytest
+
+from tests.support import made_up
 from tests.support.compare import assert_quarantined, assert_same_rows, assert_same_tables
-from tests.support.row_by_row import EDITABLE, Model, key, sent_values
+from tests.support.exports import FEEDS, read_export, write_export
+from tests.support.row_by_row import Model, key, new_row, sent_values
+from tradehall import open_marketplace
+from tradehall.operators.blocks import AFTER_ALL
 from tradehall.plans.load import change_feed_replay
+from tradehall.replay.history import History, Timeline
 from tradehall.replay.registry import register
-from tradehall.schema import FOREIGN_KEYS, TABLES, foreign_keys_to
+from tradehall.replay.tables import stored_births
+from tradehall.schema import FOREIGN_KEYS, SHOP_ORDERS, SHOPPERS, TABLES, foreign_keys_of, foreign_keys_to
+from tradehall.settings import BLOCK_ROWS_SETTING
+
+UNSUPPORTED_COLUMNS = {"shop_orders": {"user_email", "shipping_country_name"}, "shipments": {"tracking_number"}}
 
 
-def apply_in_order(model: Model) -> dict[int, bool]:
-    """Whether each request of the feed was accepted."""
+def apply_in_order(model: Model) -> dict[int, str | None]:
+    """The reason why each request of the feed was refused, or None."""
     reserved = {
         (fk.parent.name, key(row[fk.column]))
         for fk in FOREIGN_KEYS
@@ -20,44 +32,97 @@ def apply_in_order(model: Model) -> dict[int, bool]:
         if model.is_orphan(fk, row)
     }
 
-    def accept(request: dict) -> bool:
+    def rename(request: dict) -> str | None:
         table, row = request["target_table"], model.named(request)
-        match request["op"]:
-            case "insert" if table in TABLES:
-                return model.insert(request)[0] is None
-            case "upsert" if table == "fx_rates":
-                return model.upsert(request) is not None
-            case "update" if table in EDITABLE:
-                return bool((sent_values(request) or {}).keys() & EDITABLE[table]) and model.update(request)
-            case "delete" if row and not model.blockers(table, row):
-                model.delete(table, row)
-                return True
-            case "rename" if row and foreign_keys_to(TABLES[table]):
-                [column] = TABLES[table].key
-                name = (sent_values(request) or {}).get(column)
-                free = (model.get(table, name) or row) is row and (table, key(name)) not in reserved
-                if name is not None and free:
-                    model.change(table, row, {column: name})
-                    return True
-        return False
-
-    return {request["seq"]: accept(request) for request in model.feed}
-
-
-def assert_replayed(spark, export: str, output: str) -> None:
+        [column] = TABLES[table].key
+        name = (sent_values(request) or {}).get(column)
+        if name is None or not row:
+            return "UNREADABLE" if name is None else "NOT_FOUND"
+        if (model.get(table, name) or row) is not row or (table, key(name)) in reserved:
+            return "KEY_TAKEN"
+        model.change(table, row, {column: name})
+        return None
+
+    def attempt(request: dict) -> str | None:
+        table = TABLES.get(request["target_table"])
+        match request["op"] if table else None:
+            case "insert":
+                return model.insert(request)[0]
+            case "upsert" if table.name == "fx_rates":
+                unusable = "REQUIRED_NULL" if new_row(request) else "UNREADABLE"
+                return unusable if model.upsert(request) is None else None
+            case "update" if table.key:
+                unsupported = UNSUPPORTED_COLUMNS.get(table.name, set())
+                veto = "UNSUPPORTED" if unsupported.intersection(sent_values(request) or ()) else None
+                return model.edit(request, tuple(set(table.columns) - unsupported), veto)
+            case "delete" if table.key:
+                return model.try_delete(request)
+            case "rename" if foreign_keys_to(table):
+                return rename(request)
+        return "UNSUPPORTED"
+
+    return {request["seq"]: attempt(request) for request in model.feed}
+
+
+def eventful(export: str, folder) -> str:
+    """The export with both feeds in one, while the first row of each table goes through five names."""
+    tables = read_export(export)
+    requests = [r | {"seq": 4 * r["seq"] + n} for n, feed in enumerate(FEEDS) for r in tables[feed]]
+    first, last = (bound(request["seq"] for request in requests) // 4 for bound in (min, max))
+    for position, table in enumerate(table for table in TABLES.values() if foreign_keys_to(table)):
+        [column] = table.key
+        names = [tables[table.name][0][column], *(f"n{n}.{position}@example.com" for n in range(4))]
+        for turn in range(1, len(names)):
+            seq = 4 * (first + (last - first) * (turn - 1) // 4 + position) + 2
+            mention = re.compile(rf"(?<![\w-]){re.escape(names[turn - 1])}(?!\w)", re.IGNORECASE)
+            for request in (request for request in requests if request["seq"] > seq and request["seq"] % 7):
+                for part in ("row_key", "row_key2", "payload"):
+                    request[part] = request[part] and mention.sub(names[turn], request[part])
+            renaming = made_up.request("rename", table.name, names[turn - 1], **{column: names[turn]})
+            requests.append(renaming | {"seq": seq, "sent_at": made_up.START})
+    return write_export(folder, **tables | {"change_feed": requests})
+
+
+@pytest.mark.parametrize("block_rows", [100_000, pytest.param(150, marks=pytest.mark.thorough)])
+def test_replay(spark, export, tmp_path, output, configure, block_rows):
+    configure({BLOCK_ROWS_SETTING: block_rows})
+    export = eventful(export, tmp_path / "export")
     model = Model(export)
-    accepted = apply_in_order(model)
+    reasons = apply_in_order(model)
 
     outcome = change_feed_replay(spark, export, output)
 
-    expected = ((r["seq"], r["target_table"], r["op"], accepted[r["seq"]]) for r in model.feed)
-    assert_same_rows(outcome.selectExpr("seq", "target_table", "op", "reason is null").sort("seq"), expected)
+    expected = ((r["seq"], r["target_table"], r["op"], reasons[r["seq"]]) for r in model.feed)
+    assert_same_rows(outcome.sort("seq"), expected)
     assert_same_tables(spark, output, model)
-    assert_quarantined(spark, output, model, (seq for seq in accepted if not accepted[seq]))
+    assert_quarantined(spark, output, model, filter(reasons.get, reasons))
+
+
+def test_orders_and_moves_of_one_shopper_add_up_rather_than_multiply(spark, tmp_path):
+    orders = [made_up.row("shop_orders", n, order_code=str(n)) for n in range(500)]
+    market = open_marketplace(spark, write_export(tmp_path, shoppers=[made_up.row("shoppers")], shop_orders=orders))
+    shoppers, orders = (History(table, stored_births(market, table), 400) for table in (SHOPPERS, SHOP_ORDERS))
+    moves = shoppers.births.selectExpr("entity", "explode(sequence(1L, 400)) as seq")
+    shoppers = shoppers.edited(moves.selectExpr("*", "seq as source", "array(string(seq)) as new_country_name"))
+
+    writes = orders.births.selectExpr("*", "arrived as seq", f"{AFTER_ALL} as until")
+    orders = orders.edited(*shoppers.edits_for_children(foreign_keys_of(SHOP_ORDERS)[0], writes))
+
+    assert orders.versions.count() == 3 * 500
+    assert_same_rows(orders.final_rows().select("shipping_country_name"), [("400",)] * 500)
+
+
+def test_the_maximum_over_spans_that_end_equals_a_loop(spark):
+    draw = random.Random(12)
+    starts = draw.choices([-(2**63), *range(-70, 70)], k=40)
+    spans = [("k", start, max(start, -70) + draw.randrange(40), draw.randrange(99)) for start in starts]
+    parts = spark.createDataFrame(spans, "key string, arrived long, until long, value long")
+    requests = spark.range(-80, 120).selectExpr("id as seq", "'k' as key")
 
+    peaks = Timeline({}, 200).totals(requests, parts, ["key"], peak=("max", "value"))
 
-def test_replay(spark, export, output):
-    assert_replayed(spark, export, output)
+    current = {seq: [value for _, start, end, value in spans if start < seq <= end] for seq in range(-80, 120)}
+    assert_same_rows(peaks, ((seq, "k", max(values, default=None)) for seq, values in current.items()))
 
 
 def test_registry_equals_a_dictionary(spark, any_block_size):
