@@ -6,10 +6,13 @@ import pytest
 
 from tests.support.compare import assert_quarantined, assert_same_rows, assert_same_tables
 from tests.support.row_by_row import Model, key, label, sent_values
+from tradehall import open_snapshot
 from tradehall.operators.renames import RENAMEABLE_TABLES
 from tradehall.plans import maintenance
+from tradehall.plans.update import update_order_items
 from tradehall.reports.audits import blocked_deletes
-from tradehall.schema import TABLES, foreign_keys_to
+from tradehall.reports.sales import order_total_reconciliation
+from tradehall.schema import FOREIGN_KEYS, TABLES, OnDelete, foreign_keys_to
 
 
 def judge_deletes(model: Model, *tables: str) -> list[tuple[dict, str, int]]:
@@ -107,3 +110,38 @@ def test_rename_keys(spark, export, output):
 def test_a_second_repair_finds_nothing(spark, unruly, output, repair):
     assert not repair(spark, unruly, output).isEmpty()
     assert repair(spark, output).isEmpty()
+
+
+def test_a_repair_in_place_sees_what_has_changed_since_the_last(spark, unruly, output):
+    repair = maintenance.repair_order_totals
+    repair(spark, unruly, output)
+    assert repair(spark, output, output).isEmpty()
+    update_order_items(spark, output, output, f"{unruly}/change_feed.parquet")
+    assert not repair(spark, output, output).isEmpty()
+    assert repair(spark, output, output).isEmpty()
+    totals = order_total_reconciliation(spark, output)
+    assert dict(totals.dtypes)["total_amount"] == "decimal(12,2)"
+    assert totals.where("calc_total != total_amount").isEmpty()
+
+
+def test_repair_references(spark, export, output):
+    model, affected, removed = Model(export), [], []
+
+    def orphans(*policies: OnDelete) -> dict[tuple, tuple]:
+        keys = (fk for fk in FOREIGN_KEYS if fk.on_delete in policies)
+        pairs = ((fk, row) for fk in keys for row in model.rows(fk.child.name) if model.is_orphan(fk, row))
+        return {label(fk.child.name, row): (fk, row) for fk, row in pairs}
+
+    while doomed := orphans(OnDelete.CASCADE, OnDelete.RESTRICT):
+        affected += [(*name, "removed", not removed) for name in doomed]
+        for fk, row in doomed.values():
+            model.remove(fk.child.name, row)
+            removed.append({"table_name": fk.child.name} | row)
+    for name, (fk, row) in orphans(OnDelete.SET_NULL).items():
+        affected.append((*name, "nulled", True))
+        model.change(fk.child.name, row, {fk.column: None})
+
+    assert_same_rows(maintenance.repair_references(spark, export, output), affected)
+    assert_same_tables(spark, output, model)
+    quarantine = open_snapshot(spark, output).read("quarantine").drop("direct")
+    assert_same_rows(quarantine, ([row.get(column) for column in quarantine.columns] for row in removed))

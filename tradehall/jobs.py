@@ -8,7 +8,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from tradehall.models import delivery_time, recommendations, refund_risk
-from tradehall.plans import allocation, ingest, load, maintenance, publish, update
+from tradehall.plans import allocation, backoffice, ingest, load, maintenance, publish, update
 from tradehall.reports import (
     audits,
     catalog,
@@ -26,7 +26,7 @@ from tradehall.streaming import backlog, demand, inserts, ratings
 _MODULES = (
     *(sales, sellers, customers, catalog, categories, payments, currencies, logistics),
     *(estimates, audits),
-    *(ingest, load, update, maintenance, allocation, publish),
+    *(ingest, load, update, backoffice, maintenance, allocation, publish),
     *(inserts, backlog, demand, ratings),
     *(delivery_time, refund_risk, recommendations),
 )

@@ -1,4 +1,4 @@
-"""Deletes, renames and the repair of stale counters."""
+"""Deletes, renames and the repair of orphans and stale counters."""
 
 from __future__ import annotations
 
@@ -9,10 +9,11 @@ from tradehall.marketplace import Changes, Marketplace
 from tradehall.operators.counters import order_totals, units_sold
 from tradehall.operators.deletes import delete, judge_deletes
 from tradehall.operators.joins import empty, extend, union
+from tradehall.operators.orphans import remove_orphans
 from tradehall.operators.renames import RENAMEABLE_TABLES, judge_renames, rename, with_children
 from tradehall.operators.requests import quarantine
 from tradehall.plans.job import Result, run_feed_job, run_job
-from tradehall.schema import PRODUCTS, SHOP_ORDERS
+from tradehall.schema import PRODUCTS, SHOP_ORDERS, TABLES
 from tradehall.sources.feed import select_requests
 from tradehall.sources.scratch import checkpoint, scratch_table
 
@@ -82,6 +83,20 @@ def _tables_accepted(verdicts: DataFrame) -> list[str]:
     return targets.first()[0]
 
 
+def repair_references(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+    """Publish all 14 tables with every foreign key intact, and list the rows removed or nulled for it.
+
+    Orphans go to the quarantine in full, with everything that depends on them. An unknown brand or
+    parent category is only cleared. All other values stay, stock and totals too.
+    """
+
+    def work(market: Marketplace) -> Result:
+        repair = remove_orphans(market)
+        return Result(repair.affected, repair.changes.in_full(market, TABLES), repair.removed)
+
+    return run_job(spark, "repair_references", source, output, work)
+
+
 def repair_order_totals(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Recompute every order's total from its lines, and list the orders that were stale."""
 

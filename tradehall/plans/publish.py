@@ -7,13 +7,18 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from tradehall.concurrency import for_each
-from tradehall.marketplace import Changes
-from tradehall.operators.joins import aggregate, union
+from tradehall.functions.money import convert, or_zero
+from tradehall.functions.text import required_match_key
+from tradehall.functions.times import month_start
+from tradehall.marketplace import Changes, Marketplace
+from tradehall.operators.diffs import changed_rows
+from tradehall.operators.joins import aggregate, extend, join_all, lookup, union
+from tradehall.operators.rates import with_rate_then
 from tradehall.plans.job import publish_once
-from tradehall.reports import catalog, currencies, customers, logistics, payments, sales, sellers
-from tradehall.schema import TABLES
+from tradehall.reports import catalog, currencies, customers, logistics, payments, sales, sellers, views
+from tradehall.schema import EXPORTED_TABLES, TABLES
 from tradehall.sources.snapshots import Snapshot
-from tradehall.sources.tables import verify_schemas
+from tradehall.sources.tables import as_exported, read_rate_history, verify_schemas
 
 STANDARD_REPORTS = {
     report.__name__: report
@@ -128,3 +133,60 @@ def local_price_list(spark: SparkSession, source: str, output: str | None = None
         return Changes(replaced={"price_list": currencies.local_prices(spark, base.marketplace())})
 
     return publish_once(spark, "local_price_list", source, output, price).read("price_list")
+
+
+def revenue_at_sale_rates(
+    spark: SparkSession, source: str, output: str | None = None, rates: str | None = None
+) -> DataFrame:
+    """Publish the table `seller_months`: revenue and refunds in US dollars at the rates of the day.
+
+    Each line is converted at the last quote in the history `rates` from before its order, however
+    old, so later quotes never change a closed month. Lines without one are only counted.
+    """
+    rates = rates or f"{source}/fx_rate_history.parquet"
+
+    def close(base: Snapshot) -> Changes:
+        months = _seller_months(base.marketplace(), read_rate_history(spark, rates))
+        return Changes(replaced={"seller_months": months})
+
+    return publish_once(spark, "revenue_at_sale_rates", source, output, close, [rates]).read("seller_months")
+
+
+def _seller_months(market: Marketplace, history: DataFrame) -> DataFrame:
+    orders = lookup(market["shop_orders"], market["payments"], "order_key", refunded="refund_amount > 0")
+    lines = extend(views.lines(market), from_key=required_match_key("customer_currency"))
+    sold = lookup(lines, orders, "order_key", "inner", created_at="created_at", refunded="refunded")
+    sold = with_rate_then(sold, history, "USD", market["shop_orders"]).selectExpr(
+        "variant_key",
+        "refunded",
+        f"{month_start('created_at')} as month",
+        f"quantity * {convert('unit_price_customer', 'rate')} as usd",
+    )
+    totals = {
+        "order_lines": "count(*)",
+        "unconverted_lines": "count_if(usd is null)",
+        "revenue_usd": or_zero("sum(usd)"),
+        "refunded_usd": or_zero("sum(usd) filter (where refunded)"),
+    }
+    sold = lookup(sold, views.catalog(market), "variant_key", "inner", seller_key="seller_key")
+    months = aggregate(sold, ["seller_key", "month"], **totals)
+    return join_all(months, views.sellers(market), "seller_key").select("vendor_name", "month", *totals)
+
+
+def snapshot_diff(
+    spark: SparkSession, source: str, later: str | None = None, output: str | None = None
+) -> DataFrame:
+    """List the rows added, removed and changed from `source` to `later`, to review a load before use.
+
+    Either may be a store, an export or, for `later`, a combined export, by default the one beside
+    the source's tables. The published table `differences` also has each row's old and new values.
+    """
+    later = later or f"{source}/next_snapshot.parquet"
+    (old, _), (new, paths) = as_exported(spark, source), as_exported(spark, later)
+
+    def compare(base: Snapshot) -> Changes:
+        parts = (changed_rows(table, old[table.name], new[table.name]) for table in EXPORTED_TABLES)
+        return Changes(replaced={"differences": union(parts)})
+
+    snapshot = publish_once(spark, "snapshot_diff", source, output, compare, paths, later=later)
+    return snapshot.read("differences").drop("old_values", "new_values")
