@@ -21,10 +21,6 @@ def read_table(spark: SparkSession, folder: str, name: str = "documents") -> Dat
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
-def shuffle_partitions(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
 def one_row_per_id(docs: DataFrame) -> DataFrame:
     """The rows that have a `doc_id`; of several with the same one, that with the greatest text.
 

@@ -20,11 +20,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tradehall.llm.corpus import map_column, one_row_per_id, shuffle_partitions
-from tradehall.llm.ragged import Ragged, ranges
+from tradehall.llm.corpus import map_column, one_row_per_id
+from tradehall.llm.ragged import Ragged, offsets_of, ranges
 from tradehall.llm.words import scramble, word_spans
 from tradehall.operators.blocks import earlier
-from tradehall.operators.joins import aggregate, extend, spread
+from tradehall.operators.joins import aggregate, extend, shuffle_partitions, spread
 from tradehall.sources.scratch import scratch_table
 
 Weights = Mapping[str | None, float]
@@ -32,6 +32,8 @@ Weights = Mapping[str | None, float]
 # Every node of the tree splits a vector with one entry per source.
 MAX_SOURCES = 100_000
 
+# The sources are lined up in about this many stretches in all, a large one in more than a small one.
+_STRETCHES = 20_000
 # NumPy's hypergeometric samplers refuse larger urns.
 _NUMPY_URN_LIMIT = 10**9
 
@@ -110,8 +112,7 @@ def draw_mix(
         source_size=sizes,
         target=np.array(list(targets.values()), float),
         goal=goals,
-        # A source is lined up in many stretches if it is large, so that no task sorts much of it.
-        stretches=1 + (_stretches(all_words) * (sizes / max(all_words, 1))).astype(np.int64),
+        stretches=1 + (_STRETCHES * (sizes / max(all_words, 1))).astype(np.int64),
     )
     documents = sized.join(F.broadcast(sources), "source_no", "left")
 
@@ -146,21 +147,19 @@ def _numbered_sources(docs: DataFrame, **columns: Sequence) -> DataFrame:
     return docs.sparkSession.createDataFrame(table.append_column("source_no", [np.arange(len(table))]))
 
 
-def _stretches(all_words: int) -> int:
-    """Stretches, and the documents in each, both grow as the square root of the corpus."""
-    return math.isqrt(all_words) // 2
-
-
 def _lined_up(documents: DataFrame, seed: int) -> DataFrame:
-    """Add `before`, the words that precede a document in the random order of its source."""
-    luck = f"xxhash64({seed}, doc_id)"
+    """Add `before`, the words that precede a document in the random order of its source.
+
+    Documents are summed within their stretch. The totals of the stretches, whose number is fixed,
+    tell where each one starts.
+    """
+    luck, keys = f"xxhash64({seed}, doc_id)", ["source_no", "stretch"]
     documents = extend(documents.where("size > 0 and goal > 0"), stretch=f"pmod({luck}, stretches)")
-    keys = ["source_no", "stretch"]
-    stretches = aggregate(documents, keys, words="sum(size)").selectExpr(
-        *keys, f"coalesce(sum(words) {earlier(['source_no'], ['stretch'])}, 0) as carried"
-    )
-    placed = documents.join(stretches, keys)
-    return extend(placed, before=f"carried + coalesce(sum(size) {earlier(keys, [luck, 'doc_id'])}, 0)")
+    totals = aggregate(documents, keys, words="sum(size)").toArrow().sort_by([(key, "ascending") for key in keys])
+    sources, starts = totals["source_no"].to_numpy(), offsets_of(totals["words"].to_numpy())[:-1]
+    stretches = totals.select(keys).append_column("start", [starts - starts[np.searchsorted(sources, sources)]])
+    placed = documents.join(F.broadcast(documents.sparkSession.createDataFrame(stretches)), keys)
+    return extend(placed, before=f"start + coalesce(sum(size) {earlier(keys, [luck, 'doc_id'])}, 0)")
 
 
 class SplittingTree:

@@ -22,10 +22,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradehall.llm.chaining import align_chain, collinear_chains
-from tradehall.llm.corpus import identified_texts, in_portions, one_row_per_id, shuffle_partitions
+from tradehall.llm.corpus import identified_texts, in_portions, one_row_per_id
 from tradehall.llm.ragged import Ragged
 from tradehall.llm.words import shingles, word_hashes
-from tradehall.operators.joins import aggregate, extend, lookup
+from tradehall.operators.joins import aggregate, extend, lookup, shuffle_partitions
 from tradehall.sources.scratch import scratch_table
 
 Batches = Iterator[pa.RecordBatch]

@@ -30,10 +30,11 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from tokenizers import Tokenizer
 
-from tradehall.llm.corpus import identified_texts, in_portions, shuffle_partitions
+from tradehall.llm.corpus import identified_texts, in_portions
 from tradehall.llm.elias_fano import EliasFano
 from tradehall.llm.pieces import PORTION_BYTES, PieceEncoder, per_worker
 from tradehall.llm.ragged import Ragged, offsets_of, portions
+from tradehall.operators.joins import shuffle_partitions
 from tradehall.sources.files import Location
 
 _MAGIC = b"TOKENEF1"
