@@ -19,8 +19,8 @@ from tradehall.llm.pieces import tokenizer_path
 from tradehall.llm.ragged import Ragged, offsets_of
 
 _TRICKY = ["<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>", "'s", "'LL", "aaaaa", "!!!", "ΟΣ", "İ", "é", "é"]
-_PARTS = st.sampled_from([*_TRICKY, *" \n\t\x1c\x85  .,$1²the", "😀", "한", "가"])
-TEXTS = st.lists(st.lists(_PARTS | st.characters(max_codepoint=0x7FF), max_size=25).map("".join), max_size=5)
+_PARTS = st.sampled_from([*_TRICKY, *" \n\t\x1c\x85  .,$1²the", *"\u058b\u0898\u0323\u1c89", "😀", "한", "가"])
+TEXTS = st.lists(st.lists(_PARTS | st.characters(codec="utf-8"), max_size=25).map("".join), max_size=5)
 
 
 @pytest.fixture(scope="module", params=[queries.WORD_VOCABULARY, queries.BYTE_VOCABULARY])

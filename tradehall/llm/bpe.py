@@ -5,6 +5,7 @@ binary search finds in the sorted keys of the merge table. In every pass all wor
 pair of the lowest rank at once, and the words that have none leave the array.
 
 Vocabularies are JSON files of the `tokenizers` library, whose ids and decoded texts are reproduced.
+That library is asked only where the words end around a character so new that Unicode tables differ.
 """
 
 from __future__ import annotations
@@ -12,12 +13,13 @@ from __future__ import annotations
 import json
 import unicodedata
 from collections.abc import Callable
-from functools import partial
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
+import tokenizers
 from pyspark.sql import DataFrame
 
 from tradehall.llm.corpus import map_column
@@ -132,7 +134,7 @@ class Tokenizer:
     """A byte-level BPE, with or without end-of-word marks. Other kinds raise a ValueError."""
 
     def __init__(self, content: str):
-        definition = json.loads(content)
+        self._content, definition = content, json.loads(content)
         _check_supported(definition)
         model = definition["model"]
         vocabulary, suffix, alphabet = model["vocab"], model.get("end_of_word_suffix") or "", _byte_alphabet()
@@ -153,6 +155,19 @@ class Tokenizer:
         self._decodes_bytes = definition["decoder"] is not None
         self._spellings = _spellings(vocabulary | self._special, alphabet if self._decodes_bytes else [])
 
+    @cached_property
+    def _library(self) -> tokenizers.Tokenizer:
+        return tokenizers.Tokenizer.from_str(self._content)
+
+    def _words(self, text: str) -> list[str]:
+        if not text.isascii() and any(map(_is_recent, text)):
+            text = self._library.normalizer.normalize_str(text) if self._normalizers else text
+            as_text = tokenizers.decoders.ByteLevel().decode
+            return [as_text([word]) for word, _ in self._library.pre_tokenizer.pre_tokenize_str(text)]
+        for normalize in self._normalizers:
+            text = normalize(text)
+        return self._find_words(text)
+
     def _encode_pieces(self, pieces: list[str]) -> Ragged:
         words, piece_offsets, special_ids = [], [0], {}
         for piece in pieces:
@@ -161,10 +176,8 @@ class Tokenizer:
                     # A word of one byte holds the token's place.
                     special_ids[len(words)] = self._special[part]
                     words.append(" ")
-                    continue
-                for normalize in self._normalizers:
-                    part = normalize(part)
-                words += self._find_words(part)
+                else:
+                    words += self._words(part)
             piece_offsets.append(len(words))
 
         data = Ragged.of_texts(pa.array(words, pa.large_string()))
@@ -185,6 +198,12 @@ class Tokenizer:
         return pa.array([text.decode(errors="replace") for text in joined], pa.string())
 
 
+def _is_recent(character: str) -> bool:
+    """Whether Python's tables lack the character, or it is a combining mark that early ones lack."""
+    category = unicodedata.category(character)
+    return category == "Cn" or (category[0] == "M" and unicodedata.ucd_3_2_0.category(character) == "Cn")
+
+
 def _check_supported(definition: dict) -> None:
     model, decoder = definition["model"], definition["decoder"]
     unsupported = [option for option in ("dropout", "continuing_subword_prefix", "ignore_merges") if model.get(option)]
