@@ -20,7 +20,8 @@ def brute_force(rows: list[tuple]) -> dict[int, tuple]:
 
 
 def test_texts_made_of_the_same_few_blocks_stay_apart_across_batches_and_partitions(spark, configure):
-    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": 50, "spark.sql.adaptive.coalescePartitions.enabled": False})
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": 50})
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": False})
     texts = ["".join(letters) for size in range(8) for letters in itertools.product("ab", repeat=size)]
     texts += [*texts[::3], *["abababa"] * 200, "a b", "a\tb", "a \r\n b", " a b", "a b ", "a b", "éé", "éè"]
     rows = list(enumerate(texts))
@@ -34,6 +35,10 @@ def test_odd_rows_and_clashing_columns(spark):
     assert by_id(exact_duplicates(docs, block_bytes=70_000)) == brute_force(rows)
 
 
+def test_an_empty_table_has_no_groups(spark):
+    assert exact_duplicates(documents(spark, [])).collect() == []
+
+
 def test_contents_with_one_digest_get_different_names_and_all_count_as_borders():
     cells = {"doc_id": [1, 2, 3, 4], "width": [1] * 4, "place": [0] * 4, "position": [10, 11, 12, 13]}
     [named] = _name_runs([pa.record_batch(cells | {"digest": [7] * 4, "content": [b"a", b"b", b"b", b"c"]})])

@@ -29,11 +29,12 @@ def header(identifier: str) -> str:
 def test_files_declare_a_license_or_inherit_the_nearest(spark, monkeypatch):
     plans = []
     monkeypatch.setattr(licenses, "scratch_table", lambda rows: plans.append(rows) or scratch_table(rows))
+    title = "GNU GENERAL PUBLIC LICENSE\n Version 3, 29 June 2007\n"
     cases = {
         (1, "r", "LICENSE", f"MIT License\n\n{TEMPLATES['MIT'][-1]}"): ("MIT", "license file", 1),
         (2, "r", "main.c", "int x;"): ("MIT", "inherited", 1),
         (3, "r", "a/b/c/deep.c", None): ("MIT", "inherited", 1),
-        (4, "r", "lib/COPYING.txt", "GNU GENERAL PUBLIC LICENSE\n Version 3, 29 June 2007\n"): ("GPL-3.0", "license file", 4),
+        (4, "r", "lib/COPYING.txt", title): ("GPL-3.0", "license file", 4),
         (5, "r", "/lib/./x//y.c", ""): ("GPL-3.0", "inherited", 4),
         (6, "r", "library/z.c", "A driving licence is needed."): ("MIT", "inherited", 1),
         (7, "r", "lib/own.c", "// SPDX-License-Identifier: Apache-2.0"): ("Apache-2.0", "header", 7),
@@ -47,12 +48,12 @@ def test_files_declare_a_license_or_inherit_the_nearest(spark, monkeypatch):
         (15, None, "LICENSE-A", "ISC License"): ("ISC", "license file", 15),
         (16, None, "LICENSE-B", "ISC License"): ("ISC", "license file", 16),
     }
-    wrapped = ("MIT", "ISC", "Apache-2.0", "BSD-2-Clause", "BSD-3-Clause", "MPL-2.0", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "AGPL-3.0")
+    wrapped = "MIT ISC Apache-2.0 BSD-2-Clause BSD-3-Clause MPL-2.0 GPL-2.0 GPL-3.0 LGPL-2.1 AGPL-3.0".split()
     cases |= {(n, "r", f"{n}.c", header(name)): (name, "header", n) for n, name in enumerate(wrapped, 100)}
     rows = [*cases, (2, "r", "main.c", "int x;"), (None, "r", "a/LICENSE", "ISC License")]
 
     result = scan_licenses(files(spark, rows))
-    assert {doc_id: row[1:4] for doc_id, row in by_id(result).items()} == {row[0]: found for row, found in cases.items()}
+    assert {n: row[1:4] for n, row in by_id(result).items()} == {row[0]: found for row, found in cases.items()}
     assert plans and not any(map(runs_python, [*plans, result]))
 
 
@@ -74,7 +75,8 @@ def test_similarities_equal_the_cosine_of_dense_vectors(spark):
         n: max(sum(weight * template.get(term, 0) for term, weight in unit(wording).items()) for template in known)
         for n, wording in enumerate(wordings)
     }
-    best = licenses._best_templates(frame(spark, enumerate(wordings), passage=pa.int64(), wording=pa.string()), TEMPLATES)
+    passages = frame(spark, enumerate(wordings), passage=pa.int64(), wording=pa.string())
+    best = licenses._best_templates(passages, TEMPLATES)
     assert {row.passage: row.similarity for row in best.collect()} == pytest.approx(expected)
 
 

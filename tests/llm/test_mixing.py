@@ -19,7 +19,8 @@ def reshared(sizes: dict, weights: dict, total: float) -> dict:
     capped = {}
     while True:
         free = {source: weight for source, weight in weights.items() if source not in capped}
-        shares = {source: (total - sum(capped.values())) * weight / sum(free.values()) for source, weight in free.items()}
+        rest = total - sum(capped.values())
+        shares = {source: rest * weight / sum(free.values()) for source, weight in free.items()}
         above = {source: 3 * sizes[source] for source, share in shares.items() if share > 3 * sizes[source]}
         if not above:
             return capped | shares
@@ -95,6 +96,13 @@ def test_every_source_meets_its_target_whatever_the_order_and_partitioning(spark
     assert sorted(draw_mix(documents(spark, ROWS[::-1]), weights, **options).draws.collect()) == draws
 
 
+@pytest.mark.parametrize("rows", [[], ODD_ROWS[:3]], ids=["no rows", "no words"])
+def test_nothing_is_drawn_from_nothing(spark, rows):
+    docs = documents(spark, rows)
+    mix = draw_mix(docs, repeating_weights(docs, (5, 2, 1)))
+    assert mix.draws.collect() == [] and sorted(mix.documents.collect()) == [(row[0], 0, 0, 0.0) for row in rows]
+
+
 def test_the_mix_of_a_corpus_takes_each_target_and_no_document_more_than_thrice(spark, data_dir):
     taken = Counter()
     for row in by_id(queries.source_mix(spark, str(data_dir / "sf0.001"))).values():

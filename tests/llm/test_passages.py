@@ -47,7 +47,7 @@ def checked_passages(spark, rows: list[tuple], matcher: Matcher) -> dict[int, li
     return found
 
 
-@given(st.lists(st.tuples(st.integers(0, 300), st.integers(0, 300)), min_size=1, unique_by=(lambda a: a[0], lambda a: a[1])))
+@given(st.lists(st.tuples(*[st.integers(0, 300)] * 2), min_size=1, unique_by=(lambda a: a[0], lambda a: a[1])))
 @settings(deadline=None, database=None)
 def test_the_first_chain_is_the_best_by_quadratic_search_and_no_anchor_is_lost(anchors):
     best = {}
@@ -70,8 +70,9 @@ def test_alignment_crosses_edits_and_bridges_a_gap_but_stops_where_the_texts_par
 def test_exact_fuzzy_and_pieced_passages_are_found_and_clean_documents_left_alone(spark):
     shared, pieced = prose("shared", 120), prose("pieced", 60)
     fuzzy = [*shared[:30], "changed", *shared[31:60], *shared[61:90], "added", *shared[90:]]
-    middles = {1: pieced[:42], 2: pieced[18:], 3: pieced, 4: pieced, 5: shared, 6: fuzzy, 7: shared[:49], 8: shared[:50]}
-    middles |= {9: shared + shared, 10: ["la"] * 300, 11: ["la"] * 500} | dict.fromkeys(range(20, 60), shared)
+    middles = {1: pieced[:42], 2: pieced[18:], 3: pieced, 4: pieced, 5: shared, 6: fuzzy}
+    middles |= {7: shared[:49], 8: shared[:50], 9: shared + shared, 10: ["la"] * 300, 11: ["la"] * 500}
+    middles |= dict.fromkeys(range(20, 60), shared)
     rows = [(n, " ".join([*prose(n, 60), f"<{n}", *middle, f"{n}>", *prose(-n, 60)])) for n, middle in middles.items()]
     rows += [*ODD_ROWS, (9500, texts_by_id(ODD_ROWS)[9006])]
 

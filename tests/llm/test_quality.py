@@ -32,7 +32,8 @@ def test_a_site_decides_a_doubtful_text_as_far_as_it_has_evidence(spark):
         pages += [(f"https://{site}/{n}", text((site, n), 80), 1) for n in range(good)]
         pages += [(f"https://{site}/{n}", "!! ".join(prose((site, n), 80)).upper(), 0) for n in range(junk)]
     pages += [(None if n % 3 else "not a url", doubtful, n % 2) for n in range(30)]
-    docs = frame(spark, [(n, *page) for n, page in enumerate(pages)], doc_id=pa.int64(), url=pa.string(), text=pa.string())
+    rows = [(n, *page) for n, page in enumerate(pages)]
+    docs = frame(spark, rows, doc_id=pa.int64(), url=pa.string(), text=pa.string())
 
     scores = by_id(score_quality(docs, labelled(spark, [(n, page[2]) for n, page in enumerate(pages)])))
     prior = {site: scores[n].site_prior for n, site in enumerate(sites)}
@@ -62,3 +63,7 @@ def test_odd_rows_all_get_a_score_and_stay_if_nothing_is_labelled(spark, labels)
     assert all(0 <= row.quality <= 1 for row in scores.values())
     assert scores[9001].text_quality == scores[9002].text_quality
     assert (scores[9006].keep and not scores[9007].keep) if labels else all(row.keep for row in scores.values())
+
+
+def test_an_empty_table_gives_no_rows(spark):
+    assert score_quality(documents(spark, []), labelled(spark, [(1, 1)]), SITE_LEVELS).collect() == []

@@ -68,10 +68,15 @@ def test_the_band_join_equals_all_pairs(spark):
     assert by_id(near_duplicates(documents(spark, rows, "n_links", "buckets"))) == brute_force(rows)
 
 
+def test_an_empty_table_has_no_classes(spark):
+    assert jaccard_join(documents(spark, [])).collect() == []
+
+
 def test_templates_and_boilerplate_leave_few_members_to_verify(spark, monkeypatch):
     monkeypatch.setattr(links, "BLOCK_SHINGLES", 20_000)
+    common, own = "sequence(-100L, -1)", "sequence(id * 99, id * 99 + id % 2 * 50)"
     members = spark.range(900).selectExpr(
-        "id as doc_id", "1 as group_id", "1 as copies", "concat(sequence(-100L, -1), sequence(id * 99, id * 99 + id % 2 * 50)) as shingles"
+        "id as doc_id", "1 as group_id", "1 as copies", f"concat({common}, {own}) as shingles"
     )
     sets = members.selectExpr("*", "size(shingles) as size", "aggregate(shingles, 0L, (a, b) -> a ^ b) as digest")
     leaders = links._profiles(sets, 0.8).where("doc_id = leader").select("doc_id", "weight", "alike")
@@ -100,7 +105,8 @@ def test_trie_nodes_are_the_labels_with_a_common_prefix():
 def test_pairs_at_the_threshold_meet_as_often_as_promised():
     forest = Forest(recall=0.95)
     pairs = [prose(seed, 54) for seed in range(2000)]
-    one, other = (forest.buckets(shingles(word_hashes(pa.array([" ".join(p[:n]) for p in pairs])), 5)) for n in (44, 54))
+    texts = (pa.array([" ".join(words[:count]) for words in pairs]) for count in (44, 54))
+    one, other = (forest.buckets(shingles(word_hashes(side), 5)) for side in texts)
     assert (one == other).any(axis=1).mean() == pytest.approx(forest.recall_at(forest.prefixes()[-1]), abs=0.015)
 
 

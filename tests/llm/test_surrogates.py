@@ -34,7 +34,7 @@ SAMPLES = {
     "cyrillic": ("Ольга Петрова и Иван Петров", r"\w+ ([А-Я][а-я]{3})ова и \w+ \1ов"),
     "greek": ("Νίκος Παππάς", r"\w+ [Α-Ω][α-ωά]{4}ς"),
 }
-CLEAN = ["Version 1.2.3.4.5 of 2024-01-02 costs 1,000.50 at 12:30:45.", "Anna Anna Anna", "The End. New York, key: value"]
+CLEAN = ["Build 1.2.3.4.5 of 2024-01-02 12:30:45 costs 1,000.50.", "Anna Anna Anna", "The End. New York, key: value"]
 
 
 @pytest.fixture(scope="module")

@@ -78,7 +78,8 @@ def test_the_files_hold_every_document_in_order(spark, tmp_path, vocabulary):
 def test_the_end_id_may_be_absent_or_need_wider_ids(spark, output, vocabulary, end_id):
     rows = [(-(2**63), None), (2, "two words"), (2**63 - 1, "")]
     write_token_files(documents(spark, rows), output, vocabulary, end_id, shards=1)
-    assert by_id(read_token_files(spark, output)) == expected_rows(texts_by_id(rows), vocabulary, [end_id] * bool(end_id))
+    expected = expected_rows(texts_by_id(rows), vocabulary, [end_id] if end_id else [])
+    assert by_id(read_token_files(spark, output)) == expected
 
 
 def test_an_empty_table_gives_a_data_set_without_shards(spark, output, vocabulary):

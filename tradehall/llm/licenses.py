@@ -55,7 +55,8 @@ def scan_licenses(
         directory="array_join(slice(steps, 1, greatest(size(steps) - 1, 0)), '/')",
         is_license_file=f"coalesce(try_element_at(steps, -1) rlike r'{_LICENSE_FILE}', false)",
     )
-    files = scratch_table(_with_passages(files).select("doc_id", "repository", "directory", "is_license_file", "passages"))
+    files = _with_passages(files).select("doc_id", "repository", "directory", "is_license_file", "passages")
+    files = scratch_table(files)
 
     passages = files.selectExpr("doc_id", "explode(passages) as wording")
     passages = extend(passages, passage="unhex(sha2(wording, 256))")

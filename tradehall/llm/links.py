@@ -134,9 +134,9 @@ def _verify(leaders: DataFrame, sets: DataFrame, index: Index, threshold: float)
         lookup(leaders, sizes.where("members > 1"), "group_id", "inner", blocks="blocks"),
         block="pmod(xxhash64(doc_id), blocks)",
     ).join(sets.select("doc_id", "shingles"), "doc_id")
-    paired = extend(placed, other="explode(sequence(0, blocks - 1))").selectExpr(
-        "group_id", "least(block, other) as low", "greatest(block, other) as high", "block", "doc_id", "weight", "shingles"
-    )
+    others = "explode(sequence(0, blocks - 1)) as other"
+    paired = placed.selectExpr("group_id", "block", "doc_id", "weight", "shingles", others)
+    paired = extend(paired, low="least(block, other)", high="greatest(block, other)")
 
     def verify(members: pa.Table) -> pa.Table:
         return _verify_blocks(members.sort_by("block"), index, threshold)

@@ -167,7 +167,8 @@ def repeated_passages(docs: DataFrame, matcher: Matcher = Matcher()) -> DataFram
     texts = identified_texts(docs)
     seeds = scratch_table(texts.mapInArrow(matcher.seed, "seed bigint, doc_id bigint, start int, recurs boolean"))
     anchors = _led_to_first_holder(seeds, "seed", ambiguous="any(recurs)").where("doc_id != source_id or ambiguous")
-    pairs = aggregate(anchors, ["doc_id", "source_id"], anchors="flatten(collect_list(array(start, source_start, seed)))")
+    listed = "flatten(collect_list(array(start, source_start, seed)))"
+    pairs = aggregate(anchors, ["doc_id", "source_id"], anchors=listed)
 
     # The salt spreads the requests to a much-copied source, so that adaptive execution can split them.
     salt = f"pmod(xxhash64(doc_id), {shuffle_partitions(docs)}) as salt"

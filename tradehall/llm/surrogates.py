@@ -86,7 +86,9 @@ def replace_entities(docs: DataFrame, key: str) -> DataFrame:
     text = F.when(F.isnull("replacements"), F.col("doc.text")).otherwise(rewritten)
     edited = rows.join(edits, row, "left").withColumn("doc", F.col("doc").withField("text", text))
     return edited.selectExpr(
-        "doc.*", "bigint(coalesce(array_size(replacements), 0)) as n_entities", "coalesce(kinds, array()) as entity_kinds"
+        "doc.*",
+        "bigint(coalesce(array_size(replacements), 0)) as n_entities",
+        "coalesce(kinds, array()) as entity_kinds",
     )
 
 
@@ -111,7 +113,8 @@ def _assign(found: DataFrame, key: str) -> DataFrame:
     for attempt in range(_MAX_ATTEMPTS):
         drawn = scratch_table(_draw(waiting, key, attempt))
         taken = [real, *(earlier.drop("value") for earlier in assigned[1:])]
-        claims = aggregate(union([drawn, *taken]), ["kind", "surrogate"], owner="if(any(value is null), null, min(value))")
+        owner = "if(any(value is null), null, min(value))"
+        claims = aggregate(union([drawn, *taken]), ["kind", "surrogate"], owner=owner)
         judged = scratch_table(lookup(drawn, claims, ["kind", "surrogate"], owner="owner"))
         assigned.append(judged.where("value = owner").drop("owner"))
         waiting = judged.where("not value <=> owner").select("kind", "value")
@@ -137,9 +140,8 @@ def _draw(waiting: DataFrame, key: str, attempt: int) -> DataFrame:
     """Add a `surrogate` that depends only on the key, the attempt and the entity."""
     kind, body, luck = F.col("kind"), F.col("body"), F.col("luck")
     layout = _literal_map({name: f"^({each.head})?(.+?)({each.tail})?$" for name, each in KINDS.items()})[kind]
-    parts = waiting.withColumns(
-        {name: F.regexp_extract_all("value", layout, group)[0] for group, name in enumerate(("head", "body", "tail"), 1)}
-    )
+    groups = {"head": 1, "body": 2, "tail": 3}
+    parts = waiting.withColumns({name: F.regexp_extract_all("value", layout, n)[0] for name, n in groups.items()})
     secret = F.lit(hashlib.sha256(key.encode()).hexdigest())
     parts = parts.withColumns(
         {
