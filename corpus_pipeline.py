@@ -18,7 +18,7 @@ from tradehall.llm.mixing import mixed_documents, repeating_weights
 from tradehall.llm.pieces import tokenizer_path
 from tradehall.llm.quality import drop_low_quality
 from tradehall.llm.queries import SITE_LEVELS, SOURCE_WEIGHTS, WORD_VOCABULARY
-from tradehall.sources.scratch import scratch_table
+from tradehall.sources.scratch import new_folder, scratch_scope
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -55,9 +55,15 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the corpus's `documents`, through Parquet in the session's shared folder."""
-    docs = read_table(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = scratch_table(stage(spark, docs, sf_dir))
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply all stages to the corpus's `documents`.
+
+    Each stage's result is kept as Parquet under its name in `output`, by default a new folder in the
+    session's shared one. Its intermediate tables are removed as soon as that is written.
+    """
+    output, docs = output or new_folder(spark, "corpus"), read_table(spark, sf_dir)
+    for name, stage in STAGES:
+        with scratch_scope(spark):
+            stage(spark, docs, sf_dir).write.parquet(f"{output}/{name}")
+        docs = spark.read.parquet(f"{output}/{name}")
     return docs
