@@ -3,6 +3,9 @@
 Matching goes through a plain string, the *match key*, rather than a collation. Plain strings keep
 hash joins and hash aggregation available, and ICU collations also equate things that must stay
 apart here, such as digits of different scripts.
+
+Only letters are decomposed, and each to one base letter. So a Hangul syllable does not match its
+separate jamo, and a symbol such as the unequal sign does not match its two-part spelling.
 """
 
 from __future__ import annotations

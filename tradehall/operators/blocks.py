@@ -175,8 +175,9 @@ def decide_in_order(
         for end in sorted({last, *(min(cut, last - 1) for cut in cuts)}):
             part, first = rows.where(f"{turn} between {first} and {end}"), end + 1
             part = scratch_table(after(part, union(verdicts))) if verdicts else part
-            verdicts += front_to_back(part, part.count())
-        return verdicts if len(verdicts) <= _PARTS else [scratch_table(union(verdicts))]
+            found = front_to_back(part, part.count())
+            verdicts += found if len(found) < _PARTS else [scratch_table(union(found))]
+        return verdicts
 
     return decided + front_to_back(pending, count)
 

@@ -25,7 +25,7 @@ from tradehall.operators.claims import flag_taken, grant_claims
 from tradehall.operators.counters import counters_after
 from tradehall.operators.joins import aggregate, extend, lookup, union
 from tradehall.operators.related import ARRIVED, Facts
-from tradehall.operators.requests import typed_rows
+from tradehall.operators.requests import once, typed_rows
 from tradehall.operators.stock import allocate_stock
 from tradehall.rules import INSERT_RULES, TABLES_READ, Limits, first_broken
 from tradehall.schema import ORDER_ITEMS, REVIEW_PAIR, REVIEWS, TABLES, Table, foreign_keys_of
@@ -152,15 +152,20 @@ def _judge(
     market: Marketplace, requests: DataFrame, table: Table, as_of: datetime, at_most: float, limits: Limits
 ) -> _Judged:
     rows = typed_rows(select_requests(requests, "insert", [table.name]), table)
-    batch, reach = None, market
+    batch, reach, long_texts = None, market, []
     read = (table.name, *TABLES_READ[table.name])
     if table.name in _LARGE_TABLES_READ or any(is_large(market, name) for name in read):
         batch = Batch(rows)
-        rows, reach = batch.rows, _within_reach(market, table, batch)
+        # No rule reads these, so they stay out of the joins and contests.
+        long_texts = [f.name for f in table.fields if f.type == "string" and f.nullable and not f.length]
+        rows, reach = batch.rows.drop(*long_texts), _within_reach(market, table, batch)
 
     rows = with_eligibility(Facts(reach, at_most, limits), table, rows, as_of)
     rows = _with_contests(reach[table.name], table, rows, batch)
     rows = checkpoint(rows.withColumn("reason", first_broken(INSERT_RULES[table.name])))
+    if long_texts:
+        # Knowing that each `seq` occurs once, Spark skips this join wherever the texts are not used.
+        rows = rows.join(once(batch.rows.select("seq", *long_texts)), "seq", "left")
     counters = counters_after(market, batch, rows.where("reason is null")) if table is ORDER_ITEMS else {}
     return _Judged(table, rows, counters)
 

@@ -51,10 +51,10 @@ def category_revenue_share(spark: SparkSession, source: Source) -> DataFrame:
     whole, so the shares can add up to less than 100.
     """
     market = open_marketplace(spark, source)
-    sold = views.variant_sales(market, revenue=f"sum({LINE_SPEND})")
-    all_revenue = views.lines(market).selectExpr(f"sum({LINE_SPEND})").scalar()
+    sold = aggregate(views.lines(market), "variant_key", revenue=f"sum({LINE_SPEND})")
+    all_revenue = sold.selectExpr("sum(revenue)").scalar()
     return (
-        aggregate(sold, "category_key", revenue=total("revenue"))
+        aggregate(sold.join(views.catalog(market), "variant_key"), "category_key", revenue=total("revenue"))
         .join(views.categories(market), "category_key")
         .withColumn("all_revenue", all_revenue)
         .selectExpr("category_name", "revenue", f"{percent('revenue', 'all_revenue')} as share_pct")
