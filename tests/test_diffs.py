@@ -16,7 +16,8 @@ from tradehall.schema import EXPORTED_TABLES
 def test_an_export_against_a_combined_export(spark, tmp_path, output):
     line = row("order_items", order_code="O-1", stock_control_unit="Vé")
     reviews = [row("reviews", number) for number in range(4)]
-    export = write_export(tmp_path, reviews=reviews, order_items=[line], brands=[row("brands")], fx_rates=[row("fx_rates")])
+    others = {name: [row(name)] for name in ("brands", "fx_rates")}
+    export = write_export(tmp_path, reviews=reviews, order_items=[line], **others)
     later = [
         ("reviews", reviews[0] | {"rating": 1}),
         ("reviews", reviews[0] | {"title": "not a column of reviews"}),
@@ -28,7 +29,8 @@ def test_an_export_against_a_combined_export(spark, tmp_path, output):
         ("fx_rates", row("fx_rates")),
         ("wish_lists", reviews[3]),
     ]
-    types = {"export_id": "bigint", "table_name": "string"} | {c: t for each in EXPORTED_TABLES for c, t in each.types.items()}
+    types = {"export_id": "bigint", "table_name": "string"}
+    types |= {column: type_ for table in EXPORTED_TABLES for column, type_ in table.types.items()}
     rows = [values | {"export_id": number, "table_name": name} for number, (name, values) in enumerate(later)]
     write_table(f"{export}/next_snapshot.parquet", types, rows)
 

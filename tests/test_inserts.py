@@ -10,9 +10,10 @@ from tests.support import made_up
 from tests.support.compare import assert_quarantined, assert_same_rows, assert_same_tables
 from tests.support.exports import write_export
 from tests.support.row_by_row import Model, key
-from tradehall.plans import ingest, load
+from tradehall.plans import allocation, ingest, load
 from tradehall.rules import INSERT_RULES
 from tradehall.schema import TABLES
+from tradehall.settings import BLOCK_ROWS_SETTING
 
 INGEST_JOBS = {
     "shoppers": ingest.ingest_shoppers,
@@ -50,8 +51,12 @@ def test_made_up_feed_breaks_every_rule(tmp_path):
     assert {v["target_table"] for v in verdicts if not v["reason"]} == set(TABLES)
 
 
-@pytest.mark.parametrize("table", INGEST_JOBS)
-def test_ingest(spark, export, output, table):
+@pytest.mark.parametrize(
+    ("table", "block_rows"),
+    [*((table, 100_000) for table in INGEST_JOBS), ("order_items", 60), ("shipments", 2), ("categories", 2)],
+)
+def test_ingest(spark, export, output, configure, table, block_rows):
+    configure({BLOCK_ROWS_SETTING: block_rows})
     model = Model(export)
     verdicts = insert_table_by_table(model, [table])
 
@@ -118,3 +123,9 @@ def test_checkout(spark, export, output):
 
     assert_same_rows(load.checkout_load(spark, export, output), expected)
     assert_published(spark, output, model, verdicts)
+
+
+def test_whole_orders_get_the_same_stock_in_many_blocks(spark, export, configure):
+    in_one_block = allocation.atomic_order_allocation(spark, export).collect()
+    configure({BLOCK_ROWS_SETTING: 60})
+    assert_same_rows(allocation.atomic_order_allocation(spark, export), in_one_block)

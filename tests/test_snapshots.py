@@ -114,11 +114,12 @@ def test_a_feed_file_is_applied_to_a_store_once_and_a_new_one_is_noticed(spark,
 
 
 def test_publishing_again_follows_a_changed_source_and_only_that(spark, tmp_path, output):
+    quote = made_up.request("upsert", "fx_rates", from_currency="x", to_currency="x", rate="3")
     tables = {
         "countries": [made_up.row("countries")],
         "fx_rates": [made_up.row("fx_rates", rate="2")],
         "product_variants": [made_up.row("product_variants", price="10")],
-        "change_feed": made_up.feed(made_up.request("upsert", "fx_rates", from_currency="x", to_currency="x", rate="3")),
+        "change_feed": made_up.feed(quote),
     }
     source = write_export(tmp_path / "source", **tables)
 

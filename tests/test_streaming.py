@@ -16,10 +16,28 @@ from tests.support.compare import assert_quarantined, assert_same_rows, assert_s
 from tests.support.exports import write_export
 from tests.support.row_by_row import Model, key, new_row
 from tradehall import SnapshotStore, open_snapshot
+from tradehall.settings import BATCH_ROWS_SETTING
 from tradehall.streaming.backlog import stream_carrier_backlog
 from tradehall.streaming.demand import start_hourly_demand, stream_hourly_demand
 from tradehall.streaming.inserts import stream_marketplace_inserts, stream_order_intake
-from tradehall.streaming.ratings import start_product_ratings
+from tradehall.streaming.ratings import start_product_ratings, stream_product_ratings
+
+
+def stopped_and_resumed(job, *arguments, published: bool = True, **options):
+    """The result of a stream that is killed in its second batch, before or after publishing it."""
+    commit = SnapshotStore.commit
+
+    def stop_in_second_batch(store, *changes):
+        first_batch = not store.versions()
+        if first_batch or published:
+            commit(store, *changes)
+        if not first_batch:
+            raise InterruptedError
+
+    with pytest.MonkeyPatch.context() as patched, pytest.raises(StreamingQueryException, match="InterruptedError"):
+        patched.setattr(SnapshotStore, "commit", stop_in_second_batch)
+        job(*arguments, **options)
+    return job(*arguments, **options)
 
 
 def test_inserts_of_all_tables(spark, export, output):
@@ -29,7 +47,7 @@ def test_inserts_of_all_tables(spark, export, output):
             reason, stored = model.insert(request)
             expected.append((request["seq"], request["target_table"], reason, stored.get("amount")))
 
-    assert_same_rows(stream_marketplace_inserts(spark, export, output, batches=2), expected)
+    assert_same_rows(stopped_and_resumed(stream_marketplace_inserts, spark, export, output, batches=2), expected)
     assert_same_tables(spark, output, model)
     assert_quarantined(spark, output, model, (seq for seq, _, reason, _ in expected if reason))
 
@@ -47,7 +65,7 @@ def test_order_intake(spark, export, output):
         accepted = (len(quantities), sum(quantities))
         expected.append((variant["stock_control_unit"], *accepted, variant["stock_number"], total_sold))
 
-    assert_same_rows(stream_order_intake(spark, export, output), expected)
+    assert_same_rows(stopped_and_resumed(stream_order_intake, spark, export, output), expected)
     assert_same_tables(spark, output, model)
 
 
@@ -61,7 +79,7 @@ def test_carrier_backlog(spark, export, output):
         newly = sum(stored["delivered_at"] is None for stored in delivered)
         expected.append((carrier["name"], len(shipments), len(shipments) - len(delivered), newly))
 
-    assert_same_rows(stream_carrier_backlog(spark, export, output), expected)
+    assert_same_rows(stopped_and_resumed(stream_carrier_backlog, spark, export, output), expected)
     assert_same_tables(spark, output, model)
     assert_quarantined(spark, output, model, skipped)
 
@@ -85,22 +103,23 @@ def test_hourly_demand(spark, export):
 
 
 @pytest.mark.parametrize("published", [False, True], ids=["before publishing", "after publishing"])
-def test_a_stop_in_the_second_batch_loses_and_repeats_nothing(spark, unruly, output, monkeypatch, published):
-    commit = SnapshotStore.commit
+def test_a_stop_in_the_second_batch_loses_and_repeats_nothing(spark, unruly, output, published):
+    demand = stopped_and_resumed(stream_hourly_demand, spark, unruly, output, published=published)
+    assert_same_rows(demand, hourly_demand(Model(unruly)))
+    assert SnapshotStore(spark, output).versions() == [1, 2, 3]
 
-    def stop_in_second_batch(store, *arguments):
-        first_batch = not store.versions()
-        if first_batch or published:
-            commit(store, *arguments)
-        if not first_batch:
-            raise InterruptedError
 
-    with monkeypatch.context() as patched, pytest.raises(StreamingQueryException):
-        patched.setattr(SnapshotStore, "commit", stop_in_second_batch)
-        stream_hourly_demand(spark, unruly, output)
+def test_ratings_survive_a_stop(spark, unruly, output):
+    resumed = stopped_and_resumed(stream_product_ratings, spark, unruly, output, batches=2)
+    assert_same_rows(resumed, stream_product_ratings(spark, unruly, batches=1))
 
-    assert_same_rows(stream_hourly_demand(spark, unruly, output), hourly_demand(Model(unruly)))
-    assert SnapshotStore(spark, output).versions() == [1, 2, 3]
+
+def test_a_backlog_is_taken_in_portions_in_arrival_order(spark, unruly, output, configure):
+    configure({BATCH_ROWS_SETTING: 200})
+    assert_same_rows(stream_hourly_demand(spark, unruly, output, batches=1), hourly_demand(Model(unruly)))
+    store = SnapshotStore(spark, output)
+    first, second, third = (store.open(version).notes["last_seq"] for version in store.versions())
+    assert first < second < third
 
 
 def deliver(rows: pa.Table, inbox: Path, name: str) -> str:
