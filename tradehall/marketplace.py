@@ -133,3 +133,7 @@ class Marketplace:
         """Expose every table, as stored, to `spark.sql` under its name."""
         for name in TABLES:
             self.rows(name).createOrReplaceTempView(prefix + name)
+
+
+# Tables by name, with at least their match keys.
+KeyedTables = Marketplace | Mapping[str, DataFrame]

@@ -9,7 +9,7 @@ from dataclasses import asdict
 from pyspark.sql import DataFrame
 
 from tradehall.functions.json_text import is_json, json_elements
-from tradehall.marketplace import Marketplace
+from tradehall.marketplace import KeyedTables
 from tradehall.operators.blocks import AFTER_ALL, BEFORE_ALL, running_before
 from tradehall.operators.joins import Keys, aggregate, extend, join_all, lookup
 from tradehall.rules import Limits
@@ -30,12 +30,7 @@ class Facts:
     stored rows and those that arrived before it. `at_most` bounds the requests involved, if known.
     """
 
-    def __init__(
-        self,
-        tables: Marketplace | Mapping[str, DataFrame],
-        at_most: float = math.inf,
-        limits: Limits = Limits(),
-    ):
+    def __init__(self, tables: KeyedTables, at_most: float = math.inf, limits: Limits = Limits()):
         self._tables = tables
         self._limits = limits
         self.at_most = at_most

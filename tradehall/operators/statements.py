@@ -12,15 +12,15 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
-from tradehall.concurrency import for_each_after
+from tradehall.concurrency import for_each, for_each_after
 from tradehall.functions.text import match_key
 from tradehall.marketplace import Changes, Marketplace
-from tradehall.operators.deletes import delete, judge_deletes
+from tradehall.operators.deletes import delete, free_keys, judge_deletes
 from tradehall.operators.inserts import insert
 from tradehall.operators.joins import aggregate, empty, extend, lookup, union
 from tradehall.operators.updates import Merge, update
 from tradehall.rules import Limits
-from tradehall.schema import SHOPPERS, TABLES, Table, foreign_keys_to
+from tradehall.schema import SHOPPERS, TABLES, OnDelete, Table, foreign_keys_to
 from tradehall.sources.feed import select_requests
 from tradehall.sources.scratch import scratch_table
 
@@ -106,25 +106,36 @@ def _orders_taken_along(merge: Merge) -> DataFrame:
 def _run_deletes(
     market: Marketplace, requests: DataFrame, tables: Collection[str]
 ) -> tuple[list[DataFrame], Changes]:
-    """The verdicts of the delete statements, and what the committed ones change together."""
+    """The verdicts of the delete statements, and what the committed ones change together.
 
-    def removal(results: Mapping[str, tuple[DataFrame, bool]]) -> Changes:
-        committed = {name: verdicts for name, (verdicts, commits) in results.items() if commits}
-        return delete(market, union(committed.values()), list(committed)).changes if committed else Changes()
+    Statements are judged on a copy of the match keys alone, so the tables are rewritten only once.
+    """
+    if not tables:
+        return [], Changes()
+    needs = {name: _deletes_read(TABLES[name]) for name in reversed(TABLES) if name in tables}
+
+    def keys_of(name: str) -> DataFrame:
+        return scratch_table(market[name].drop(*TABLES[name].columns))
+
+    keys = for_each(market.spark, keys_of, set(needs).union(*needs.values()))
 
     def run(name: str, earlier: Mapping[str, tuple[DataFrame, bool]]) -> tuple[DataFrame, bool]:
-        judged = judge_deletes(market.apply(removal(earlier)), select_requests(requests, "delete", [name]), [name])
+        remaining = dict(keys)
+        for table, verdicts in ((TABLES[other], each) for other, (each, commits) in earlier.items() if commits):
+            # Whatever lies further down a cascade that nothing blocked blocks nothing itself.
+            for reached in (table, *(fk.child for fk in foreign_keys_to(table, OnDelete.CASCADE))):
+                rows = remaining[reached.name]
+                remaining[reached.name] = rows.join(free_keys(verdicts, table), table.row_keys, "left_anti")
+        judged = judge_deletes(remaining, select_requests(requests, "delete", [name]), [name])
         verdicts = scratch_table(extend(judged, op="'delete'", reason="if(status = 'BLOCKED', status, null)"))
         return verdicts, _commits(verdicts)
 
-    needs = {name: _deletes_read(TABLES[name]) for name in reversed(TABLES) if name in tables}
     results = for_each_after(market.spark, run, needs)
-    if not results:
-        return [], Changes()
-    judged = union(verdicts for verdicts, _ in results.values())
+    committed = [name for name, (_, commits) in results.items() if commits]
+    judged = scratch_table(union(verdicts for verdicts, _ in results.values()))
     removed = judged.where("status = 'FREE'").select("op", "target_table", "key", "key2").distinct()
     shrinkage = removed.selectExpr("op", "target_table", "-1 as growth")
-    return [judged.select("seq", "op", "target_table", "reason"), shrinkage], removal(results)
+    return [judged.select("seq", "op", "target_table", "reason"), shrinkage], delete(market, judged, committed).changes
 
 
 def _deletes_read(table: Table) -> set[str]:
