@@ -8,7 +8,7 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from tradehall.schema import LOOKUP_KINDS, LOOKUPS, TABLES
+from tradehall.schema import EXPORTED_TABLES, LOOKUP_KINDS, LOOKUPS, TABLES
 from tradehall.sources.feed import FEED_SCHEMA
 
 _ARROW_TYPES = {
@@ -27,6 +27,9 @@ FILE_TYPES = {
     "fx_rate_history": {"quote_id": "bigint", **TABLES["fx_rates"].types, "valid_from": "timestamp_ntz"},
     **{name: table.types for name, table in TABLES.items() if name not in LOOKUP_KINDS},
 }
+COMBINED_TYPES = {"export_id": "bigint", "table_name": "string"} | {
+    column: type_ for table in EXPORTED_TABLES for column, type_ in table.types.items()
+}
 
 
 def _arrow_type(type_: str) -> pa.DataType:
@@ -42,7 +45,7 @@ def write_export(folder: Path, **tables: list[dict]) -> str:
     """Write the given tables and feeds; those left out are empty."""
     Path(folder).mkdir(exist_ok=True)
     tables["lookups"] = [row | {"kind": kind} for kind in LOOKUP_KINDS for row in tables.get(kind, [])]
-    for name, types in FILE_TYPES.items():
+    for name, types in (FILE_TYPES | {"next_snapshot": COMBINED_TYPES}).items():
         write_table(f"{folder}/{name}.parquet", types, tables.get(name, []))
     return str(folder)
 

@@ -5,12 +5,11 @@ from __future__ import annotations
 import json
 
 from tests.support.compare import assert_same_rows
-from tests.support.exports import write_export, write_table
+from tests.support.exports import COMBINED_TYPES, write_export, write_table
 from tests.support.made_up import feed, request, row
 from tradehall import open_snapshot
 from tradehall.plans.publish import snapshot_diff
 from tradehall.plans.update import update_categories
-from tradehall.schema import EXPORTED_TABLES
 
 
 def test_an_export_against_a_combined_export(spark, tmp_path, output):
@@ -29,10 +28,8 @@ def test_an_export_against_a_combined_export(spark, tmp_path, output):
         ("fx_rates", row("fx_rates")),
         ("wish_lists", reviews[3]),
     ]
-    types = {"export_id": "bigint", "table_name": "string"}
-    types |= {column: type_ for table in EXPORTED_TABLES for column, type_ in table.types.items()}
     rows = [values | {"export_id": number, "table_name": name} for number, (name, values) in enumerate(later)]
-    write_table(f"{export}/next_snapshot.parquet", types, rows)
+    write_table(f"{export}/next_snapshot.parquet", COMBINED_TYPES, rows)
 
     expected = [
         ("reviews", "1", "", "changed", "comment,user_email"),
