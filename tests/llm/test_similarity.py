@@ -83,6 +83,29 @@ def test_templates_and_boilerplate_leave_few_members_to_verify(spark, monkeypatc
     assert leaders.collect() == [(0, 450, True)]
 
 
+def chained_families() -> list[str]:
+    """Pairs of near copies that all begin with the same long passage."""
+    pages = [f"{text('terms of use', 120)} {text(('page', n), 50)}" for n in range(150)]
+    return pages + [f"{page} and more" for page in pages]
+
+
+def one_large_family() -> list[str]:
+    """Lightly edited copies of one text, whose edits recur, and a few that are edited more heavily."""
+    draw, words = random.Random(8), prose("much copied", 300)
+    return [edited(words, draw, edits, spellings=2) for edits in [2] * 290 + [5] * 10]
+
+
+@pytest.mark.parametrize("texts", [chained_families, one_large_family])
+def test_a_large_group_is_not_compared_block_by_block(spark, monkeypatch, texts):
+    monkeypatch.setattr(links, "BLOCK_SHINGLES", 20_000)
+    pair_up, paired = links._in_block_pairs, []
+    monkeypatch.setattr(links, "_in_block_pairs", lambda *tables: paired.append(pair_up(*tables)) or paired[-1])
+    rows = list(enumerate(texts()))
+
+    assert by_id(jaccard_join(documents(spark, rows))) == brute_force(rows)
+    assert 0 < paired[0].count() <= 2 * len(rows)
+
+
 def test_prefixes_shorten_until_the_recall_is_reached():
     forest = Forest()
     shortest = forest.prefixes()[-1]

@@ -7,11 +7,13 @@
    of those have no link and leave. Members that differ in nothing else are interchangeable, and one
    *leader* stands for them. So pages that share boilerplate, or fill in one template, cost no more
    than their number.
-4. What remains is cut into blocks of bounded size. A task takes two blocks, verifies the members
-   that the index lets meet, and returns one row per linked member.
+4. A group that is still large is split where its members share no rare shingle. In a large part,
+   the members that are certain to be similar to each other form its *core*. See `crowds`.
+5. Groups are cut into blocks of bounded size. A task takes two blocks that are not both of the core,
+   verifies the members that the index lets meet, and returns one row per linked member.
 
-Shingles are compared by their 64-bit hashes. Only a huge group of mutually similar texts that all
-differ in shared shingles needs many pairs of blocks, and those spread over the whole cluster.
+Shingles are compared by their 64-bit hashes. Only a huge family of texts that differ from each other
+by about the threshold needs many pairs of blocks, and those spread over the whole cluster.
 """
 
 from __future__ import annotations
@@ -24,10 +26,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tradehall.llm.corpus import identified_texts, map_column
+from tradehall.llm.crowds import core_members, rare_shingles
 from tradehall.llm.ragged import Ragged, of_matrix
 from tradehall.llm.words import distinct, scramble, shingles, word_hashes
 from tradehall.operators.components import connected_components
-from tradehall.operators.joins import aggregate, extend, lookup, spread
+from tradehall.operators.joins import aggregate, extend, lookup, spread, union
 from tradehall.sources.scratch import scratch_table
 
 SHINGLE_WORDS = 5
@@ -36,6 +39,8 @@ SIMILARITY = 0.8
 BLOCK_SHINGLES = 1 << 19
 # Each member counts for this many shingles more than it has, which also bounds a block's members.
 _MEMBER_LOAD = 1024
+# Up to this many blocks, comparing each with each costs less than looking for shortcuts.
+_FEW_BLOCKS = 3
 
 
 class Index(Protocol):
@@ -78,7 +83,8 @@ def linked_documents(docs: DataFrame, index: Index, threshold: float, words: int
         map_column(texts.join(grouped, "doc_id"), as_sets, "shingles array<bigint>, size bigint, digest bigint")
     )
     profiles = scratch_table(_profiles(sets, threshold))
-    verified = scratch_table(_verify(profiles.where("doc_id = leader"), sets, index, threshold))
+    leaders = _with_shortcuts(profiles.where("doc_id = leader"), sets, threshold)
+    verified = scratch_table(union([_verify(leaders, sets, index, threshold), _links_within_cores(leaders)]))
 
     led = lookup(profiles, _classes(verified), {"leader": "doc_id"}, class_id="class_id", links="links")
     linked = lookup(
@@ -102,7 +108,7 @@ def _groups(sketches: DataFrame) -> DataFrame:
 
 
 def _blocks_needed() -> str:
-    return f"ceil(sum(size + {_MEMBER_LOAD}) / {BLOCK_SHINGLES})"
+    return f"least(ceil(sum(size + {_MEMBER_LOAD}) / {BLOCK_SHINGLES}), count(*))"
 
 
 def _profiles(sets: DataFrame, threshold: float) -> DataFrame:
@@ -127,16 +133,55 @@ def _profiles(sets: DataFrame, threshold: float) -> DataFrame:
     return lookup(described, leaders, profile, leader="leader", weight="weight", alike=alike).drop("shared", "digest")
 
 
+def _with_shingles(members: DataFrame, sets: DataFrame) -> DataFrame:
+    return members.join(sets.select("doc_id", "shingles"), "doc_id")
+
+
+def _large_groups(leaders: DataFrame) -> DataFrame:
+    return aggregate(leaders, "group_id", blocks=_blocks_needed()).where(f"blocks > {_FEW_BLOCKS}")
+
+
+def _with_shortcuts(leaders: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
+    """The leaders with large groups split as far as no link forbids, and whether they are `in_core`."""
+    large = scratch_table(_large_groups(leaders))
+    if large.isEmpty():
+        return extend(leaders, in_core="false")
+    crowd = lookup(leaders, large, "group_id", "inner")
+    parts = _groups(rare_shingles(_with_shingles(crowd, sets), threshold))
+    others = leaders.join(large, "group_id", "left_anti")
+    leaders = scratch_table(union([others, crowd.drop("group_id").join(parts, "doc_id")]))
+
+    crowd = scratch_table(lookup(leaders, _large_groups(leaders), "group_id", "inner"))
+    core = core_members(_with_shingles(crowd, sets), threshold)
+    return scratch_table(lookup(leaders, core, "doc_id", in_core="true").fillna(False, "in_core"))
+
+
+def _links_within_cores(leaders: DataFrame) -> DataFrame:
+    """What `_verify` would find among the members of each core."""
+    members = leaders.where("in_core")
+    cores = aggregate(members, "group_id", root="min(doc_id)", total="sum(weight)")
+    linked = lookup(members, cores, "group_id", root="root", total="total").where("total > weight")
+    return linked.selectExpr("doc_id", "root", "total - weight as links")
+
+
+def _in_block_pairs(leaders: DataFrame, sets: DataFrame) -> DataFrame:
+    """Each member once for each pair of blocks, `low` and `high`, that it is in. A core's blocks come last."""
+    sides = aggregate(leaders, ["group_id", "in_core"], blocks=_blocks_needed(), members="count(*)")
+    sizes = aggregate(
+        sides, "group_id", blocks="sum(blocks)", fringe="sum(if(in_core, 0, blocks))", members="sum(members)"
+    ).where("members > 1 and fringe > 0")
+    placed = extend(
+        lookup(leaders, sizes, "group_id", "inner", blocks="blocks", fringe="fringe"),
+        block="if(in_core, fringe, 0) + pmod(xxhash64(doc_id), if(in_core, blocks - fringe, fringe))",
+    )
+    others = "explode(sequence(0, if(in_core, fringe, blocks) - 1)) as other"
+    paired = _with_shingles(placed, sets).selectExpr("group_id", "block", "doc_id", "weight", "shingles", others)
+    return extend(paired, low="least(block, other)", high="greatest(block, other)")
+
+
 def _verify(leaders: DataFrame, sets: DataFrame, index: Index, threshold: float) -> DataFrame:
     """Per pair of blocks and linked `doc_id` in it: the weight of its `links` and a connected `root`."""
-    sizes = aggregate(leaders, "group_id", blocks=f"least({_blocks_needed()}, count(*))", members="count(*)")
-    placed = extend(
-        lookup(leaders, sizes.where("members > 1"), "group_id", "inner", blocks="blocks"),
-        block="pmod(xxhash64(doc_id), blocks)",
-    ).join(sets.select("doc_id", "shingles"), "doc_id")
-    others = "explode(sequence(0, blocks - 1)) as other"
-    paired = placed.selectExpr("group_id", "block", "doc_id", "weight", "shingles", others)
-    paired = extend(paired, low="least(block, other)", high="greatest(block, other)")
+    paired = _in_block_pairs(leaders, sets)
 
     def verify(members: pa.Table) -> pa.Table:
         return _verify_blocks(members.sort_by("block"), index, threshold)
