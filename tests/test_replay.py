@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 import re
 from collections.abc import Callable
+from itertools import product
 
 import pytest
 
@@ -15,12 +16,13 @@ from tests.support.row_by_row import Model, key, new_row, sent_values
 from tradehall import open_marketplace
 from tradehall.operators.blocks import AFTER_ALL
 from tradehall.plans.load import change_feed_replay
+from tradehall.replay import registry
 from tradehall.replay.history import History, Timeline
-from tradehall.replay.registry import register
 from tradehall.replay.tables import stored_births
 from tradehall.schema import FOREIGN_KEYS, SHOP_ORDERS, SHOPPERS, TABLES, foreign_keys_of, foreign_keys_to
 from tradehall.settings import BLOCK_ROWS_SETTING
 
+NEVER = 2**63 - 1
 UNSUPPORTED_COLUMNS = {"shop_orders": {"user_email", "shipping_country_name"}, "shipments": {"tracking_number"}}
 
 
@@ -155,17 +157,33 @@ def test_the_maximum_over_spans_that_end_equals_a_loop(spark):
 
 
 def test_registry_equals_a_dictionary(spark, any_block_size):
-    draw, never = random.Random(11), 2**63 - 1
+    draw = random.Random(11)
     names = ["hot"] * 12 + [f"n{number}" for number in range(60)]
-    stored = {name: (name, draw.choice([never, never, 90])) for name in names[::2]}
-    tenants, requests, expected = dict(stored), [], []
+    stored = {name: (name, draw.choice([NEVER, NEVER, 90])) for name in names[::2]}
+    requests = []
     for seq in range(260):
         action = draw.choice(["claim", "attach", "attach", "move", "free"])
         first, allowed = draw.choice(names), draw.random() < 0.8
         second = draw.choice(names) if action == "move" or (action != "free" and seq % 2) else None
-        tenant = (f"row {seq}", draw.choice([never, never, seq + 30]))
+        tenant = (f"row {seq}", draw.choice([NEVER, NEVER, seq + 30]))
         requests.append((seq, action, first, second, allowed, tenant))
+    assert_registered(spark, requests, stored)
 
+
+def test_requests_without_a_rival_are_registered_without_a_walk(spark, configure, monkeypatch):
+    configure({BLOCK_ROWS_SETTING: 60})
+    monkeypatch.delattr(registry, "walk")
+    expiries, stored, requests = (None, -1, NEVER), {}, []
+    cases = product(("claim", "attach", "move", "free"), (None, "a", "b"), (True, False, None), expiries, expiries)
+    for seq, (action, second, allowed, *ends) in enumerate(cases):
+        stored |= {f"{name}{seq}": (f"{name}{seq}", end) for name, end in zip("ab", ends) if end}
+        requests.append((seq, action, f"a{seq}", second and f"{second}{seq}", allowed, (f"row {seq}", NEVER)))
+    assert_registered(spark, requests, stored)
+
+
+def assert_registered(spark, requests: list[tuple], stored: dict[str, tuple]) -> None:
+    tenants, expected = dict(stored), []
+    for seq, action, first, second, allowed, tenant in requests:
         tenants = {name: held for name, held in tenants.items() if held[1] >= seq}
         one, other = tenants.get(first), tenants.get(second)
         possible = {
@@ -180,11 +198,11 @@ def test_registry_equals_a_dictionary(spark, any_block_size):
             tenants |= dict.fromkeys({first, second if action == "claim" else first} - {None}, tenant)
         elif applied and other is None:
             del tenants[first]
-            tenants |= {second: one} if action == "move" else {}
+            tenants |= {second: one} if action == "move" and second else {}
 
     tenant_type = "tenant struct<entity: string, expires: bigint>"
     schema = f"seq long, action string, first string, second string, allowed boolean, {tenant_type}"
-    results = register(
+    results = registry.register(
         spark.createDataFrame(requests, schema),
         spark.createDataFrame(list(stored.items()), f"name string, {tenant_type}"),
         len(requests),

@@ -1,6 +1,7 @@
 """Who holds a key at each moment, while inserts take keys, deletes free them and renames move them.
 
-Consecutive blocks of requests are walked side by side. A request waits for the next pass only if it
+In a feed of several blocks, a request whose keys no other asks for is judged by a plain expression.
+The rest are walked in consecutive blocks, side by side. One waits for the next pass only if it
 shares a key that may change hands with an earlier block, or with a request that waits.
 """
 
@@ -38,10 +39,33 @@ def register(requests: DataFrame, tenants: DataFrame, at_most: int) -> DataFrame
     for name in _NAMES:
         requests = lookup(requests, tenants, {name: "name"}, **{f"{name}_before": "tenant"})
     columns = ("seq", "applied", "first_holder", "second_holder")
-    if at_most > block_rows(requests.sparkSession):
-        if decided := decide_in_order(scratch_table(requests), ["seq"], _judge, _after):
-            return union(decided).select(*columns)
-    return checkpoint(_judge(extend(requests, block="0"), alone=True).select(*columns))
+    if at_most <= block_rows(requests.sparkSession):
+        return checkpoint(_judge(extend(requests, block="0"), alone=True).select(*columns))
+    requests = scratch_table(_with_rivals(requests))
+    decided = decide_in_order(requests.where("has_rival").drop("has_rival"), ["seq"], _judge, _after)
+    return union([_judge_by_stored_tenants(requests.where("not has_rival")), *decided]).select(*columns)
+
+
+def _with_rivals(requests: DataFrame) -> DataFrame:
+    """Add `has_rival`: another request asks for one of the same names."""
+    mentions = requests.selectExpr("seq", "explode(array(first, second)) as name")
+    shared = aggregate(mentions, "name", is_shared="min(seq) < max(seq)").where("is_shared")
+    for name in _NAMES:
+        requests = lookup(requests, shared, {name: "name"}, **{f"{name}_shared": "true"})
+    flagged = extend(requests, has_rival="coalesce(first_shared, second_shared, false)")
+    return flagged.drop("first_shared", "second_shared")
+
+
+def _judge_by_stored_tenants(requests: DataFrame) -> DataFrame:
+    holders = {f"{name}_holder": f"if(seq <= {name}_before.expires, {name}_before.entity, null)" for name in _NAMES}
+    possible = """
+        case action
+            when 'claim' then first_holder is null and second_holder is null
+            when 'attach' then first_holder is null and (second_holder is not null or second is null)
+            when 'move' then first_holder is not null and (second_holder is null or first_before = second_before)
+            else first_holder is not null
+        end"""
+    return extend(extend(requests, **holders), applied=f"(allowed and {possible}) is true")
 
 
 def _after(requests: DataFrame, decided: DataFrame) -> DataFrame:
