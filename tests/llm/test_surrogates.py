@@ -29,12 +29,18 @@ SAMPLES = {
     "iban": ("DE00 1234 5678 9012 3456 78", r"DE\d\d( \d{4}){4} \d\d"),
     "token": ('token = "0123456789abcdef0123"', r'token = "\d{10}[a-f]{6}\d{4}"'),
     "access key": ("AKIA" + "MADEUP0123456789", r"AKIA[A-Z]{6}\d{10}"),
+    "street": ("27b Old Mill Road", r"\d\d[a-z] [AEIOU][a-z]{2} [A-Z][a-z]{3} Road"),
     "woman": ("Anna Kowalska met Mrs. Kowalska, said Anna", r"(\w+) ([A-Z]\w{4}ska) met Mrs\. \2, said \1"),
     "man": ("Dr. John McLane-Holt, or McLane-Holt", r"Dr\. \w+ ([A-Z][a-z][A-Z][a-z]{3}-[A-Z][a-z]{3}), or \1"),
     "cyrillic": ("Ольга Петрова и Иван Петров", r"\w+ ([А-Я][а-я]{3})ова и \w+ \1ов"),
     "greek": ("Νίκος Παππάς", r"\w+ [Α-Ω][α-ωά]{4}ς"),
 }
-CLEAN = ["Build 1.2.3.4.5 of 2024-01-02 12:30:45 costs 1,000.50.", "Anna Anna Anna", "The End. New York, key: value"]
+CLEAN = [
+    "Build 1.2.3.4.5 of 2024-01-02 12:30:45 costs 1,000.50.",
+    "Anna Anna Anna",
+    "The End. New York, key: value",
+    "3 Short Stories, and 12 miles down the Road",
+]
 
 
 @pytest.fixture(scope="module")

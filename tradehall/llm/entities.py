@@ -26,6 +26,8 @@ SEPARATORS = " ().-"
 
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
 _HEXTET = r"\p{XDigit}{1,4}"
+# The words that end an English street name, and their abbreviations.
+_STREET_TYPES = "Street|Avenue|Road|Lane|Boulevard|Drive|Court|Place|Square|Terrace|Way|St|Ave|Rd|Blvd"
 
 KINDS = {
     "email": Kind(r"[\p{L}\p{N}][\p{L}\p{N}._%+-]{0,63}+@(?:[\p{L}\p{N}-]{1,63}\.){1,8}\p{L}{2,24}", tail=r"\.\p{L}+"),
@@ -43,6 +45,10 @@ KINDS = {
         r"A[KS]IA[A-Z\d]{16}|(?:gh[pousr]_|sk-|sk_live_|xox[abp]-)[\w-]{16,}+",
         head="a[ks]ia|gh[pousr]_|sk-|sk_live_|xox[abp]-",
     ),
+    "street": Kind(
+        rf"\d{{1,5}}\p{{Alpha}}?(?: \p{{Lu}}\p{{Ll}}{{1,30}}+){{1,3}} (?:{_STREET_TYPES})",
+        tail=f" (?:{_STREET_TYPES.lower()})",
+    ),
     "given name": Kind(),
     "surname": Kind(tail="[oe]v[aá]?|sk[ia]|dóttir|(?:[ое]в|ин)а?|ск(?:ий|ая)|[οόηήαά]ς|ο[υύ]"),
 }
