@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.corpora import ODD_ROWS, by_id, documents, frame, prose, text, texts_by_id, words_of
 from tradehall.llm import links
-from tradehall.llm.lsh_forest import Forest, jaccard_join
+from tradehall.llm.lsh_forest import Forest, drop_near_duplicates, jaccard_join
 from tradehall.llm.minhash import fingerprint, likeness, near_duplicates, signatures
 from tradehall.llm.words import shingles, word_hashes
 
@@ -95,17 +95,31 @@ def one_large_family() -> list[str]:
     return [edited(words, draw, edits, spellings=2) for edits in [2] * 290 + [5] * 10]
 
 
-@pytest.mark.parametrize("texts", [chained_families, one_large_family])
-def test_a_large_group_is_not_compared_block_by_block(spark, monkeypatch, texts):
+@pytest.fixture
+def paired(monkeypatch) -> list:
+    """The tables that are sent to be verified, in blocks of about 15 documents."""
     monkeypatch.setattr(links, "BLOCK_SHINGLES", 20_000)
-    pair_up, paired = links._in_block_pairs, []
-    monkeypatch.setattr(links, "_in_block_pairs", lambda *tables: paired.append(pair_up(*tables)) or paired[-1])
-    rows = list(enumerate(texts()))
+    pair_up, sent = links._in_block_pairs, []
+    monkeypatch.setattr(links, "_in_block_pairs", lambda *tables: sent.append(pair_up(*tables)) or sent[-1])
+    return sent
 
+
+@pytest.mark.parametrize("texts", [chained_families, one_large_family])
+def test_a_large_group_is_not_compared_block_by_block(spark, paired, texts):
+    rows = list(enumerate(texts()))
     assert by_id(jaccard_join(documents(spark, rows))) == brute_force(rows)
     assert 0 < paired[0].count() <= 2 * len(rows)
 
 
+def test_dropping_near_duplicates_need_not_compare_a_loose_family_block_by_block(spark, paired):
+    draw, words = random.Random(9), prose("loosely copied", 176)
+    loose = [edited(words, draw, edits, spellings=2) for edits in [2] * 290 + [3] * 10]
+    rows = list(enumerate(loose + chained_families()))
+    firsts = {class_id for _, class_id, _ in brute_force(rows).values()}
+    assert set(by_id(drop_near_duplicates(documents(spark, rows)))) == firsts
+    assert len(paired) == 2 and sum(table.count() for table in paired) <= 4 * len(rows)
+
+
 def test_prefixes_shorten_until_the_recall_is_reached():
     forest = Forest()
     shortest = forest.prefixes()[-1]

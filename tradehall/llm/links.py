@@ -8,17 +8,18 @@
    *leader* stands for them. So pages that share boilerplate, or fill in one template, cost no more
    than their number.
 4. A group that is still large is split where its members share no rare shingle. In a large part,
-   the members that are certain to be similar to each other form its *core*. See `crowds`.
+   the members that are certain to be similar to each other form its *core* (see `crowds`). If links
+   are not counted, the core is all members that a first, linear search puts in the largest class.
 5. Groups are cut into blocks of bounded size. A task takes two blocks that are not both of the core,
    verifies the members that the index lets meet, and returns one row per linked member.
 
-Shingles are compared by their 64-bit hashes. Only a huge family of texts that differ from each other
-by about the threshold needs many pairs of blocks, and those spread over the whole cluster.
+Shingles are compared by their 64-bit hashes. A huge family of texts that differ from each other by
+about the threshold can still need many pairs of blocks, and those spread over the whole cluster.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import Protocol
 
 import numpy as np
@@ -53,8 +54,10 @@ class Index(Protocol):
         """Ever wider searches among the sets. Two meet if they are equal in some column."""
 
 
-def linked_documents(docs: DataFrame, index: Index, threshold: float, words: int) -> DataFrame:
-    """Per `doc_id`: `class_id`, the smallest id that links connect it to, and `n_links`.
+def linked_documents(
+    docs: DataFrame, index: Index, threshold: float, words: int, count_links: bool = True
+) -> DataFrame:
+    """Per `doc_id`: `class_id`, the smallest id that links connect it to, and with `count_links` its `n_links`.
 
     A link joins documents whose sets of `words`-grams have a Jaccard similarity of `threshold` or
     more. Null and empty texts are linked to each other only, and very long ones count whole.
@@ -71,6 +74,11 @@ def linked_documents(docs: DataFrame, index: Index, threshold: float, words: int
         sets = distinct(shingles(word_hashes(texts), words))
         return [sets.to_lists(), sets.lengths, np.bitwise_xor.reduceat(sets.values, sets.offsets[:-1]).view(np.int64)]
 
+    def core_of(crowd: DataFrame) -> DataFrame:
+        if count_links:
+            return core_members(_with_shingles(crowd, sets), threshold)
+        return _largest_classes(crowd, sets, index, threshold)
+
     texts = identified_texts(docs)
     sketches = scratch_table(map_column(texts, sketch, "content binary, buckets array<bigint>"))
     contents = aggregate(sketches, "content", original="min(doc_id)", copies="count(*)")
@@ -83,7 +91,7 @@ def linked_documents(docs: DataFrame, index: Index, threshold: float, words: int
         map_column(texts.join(grouped, "doc_id"), as_sets, "shingles array<bigint>, size bigint, digest bigint")
     )
     profiles = scratch_table(_profiles(sets, threshold))
-    leaders = _with_shortcuts(profiles.where("doc_id = leader"), sets, threshold)
+    leaders = _with_shortcuts(profiles.where("doc_id = leader"), sets, threshold, core_of)
     verified = scratch_table(union([_verify(leaders, sets, index, threshold), _links_within_cores(leaders)]))
 
     led = lookup(profiles, _classes(verified), {"leader": "doc_id"}, class_id="class_id", links="links")
@@ -94,9 +102,8 @@ def linked_documents(docs: DataFrame, index: Index, threshold: float, words: int
         class_id="coalesce(class_id, if(alike, leader, null))",
         links="coalesce(links, 0) + if(alike, weight - copies, 0)",
     )
-    return linked.selectExpr(
-        "doc_id", "coalesce(class_id, original) as class_id", "copies - 1 + coalesce(links, 0) as n_links"
-    )
+    counts = ["copies - 1 + coalesce(links, 0) as n_links"] if count_links else []
+    return linked.selectExpr("doc_id", "coalesce(class_id, original) as class_id", *counts)
 
 
 def _groups(sketches: DataFrame) -> DataFrame:
@@ -141,7 +148,9 @@ def _large_groups(leaders: DataFrame) -> DataFrame:
     return aggregate(leaders, "group_id", blocks=_blocks_needed()).where(f"blocks > {_FEW_BLOCKS}")
 
 
-def _with_shortcuts(leaders: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
+def _with_shortcuts(
+    leaders: DataFrame, sets: DataFrame, threshold: float, core_of: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
     """The leaders with large groups split as far as no link forbids, and whether they are `in_core`."""
     large = scratch_table(_large_groups(leaders))
     if large.isEmpty():
@@ -152,12 +161,24 @@ def _with_shortcuts(leaders: DataFrame, sets: DataFrame, threshold: float) -> Da
     leaders = scratch_table(union([others, crowd.drop("group_id").join(parts, "doc_id")]))
 
     crowd = scratch_table(lookup(leaders, _large_groups(leaders), "group_id", "inner"))
-    core = core_members(_with_shingles(crowd, sets), threshold)
-    return scratch_table(lookup(leaders, core, "doc_id", in_core="true").fillna(False, "in_core"))
+    if crowd.isEmpty():
+        return extend(leaders, in_core="false")
+    return scratch_table(lookup(leaders, core_of(crowd), "doc_id", in_core="true").fillna(False, "in_core"))
+
+
+def _largest_classes(crowd: DataFrame, sets: DataFrame, index: Index, threshold: float) -> DataFrame:
+    """The `doc_id` in each group's largest class, as far as comparing everyone with one block shows it."""
+    sized = lookup(crowd, _large_groups(crowd), "group_id", blocks="blocks")
+    trial = extend(sized, in_core="pmod(xxhash64(group_id, doc_id), blocks) > 0").drop("blocks")
+    classes = _classes(scratch_table(_verify(trial, sets, index, threshold)))
+    classed = scratch_table(crowd.join(classes, "doc_id").select("group_id", "class_id", "doc_id"))
+    counted = aggregate(classed, ["group_id", "class_id"], members="count(*)")
+    largest = aggregate(counted, "group_id", class_id="max_by(class_id, struct(members, class_id))")
+    return lookup(classed, largest, "class_id", "inner").select("doc_id")
 
 
 def _links_within_cores(leaders: DataFrame) -> DataFrame:
-    """What `_verify` would find among the members of each core."""
+    """In the form of `_verify`, the members of each core as all linked to each other."""
     members = leaders.where("in_core")
     cores = aggregate(members, "group_id", root="min(doc_id)", total="sum(weight)")
     linked = lookup(members, cores, "group_id", root="root", total="total").where("total > weight")

@@ -76,4 +76,5 @@ def jaccard_join(docs: DataFrame, forest: Forest = Forest(), words: int = SHINGL
 
 def drop_near_duplicates(docs: DataFrame, forest: Forest = Forest()) -> DataFrame:
     """The first document of each class of `jaccard_join`, with all its columns."""
-    return only(docs, jaccard_join(docs, forest).where("doc_id = class_id"))
+    classes = linked_documents(docs, forest, forest.threshold, SHINGLE_WORDS, count_links=False)
+    return only(docs, classes.where("doc_id = class_id"))
