@@ -340,8 +340,8 @@ class Model:
         """Try one of the storefront's updates, and tell whether it was applied."""
         return self.edit(request, EDITABLE[request["target_table"]]) is None
 
-    def edit(self, request: dict, columns: tuple[str, ...] | None = None, veto: str | None = None) -> str | None:
-        """Try one update of `columns`, or of any. Returns the reason for refusal, which is `veto` at the least."""
+    def edit(self, request: dict, columns: tuple[str, ...] | None = None) -> str | None:
+        """Try one update of `columns`, or of any. Returns the reason for refusal."""
         table, row, sent = request["target_table"], self.named(request), sent_values(request)
         if sent is None or not row:
             return "UNREADABLE" if sent is None else "NOT_FOUND"
@@ -367,7 +367,7 @@ class Model:
             key(after[column]) != key(row[column]) and self.find(table, **{column: after[column]})
             for column in declared.also_unique
         )
-        if reason := next((reason for reason, applies in broken.items() if applies), veto):
+        if reason := next((reason for reason, applies in broken.items() if applies), None):
             return reason
         if table == "fx_rates" and after["rate"] != row["rate"]:
             values.setdefault("updated_at", request["sent_at"])

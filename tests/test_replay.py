@@ -15,15 +15,17 @@ from tests.support.exports import FEEDS, read_export, write_export
 from tests.support.row_by_row import Model, key, new_row, sent_values
 from tradehall import open_marketplace
 from tradehall.operators.blocks import AFTER_ALL
+from tradehall.operators.inserts import id_offsets
 from tradehall.plans.load import change_feed_replay
 from tradehall.replay import registry
 from tradehall.replay.history import History, Timeline
-from tradehall.replay.tables import stored_births
+from tradehall.replay.requests import typed_requests
+from tradehall.replay.tables import Setting, replay_table, stored_births
+from tradehall.rules import TABLES_READ, Limits
 from tradehall.schema import FOREIGN_KEYS, SHOP_ORDERS, SHOPPERS, TABLES, foreign_keys_of, foreign_keys_to
-from tradehall.settings import BLOCK_ROWS_SETTING
+from tradehall.settings import BLOCK_ROWS_SETTING, DEFAULT_AS_OF
 
 NEVER = 2**63 - 1
-UNSUPPORTED_COLUMNS = {"shop_orders": {"user_email", "shipping_country_name"}, "shipments": {"tracking_number"}}
 
 
 def apply_in_order(model: Model, wanted: Callable[[dict], bool] = bool) -> dict[int, str | None]:
@@ -55,9 +57,7 @@ def apply_in_order(model: Model, wanted: Callable[[dict], bool] = bool) -> dict[
                 unusable = "REQUIRED_NULL" if new_row(request) else "UNREADABLE"
                 return unusable if model.upsert(request) is None else None
             case "update" if table.key:
-                unsupported = UNSUPPORTED_COLUMNS.get(table.name, set())
-                veto = "UNSUPPORTED" if unsupported.intersection(sent_values(request) or ()) else None
-                return model.edit(request, tuple(set(table.columns) - unsupported), veto)
+                return model.edit(request)
             case "delete" if table.key:
                 return model.try_delete(request)
             case "rename" if foreign_keys_to(table):
@@ -129,6 +129,30 @@ def assert_replayed(spark, export: str, output: str) -> None:
     assert_quarantined(spark, output, model, filter(reasons.get, reasons))
 
 
+def test_buyers_countries_and_tracking_numbers_change_amid_renames_and_deletes(spark, unruly, tmp_path):
+    export = eventful(unruly, tmp_path / "export")
+    model, market = Model(export), open_marketplace(spark, export)
+    reasons = apply_in_order(model)
+    names = ("countries", "carriers", "shoppers", "shop_orders", "shipments")
+    feed = spark.read.parquet(f"{export}/change_feed.parquet").distinct()
+    births = {name: stored_births(market, TABLES[name]) for name in names}
+    typed = {name: typed_requests(market, feed, TABLES[name]) for name in names}
+    setting = Setting(market, births, typed, len(reasons), DEFAULT_AS_OF, Limits(), id_offsets(market, feed, TABLES))
+    blocked = spark.createDataFrame([(seq,) for seq, reason in reasons.items() if reason == "BLOCKED"], "seq long")
+
+    histories = {}
+    for table in map(TABLES.get, names):
+        replay = replay_table(setting, table, {name: histories[name] for name in TABLES_READ[table.name]}, blocked)
+        histories[table.name] = replay.history
+        # An order's total follows its lines, which only a whole replay has.
+        fields = [field.name for field in table.fields if field.name != "total_amount"]
+
+        own = (request["seq"] for request in model.feed if request["target_table"] == table.name)
+        assert_same_rows(replay.verdicts.sort("seq"), ((seq, reasons[seq]) for seq in own))
+        expected = (tuple(map(row.get, fields)) for row in model.rows(table.name))
+        assert_same_rows(replay.history.final_rows().select(fields), expected)
+
+
 def test_orders_and_moves_of_one_shopper_add_up_rather_than_multiply(spark, tmp_path):
     orders = [made_up.row("shop_orders", n, order_code=str(n)) for n in range(500)]
     market = open_marketplace(spark, write_export(tmp_path, shoppers=[made_up.row("shoppers")], shop_orders=orders))
