@@ -27,6 +27,8 @@ SESSION_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # A load runs several hundred distinct stages; the default cache holds the code of 100.
     "spark.sql.codegen.cache.maxEntries": "4000",
+    # With a class loader per session, generated code is compiled again for tasks and for each stream.
+    "spark.sql.artifact.isolation.enabled": "false",
     # Adaptive execution renders the whole plan for its listeners after every stage.
     "spark.sql.ui.explainMode": "simple",
     # Recording the Python call site of every column costs more than planning most reports.
