@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from tests.llm.corpora import ODD_ROWS, by_id, documents, text, texts_by_id
-from tradehall.llm import queries
+from tradehall.llm import queries, token_files
 from tradehall.llm.elias_fano import EliasFano
 from tradehall.llm.pieces import tokenizer_path
 from tradehall.llm.token_files import Shard, read_token_files, write_token_files
@@ -74,6 +74,15 @@ def test_the_files_hold_every_document_in_order(spark, tmp_path, vocabulary):
         write_token_files(documents(spark, rows), str(folder), vocabulary, 0)
 
 
+def test_a_larger_corpus_gets_more_shards_and_reading_tasks(spark, output, vocabulary, configure, monkeypatch):
+    configure({"spark.sql.shuffle.partitions": 2})
+    monkeypatch.setattr(token_files, "SHARD_DOCUMENTS", 50)
+    manifest = write_token_files(documents(spark, [(n, "word") for n in range(200)]), output, vocabulary, 0)
+    assert [row.documents for row in manifest.collect()] == [50] * 4
+    tasks = read_token_files(spark, output).selectExpr("spark_partition_id() as task").groupBy("task").count()
+    assert [row["count"] for row in tasks.collect()] == [50] * 4
+
+
 @pytest.mark.parametrize("end_id", [None, 70_000])
 def test_the_end_id_may_be_absent_or_need_wider_ids(spark, output, vocabulary, end_id):
     rows = [(-(2**63), None), (2, "two words"), (2**63 - 1, "")]

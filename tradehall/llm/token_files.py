@@ -15,6 +15,7 @@ Executors open the files through PyArrow: on a shared mount, HDFS, S3, GCS or Az
 from __future__ import annotations
 
 import json
+import math
 import struct
 import uuid
 from collections.abc import Iterable, Iterator
@@ -37,6 +38,8 @@ from tradehall.llm.ragged import Ragged, offsets_of, portions
 from tradehall.operators.joins import shuffle_partitions
 from tradehall.sources.files import Location
 
+SHARD_DOCUMENTS = 250_000
+
 _MAGIC = b"TOKENEF1"
 # The magic, the bytes per id and the first doc_id.
 _HEADER = "<8sqq"
@@ -49,9 +52,9 @@ def write_token_files(
 ) -> DataFrame:
     """Encode every text with the `tokenizers` library, write the data set and return its manifest.
 
-    `end_id`, unless it is None, closes each document. `folder` must not exist. There is one shard
-    per shuffle partition unless `shards` is given. A task that is run again replaces its files in
-    one step with equal ones.
+    `end_id`, unless it is None, closes each document. `folder` must not exist. Unless `shards` is
+    given, there is one per `SHARD_DOCUMENTS`, which bounds the index that a task holds, and at least
+    one per shuffle partition. A task that is run again replaces its files in one step with equal ones.
 
     A null or empty text has only the end id, and a very long one is never truncated. Repeated rows
     are written once, rows without a `doc_id` not at all, and other columns are ignored. An empty
@@ -77,7 +80,9 @@ def write_token_files(
             shard = TaskContext.get().partitionId()
             yield pa.RecordBatch.from_pylist([_write_shard(uri, shard, chain([first], parts), id_type)])
 
-    ranges = identified_texts(docs).repartitionByRange(shards or shuffle_partitions(docs), "doc_id")
+    texts = identified_texts(docs)
+    shards = shards or max(math.ceil(texts.count() / SHARD_DOCUMENTS), shuffle_partitions(docs))
+    ranges = texts.repartitionByRange(shards, "doc_id")
     ranges.sortWithinPartitions("doc_id").mapInArrow(write, _MANIFEST).write.parquet(f"{uri}/manifest")
     return read_manifest(spark, uri)
 
@@ -91,7 +96,7 @@ def read_manifest(spark: SparkSession, folder: str) -> DataFrame:
 def read_token_files(spark: SparkSession, folder: str, packed: bool = False) -> DataFrame:
     """Per document: `doc_id`, `start` (the ids of all documents before it), `n_tokens` and `token_ids`.
 
-    The ids are an array or, if `packed`, the bytes of little-endian 32-bit integers.
+    The ids are an array or, if `packed`, the bytes of little-endian 32-bit integers. Each shard is a task.
     """
     uri = Location(spark, folder).uri
 
@@ -112,7 +117,7 @@ def read_token_files(spark: SparkSession, folder: str, packed: bool = False) ->
 
     manifest = read_manifest(spark, uri)
     columns = f"doc_id bigint, start bigint, n_tokens bigint, token_ids {'binary' if packed else 'array<int>'}"
-    return manifest.repartition(shuffle_partitions(manifest)).mapInArrow(read, columns)
+    return manifest.repartition(max(manifest.count(), 1)).mapInArrow(read, columns)
 
 
 class Shard:
