@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 
 from tests.llm.corpora import ODD_ROWS, by_id, documents, prose, text, texts_by_id, words_of
 from tradehall.llm.chaining import align_chain, collinear_chains
-from tradehall.llm.passages import Matcher, remove_repeated_passages, repeated_passages
+from tradehall.llm.passages import Matcher, _bundled_requests, remove_repeated_passages, repeated_passages
 
 
 def edit_distance(one: list, other: list) -> int:
@@ -96,6 +96,14 @@ def test_no_exact_repeat_is_missed_in_texts_spliced_from_each_other(spark):
     assert checked_passages(spark, rows, Matcher(min_words=12, seed_words=4, window=3))
 
 
+@pytest.mark.parametrize("copies", [5_000, 50_000])
+def test_bundles_do_not_grow_with_the_copies_of_a_passage(spark, configure, copies):
+    configure({"spark.sql.shuffle.partitions": 2})
+    seeds = spark.range(copies + 1).selectExpr("7L as seed", "id as doc_id", "0 as start", "false as recurs")
+    total, largest = _bundled_requests(seeds).selectExpr("sum(size(requests))", "max(size(requests))").first()
+    assert total == copies and largest < 350
+
+
 def test_removal_keeps_the_first_copy_and_all_other_words(spark):
     passage = text("passage", 60)
     rows = [(1, f"first {passage}"), (2, f" before\n{passage}  after\tall"), (3, None), (4, " ")]

@@ -25,12 +25,16 @@ from tradehall.llm.chaining import align_chain, collinear_chains
 from tradehall.llm.corpus import identified_texts, in_portions, one_row_per_id
 from tradehall.llm.ragged import Ragged
 from tradehall.llm.words import shingles, word_hashes
-from tradehall.operators.joins import aggregate, extend, lookup, shuffle_partitions
+from tradehall.operators.joins import aggregate, extend, lookup
 from tradehall.sources.scratch import scratch_table
 
 Batches = Iterator[pa.RecordBatch]
 
 _GAP_COST = 0.1
+# The copies of one passage ask their source in bundles of about this many anchors. Each copy counts
+# for `_COPY_LOAD` anchors more than it has, which also bounds the copies in a bundle.
+_BUNDLE_ANCHORS = 1 << 16
+_COPY_LOAD = 256
 _SPANS = ("start_word", "end_word", "source_doc_id", "source_start_word", "source_end_word")
 _PASSAGE = pa.struct([*((name, pa.int64()) for name in _SPANS), ("identity", pa.float64())])
 _PASSAGE_DDL = f"struct<{', '.join(f'{name} bigint' for name in _SPANS)}, identity double>"
@@ -166,14 +170,7 @@ def repeated_passages(docs: DataFrame, matcher: Matcher = Matcher()) -> DataFram
     """
     texts = identified_texts(docs)
     seeds = scratch_table(texts.mapInArrow(matcher.seed, "seed bigint, doc_id bigint, start int, recurs boolean"))
-    anchors = _led_to_first_holder(seeds, "seed", ambiguous="any(recurs)").where("doc_id != source_id or ambiguous")
-    listed = "flatten(collect_list(array(start, source_start, seed)))"
-    pairs = aggregate(anchors, ["doc_id", "source_id"], anchors=listed)
-
-    # The salt spreads the requests to a much-copied source, so that adaptive execution can split them.
-    salt = f"pmod(xxhash64(doc_id), {shuffle_partitions(docs)}) as salt"
-    requests = aggregate(pairs, ["source_id", salt], requests="collect_list(struct(doc_id, anchors))")
-    chains = lookup(requests, texts, {"source_id": "doc_id"}, "inner", text="text").mapInArrow(
+    chains = lookup(_bundled_requests(seeds), texts, {"source_id": "doc_id"}, "inner", text="text").mapInArrow(
         matcher.chain, "doc_id bigint, source_id bigint, anchors binary, excerpt_start bigint, excerpt binary"
     )
     chains = aggregate(chains, "doc_id", chains="collect_list(struct(source_id, anchors, excerpt_start, excerpt))")
@@ -199,6 +196,23 @@ def remove_repeated_passages(docs: DataFrame, matcher: Matcher = Matcher()) -> D
     return joined.select(F.col("doc").withField("text", text).alias("doc")).select("doc.*")
 
 
+def _bundled_requests(seeds: DataFrame) -> DataFrame:
+    """Rows of `requests` to a `source_id`, each request with a `doc_id` and the anchors that it has there.
+
+    The more documents hold a seed, the more bundles they are dealt into. So a bundle's size depends
+    on its source's text alone, however often that is copied and however few partitions there are.
+    """
+    anchors = _led_to_first_holder(seeds, "seed", ambiguous="any(recurs)", holders="count(*)")
+    pairs = aggregate(
+        anchors.where("doc_id != source_id or ambiguous"),
+        ["doc_id", "source_id"],
+        anchors="flatten(collect_list(array(start, source_start, seed)))",
+        bundles=f"ceil(max(holders) / {_BUNDLE_ANCHORS} * (count(*) + {_COPY_LOAD}))",
+    )
+    bundle = "pmod(xxhash64(doc_id), bundles) as bundle"
+    return aggregate(pairs, ["source_id", bundle], requests="collect_list(struct(doc_id, anchors))")
+
+
 def _led_to_first_holder(occurrences: DataFrame, key: str, **totals: str) -> DataFrame:
     """The occurrences of keys that several documents have, with the first's `source_id` and `source_start`.
 
