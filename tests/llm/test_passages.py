@@ -83,6 +83,18 @@ def test_exact_fuzzy_and_pieced_passages_are_found_and_clean_documents_left_alon
     assert [tuple(row) for row in found[9500]] == [(9500, 0, 30_000, 9006, 0, 30_000, 1.0)]
 
 
+def test_an_edited_copy_is_found_behind_many_holders_of_its_pieces(spark):
+    # The edits are made up for the test.
+    pieced = prose("pieced", 60)
+    edited = [*pieced[:30], "changed", *pieced[31:]]
+    middles = {n: pieced[:42] if n % 2 else pieced[18:] for n in range(1, 41)}
+    middles |= {41: [*pieced[18:], "and", *pieced[:42]], 50: pieced, 51: [*pieced[:42], *prose("gap", 70), *edited]}
+    rows = [(n, " ".join([*prose(n, 60), f"<{n}", *middle, f"{n}>", *prose(-n, 60)])) for n, middle in middles.items()]
+
+    found = checked_passages(spark, rows, Matcher())
+    assert [tuple(row) for own in found.values() for row in own] == [(51, 173, 233, 50, 61, 121, 59 / 60)]
+
+
 def test_no_exact_repeat_is_missed_in_texts_spliced_from_each_other(spark):
     draw, texts = random.Random(4), []
     for _ in range(150):

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from bisect import bisect_left
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 # Where a seed starts in the text and where in the source, followed by anything else.
@@ -159,3 +159,73 @@ def _extend(text: list[int], source: list[int], at: int, source_at: int, step: i
                         following[j - i] = _Path(i, j, path.matches, path.edits + 1, path)
         wave = following.values()
     return best
+
+
+def longest_alignments(
+    text: list[int], source: list[int], wanted: list[int], min_words: int, min_identity: float, run_words: int
+) -> Iterator[Alignment]:
+    """Alignments from one run of `run_words` equal words to another, over the runs that start at `wanted`.
+
+    Each has `min_words` and `min_identity`, and goes as far as that identity allows. `wanted` ascends.
+    """
+    passed: set[tuple[int, int]] = set()
+    for start, source_start in _run_starts(text, source, run_words):
+        if not wanted or start > min(wanted[-1], len(text) - min_words):
+            return
+        if (start, source_start) in passed:
+            continue
+        found = _longest_from(text, source, start, source_start, min_words, min_identity, run_words, passed)
+        left = [place for place in wanted if not found.start <= place <= found.end - run_words]
+        if found.end - found.start >= min_words and len(left) < len(wanted):
+            wanted = left
+            yield found
+
+
+def _run_starts(text: list[int], source: list[int], size: int) -> Iterator[tuple[int, int]]:
+    """All pairs of places at which `size` words are equal and the words before them are not."""
+    places: dict[tuple, dict[int | None, list[int]]] = {}
+    for at in range(len(source) - size + 1):
+        places.setdefault(tuple(source[at : at + size]), {}).setdefault(source[at - 1] if at else None, []).append(at)
+    for at in range(len(text) - size + 1):
+        for before, source_starts in places.get(tuple(text[at : at + size]), {}).items():
+            if not at or before != text[at - 1]:
+                yield from ((at, source_start) for source_start in source_starts)
+
+
+def _longest_from(
+    text: list[int],
+    source: list[int],
+    start: int,
+    source_start: int,
+    max_gap: int,
+    min_identity: float,
+    run_words: int,
+    passed: set[tuple[int, int]],
+) -> Alignment:
+    """The longest alignment from a run to a run. Runs that it reaches at `min_identity` join `passed`."""
+    best = Alignment(start, start, source_start, source_start, 0, 0)
+    # Per diagonal: the next word, the matches so far, and where the last run ended in either text.
+    wave, edits = {source_start - start: (start, 0, start, source_start)}, 0
+    while wave and best.end < len(text):
+        following: dict[int, tuple] = {}
+        for diagonal, (at, before, run_end, source_run_end) in wave.items():
+            i, j = at, at + diagonal
+            while i < len(text) and j < len(source) and text[i] == source[j]:
+                i += 1
+                j += 1
+            matches = before + i - at
+            if matches >= run_words and text[i - run_words : i] == source[j - run_words : j]:
+                run_end, source_run_end = i, j
+                if edits and before / (before + edits) >= min_identity:
+                    passed.add((at, at + diagonal))
+                if i > best.end and matches / (matches + edits) >= min_identity:
+                    best = Alignment(start, i, source_start, j, matches, edits)
+            at_most = matches + min(len(text) - i, len(source) - j)
+            if at_most == matches or at_most / (at_most + edits + 1) < min_identity:
+                continue
+            if max(i - run_end, j - source_run_end) <= max_gap:
+                for skipped, shift in ((1, 0), (1, -1), (0, 1)):
+                    path = (i + skipped, matches, run_end, source_run_end)
+                    following[diagonal + shift] = max(path, following.get(diagonal + shift, path))
+        wave, edits = following, edits + 1
+    return best

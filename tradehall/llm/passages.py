@@ -6,6 +6,8 @@
 3. **Align.** Each chain fetches an excerpt of its source and is aligned with it.
 4. **Sweep.** The seeds of a passage may all lead to documents that hold only parts of it. So the
    stretches that have no seed of their own, yet were not found word for word, are joined exactly.
+5. **Search.** An edited copy has no such stretch. So the shared words that no passage covers yet are
+   followed, wherever they occur, to all their earlier holders (see `stretches`).
 
 Step 4 makes the result complete for exact repeats: the first holder of a passage either has a seed
 in it that leads every copy there, or takes part in the sweep with all copies not yet explained.
@@ -24,6 +26,7 @@ from pyspark.sql import functions as F
 from tradehall.llm.chaining import align_chain, collinear_chains
 from tradehall.llm.corpus import identified_texts, in_portions, one_row_per_id
 from tradehall.llm.ragged import Ragged
+from tradehall.llm.stretches import StretchSearch, with_further_passages
 from tradehall.llm.words import shingles, word_hashes
 from tradehall.operators.joins import aggregate, extend, lookup
 from tradehall.sources.scratch import scratch_table
@@ -180,7 +183,9 @@ def repeated_passages(docs: DataFrame, matcher: Matcher = Matcher()) -> DataFram
             f"doc_id bigint, passages array<{_PASSAGE_DDL}>, starts array<bigint>, stretches array<bigint>",
         )
     )
-    return aligned.selectExpr("doc_id", "inline(passages)").unionByName(_sweep(aligned, matcher.min_words))
+    found = aligned.selectExpr("doc_id", "inline(passages)").unionByName(_sweep(aligned, matcher.min_words))
+    search = StretchSearch(matcher.min_words, matcher.min_identity, matcher.seed_words)
+    return with_further_passages(found, texts, search)
 
 
 def remove_repeated_passages(docs: DataFrame, matcher: Matcher = Matcher()) -> DataFrame:
