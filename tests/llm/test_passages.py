@@ -95,6 +95,22 @@ def test_an_edited_copy_is_found_behind_many_holders_of_its_pieces(spark):
     assert [tuple(row) for own in found.values() for row in own] == [(51, 173, 233, 50, 61, 121, 59 / 60)]
 
 
+def test_short_passages_are_found_down_to_the_least_identity(spark):
+    # The edits are made up for the test.
+    draw, middles, planted = random.Random(5), [], defaultdict(set)
+    for size, edits, intact_ends in [(50, 3, 5), (50, 10, 5), (100, 20, 5), (60, 3, 0), (60, 9, 0), (100, 20, 0)] * 50:
+        original = prose(f"short {len(middles)}", size)
+        changed = draw.sample(range(intact_ends, size - intact_ends), edits)
+        middles += [original, ["changed" if place in changed else word for place, word in enumerate(original)]]
+        planted[size, edits, intact_ends].add(len(middles))
+    rows = [(n, " ".join([*prose(n, 20), f"<{n}", *own, f"{n}>", *prose(-n, 20)])) for n, own in enumerate(middles, 1)]
+
+    found = checked_passages(spark, rows, Matcher())
+    assert all(row.source_doc_id == doc_id - 1 for doc_id, own in found.items() for row in own)
+    for (_, _, intact_ends), copies in planted.items():
+        assert len(copies & found.keys()) / len(copies) >= (1 if intact_ends else 0.95)
+
+
 def test_no_exact_repeat_is_missed_in_texts_spliced_from_each_other(spark):
     draw, texts = random.Random(4), []
     for _ in range(150):
@@ -130,4 +146,4 @@ def test_an_empty_table_has_no_passages(spark):
 
 def test_a_window_longer_than_a_passage_is_refused():
     with pytest.raises(ValueError):
-        Matcher(min_words=20)
+        Matcher(min_words=20, seed_words=10, window=16)

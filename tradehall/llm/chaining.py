@@ -75,6 +75,10 @@ class Alignment:
     matches: int
     edits: int
 
+    @property
+    def identity(self) -> float:
+        return self.matches / (self.matches + self.edits)
+
     def bridged_to(self, later: Alignment, penalty: float) -> Alignment | None:
         """Both as one, if either can pay for counting all that lies between them as edits."""
         gaps = later.start - self.end, later.source_start - self.source_end

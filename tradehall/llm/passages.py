@@ -34,6 +34,8 @@ from tradehall.sources.scratch import scratch_table
 Batches = Iterator[pa.RecordBatch]
 
 _GAP_COST = 0.1
+# With this penalty per edit, an alignment goes on for as long as most words are equal.
+_MILD_PENALTY = 1
 # The copies of one passage ask their source in bundles of about this many anchors. Each copy counts
 # for `_COPY_LOAD` anchors more than it has, which also bounds the copies in a bundle.
 _BUNDLE_ANCHORS = 1 << 16
@@ -48,14 +50,17 @@ class Matcher:
     """What counts as a repeated passage, and the steps that tasks run to find one.
 
     A passage has `min_words` or more, and its `identity`, the equal words over equal and edited
-    ones, is at least `min_identity`. One with edits is found if a seed survives them, which is
-    certain if `seed_words + window - 1` words in a row are intact and likely long before.
+    ones, is at least `min_identity`. One with edits is compared with its source for certain if it
+    has `seed_words` intact words at both ends, and again after at most `min_words` in between. One
+    that is frayed more than that needs a surviving seed whose first holder is its source.
+
+    An identity of 0.8 allows an edit per five words, so longer seeds would often not survive.
     """
 
     min_words: int = 50
     min_identity: float = 0.8
-    seed_words: int = 10
-    window: int = 16
+    seed_words: int = 5
+    window: int = 8
 
     def __post_init__(self):
         if not 0 < self.min_identity < 1 or self._window_words > self.min_words:
@@ -146,16 +151,20 @@ class Matcher:
         penalty = self.min_identity / (1 - self.min_identity)
         for chain in (chain for chain in chains if chain["excerpt"]):
             offset, source = chain["excerpt_start"], np.frombuffer(chain["excerpt"], np.uint32).tolist()
-            alignments, runs = align_chain(text, source, (chain["anchors"][:, :2] - [0, offset]).tolist(), penalty)
+            anchors = (chain["anchors"][:, :2] - [0, offset]).tolist()
+            alignments, runs = align_chain(text, source, anchors, penalty)
+            # The part that scores best can be too short although a longer one has `min_identity`.
+            if any(each.end - each.start < self.min_words for each in alignments):
+                alignments += align_chain(text, source, anchors, _MILD_PENALTY)[0]
             for run in runs:
                 is_verbatim[run.start : max(run.start, run.stop - self.min_words + 1)] = True
             found.update(
                 (
                     *(each.start, each.end, chain["source_id"], offset + each.source_start, offset + each.source_end),
-                    each.matches / (each.matches + each.edits),
+                    each.identity,
                 )
                 for each in alignments
-                if each.end - each.start >= self.min_words
+                if each.end - each.start >= self.min_words and each.identity >= self.min_identity
             )
         return _outermost(found)
 

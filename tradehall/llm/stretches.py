@@ -107,8 +107,9 @@ class StretchSearch:
             for part in self._parts(runs[_is_among(runs[:, 1], source_runs)], self.min_words):
                 first = int(part[0, 0])
                 own, starts = words[first : part[-1, 0] + self.run_words], part[:, 0] - first
-                wanted = starts[part[:, 2] > 0].tolist()
-                if not wanted or not self._may_match(_is_among(own, vocabulary), starts):
+                is_open = part[:, 2] > 0
+                wanted = starts[is_open].tolist()
+                if not wanted or not self._may_match(_is_among(own, vocabulary), starts, is_open):
                     continue
                 offset, (source_id, source_offset) = pair["offset"] + first, source_key
                 limits = self.min_words, self.min_identity, self.run_words
@@ -116,7 +117,7 @@ class StretchSearch:
                     yield (
                         *(pair["doc_id"], offset + each.start, offset + each.end),
                         *(source_id, source_offset + each.source_start, source_offset + each.source_end),
-                        each.matches / (each.matches + each.edits),
+                        each.identity,
                     )
 
     @property
@@ -131,11 +132,12 @@ class StretchSearch:
         cuts = [0, *(np.flatnonzero(np.diff(starts) > self.min_words + self.run_words) + 1), len(runs)]
         return [runs[first:end] for first, end in zip(cuts, cuts[1:]) if starts[end - 1] - starts[first] >= span]
 
-    def _may_match(self, in_source: np.ndarray, starts: np.ndarray) -> bool:
-        """Whether two runs would enclose a passage if all words matched that the source has anywhere."""
+    def _may_match(self, in_source: np.ndarray, starts: np.ndarray, is_open: np.ndarray) -> bool:
+        """Whether an open run would lie in a passage if all words matched that the source has anywhere."""
         scores = np.concatenate([[0], np.cumsum(in_source - self.min_identity)])
         ends = starts + self.run_words
         latest = np.searchsorted(starts, ends - self.min_words, "right") - 1
+        latest = np.minimum(latest, np.maximum.accumulate(np.where(is_open, np.arange(len(starts)), -1)))
         return bool(((scores[ends] > np.minimum.accumulate(scores[starts])[latest] - 1e-3) & (latest >= 0)).any())
 
 
