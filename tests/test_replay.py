@@ -166,8 +166,7 @@ def test_registry_equals_a_dictionary(spark, any_block_size):
     assert_registered(spark, requests, stored)
 
 
-def test_requests_without_a_rival_are_registered_without_a_walk(spark, configure, monkeypatch):
-    configure({BLOCK_ROWS_SETTING: 60})
+def test_requests_without_a_rival_are_registered_without_a_walk(spark, any_block_size, monkeypatch):
     monkeypatch.delattr(registry, "walk")
     expiries, stored, requests = (None, -1, NEVER), {}, []
     cases = product(("claim", "attach", "move", "free"), (None, "a", "b"), (True, False, None), expiries, expiries)
@@ -201,7 +200,6 @@ def assert_registered(spark, requests: list[tuple], stored: dict[str, tuple]) ->
     results = registry.register(
         spark.createDataFrame(requests, schema),
         spark.createDataFrame(list(stored.items()), f"name string, {tenant_type}"),
-        len(requests),
     )
 
     assert_same_rows(results, expected)

@@ -1,6 +1,6 @@
 """Who holds a key at each moment, while inserts take keys, deletes free them and renames move them.
 
-In a feed of several blocks, a request whose keys no other asks for is judged by a plain expression.
+A request whose keys no other asks for is judged by a plain expression.
 The rest are walked in consecutive blocks, side by side. One waits for the next pass only if it
 shares a key that may change hands with an earlier block, or with a request that waits.
 """
@@ -11,8 +11,7 @@ from pyspark.sql import DataFrame
 
 from tradehall.operators.blocks import decide_in_order, walk
 from tradehall.operators.joins import aggregate, extend, lookup, union
-from tradehall.settings import block_rows
-from tradehall.sources.scratch import checkpoint, scratch_table
+from tradehall.sources.scratch import scratch_table
 
 _NAMES = ("first", "second")
 _TENANT = "struct<entity: string, expires: bigint>"
@@ -22,12 +21,12 @@ _OUTPUTS = (
 )
 
 
-def register(requests: DataFrame, tenants: DataFrame, at_most: int) -> DataFrame:
+def register(requests: DataFrame, tenants: DataFrame) -> DataFrame:
     """Try the requests in `seq` order, and tell who held their names and whether they `applied`.
 
     `tenants` gives, per `name`, the stored `tenant`: its `entity`, and the `seq` at which it
-    `expires` through a cascade. A request, of which there are `at_most` so many, has an `action` on
-    the names `first` and `second`, which it carries out only if it is `allowed`:
+    `expires` through a cascade. A request has an `action` on the names `first` and `second`,
+    which it carries out only if it is `allowed`:
 
     - `claim` gives both names to its own `tenant`, if both are free;
     - `attach` gives it the first, if that is free and the second is held;
@@ -39,8 +38,6 @@ def register(requests: DataFrame, tenants: DataFrame, at_most: int) -> DataFrame
     for name in _NAMES:
         requests = lookup(requests, tenants, {name: "name"}, **{f"{name}_before": "tenant"})
     columns = ("seq", "applied", "first_holder", "second_holder")
-    if at_most <= block_rows(requests.sparkSession):
-        return checkpoint(_judge(extend(requests, block="0"), alone=True).select(*columns))
     requests = scratch_table(_with_rivals(requests))
     decided = decide_in_order(requests.where("has_rival").drop("has_rival"), ["seq"], _judge, _after)
     return union([_judge_by_stored_tenants(requests.where("not has_rival")), *decided]).select(*columns)
