@@ -8,6 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.corpora import ODD_ROWS, by_id, documents, prose, text, texts_by_id, words_of
+from tests.support.task_log import logged_tasks
 from tradehall.llm.chaining import align_chain, collinear_chains
 from tradehall.llm.passages import Matcher, _bundled_requests, remove_repeated_passages, repeated_passages
 
@@ -132,6 +133,28 @@ def test_bundles_do_not_grow_with_the_copies_of_a_passage(spark, configure, copi
     assert total == copies and largest < 350
 
 
+def test_words_that_no_other_text_has_take_few_rows_and_bytes(spark, tmp_path):
+    docs, words = documents(spark, [(n, text(n, 1000)) for n in range(200)]), 200_000
+    settings = spark.conf.getAll
+    with logged_tasks(spark, tmp_path) as tasks:
+        assert repeated_passages(docs).collect() == []
+    assert sum(task.shuffled + task.written for task in tasks) < words / 10
+    assert sum(task.shuffled_bytes for task in tasks) < 25 * words
+    assert spark.conf.getAll == settings
+
+
+def test_an_edited_copy_is_found_when_its_pieces_are_scattered_over_buckets(spark, monkeypatch):
+    # The edit is made up for the test.
+    monkeypatch.setattr("tradehall.llm.repeats._BUCKET_TEXT_BYTES", 20_000)
+    pieced = prose("pieced", 60)
+    middles = {n: pieced[:42] if n % 2 else pieced[18:] for n in range(1, 201)}
+    middles |= {250: pieced, 251: [*pieced[:30], "changed", *pieced[31:]]}
+    rows = [(n, " ".join([*prose(n, 9), f"<{n}", *middle, f"{n}>"])) for n, middle in middles.items()]
+
+    found = repeated_passages(documents(spark, rows).coalesce(1)).collect()
+    assert [tuple(row) for row in found] == [(251, 10, 70, 250, 10, 70, 59 / 60)]
+
+
 def test_removal_keeps_the_first_copy_and_all_other_words(spark):
     passage = text("passage", 60)
     rows = [(1, f"first {passage}"), (2, f" before\n{passage}  after\tall"), (3, None), (4, " ")]

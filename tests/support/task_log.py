@@ -11,11 +11,12 @@ from typing import NamedTuple
 
 
 class Task(NamedTuple):
-    """The rows that one task fetched from a shuffle, sent into one, and wrote to tables."""
+    """The rows that one task fetched from a shuffle, sent into one, and wrote to tables, and the bytes it sent."""
 
     fetched: int
     shuffled: int
     written: int
+    shuffled_bytes: int
 
 
 @contextmanager
@@ -40,4 +41,5 @@ def logged_tasks(spark, folder: Path) -> Iterator[list[Task]]:
         if metrics := event.get("Task Metrics"):
             fetched = metrics["Shuffle Read Metrics"]["Total Records Read"]
             shuffled = metrics["Shuffle Write Metrics"]["Shuffle Records Written"]
-            tasks.append(Task(fetched, shuffled, metrics["Output Metrics"]["Records Written"]))
+            shuffled_bytes = metrics["Shuffle Write Metrics"]["Shuffle Bytes Written"]
+            tasks.append(Task(fetched, shuffled, metrics["Output Metrics"]["Records Written"], shuffled_bytes))
