@@ -13,7 +13,8 @@ from tests.test_plans import AT_SCALE
 from tradehall import Changes, Marketplace, SnapshotStore, open_marketplace, open_snapshot
 from tradehall.operators import baskets, blocks, claims, stock, updates
 from tradehall.operators.inserts import insert
-from tradehall.reports import audits, payments, sellers
+from tradehall.plans import publish
+from tradehall.reports import audits, customers, payments, sales, sellers
 from tradehall.schema import TABLES
 from tradehall.settings import BLOCK_ROWS_SETTING
 from tradehall.sources.feed import as_requests, feed_path, read_feed
@@ -75,6 +76,30 @@ def test_a_micro_batch_shuffles_and_writes_the_same_few_rows_each_time(spark, ma
     assert len({written for _, written in costs}) == 1 and max(map(sum, costs)) < ROWS / 10
 
 
+def test_exported_reports_share_their_joins_and_equal_those_run_alone(spark, configure, monkeypatch, tmp_path, output):
+    numbers = range(60)
+    stored = {name: [made_up.row(name)] for name in ("shoppers", "sellers", "products")}
+    export = write_export(
+        tmp_path / "export",
+        **stored,
+        shop_orders=[made_up.row("shop_orders", n, order_code=str(n)) for n in numbers],
+        product_variants=[made_up.row("product_variants", n, stock_control_unit=str(n)) for n in numbers],
+        order_items=[
+            made_up.row("order_items", order_code=str(n), stock_control_unit=str(m)) for n in numbers for m in numbers
+        ],
+    )
+    reports = [sellers.top_export_vendors, sellers.vendor_customer_reach, sellers.global_vendors]
+    reports += [customers.domestic_spend, sales.sold_variants]
+    monkeypatch.setattr(publish, "STANDARD_REPORTS", {report.__name__: report for report in reports})
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+    with logged_tasks(spark, tmp_path) as tasks:
+        publish.report_suite_export(spark, export, output)
+
+    assert sum(task.shuffled for task in tasks) < 4 * len(numbers) ** 2
+    for report in reports:
+        assert_same_rows(open_snapshot(spark, output).read(report.__name__), report(spark, export).collect())
+
+
 @pytest.fixture
 def walked(monkeypatch) -> list:
     """Collects the rows that are handed to Python to be tried one by one."""

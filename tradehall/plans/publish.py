@@ -110,7 +110,7 @@ def report_suite_export(
         raise ValueError(f"no such reports: {sorted(unknown)}")
 
     def run(base: Snapshot) -> Changes:
-        market = base.marketplace()
+        market = views.SharedViews(base.marketplace())
 
         def plan(name: str) -> DataFrame:
             return STANDARD_REPORTS[name](spark, market, **parameters.get(name, {}))

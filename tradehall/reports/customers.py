@@ -12,6 +12,7 @@ from tradehall.functions.text import match_key, matches
 from tradehall.functions.times import month_start, time_literal
 from tradehall.marketplace import Marketplace
 from tradehall.operators.joins import aggregate, union
+from tradehall.operators.sieves import sieve
 from tradehall.reports import views
 from tradehall.settings import DEFAULT_AS_OF
 from tradehall.sources.tables import Source, open_marketplace
@@ -24,9 +25,9 @@ def high_spenders(
 ) -> DataFrame:
     """One country's customers who have spent more than `more_than`, biggest spenders first."""
     market = open_marketplace(spark, source)
-    orders = aggregate(views.lines(market), "order_key", spend=f"sum({LINE_SPEND})").join(
-        _orders_of_residents(market, country), "order_key"
-    )
+    placed = _orders_of_residents(market, country)
+    lines = sieve(views.lines(market), placed, "order_key")
+    orders = aggregate(lines, "order_key", spend=f"sum({LINE_SPEND})").join(placed, "order_key")
     return (
         aggregate(orders, ["full_name", "email"], spend=total("spend"))
         .where(F.col("spend") > more_than)
@@ -37,18 +38,13 @@ def high_spenders(
 def customer_category_diversity(spark: SparkSession, source: Source) -> DataFrame:
     """How many categories each customer has bought from, with their spend; most lines first."""
     market = open_marketplace(spark, source)
-    by_category = aggregate(
-        views.sales(market, views.categorised_catalog(market)),
-        ["shopper_key", "category_key"],
-        spend=f"sum({LINE_SPEND})",
-        order_lines="count(*)",
-    )
+    # A customer's set holds each category once, so it stays small however often they order.
     by_shopper = aggregate(
-        by_category,
+        views.sales(market, category_key=views.categories(market)),
         "shopper_key",
-        categories="count(*)",
+        categories="bigint(size(collect_set(category_key)))",
         spend=total("spend"),
-        order_lines="sum(order_lines)",
+        order_lines="count(*)",
     )
     return (
         by_shopper.join(views.shoppers(market), "shopper_key")
@@ -110,10 +106,10 @@ def average_basket_size(spark: SparkSession, source: Source) -> DataFrame:
 def domestic_spend(spark: SparkSession, source: Source) -> DataFrame:
     """What customers spend with sellers of their own country. Namesakes there share a row."""
     market = open_marketplace(spark, source)
-    sales = views.sales(market, views.offers(market))
-    at_home = aggregate(sales, ["shopper_key", "country_key"], spend=f"sum({LINE_SPEND})").join(
-        views.shoppers(market), ["shopper_key", "country_key"]
-    )
+    home = ["shopper_key", "country_key"]
+    sales = views.sales(market).selectExpr("shopper_key", "explode(seller_countries) as country_key", "spend")
+    sales = sieve(sales, views.shoppers(market), home)
+    at_home = aggregate(sales, home, spend="sum(spend)").join(views.shoppers(market), home)
     return aggregate(
         at_home,
         [_NAME_KEY, "country_key"],
@@ -139,7 +135,7 @@ def customer_orders_in_country(
 
 def _orders_of_residents(market: Marketplace, country: str) -> DataFrame:
     residents = views.shoppers(market).where(matches("country_name", country))
-    return views.orders(market).join(residents, "shopper_key")
+    return sieve(views.orders(market), residents, "shopper_key").join(residents, "shopper_key")
 
 
 def shared_countries(spark: SparkSession, source: Source) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tradehall.functions.money import LINE_SPEND, or_zero, total
 from tradehall.functions.text import match_key, matches
 from tradehall.operators.joins import aggregate, join_all, repeat_rows
+from tradehall.operators.sieves import sieve
 from tradehall.reports import views
 from tradehall.sources.tables import Source, open_marketplace
 
@@ -73,10 +74,11 @@ def refunded_low_rated_orders(spark: SparkSession, source: Source, below: int =
         reviews="count(*)",
     )
     refunds = market["payments"].where("refund_amount > 0").select("order_key", "refund_amount")
-    orders = join_all(views.orders(market).join(refunds, "order_key"), low_ratings, "shopper_key")
+    orders, lines = (sieve(view(market), refunds, "order_key") for view in (views.orders, views.lines))
+    orders = join_all(orders.join(refunds, "order_key"), low_ratings, "shopper_key")
     columns = ["order_code", "vendor_name", "refund_amount", "rating"]
     counted = aggregate(
-        join_all(views.lines(market), orders, "order_key").join(views.offers(market), "variant_key"),
+        join_all(lines, orders, "order_key").join(views.offers(market), "variant_key"),
         columns,
         copies="sum(reviews)",
     )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tradehall.functions.money import LINE_REVENUE, LINE_SPEND, percent, total
 from tradehall.functions.text import match_key
 from tradehall.functions.times import weekday_name
-from tradehall.operators.joins import aggregate, lookup
+from tradehall.operators.joins import aggregate, lookup, repeat_rows
 from tradehall.operators.pairs import Baskets
 from tradehall.reports import views
 from tradehall.schema import MONEY
@@ -94,11 +94,11 @@ def orders_by_weekday(spark: SparkSession, source: Source) -> DataFrame:
 def sold_variants(spark: SparkSession, source: Source) -> DataFrame:
     """The product and variant of every order line, by product."""
     market = open_marketplace(spark, source)
+    sold = aggregate(market["order_items"], ["variant_key", "stock_control_unit"], lines="count(*)")
+    sold = sold.join(views.catalog(market).select("variant_key", "product_key", "product_sku"), "variant_key")
     return (
-        market["order_items"]
-        .selectExpr("variant_key", "stock_control_unit", "hash(order_code) as spread")
-        .join(views.catalog(market).drop("stock_control_unit"), "variant_key")
-        .orderBy("product_key", "spread")
+        repeat_rows(sold.drop("variant_key"), "lines", "line")
+        .orderBy("product_key", "line")
         .select("product_sku", "stock_control_unit")
     )
 
@@ -109,14 +109,8 @@ def trade_lanes(spark: SparkSession, source: Source) -> DataFrame:
     Lanes are ranked by `sold_weight`, which adds the product's `total_sold` once per line.
     """
     market = open_marketplace(spark, source)
-    by_spelling = aggregate(
-        views.sales(market),
-        ["category_key", "seller_key", "shipping_country_name"],
-        order_lines="count(*)",
-        sold_weight="sum(total_sold)",
-    )
     lanes = aggregate(
-        by_spelling,
+        views.routes(market).drop("destination_key"),
         ["category_key", "seller_key", f"{match_key('shipping_country_name')} as destination_key"],
         destination_country="min(shipping_country_name)",
         order_lines="sum(order_lines)",

@@ -14,7 +14,7 @@ from tradehall.sources.tables import Source, open_marketplace
 def top_export_vendors(spark: SparkSession, source: Source, top: int = 3) -> DataFrame:
     """The sellers with the most order lines bound for a country other than their own."""
     market = open_marketplace(spark, source)
-    routes = aggregate(views.sales(market), ["seller_key", "destination_key"], lines="count(*)")
+    routes = aggregate(views.routes(market), ["seller_key", "destination_key"], lines="sum(order_lines)")
     exports = routes.join(views.sellers(market), "seller_key").where(
         "destination_key != country_key"
     )
@@ -28,8 +28,7 @@ def top_export_vendors(spark: SparkSession, source: Source, top: int = 3) -> Dat
 def vendor_customer_reach(spark: SparkSession, source: Source) -> DataFrame:
     """The exact number of distinct registered customers of each seller, largest first."""
     market = open_marketplace(spark, source)
-    orders = views.orders(market).join(views.shoppers(market), "shopper_key")
-    sales = views.lines(market).join(orders, "order_key").join(views.catalog(market), "variant_key")
+    sales = views.sales(market).selectExpr("seller_key", "explode(buyer_ids) as user_id")
     return (
         aggregate(sales, "seller_key", customers="count(distinct user_id)")
         .join(views.sellers(market), "seller_key")
@@ -42,7 +41,7 @@ def global_vendors(spark: SparkSession, source: Source, more_than: int = 3) -> D
     """Sellers whose orders go to more than `more_than` countries, their own included."""
     market = open_marketplace(spark, source)
     return (
-        aggregate(views.sales(market), "seller_key", countries="count(distinct destination_key)")
+        aggregate(views.routes(market), "seller_key", countries="count(distinct destination_key)")
         .where(F.col("countries") > more_than)
         .join(views.sellers(market), "seller_key")
         .select("vendor_name", "country_name", "countries")

@@ -4,8 +4,23 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from tradehall.functions.money import LINE_SPEND
 from tradehall.marketplace import Marketplace
-from tradehall.operators.joins import aggregate
+from tradehall.operators.joins import aggregate, extend
+from tradehall.sources.scratch import scratch_table
+
+_ROUTE = ["seller_key", "destination_key", "shipping_country_name", "category_key"]
+_SALE = [*_ROUTE, "shopper_key", "buyer_ids", "seller_countries", "total_sold", "spend"]
+
+
+class SharedViews(Marketplace):
+    """A marketplace for many reports, in which the joins that they have in common are computed once."""
+
+    def __init__(self, market: Marketplace):
+        super().__init__(market.spark, lambda name, _: market.rows(name))
+        self.catalog = scratch_table(catalog(market).drop("description"))
+        self.sales = scratch_table(_sales(self, self.catalog).select(_SALE))
+        self.routes = scratch_table(_routes(self).sortWithinPartitions(_ROUTE))
 
 
 def categories(market: Marketplace) -> DataFrame:
@@ -46,6 +61,8 @@ def products(market: Marketplace) -> DataFrame:
 
 def catalog(market: Marketplace) -> DataFrame:
     """Variants with their product."""
+    if isinstance(market, SharedViews):
+        return market.catalog
     return market["product_variants"].drop("product_sku").join(products(market), "product_key")
 
 
@@ -59,13 +76,33 @@ def categorised_catalog(market: Marketplace) -> DataFrame:
     return catalog(market).join(categories(market), "category_key")
 
 
-def sales(market: Marketplace, variants: DataFrame | None = None) -> DataFrame:
-    """Lines with their order and their row of `variants`, by default of the catalog.
+def sales(market: Marketplace, **owners: DataFrame) -> DataFrame:
+    """Lines with their `spend`, their order and their row of the catalog, which `owners` join by key.
 
     The catalog's tables are joined to each other first, so the lines are shuffled at most twice.
     """
-    variants = catalog(market) if variants is None else variants
-    return lines(market).join(orders(market), "order_key").join(variants, "variant_key")
+    is_shared = isinstance(market, SharedViews)
+    rows = market.sales if is_shared else catalog(market)
+    for key, table in owners.items():
+        rows = rows.join(table, key)
+    return rows if is_shared else _sales(market, rows)
+
+
+def _sales(market: Marketplace, variants: DataFrame) -> DataFrame:
+    # Knowing that each key occurs once, Spark skips these two joins wherever their lists are not used.
+    buyers = aggregate(shoppers(market), "shopper_key", buyer_ids="collect_list(user_id)")
+    homes = aggregate(sellers(market), "seller_key", seller_countries="collect_list(country_key)")
+    placed, variants = orders(market).join(buyers, "shopper_key", "left"), variants.join(homes, "seller_key", "left")
+    return extend(lines(market).join(variants, "variant_key").join(placed, "order_key"), spend=LINE_SPEND)
+
+
+def routes(market: Marketplace) -> DataFrame:
+    """`order_lines` and their `sold_weight` per seller, category and spelling of the destination."""
+    return market.routes if isinstance(market, SharedViews) else _routes(market)
+
+
+def _routes(market: Marketplace) -> DataFrame:
+    return aggregate(sales(market), _ROUTE, order_lines="count(*)", sold_weight="sum(total_sold)")
 
 
 def variant_sales(market: Marketplace, **totals: str) -> DataFrame:
