@@ -19,7 +19,7 @@ from tradehall import SnapshotStore, open_snapshot
 from tradehall.settings import BATCH_ROWS_SETTING
 from tradehall.streaming.backlog import stream_carrier_backlog
 from tradehall.streaming.demand import start_hourly_demand, stream_hourly_demand
-from tradehall.streaming.inserts import stream_marketplace_inserts, stream_order_intake
+from tradehall.streaming.inserts import start_inserts, stream_marketplace_inserts, stream_order_intake
 from tradehall.streaming.ratings import start_product_ratings, stream_product_ratings
 
 
@@ -122,6 +122,19 @@ def test_a_backlog_is_taken_in_portions_in_arrival_order(spark, unruly, output,
     assert first < second < third
 
 
+def test_portions_grow_with_the_tables_that_each_of_them_scans(spark, monkeypatch, tmp_path, output):
+    monkeypatch.setattr("tradehall.settings.DEFAULT_BATCH_ROWS", 10)
+    stored = [made_up.row("sellers", n, vendor_name=f"old {n}") for n in range(480)]
+    feed = made_up.feed(*(made_up.request("insert", "sellers", vendor_name=f"new {n}") for n in range(60)))
+    export = write_export(tmp_path / "export", sellers=stored, change_feed=feed)
+    inbox = deliver(pq.read_table(f"{export}/change_feed.parquet"), tmp_path / "inbox", "backlog")
+
+    start_inserts(spark, export, inbox, output, ["sellers"]).awaitTermination()
+
+    store = SnapshotStore(spark, output)
+    assert len(store.versions()) == 2 and store.latest().read("journal").count() == 60
+
+
 def deliver(rows: pa.Table, inbox: Path, name: str) -> str:
     inbox.mkdir(exist_ok=True)
     pq.write_table(rows, inbox / f"{name}.parquet")

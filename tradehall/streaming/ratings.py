@@ -86,7 +86,8 @@ def start_product_ratings(
         )
         return Changes(upserted={TABLE: ratings}, appended={_COUNTED: winners}), {}
 
-    return start_query(read_inbox(spark, inbox, REVIEWS.ddl), source, output, step, "review_id", trigger)
+    stream = read_inbox(spark, inbox, REVIEWS.ddl)
+    return start_query(stream, source, output, step, "review_id", trigger, scanned=["products", _COUNTED])
 
 
 def _first_per_pair(reviews: DataFrame) -> DataFrame:

@@ -9,12 +9,13 @@ from __future__ import annotations
 
 import math
 import uuid
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Collection, Iterable, Iterator, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tradehall.marketplace import Changes
+from tradehall.operators.joins import union
 from tradehall.settings import batch_rows
 from tradehall.sources.feed import FEED_SCHEMA, select_requests
 from tradehall.sources.files import Location
@@ -49,17 +50,24 @@ def start_query(
     order: str,
     trigger: Trigger = None,
     folders: Iterable[str] = (),
+    scanned: Collection[str] = (),
 ) -> StreamingQuery:
     """Publish the changes and notes that `step` makes of each micro-batch, if it makes any.
 
     A backlog is taken in portions, by the ascending number `order`, whichever files its rows are in.
     `step` can read those with one value in the columns `folders` without reading the others.
+    Portions grow with the tables that `step` has `scanned` for each of them (see `batch_rows`).
     """
     spark = stream.sparkSession
 
+    def stored_rows() -> int:
+        tables = current_state(spark, source, output).tables
+        scans = [tables[name].scan(spark).selectExpr("1 as row") for name in scanned if name in tables]
+        return union(scans).count() if scans else 0
+
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         with scratch_scope(spark):
-            for portion in _portions(scratch_table(batch, *folders, reader=spark), order):
+            for portion in _portions(scratch_table(batch, *folders, reader=spark), order, stored_rows):
                 state = current_state(spark, source, output)
                 with scratch_scope(spark):
                     if made := step(state, portion):
@@ -69,8 +77,9 @@ def start_query(
     return writer.option("checkpointLocation", f"{output}/progress").start()
 
 
-def _portions(rows: DataFrame, order: str) -> Iterator[DataFrame]:
-    count = math.ceil(rows.count() / batch_rows(rows.sparkSession))
+def _portions(rows: DataFrame, order: str, stored_rows: Callable[[], int]) -> Iterator[DataFrame]:
+    spark, waiting = rows.sparkSession, rows.count()
+    count = math.ceil(waiting / batch_rows(spark, stored_rows() if waiting > batch_rows(spark) else 0))
     if count <= 1:
         yield rows
         return
@@ -85,7 +94,7 @@ def start_feed_query(
     inbox: str,
     output: str,
     op: str,
-    tables: Iterable[str],
+    tables: Collection[str],
     step: Callable[[Snapshot, DataFrame, list[str]], Changes],
     trigger: Trigger = None,
 ) -> StreamingQuery:
@@ -107,7 +116,7 @@ def start_feed_query(
         return step(state, requests, extent.tables), notes
 
     stream = select_requests(read_inbox(spark, inbox, FEED_SCHEMA), op, tables)
-    return start_query(stream, source, output, on_new_requests, "seq", trigger, ["target_table"])
+    return start_query(stream, source, output, on_new_requests, "seq", trigger, ["target_table"], tables)
 
 
 def _extent(requests: DataFrame):
