@@ -83,3 +83,11 @@ def test_a_batch_is_broadcast_only_within_the_limit(spark, sample, configure):
     assert batch.narrow(lines, "order_key").count() == lines.join(batch.rows, "order_key").count()
     configure({"spark.sql.autoBroadcastJoinThreshold": 8 * batch.size - 1})
     assert batch.narrow(lines, "order_key") is lines
+
+
+def test_a_batch_beyond_the_broadcast_limit_still_drops_most_other_rows(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "16k"})
+    table = spark.range(100_000).selectExpr("id", "string(id) as key")
+    narrowed = Batch(table.where("id < 4000")).narrow(table, "key")
+    wanted, kept = narrowed.selectExpr("count_if(id < 4000)", "count(*)").first()
+    assert wanted == 4_000 and kept < 12_000

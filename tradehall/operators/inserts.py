@@ -31,7 +31,7 @@ from tradehall.rules import INSERT_RULES, TABLES_READ, Limits, first_broken
 from tradehall.schema import ORDER_ITEMS, REVIEW_PAIR, REVIEWS, TABLES, Table, foreign_keys_of
 from tradehall.settings import DEFAULT_AS_OF
 from tradehall.sources.feed import select_requests
-from tradehall.sources.scratch import checkpoint
+from tradehall.sources.scratch import checkpoint, scratch_table
 
 # The key by which a table's rules reach into the largest tables, and those tables.
 _LARGE_TABLES_READ = {
@@ -162,7 +162,7 @@ def _judge(
 
     rows = with_eligibility(Facts(reach, at_most, limits), table, rows, as_of)
     rows = _with_contests(reach[table.name], table, rows, batch)
-    rows = checkpoint(rows.withColumn("reason", first_broken(INSERT_RULES[table.name])))
+    rows = scratch_table(rows.withColumn("reason", first_broken(INSERT_RULES[table.name])))
     if long_texts:
         # Knowing that each `seq` occurs once, Spark skips this join wherever the texts are not used.
         rows = rows.join(once(batch.rows.select("seq", *long_texts)), "seq", "left")
