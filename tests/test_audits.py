@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from collections import defaultdict
 
+from tests.support import made_up
 from tests.support.compare import assert_same_rows
+from tests.support.exports import write_export
 from tests.support.row_by_row import (
     Model,
     is_digits,
@@ -15,6 +17,7 @@ from tests.support.row_by_row import (
     read_value,
     sent_values,
 )
+from tests.support.task_log import logged_tasks
 from tradehall.reports import audits
 from tradehall.schema import FOREIGN_KEYS, TABLES
 
@@ -103,3 +106,18 @@ def test_key_conflicts(spark, export):
                 if stored or first < seq:
                     expected.append((seq, key_name, table, stored, first))
     assert_same_rows(audits.feed_key_conflicts(spark, export), expected)
+
+
+def test_key_conflicts_take_more_tasks_rather_than_larger_ones(spark, configure, monkeypatch, tmp_path):
+    monkeypatch.setattr("tradehall.reports.audits._KEYS_PER_TASK", 500, raising=False)
+    configure({"spark.sql.shuffle.partitions": 1, "spark.sql.autoBroadcastJoinThreshold": "16k"})
+    stored = [made_up.row("sellers", n, vendor_name=str(n)) for n in range(3_000)]
+    names = [*range(2_999, 6_000), 5_999]
+    feed = made_up.feed(*(made_up.request("insert", "sellers", vendor_name=str(name)) for name in names))
+    export = write_export(tmp_path / "export", sellers=stored, change_feed=feed)
+    taken, first, again = (feed[place]["seq"] for place in (0, -2, -1))
+
+    with logged_tasks(spark, tmp_path) as tasks:
+        conflicts = audits.feed_key_conflicts(spark, export).select("seq", "stored", "first_seq")
+        assert_same_rows(conflicts, [(taken, True, taken), (again, False, first)])
+    assert max(task.fetched for task in tasks) < 750

@@ -8,18 +8,21 @@ from pyspark.sql import functions as F
 from tradehall.functions.json_text import json_elements
 from tradehall.functions.text import full_match, match_key
 from tradehall.operators import related
-from tradehall.operators.batch import Batch
 from tradehall.operators.components import connected_components
 from tradehall.operators.deletes import judge_deletes
 from tradehall.operators.joins import aggregate, extend, lookup, union
 from tradehall.operators.keys import ADDRESS, KEYED_TABLES, address, row_label
 from tradehall.operators.requests import field_problems, is_readable, once, with_fields
+from tradehall.operators.sieves import sieve
 from tradehall.rules import AUDIT_RULES, Limits, all_broken
 from tradehall.schema import REVIEW_PAIR, TABLES, Table, foreign_keys_of
 from tradehall.sources.feed import feed_path, read_feed, select_requests
-from tradehall.sources.scratch import checkpoint
+from tradehall.sources.scratch import checkpoint, scratch_table
 from tradehall.sources.tables import Source, open_marketplace
 
+# Nearly all keys are distinct, so a task that groups them holds all it gets in memory.
+_KEYS_PER_TASK = 200_000
+
 
 def audit_references(spark: SparkSession, source: Source) -> DataFrame:
     """The orphans: one row per stored row and foreign key whose value matches no parent."""
@@ -134,12 +137,14 @@ def feed_key_conflicts(spark: SparkSession, source: str, feed: str | None = None
         for name, keys in unique.items()
     )
     values = f"if({is_readable(KEYED_TABLES)}, case target_table {by_table} end, null)"
+    parsed = with_fields(inserts).selectExpr("seq", "target_table", f"{values} as unique_values")
+    tasks = _tasks_for(inserts)
     asked = (
-        once(with_fields(inserts).selectExpr("seq", "target_table", f"{values} as unique_values"))
+        once(parsed.repartition(tasks, "seq"))
         .selectExpr("seq", "target_table", "inline(unique_values)")
         .dropna()
     )
-    asked = Batch(extend(asked, key=match_key("key"), key2=match_key("key2")))
+    asked = scratch_table(extend(asked, key=match_key("key"), key2=match_key("key2")))
 
     stored = union(
         market[name].selectExpr(
@@ -151,20 +156,31 @@ def feed_key_conflicts(spark: SparkSession, source: str, feed: str | None = None
         for key_name, columns in keys.items()
     )
     value = [*ADDRESS, "key_name"]
-    disputed = aggregate(
-        asked.rows.unionByName(asked.narrow(stored, "key")),
-        value,
-        stored="bool_or(seq is null)",
-        first_seq="min(seq)",
-        holders="count(*)",
-    ).where("holders > 1 and first_seq is not null")
+    held = scratch_table(sieve(stored, asked, value, tasks))
+    disputed = scratch_table(_disputed(asked.unionByName(held), value))
     return (
-        lookup(asked.rows, disputed, value, "inner", stored="stored", first_seq="first_seq")
+        lookup(sieve(asked, disputed, value), disputed, value, "inner", stored="stored", first_seq="first_seq")
         .where("stored or first_seq < seq")
         .select("seq", "key_name", "target_table", "stored", "first_seq")
     )
 
 
+def _tasks_for(keys: DataFrame) -> int:
+    return keys.count() // _KEYS_PER_TASK + 1
+
+
+def _disputed(holders: DataFrame, value: list[str]) -> DataFrame:
+    """The values that a request shares with another holder. Stored holders have no `seq`.
+
+    Rows are dealt out before they are grouped, and first in shares, so that a hot value is spread too.
+    """
+    tasks = _tasks_for(holders)
+    dealt = extend(holders, share=f"pmod(xxhash64(seq), {tasks})").repartition(tasks, *value, "share")
+    shares = aggregate(dealt, [*value, "share"], stored="bool_or(seq is null)", seq="min(seq)", holders="count(*)")
+    totals = {"stored": "bool_or(stored)", "first_seq": "min(seq)", "holders": "sum(holders)"}
+    return aggregate(shares.repartition(tasks, *value), value, **totals).where("holders > 1 and first_seq is not null")
+
+
 def blocked_deletes(spark: SparkSession, source: str, feed: str | None = None) -> DataFrame:
     """A dry run of the feed's deletes: each is FREE, NOT_FOUND, or BLOCKED by so many rows."""
     deletes = select_requests(read_feed(spark, feed_path(source, feed)), "delete")
