@@ -13,11 +13,12 @@ from tests.support import made_up
 from tests.support.compare import assert_quarantined, assert_same_rows, assert_same_tables
 from tests.support.exports import FEEDS, read_export, write_export
 from tests.support.row_by_row import Model, key, new_row, sent_values
+from tests.support.task_log import logged_tasks
 from tradehall import open_marketplace
-from tradehall.operators.blocks import AFTER_ALL
+from tradehall.operators.blocks import AFTER_ALL, BEFORE_ALL
 from tradehall.plans.load import change_feed_replay
 from tradehall.replay import registry
-from tradehall.replay.history import History, Timeline
+from tradehall.replay.history import History, Timeline, nearest
 from tradehall.replay.tables import stored_births
 from tradehall.schema import FOREIGN_KEYS, SHOP_ORDERS, SHOPPERS, TABLES, foreign_keys_of, foreign_keys_to
 from tradehall.settings import BLOCK_ROWS_SETTING
@@ -107,6 +108,41 @@ def test_replay_with_updates_of_every_table_and_repeated_renames(spark, unruly,
     assert_replayed(spark, without_surprising_deletes(eventful(unruly, tmp_path / "export")), output)
 
 
+def test_replay_of_a_feed_just_beyond_one_block(spark, unruly, tmp_path, output, configure):
+    export = without_surprising_deletes(write_export(tmp_path / "export", **read_export(unruly)))
+    configure({BLOCK_ROWS_SETTING: len(Model(export).feed) - 1})
+    assert_replayed(spark, export, output)
+
+
+def test_a_large_feed_does_not_shuffle_the_versions_that_it_never_asks_for(spark, tmp_path, configure):
+    configure({BLOCK_ROWS_SETTING: 50})
+    lifetime = (f"if(id % 2 = 0, {BEFORE_ALL}, 0) as arrived", f"{AFTER_ALL} as until")
+    versions = spark.range(20_000).selectExpr("string(id) as key", "string(id) as entity", "id as value", *lifetime)
+    requests = spark.range(1, 101).selectExpr("id as seq", "string(id) as key")
+    with logged_tasks(spark, tmp_path) as tasks:
+        summed = Timeline({}, 100).totals(requests, versions, ["key"], total=("sum", "value"))
+        assert_same_rows(summed.select("seq", "total"), [(n, n) for n in range(1, 101)])
+        timeline = Timeline({"payments": versions}, 100, requests=requests)
+        fetched = timeline.fetch(requests, "payments", "key", value="value")
+        assert_same_rows(fetched.select("seq", "value"), [(n, n) for n in range(1, 101)])
+    assert sum(task.shuffled for task in tasks) < 2_000
+
+
+@pytest.mark.parametrize("later", [False, True])
+@pytest.mark.parametrize("step", [2, 40], ids=["many events", "few events"])
+def test_many_rows_find_their_nearest_event(spark, configure, step, later):
+    configure({BLOCK_ROWS_SETTING: 500})
+    rows = spark.range(200).selectExpr("id as seq", "if(id % 7 = 0, null, 'a') as key")
+    events = spark.range(10, 190, step).selectExpr("id as seq", "explode(array('a', null)) as key")
+
+    def closest(seq: int) -> int | None:
+        offered = [at for at in range(10, 190, step) if seq % 7 and (at > seq if later else at < seq)]
+        return min(offered, key=lambda at: abs(at - seq), default=None)
+
+    found = nearest(rows, events, "key", 1_000, later).selectExpr("seq", "event.seq as at")
+    assert_same_rows(found, [(seq, closest(seq)) for seq in range(200)])
+
+
 @pytest.mark.thorough
 def test_replay_in_many_blocks(spark, unruly, output, configure):
     configure({BLOCK_ROWS_SETTING: 150})
