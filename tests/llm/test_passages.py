@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 
 from tests.llm.corpora import ODD_ROWS, by_id, documents, prose, text, texts_by_id, words_of
 from tests.support.task_log import logged_tasks
-from tradehall.llm.chaining import align_chain, collinear_chains
+from tradehall.llm.chaining import align_chain, collinear_chains, longest_alignments
 from tradehall.llm.passages import Matcher, _bundled_requests, remove_repeated_passages, repeated_passages
 
 
@@ -155,6 +155,39 @@ def test_an_edited_copy_is_found_when_its_pieces_are_scattered_over_buckets(spar
     assert [tuple(row) for row in found] == [(251, 10, 70, 250, 10, 70, 59 / 60)]
 
 
+def test_common_lines_around_different_words_take_no_row_per_pair(spark, tmp_path):
+    header, footer, count = text("header", 8), text("footer", 8), 800
+    docs = documents(spark, [(n, f"{header} <{n} {text(n, 40)} {n}> {footer}") for n in range(count)])
+    with logged_tasks(spark, tmp_path) as tasks:
+        assert repeated_passages(docs).collect() == []
+    assert sum(task.shuffled + task.written for task in tasks) < count * (count - 1) / 2
+
+
+def test_a_source_is_found_among_many_holders_of_its_only_runs_in_any_block_and_slice(spark, monkeypatch):
+    # The edits are made up for the test.
+    monkeypatch.setattr("tradehall.llm.stretches._BLOCK_WORDS", 20_000)
+    monkeypatch.setattr("tradehall.llm.stretches._SLICE_BYTES", 15_000)
+    middles = {n: [f"{n}.{place}" for place in range(41)] for n in range(100)}
+    middles |= {n + 100: [word if at % 5 else f"~{n}" for at, word in enumerate(middles[n])] for n in range(40, 100)}
+    rows = [(n, " ".join([*prose("header", 8), *middle, *prose("footer", 8)])) for n, middle in middles.items()]
+
+    found = repeated_passages(documents(spark, rows)).collect()
+    assert sorted(map(tuple, found)) == [(n + 100, 0, 57, n, 0, 57, 48 / 57) for n in range(40, 100)]
+
+
+def test_repeated_words_that_make_no_passage_are_given_up_early():
+    class Counted(list):
+        reads = 0
+
+        def __getitem__(self, index):
+            self.reads += 1
+            return super().__getitem__(index)
+
+    own, source = Counted([0] * 38 + [1] * 38), [0] * 138 + [2] * 138 + [1] * 138
+    assert list(longest_alignments(own, source, list(range(72)), 50, 0.8, 5)) == []
+    assert own.reads < len(own) + len(source)
+
+
 def test_removal_keeps_the_first_copy_and_all_other_words(spark):
     passage = text("passage", 60)
     rows = [(1, f"first {passage}"), (2, f" before\n{passage}  after\tall"), (3, None), (4, " ")]
