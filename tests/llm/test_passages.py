@@ -175,6 +175,31 @@ def test_a_source_is_found_among_many_holders_of_its_only_runs_in_any_block_and_
     assert sorted(map(tuple, found)) == [(n + 100, 0, 57, n, 0, 57, 48 / 57) for n in range(40, 100)]
 
 
+def test_texts_that_share_single_lines_do_not_send_their_words_to_each_other(spark, configure, tmp_path):
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+    # The texts are made up so that each line has 17 holders, and no two texts have two lines in common.
+    rows, lines = [], 17
+    for n in range(lines * lines):
+        shared = [text(f"line {place} {(n + n // lines * place) % lines}", 8) for place in range(10)]
+        rows.append((n, " ".join(f"{line} <{n} {text((n, line), 30)} {n}>" for line in shared)))
+    with logged_tasks(spark, tmp_path) as tasks:
+        assert repeated_passages(documents(spark, rows)).collect() == []
+    words = sum(len(content.split()) for _, content in rows)
+    assert sum(task.shuffled_bytes for task in tasks) < 130 * words
+
+
+@pytest.mark.parametrize("sent_bytes", [0, 6, 1 << 10])
+def test_a_source_is_found_whether_or_not_outlines_and_tags_go_to_the_circles(spark, monkeypatch, sent_bytes):
+    # The edits are made up for the test.
+    monkeypatch.setattr("tradehall.llm.stretches._SENT_BYTES", sent_bytes)
+    header, footer, middle = prose("header", 8), prose("footer", 8), prose("middle", 41)
+    edited = [word if at % 5 else "changed" for at, word in enumerate(middle)]
+    texts = [header + prose(1, 41) + footer, header + prose(2, 50), header + middle + footer, header + edited + footer]
+
+    found = repeated_passages(documents(spark, [(n, " ".join(words)) for n, words in enumerate(texts)])).collect()
+    assert [tuple(row) for row in found] == [(3, 0, 57, 2, 0, 57, 48 / 57)]
+
+
 def test_repeated_words_that_make_no_passage_are_given_up_early():
     class Counted(list):
         reads = 0
